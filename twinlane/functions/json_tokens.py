@@ -121,6 +121,7 @@ def text_value(token: Column, name: Column, text: Column) -> Column:
     return (
         F.when(is_string(token), F.substr(token, F.lit(2)))
         .when(token.isNull() | token.rlike(r"\A(?:-?[1-9][0-9]*|true|false)\z"), token)
+        .when((token == "0") & ~text.contains("-0"), token)
         .otherwise(_as_written(text, name))
     )
 

@@ -1,6 +1,12 @@
-"""How often two items occur in the same list."""
+"""Which items occur in the same list, for rows of ``(basket, items)`` with distinct items.
 
-from pyspark.sql import Column, DataFrame
+Nothing is joined with itself: two items are counted in the row that holds both, and summed before the shuffle.
+A list longer than a tile first loses the items too rare to matter, is merged with equal lists, and is then cut
+into tiles that spread over the cluster. No row therefore expands into more than ``tile * tile`` counts, and no
+list is shortened at the cost of the result.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinlane.operators.joins import lookup
@@ -8,51 +14,70 @@ from twinlane.operators.joins import lookup
 TILE = 32
 
 
+def count_items(baskets: DataFrame) -> DataFrame:
+    """``(item, n)``: the number of lists that hold each item."""
+    return baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("n"))
+
+
 def count_together(baskets: DataFrame, item_counts: DataFrame, min_count: int, tile: int = TILE) -> DataFrame:
-    """``(item_a, item_b, n_both)`` for the items that at least ``min_count`` lists hold together, ``a < b``.
+    """``(item_a, item_b, n_both)`` for the items ``a < b`` that at least ``min_count`` lists hold together."""
+    frequent = _long_members(baskets, item_counts, tile).where(F.col("n") >= min_count)
+    return _count(baskets, frequent, tile).where(F.col("n_both") >= min_count)
+
 
-    ``baskets`` has ``(basket, items)`` with distinct items, and ``item_counts`` has ``(item, n)``, the number of
-    lists with each item. Pairs are counted where they arise and summed before the shuffle. A list longer than
-    ``tile`` first loses the items that are too rare to matter, is merged with equal lists, and is then cut into
-    tiles that spread over the cluster, so no row ever expands into more than ``tile * tile`` pairs.
+def count_partners(baskets: DataFrame, item_counts: DataFrame, tile: int = TILE) -> DataFrame:
+    """``(item, n_partners)``: with how many different items each item shares a list, if with any.
+
+    An item that only one long list holds meets each other item of that list once and nowhere else, so it is
+    accounted for by arithmetic.
     """
-    is_short = F.size("items") <= tile
-    short = baskets.where(is_short).select(
+    members = _long_members(baskets, item_counts, tile)
+    is_lone, in_list = F.col("n") == 1, Window.partitionBy("basket")
+    through_lone = F.when(is_lone, F.count("*").over(in_list) - 1).otherwise(F.count_if(is_lone).over(in_list))
+    return (
+        _count(baskets, members.where(~is_lone), tile)
+        .select(F.explode(F.array("item_a", "item_b")).alias("item"), F.lit(1).alias("partners"))
+        .unionByName(members.select("item", through_lone.alias("partners")))
+        .groupBy("item")
+        .agg(F.sum("partners").alias("n_partners"))
+    )
+
+
+def _long_members(baskets: DataFrame, item_counts: DataFrame, tile: int) -> DataFrame:
+    members = baskets.where(F.size("items") > tile).select("basket", F.explode("items").alias("item"))
+    return lookup(members, item_counts, ["item"], spread_by=["basket"])
+
+
+def _count(baskets: DataFrame, long_members: DataFrame, tile: int) -> DataFrame:
+    """Count within the short lists of ``baskets`` and within what ``long_members`` leaves of the long ones."""
+    short_lists = baskets.where(F.size("items") <= tile).select(
         F.col("items").alias("firsts"), F.col("items").alias("seconds"), F.lit(1).alias("copies")
     )
-    long_lists = _frequent_part(baskets.where(~is_short), item_counts, min_count)
+    long_lists = (
+        long_members.groupBy("basket")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .groupBy("items")
+        .agg(F.count("*").alias("copies"))
+    )
     return (
-        short.unionByName(_tiles(long_lists, tile))
+        short_lists.unionByName(_tiles(long_lists, tile))
         .select(F.explode("firsts").alias("item_a"), "seconds", "copies")
         .select("item_a", F.explode("seconds").alias("item_b"), "copies")
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy("item_a", "item_b")
         .agg(F.sum("copies").alias("n_both"))
-        .where(F.col("n_both") >= min_count)
     )
 
 
-def _frequent_part(baskets: DataFrame, item_counts: DataFrame, min_count: int) -> DataFrame:
-    """The distinct sorted lists that are left without the rare items, with their number of ``copies``."""
-    if min_count > 1:
-        members = baskets.select("basket", F.explode("items").alias("item"))
-        frequent = lookup(members, item_counts, ["item"], spread_by=["basket"]).where(F.col("n") >= min_count)
-        baskets = frequent.groupBy("basket").agg(F.collect_list("item").alias("items"))
-    return baskets.groupBy(F.sort_array("items").alias("items")).agg(F.count("*").alias("copies"))
-
-
 def _tiles(lists: DataFrame, tile: int) -> DataFrame:
     def starts(items: str) -> Column:
         return F.explode(F.sequence(F.lit(1), F.size(items), F.lit(tile)))
 
-    tasks = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firsts, rest = F.slice("items", "at", tile), F.slice("items", "at", F.size("items"))
     return (
-        lists.where(F.size("items") > 1)
-        .withColumn("at", starts("items"))
-        .select(
-            F.slice("items", "at", tile).alias("firsts"), F.slice("items", "at", F.size("items")).alias("rest"), "copies"
-        )
-        .repartition(tasks, "firsts", "rest")
+        lists.withColumn("at", starts("items"))
+        .select(firsts.alias("firsts"), rest.alias("rest"), "copies")
+        .repartition(int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions")), "rest")
         .withColumn("at", starts("rest"))
         .select("firsts", F.slice("rest", "at", tile).alias("seconds"), "copies")
     )

@@ -12,49 +12,51 @@ from twinlane.record import PLACEHOLDERS, POST_FIELDS, RECORD_ORDER, TEXT_FIELDS
 def placeholder_profile(
     records: DataFrame, columns: Sequence[str] = TEXT_FIELDS, placeholders: Sequence[str] = PLACEHOLDERS
 ) -> DataFrame:
-    """How often each column is exactly each placeholder, and how often it only resembles it.
+    """How often each column is exactly each placeholder, and how often it only contains it in some case.
 
-    Each record is reduced to one letter per column and placeholder before anything is shuffled. Few patterns of
-    letters occur, so these are counted and then taken apart.
+    Only the few values that resemble a placeholder are shuffled.
     """
-    cells = [(name, placeholder) for name in columns for placeholder in placeholders]
-    lowered = {name: F.lower(name) for name in columns}
-    letters = [
-        F.when(F.col(name) == placeholder, "e").when(lowered[name].contains(placeholder.lower()), "n").otherwise("-")
-        for name, placeholder in cells
-    ]
-    patterns = records.select("record_id", F.concat(*letters).alias("pattern")).distinct().groupBy("pattern").count()
-    no_records = records.sparkSession.range(1).select(F.lit("").alias("pattern"), F.lit(0).alias("count"))
-    grid = F.arrays_zip(
-        F.lit([name for name, _ in cells]).alias("column_name"),
-        F.lit([placeholder for _, placeholder in cells]).alias("placeholder"),
+    every_placeholder = F.explode(F.lit(list(placeholders)))
+    resembled = F.array(*[F.when(F.col("lowered").contains(text.lower()), text) for text in placeholders])
+    is_exact = F.col("value") == F.col("placeholder")
+    found = (
+        records.unpivot("record_id", list(columns), "column_name", "value")
+        .withColumn("lowered", F.lower("value"))
+        .withColumn("placeholder", F.explode(resembled))
+        .where(F.isnotnull("placeholder"))
+        .select("record_id", "column_name", "placeholder", is_exact.alias("is_exact"))
+        .distinct()
+        .groupBy("column_name", "placeholder")
+        .agg(F.count_if("is_exact").alias("n_exact"), F.count_if(~F.col("is_exact")).alias("n_near"))
     )
-    letter, n = F.substr("pattern", F.col("pos") + 1, F.lit(1)), F.col("count")
-    n_exact = F.sum(F.when(letter == "e", n).otherwise(0))
+    n_records = records.agg(F.count_distinct("record_id")).scalar()
     return (
-        patterns.unionByName(no_records)
-        .select("*", F.posexplode(grid))
-        .groupBy("col.column_name", "col.placeholder")
-        .agg(
-            n_exact.alias("n_exact"),
-            F.sum(F.when(letter == "n", n).otherwise(0)).alias("n_near"),
-            F.zeroifnull(F.try_divide(n_exact, F.sum(n))).alias("exact_share"),
-        )
+        _column_names(records, columns)
+        .select("column_name", every_placeholder.alias("placeholder"))
+        .join(found, ["column_name", "placeholder"], "left")
+        .withColumn("exact_share", F.try_divide("n_exact", n_records))
+        .fillna(0)
     )
 
 
+def _column_names(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column, so that a profile also lists the columns in which it found nothing."""
+    return records.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+
+
 def column_profile(records: DataFrame, columns: Sequence[str] = POST_FIELDS) -> DataFrame:
     """Nulls, empty values, exact distinct counts, lengths and the commonest value of each column, as text."""
     counts = (
         records.select("record_id", *columns)
         .distinct()
-        .select(F.posexplode(F.array(*[F.col(name).cast("string") for name in columns])).alias("column_no", "value"))
-        .groupBy("column_no", "value")
+        .select(*[F.col(name).cast("string") for name in columns])
+        .unpivot([], list(columns), "column_name", "value")
+        .groupBy("column_name", "value")
         .count()
     )
     value, n = F.col("value"), F.col("count")
     commonest = F.min(F.when(value.isNotNull(), F.struct((-n).alias("minus_count"), value)))
-    profiles = counts.groupBy("column_no").agg(
+    profiles = counts.groupBy("column_name").agg(
         F.sum(F.when(value.isNull(), n)).alias("n_null"),
         F.sum(F.when(value == "", n)).alias("n_empty"),
         F.count(value).alias("n_distinct"),
@@ -63,8 +65,8 @@ def column_profile(records: DataFrame, columns: Sequence[str] = POST_FIELDS) ->
         commonest["value"].alias("top_value"),
         (-commonest["minus_count"]).alias("top_count"),
     )
-    names = records.sparkSession.range(1).select(F.posexplode(F.lit(list(columns))).alias("column_no", "column_name"))
-    return names.join(profiles, "column_no", "left").drop("column_no").fillna(0, ["n_null", "n_empty", "n_distinct"])
+    listed = _column_names(records, columns).join(profiles, "column_name", "left")
+    return listed.fillna(0, ["n_null", "n_empty", "n_distinct"])
 
 
 def unique_id_conflicts(records: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from twinlane.functions.posts import tags, unless_placeholder
 from twinlane.functions.times import utc_day, week_start
-from twinlane.operators.baskets import count_together
+from twinlane.operators.baskets import count_items, count_partners, count_together
 from twinlane.operators.graphs import page_rank
 from twinlane.operators.joins import left_join, lookup
 from twinlane.operators.parsing import with_column_once
@@ -48,14 +48,10 @@ def _tag_lists(posts: DataFrame) -> DataFrame:
     return materialize(lists.select(F.col(SERVING_KEY).alias("basket"), "items"), "tag-lists")
 
 
-def _tag_counts(lists: DataFrame) -> DataFrame:
-    return lists.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("n"))
-
-
 def tag_pairs(posts: DataFrame, min_posts: int = 2) -> DataFrame:
     """Tags that at least ``min_posts`` posts carry together, and by what factor that exceeds chance."""
     lists = _tag_lists(posts)
-    counts = materialize(_tag_counts(lists).where(F.col("n") >= min_posts), "tag-counts")
+    counts = materialize(count_items(lists).where(F.col("n") >= min_posts), "tag-counts")
     pairs = materialize(count_together(lists, counts, min_posts), "tag-pairs").toDF("tag_a", "tag_b", "n_both")
     for tag, n in (("tag_a", "n_a"), ("tag_b", "n_b")):
         pairs = lookup(pairs, counts.toDF(tag, n), [tag], spread_by=["tag_a", "tag_b"])
@@ -68,6 +64,4 @@ def tag_rank(posts: DataFrame, iterations: int = 10, damping: float = 0.85) -> D
     lists = _tag_lists(posts)
     uses = lists.select(F.explode("items").alias("node"), F.col("basket").alias("group"), F.size("items").alias("size"))
     scores = page_rank(uses, iterations, damping).toDF("tag", "score")
-    links = count_together(lists, _tag_counts(lists), min_count=1)
-    ends = links.select(F.explode(F.array("item_a", "item_b")).alias("tag"))
-    return ends.groupBy("tag").agg(F.count("*").alias("n_links")).join(scores, "tag")
+    return count_partners(lists, count_items(lists)).toDF("tag", "n_links").join(scores, "tag")

@@ -26,6 +26,11 @@ class CassandraTable:
             {"name": f"{catalog}.{self.keyspace}.{self.table}"},
         )
 
+    def create(self, rows: DataFrame) -> None:
+        """Start a declared table with ``rows``. A table that already has rows is left alone."""
+        if self.read().isEmpty():
+            self.upsert(rows)
+
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Write rows with distinct keys. An insert replaces the row of its key, so repeating it is harmless."""
         rows.write.save(format=_FORMAT, mode="append", keyspace=self.keyspace, table=self.table, **self.options)

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ APPEND, REPLACE = "append", "replace"
 
 
 class Write(NamedTuple):
-    """A finished write. Its folder is named ``<number>_<kind>_<label>_<attempt>``."""
+    """One write. Its folder is named ``<number>_<kind>_<label>_<attempt>``."""
 
     number: int
     kind: str
@@ -53,12 +54,15 @@ class FolderTable:
 
     def writes(self) -> list[Write]:
         """All finished writes, oldest first."""
-        found = []
-        for marker in storage.glob(self.spark, f"{self.path}/[0-9]*_*_*_*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, label, _ = folder.rpartition("/")[2].split("_")
-            found.append(Write(int(number), kind, label, folder))
-        return found
+        attempts = self._attempts()
+        tries = Counter(attempt.number for attempt in attempts)
+
+        def is_finished(attempt: Write) -> bool:
+            # A number is taken only once the one before is finished, which spares looking for most markers.
+            is_followed = tries[attempt.number] == 1 and attempt.number + 1 in tries
+            return is_followed or storage.exists(self.spark, f"{attempt.path}/_SUCCESS")
+
+        return list(filter(is_finished, attempts))
 
     def live_writes(self) -> list[Write]:
         """The writes that make up the table now."""
@@ -66,8 +70,9 @@ class FolderTable:
         return writes[max((at for at, write in enumerate(writes) if write.kind == REPLACE), default=0) :]
 
     def superseded(self) -> list[str]:
-        live = set(self.live_writes())
-        return [write.path for write in self.writes() if write not in live]
+        """The folders of everything that a later write has replaced."""
+        live = self.live_writes()
+        return [attempt.path for attempt in self._attempts() if live and attempt.number < live[0].number]
 
     def exists(self) -> bool:
         return bool(self.writes())
@@ -85,6 +90,13 @@ class FolderTable:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return self.spark.read.load(paths, self.file_format, self.schema, **self.options)
 
+    def _attempts(self) -> list[Write]:
+        found = []
+        for folder in storage.glob(self.spark, f"{self.path}/[0-9]*_*_*_*"):
+            number, kind, label, _ = folder.rpartition("/")[2].split("_")
+            found.append(Write(int(number), kind, label, folder))
+        return found
+
     def _write(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> Write:
         writes = self.writes()
         for write in writes:

@@ -6,6 +6,7 @@ from enum import Enum
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from twinlane.sources import storage
 from twinlane.sources.datasets import SCHEMAS
@@ -73,6 +74,14 @@ class Lake:
         )
 
 
+def read_json_lake(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """A folder or glob of one-object files as columns, for exploring. Inferring the schema takes an extra pass.
+
+    Jobs read a ``Lake`` instead, which keeps each payload's text and so loses nothing to a wrong type.
+    """
+    return spark.read.json(path, schema, multiLine=True, recursiveFileLookup=True)
+
+
 def pack_uploads(uploads: DataFrame, path: str, records_per_file: int = 0) -> Lake:
     """Store uploads ``(file_path, modified_at, content)`` as a new ``PACKED`` lake."""
     records = uploads.select("file_path", "modified_at", "content")

@@ -17,7 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match ``pattern``, sorted."""
     file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
+    if not paths:
+        return []
+    # Joined inside the JVM, since fetching thousands of paths one by one would take seconds.
+    return sorted(getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

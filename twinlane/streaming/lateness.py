@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from twinlane.functions.times import HOUR, micros
 from twinlane.sources import storage
 from twinlane.sources.folder_table import FolderTable
-from twinlane.sources.scratch import cached
 from twinlane.streaming.runner import StreamJob, batch_label
 
 
@@ -40,10 +39,9 @@ class LateRecordRouter:
         newest, sent = F.lit(noted).cast("bigint"), F.unix_micros("sent_at")
         overdue = newest - micros(self.allowance) - sent
         judged = batch.distinct().withColumn("seconds_late", F.when(overdue > 0, overdue / 1e6))
-        with cached(judged):
-            self.on_time.append(judged.where(F.isnull("seconds_late")), label)
-            self.late.append(judged.where(F.isnotnull("seconds_late")), label)
-            noted = judged.agg(F.greatest(F.max(sent), newest)).first()[0]
+        self.late.append(judged.where(F.isnotnull("seconds_late")), label)
+        written = self.on_time.append(judged.where(F.isnull("seconds_late")), label)
+        noted = self.on_time.read([written]).agg(F.greatest(F.max(sent), newest)).first()[0]
         storage.write_note(self.spark, f"{self.notes}/{label}", json.dumps(noted))
 
     def read(self) -> DataFrame:

@@ -1,7 +1,9 @@
 """Recognize rows that were seen before, across micro-batches and restarts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +19,18 @@ def drop_repeats(stream: DataFrame, key: Sequence[str], time: str, horizon: str
     the state stays bounded and rows older than that are dropped.
 
     Streaming de-duplication does not combine before its shuffle, so a flood of copies would all reach one task.
-    A first pass, salted with the reading task, lets only one copy per task through.
+    Each Arrow batch is therefore thinned out first, which costs far less than a second, salted state store.
     """
-    if horizon:
-        stream = stream.withWatermark(time, horizon)
-    thinned = stream.withColumn("_task", F.spark_partition_id()).dropDuplicates([*key, time, "_task"])
-    return thinned.drop("_task").dropDuplicates([*key, time])
+    identity = [*key, time]
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(identity)).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(identity, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    thinned = stream.mapInArrow(thin_out, stream.schema)
+    return (thinned.withWatermark(time, horizon) if horizon else thinned).dropDuplicates(identity)
 
 
 def resend_filter(messages: DataFrame, table: FolderTable, horizon: str | None = None) -> StreamJob:

@@ -15,6 +15,7 @@ from twinlane.sources.scratch import cached
 COMPACT_EVERY = 16
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PLAIN_CHECKPOINTS = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 @dataclass(frozen=True)
@@ -33,10 +34,9 @@ class StreamJob:
         """Resume from ``checkpoint``, with a micro-batch every ``interval`` or else until the input runs dry."""
         writer = self.stream.writeStream.option("checkpointLocation", checkpoint)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        if not self.stateful:
-            return writer.foreachBatch(self.action).start()
-        with _state_defaults(self.stream.sparkSession):
-            return writer.outputMode("update").foreachBatch(self._advance_and_act).start()
+        writer = writer.outputMode("update").foreachBatch(self._advance_and_act if self.stateful else self.action)
+        with _stream_defaults(self.stream.sparkSession):
+            return writer.start()
 
     def catch_up(self, checkpoint: str) -> None:
         """Work off what has arrived and stop."""
@@ -61,13 +61,16 @@ def time_span(batch: DataFrame, time: str) -> tuple[Column, Column]:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in state settings that the session leaves unset. A stream copies them when it starts."""
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves unset. A stream copies them when it starts."""
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     if is_local(spark):
+        # On a local disk the usual checkpoint manager starts several shell commands for every file it writes.
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_CHECKPOINTS
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
