@@ -5,10 +5,23 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from twinlane.sources.datasets import SCHEMAS, table_path
 
 
+def read_table(data_dir, name):
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+
+def stored_posts(data_dir):
+    return read_table(data_dir, "serving_posts")
+
+
+def tags_of(post):
+    return list(dict.fromkeys(filter(None, (tag.strip(" ").lower() for tag in (post["tag_list"] or "").split(",")))))
+
+
 def run_sql(sql, data_dir):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

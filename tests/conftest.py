@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.samples import OddTables
 from twinlane.session import build_session
 
 
@@ -27,6 +28,19 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd"))
+    OddTables(seed=1).write(folder)
+    return folder
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request, data_root, odd_dir):
+    """Run a test once on the sample tables and once on the odd ones."""
+    return odd_dir if request.param == "odd" else str(data_root / "sf0.01")
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 _MARK = " "
-_END = "end"
 _ANY_NAMES = MapType(StringType(), StringType())
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 
@@ -33,12 +32,18 @@ def _parse(text: Column, element: DataType) -> Column:
     bare_quotes = _replace(_replace(text, "\\\\", "\\u005c"), '\\"', "\\u0022")
     marked = _replace(bare_quotes, '"', '"' + _MARK)
     # The end element is reached only if nothing trails the text. Its name has no mark, so no text can fake it.
-    return F.from_json(F.concat(F.lit("["), marked, F.lit(f',{{"{_END}":1}}]')), ArrayType(element), _STRICT)
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":1}]}'))
+    # Spark reads on after some syntax errors and only reports them in the corrupt-record column.
+    return F.from_json(wrapped, StructType().add("items", ArrayType(element)).add("corrupt", StringType()), _STRICT)
+
+
+def _item(parsed: Column, place: int) -> Column:
+    return F.get(parsed["items"], place)
 
 
 def parse_fields(text: Column, names: Sequence[str]) -> Column:
     """Parse the given top-level names of ``text``, for ``is_object`` and ``field_tokens``."""
-    fields = [_MARK + name for name in names] + [_END]
+    fields = [_MARK + name for name in names] + ["end"]
     return _parse(text, StructType([StructField(name, StringType()) for name in fields]))
 
 
@@ -49,18 +54,18 @@ def parse_members(text: Column) -> Column:
 
 def is_object(parsed: Column) -> Column:
     """Whether the parsed text was exactly one strict JSON object."""
-    return F.get(parsed, 0).isNotNull() & F.get(parsed, 1)[_END].isNotNull()
+    return parsed["corrupt"].isNull() & _item(parsed, 0).isNotNull() & _item(parsed, 1)["end"].isNotNull()
 
 
 def field_tokens(parsed: Column, names: Sequence[str]) -> Column:
     """A struct with the token of each name. Of repeated names the last counts."""
-    found = F.get(parsed, 0)
+    found = _item(parsed, 0)
     return F.struct(*[found[_MARK + name].alias(name) for name in names])
 
 
 def member_tokens(parsed: Column) -> Column:
     """An array of ``(name, token)`` with each name once. Of repeated names the last counts."""
-    found = F.get(parsed, 0)
+    found = _item(parsed, 0)
     names, entries = F.map_keys(found), F.map_entries(found)
     last_of_each_name = F.filter(
         entries, lambda entry, place: ~F.array_contains(F.slice(names, place + 2, F.size(names)), entry["key"])
@@ -77,7 +82,7 @@ def is_string(token: Column) -> Column:
 
 
 def is_number(token: Column) -> Column:
-    return F.ascii(token).between(ord("-"), ord("9"))
+    return ~F.ascii(token).isin(*map(ord, _MARK + "[{tf"))
 
 
 def is_integer(token: Column, quoted: bool = False) -> Column:
@@ -106,6 +111,12 @@ def integer_value(token: Column, data_type: DataType | str = "int", quoted: bool
     return F.when(is_integer(token, quoted), token.try_cast(data_type))
 
 
+def number_value(token: Column, data_type: DataType | str = "double") -> Column:
+    """The value of a number token; null for any other token."""
+    # Parsing respells a number beyond the range of a double as "Infinity", quotes included.
+    return F.when(is_number(token), F.btrim(token, F.lit('"')).try_cast(data_type))
+
+
 def item_count(token: Column) -> Column:
     """The number of an array's elements or of an object's distinct names; null for any other token."""
     return F.when(token.startswith("["), F.json_array_length(token)).when(

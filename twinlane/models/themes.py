@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
@@ -22,12 +22,13 @@ _NAMING_TERMS = 6
 
 
 def assign_themes(
-    posts: DataFrame, n_themes: int = 12, vocabulary_size: int = 4096, iterations: int = 10, seed: int = 1
+    posts: DataFrame, n_themes: int = 12, vocabulary_size: int = 4096, iterations: int = 6, seed: int = 1
 ) -> DataFrame:
     """One row per post with its ``theme_no`` and that theme's weightiest terms in ``theme_terms``.
 
-    Themes are spherical k-means clusters of the posts' cross-category terms, weighted by their rarity. A post
-    that has none of these terms has no theme. The model has ``n_themes * vocabulary_size`` numbers at most.
+    Themes are clusters, by cosine distance, of the posts' cross-category terms weighted by their rarity. They
+    come from repeated bisection, which unlike plain k-means seldom merges two themes while splitting a third. A
+    post without such terms has no theme. The model's size depends on the parameters and not on the data.
     """
     described = posts.select(SERVING_KEY, "category", post_terms(with_tags=True).alias("terms"))
     rarity = _cross_category_terms(described, vocabulary_size)
@@ -40,8 +41,8 @@ def assign_themes(
     weigher = ElementwiseProduct(scalingVec=Vectors.dense(list(rarity.values())), inputCol="counts", outputCol="features")
     vectors = materialize(weigher.transform(counter.transform(described)).drop("terms", "counts"), "theme-vectors")
     has_terms = F.size(F.unwrap_udt("features")["values"]) > 0
-    clustering = KMeans(k=n_themes, maxIter=iterations, seed=seed, distanceMeasure="cosine", predictionCol="theme_no")
-    model = clustering.fit(vectors.where(has_terms))
+    clustering = BisectingKMeans(k=n_themes, maxIter=iterations, seed=seed, distanceMeasure="cosine")
+    model = clustering.setPredictionCol("theme_no").fit(vectors.where(has_terms))
 
     names = [
         ", ".join(vocabulary[place] for place in (-center).argsort(kind="stable")[:_NAMING_TERMS] if center[place] > 0)

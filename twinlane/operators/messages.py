@@ -57,6 +57,6 @@ def explode_fields(messages: DataFrame) -> DataFrame:
         F.col("name").alias("field_name"),
         F.when(F.isnull("name"), "unreadable").otherwise(tokens.json_type(token)).alias("json_type"),
         F.when(token.isin("true", "false"), token).otherwise(tokens.string_value(token)).alias("text_value"),
-        F.when(tokens.is_number(token), token.cast("double")).alias("number_value"),
+        tokens.number_value(token).alias("number_value"),
         tokens.item_count(token).alias("n_items"),
     )

@@ -72,7 +72,7 @@ def _scalar(token: Column, field: StructField, quoted_integers: bool) -> Column:
     if isinstance(field.dataType, IntegralType):
         return tokens.integer_value(token, field.dataType, quoted_integers)
     if isinstance(field.dataType, NumericType):
-        return F.when(tokens.is_number(token), token.try_cast(field.dataType))
+        return tokens.number_value(token, field.dataType)
     if isinstance(field.dataType, BooleanType):
         return F.when(token.isin("true", "false"), token == "true")
     raise TypeError(f"{field.name} must be text, a number or a boolean, not {field.dataType.simpleString()}")

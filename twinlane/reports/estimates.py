@@ -59,8 +59,8 @@ def hot_keys(records: DataFrame, share: float = 0.002) -> DataFrame:
         .select("index", F.shiftright(F.spark_partition_id(), 8).alias("task_group"))
         .groupBy("task_group")
         .agg(F.expr(f"approx_top_k_accumulate(index, {counters})").alias("sketch"), F.count("*").alias("n"))
+        .groupBy(F.lit("all tasks"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("n").alias("total_rows"))
-        .where(F.isnotnull("total_rows"))
         .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {counters // 8})")), "total_rows")
         .where(F.col("count") >= 0.75 * share * F.col("total_rows"))
         .select(F.col("item").alias(SERVING_KEY), F.col("count").alias("approx_rows"), "total_rows")
