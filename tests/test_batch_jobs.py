@@ -85,6 +85,12 @@ def test_the_first_batch_is_one_file_per_message_even_if_it_is_short(spark, tmp_
     assert_rows(read_first_batch(spark, f"{tmp_path}/batch"), expected)
 
 
+def test_the_first_batch_looks_past_a_long_run_of_unreadable_messages(spark, tmp_path):
+    messages = [message(n, "{}" if n in (3, 40, 45) else "ping", time=at("2024-01-22", minutes=n)) for n in range(50)]
+    land_first_batch(topic_of(spark, tmp_path, messages), f"{tmp_path}/batch", size=2)
+    assert_rows(read_first_batch(spark, f"{tmp_path}/batch"), [("0.json", 0, 3, "{}"), ("1.json", 0, 40, "{}")])
+
+
 def test_the_daily_batch_reads_a_lake_of_single_files(spark, tmp_path):
     files = {"a/9.json": (payload(1, title="newest"), 20), "a/10.json": (payload(1, title="tied"), 20)}
     files |= {"b/1.json": (payload(1, title="older"), 10), "b/2.json": ('{"index": 2', 10), "b/3.json": ("{}", 10)}

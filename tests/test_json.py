@@ -18,7 +18,7 @@ from twinlane.plans.topic import queries
 from twinlane.record import POST_FIELDS
 from twinlane.sources.datasets import load
 
-NUMBERS = ["0", "-0", "7", "-12", "1.10", "1e2", "12345678.5", "1E-400", "-1e400", "9" * 400]
+NUMBERS = ["0", "-0", "7", "-12", "1.10", "1e2", "12345678.5", "1E-400", "-1e400", "9" * 1200]
 STRINGS = [
     *map(json.dumps, ["", " ", "7", "true", "[1]", '"', "\\", '\\"', "café 🌿\n", "it's"]),
     '"é🌿\\/"',

@@ -114,10 +114,13 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
         scratch.shared_folder(spark)
 
 
-def test_existing_paths_are_neither_replaced_nor_marked_for_removal(spark, tmp_path):
+def test_a_move_replaces_nothing(spark, tmp_path):
     (tmp_path / "a").mkdir()
     (tmp_path / "b").mkdir()
     with pytest.raises(FileExistsError):
         storage.move(spark, f"{tmp_path}/a", f"{tmp_path}/b")
-    with pytest.raises(FileExistsError):
-        storage.make_passing_folder(spark, f"{tmp_path}/a")
+
+
+def test_a_temporary_folder_is_always_a_new_one(spark, tmp_path):
+    folders = {storage.new_temporary_folder(spark, str(tmp_path), "work-") for _ in range(2)}
+    assert folders == {str(path) for path in tmp_path.iterdir()} and len(folders) == 2

@@ -17,7 +17,12 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 _MARK = " "
 _ANY_NAMES = MapType(StringType(), StringType())
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": "100000",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 

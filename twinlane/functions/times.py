@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -60,3 +60,9 @@ def seconds_behind(last_change: Column | str, now: Column | str) -> Column:
 def or_epoch(time: Column | str) -> Column:
     """``time``, with the epoch standing in for something that never happened."""
     return F.coalesce(time, instant(EPOCH))
+
+
+def time_span(rows: DataFrame, time: str) -> tuple[Column, Column]:
+    """Compute the lowest and greatest ``time`` into literals, with which a filter can skip whole files."""
+    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    return F.timestamp_micros(F.lit(first).cast("bigint")), F.timestamp_micros(F.lit(last).cast("bigint"))

@@ -1,11 +1,11 @@
 """From the topic to the raw lake. Payloads are landed as they are, without a schema."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinlane.functions.times import time_span
 from twinlane.operators.messages import MESSAGE_ORDER, POSITION, payload_text
 from twinlane.operators.parsing import with_is_object
 from twinlane.operators.ranking import latest_by_key, take_batch
@@ -17,6 +17,8 @@ from twinlane.sources.topic import Topic
 
 FIRST_BATCH_SIZE = 20
 
+_CANDIDATES_PER_OBJECT = 4
+
 
 def committed_positions(commits: DataFrame, group: str) -> DataFrame:
     """``(msg_partition, next_offset)`` of a reader's newest commit per partition, even if that moved back."""
@@ -80,19 +82,25 @@ def land_first_batch(topic: Topic, folder: str, size: int = FIRST_BATCH_SIZE) ->
     One file per message suits a sample to look at; ``Landing`` is the job for volume.
     """
     spark = topic.spark
-    objects = _contents(with_is_object(topic.read(), payload_text()), MESSAGE_ORDER)
-    staging = f"{folder}/_{uuid.uuid4().hex}"
-    storage.make_passing_folder(spark, staging)
-    with cached(take_batch(objects, size, MESSAGE_ORDER)) as batch:
-        batch.select(F.format_string("%d.json", "place").alias("file_name"), *POSITION).write.parquet(
-            _index_path(folder)
-        )
+    staging = storage.new_temporary_folder(spark, folder, "_staging-")
+    file_name = F.format_string("%d.json", "place").alias("file_name")
+    with cached(_first_objects(topic.read(), size)) as batch:
+        batch.select(file_name, *POSITION).write.parquet(_index_path(folder))
         batch.select("place", "content").write.partitionBy("place").text(f"{staging}/files")
     for part in storage.glob(spark, f"{staging}/files/place=*/part-*"):
         place = part.split("/")[-2].removeprefix("place=")
         storage.move(spark, part, f"{folder}/{place}.json")
 
 
+def _first_objects(messages: DataFrame, size: int) -> DataFrame:
+    """Parse only the payloads of the topic's first moments, and all others only if those are too few."""
+    opening_times = messages.select("msg_time").orderBy("msg_time").limit(max(size, 0) * _CANDIDATES_PER_OBJECT)
+    _, opening_end = time_span(opening_times, "msg_time")
+    objects = _contents(with_is_object(messages, payload_text()), MESSAGE_ORDER)
+    opening = objects.where(F.col("msg_time") <= opening_end)
+    return take_batch(opening if opening.count() >= size else objects, size, MESSAGE_ORDER)
+
+
 def read_first_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The files of ``land_first_batch``, each with the position of its message."""
     files = Lake(spark, folder, Layout.FILES).read()

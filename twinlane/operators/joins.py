@@ -11,18 +11,24 @@ from twinlane.operators.sequences import by_time, with_running
 
 ROWS_PER_SALT = 50_000
 
-# Bounds what is broadcast. A key beyond this many is joined unsalted, and holds under 1 / 10,000 of the rows.
-_MAX_SALTED_KEYS = 10_000
+# A key is hot only above this share of the rows, so fewer than 10,000 hot keys are ever broadcast.
+_HOT_SHARE = 1 / 10_000
 
-# Key sizes are estimated from one row in this many. The estimate only decides how the rows are spread.
-_ESTIMATE_ONE_IN = 64
+
+def _join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    renames = {name: f"_right_{name}" for name in key}
+    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renames.items()]
+    return rows.join(table.withColumnsRenamed(renames), same_key, how).drop(*renames.values())
 
 
 def left_join(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """A left join on columns of the same name in which null is a value like any other."""
-    renames = {name: f"_right_{name}" for name in key}
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renames.items()]
-    return rows.join(table.withColumnsRenamed(renames), same_key, "left").drop(*renames.values())
+    return _join(rows, table, key, "left")
+
+
+def filter_by_keys(table: DataFrame, rows: DataFrame, key: Sequence[str], how: str = "semi") -> DataFrame:
+    """The part of ``table`` whose keys occur in ``rows``, or with ``"anti"`` the rest. Null is a key too."""
+    return _join(table, rows.select(*key).distinct(), key, how)
 
 
 def lookup(
@@ -36,20 +42,16 @@ def lookup(
 
     A table under the session's broadcast threshold is left to Spark to broadcast. Beyond it, the rows of each
     hot key are spread over salts by the columns ``spread_by``, and the table's rows for that key are repeated
-    once per salt. ``rows`` is then read twice, so it must be deterministic and should be cheap or stored.
+    once per salt. ``rows`` is then read more than once, so it must be deterministic and should be cheap or stored.
     """
     if _fits_broadcast(table):
         return left_join(rows, table, key)
 
     key_hash = F.xxhash64(*key)
-    hot_keys = F.broadcast(
-        rows.where(F.pmod(F.hash(*spread_by), F.lit(_ESTIMATE_ONE_IN)) == 0)
-        .groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") * _ESTIMATE_ONE_IN / rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_key_hash")
-        .limit(_MAX_SALTED_KEYS)
-    )
+    sizes = rows.groupBy(key_hash.alias("_key_hash")).count()
+    salt_size = F.greatest(sizes.agg(F.sum("count")).scalar() * _HOT_SHARE, F.lit(rows_per_salt))
+    salts = F.ceil(F.col("count") / salt_size).alias("_salts")
+    hot_keys = F.broadcast(sizes.select("_key_hash", salts).where(F.col("_salts") > 1))
 
     def with_salts(side: DataFrame) -> DataFrame:
         return side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left").fillna({"_salts": 1})

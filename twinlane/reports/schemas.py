@@ -24,10 +24,13 @@ def read_declared(payloads: DataFrame, schema: StructType = POST_SCHEMA) -> Data
 def read_as_text(payloads: DataFrame, keep: Sequence[str], names: Sequence[str] = POST_FIELDS) -> DataFrame:
     """The ``keep`` columns, each object's number of names, and the values of ``names`` as uncleaned text."""
     members, content = F.col(MEMBERS), F.col("content")
-    texts = F.transform(members, lambda member: tokens.text_value(member["token"], member["name"], content))
+
+    def text(member: Column) -> Column:
+        return F.when(member["name"].isin(*names), tokens.text_value(member["token"], member["name"], content))
+
     return (
         with_members(payloads, content)
-        .withColumn("texts", F.map_from_arrays(members["name"], texts))
+        .withColumn("texts", F.map_from_arrays(members["name"], F.transform(members, text)))
         .select(*keep, F.size("texts").alias("n_fields"), *[F.col("texts")[name].alias(name) for name in names])
     )
 

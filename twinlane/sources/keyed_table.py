@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinlane.operators.joins import filter_by_keys
 from twinlane.operators.ranking import latest_by_key
 from twinlane.sources import storage
 from twinlane.sources.folder_table import FolderTable, Write
@@ -55,11 +56,15 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         live = self.files.live_writes()
-        if live and self._rewrite_is_due(live):
+        if not (live and self._rewrite_is_due(live)):
+            self.files.append(latest_by_key(rows, self.key, self.version) if self.version else rows, label)
+        elif self.version:
             newer = rows.withColumn(_WRITE_NUMBER, F.lit(live[-1].number + 1))
             self.files.replace(self._merge(self._numbered(live).unionByName(newer)), label)
         else:
-            self.files.append(latest_by_key(rows, self.key, self.version) if self.version else rows, label)
+            # Only the keys of the load are joined, so a small load does not shuffle the table.
+            kept = self.read(lambda stored: filter_by_keys(stored, rows, self.key, "anti"))
+            self.files.replace(kept.unionByName(rows), label)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The table's rows. ``narrow`` may drop keys before the merge, if it treats a key's versions alike."""

@@ -1,7 +1,6 @@
 """Working space on shared storage, so that intermediate results outlive the executors that wrote them."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -25,9 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder. It lasts as long as the application."""
-    folder = f"{shared_folder(spark).rstrip('/')}/twinlane-{purpose}-{uuid.uuid4().hex}"
-    storage.make_passing_folder(spark, folder)
-    return folder
+    return storage.new_temporary_folder(spark, shared_folder(spark), f"twinlane-{purpose}-")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Hadoop can reach."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -35,13 +37,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create {path}")
 
 
-def make_passing_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that does not exist yet and have it removed when the application ends."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    make_folder(spark, path)
+def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a new random name in ``parent``. It alone is removed when the application ends."""
+    folder = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    file_system, location = _locate(spark, folder)
     file_system.deleteOnExit(location)
+    return folder
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -67,7 +69,7 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a new small text file that appears whole or not at all."""
-    draft = f"{path}.draft"
+    draft = f"{path}.{uuid.uuid4().hex}"
     file_system, location = _locate(spark, draft)
     stream = file_system.create(location)
     try:

@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinlane.functions.times import instant
+from twinlane.operators.joins import lookup
 from twinlane.operators.sequences import by_offset, by_time, with_running
 from twinlane.sources import storage
 from twinlane.sources.datasets import SCHEMAS
 from twinlane.sources.folder_table import FolderTable, check_label
+from twinlane.sources.scratch import materialize
 
 EARLIEST, LATEST = "earliest", "latest"
 
@@ -23,6 +25,7 @@ MESSAGE_SCHEMA = SCHEMAS["topic_messages"] + ", msg_sequence bigint"
 
 # Up to this many ranges become a filter that reaches the scan. More are joined.
 _MAX_PUSHED_RANGES = 128
+_RANGE_FILTER = "msg_partition = {msg_partition} AND msg_offset >= {start_offset} AND msg_offset < {end_offset}"
 
 
 class Topic(ABC):
@@ -73,6 +76,17 @@ def check_start(start: str) -> str:
     return start
 
 
+def _by_ranges(messages: DataFrame, ranges: DataFrame, inside: bool) -> DataFrame:
+    """The messages inside the ranges, or those outside them."""
+    few = ranges.take(_MAX_PUSHED_RANGES + 1)
+    if len(few) <= _MAX_PUSHED_RANGES:
+        in_range = F.expr(" OR ".join(_RANGE_FILTER.format_map(row.asDict()) for row in few) or "false")
+        return messages.where(in_range if inside else ~in_range)
+    stored = materialize(ranges.withColumnRenamed("msg_partition", "of_partition"), "ranges")
+    in_range = _RANGE_FILTER.format(msg_partition="of_partition", start_offset="start_offset", end_offset="end_offset")
+    return messages.join(stored, F.expr(in_range), "semi" if inside else "anti")
+
+
 class LogTopic(Topic):
     """A topic in a Parquet file or folder. It has one publisher at a time."""
 
@@ -85,15 +99,7 @@ class LogTopic(Topic):
     def read(self, ranges: DataFrame | None = None) -> DataFrame:
         paths = [self.path] if storage.exists(self.spark, self.path) else []
         messages = self.spark.read.load(paths, "parquet", MESSAGE_SCHEMA, recursiveFileLookup="true")
-        if ranges is None:
-            return messages
-        ranges = ranges.select("msg_partition", "start_offset", "end_offset")
-        few = ranges.take(_MAX_PUSHED_RANGES + 1)
-        if len(few) <= _MAX_PUSHED_RANGES:
-            clauses = ["msg_partition = %d AND msg_offset >= %d AND msg_offset < %d" % tuple(row) for row in few]
-            return messages.where(" OR ".join(clauses) or "false")
-        in_range = F.col("msg_offset").between(F.col("start_offset"), F.col("end_offset") - 1)
-        return messages.join(ranges, "msg_partition").where(in_range).select(*messages.columns)
+        return messages if ranges is None else _by_ranges(messages, ranges, inside=True)
 
     def stream(self, checkpoint: str, start: str = EARLIEST) -> DataFrame:
         storage.make_folder(self.spark, self.path)
@@ -102,8 +108,7 @@ class LogTopic(Topic):
             return messages
         backlog = FolderTable(self.spark, f"{checkpoint}/backlog")
         backlog.replace(self.extent(), label="first-start")
-        after_backlog = F.isnull("end_offset") | (F.col("msg_offset") >= F.col("end_offset"))
-        return messages.join(backlog.read(), "msg_partition", "left").where(after_backlog).select(*messages.columns)
+        return _by_ranges(messages, backlog.read(), inside=False)
 
     def publish(self, messages: DataFrame, label: str = "") -> None:
         spread = messages.withColumn("msg_partition", F.pmod(F.xxhash64("msg_sequence"), F.lit(self.partitions)))
@@ -119,8 +124,13 @@ class LogTopic(Topic):
         folder = f"{self.path}/segment-{check_label(label) or attempt}"
         if storage.exists(self.spark, folder):
             return
-        segment = placed.join(self.extent(), "msg_partition", "left").select(
-            (F.coalesce("end_offset", F.lit(0)) + F.col("place")).alias("msg_offset"),
+        offset = F.col("place")
+        if storage.exists(self.spark, self.path):
+            ends = materialize(self.extent(), "end-offsets")
+            placed = lookup(placed, ends, ["msg_partition"], spread_by=["place"])
+            offset += F.zeroifnull("end_offset")
+        segment = placed.select(
+            offset.alias("msg_offset"),
             "msg_partition",
             F.lit(self.name).alias("topic"),
             "msg_time",

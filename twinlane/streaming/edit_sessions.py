@@ -5,13 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinlane.functions.times import MINUTE, shifted
+from twinlane.functions.times import MINUTE, shifted, time_span
+from twinlane.operators.joins import filter_by_keys
 from twinlane.operators.ranking import latest_by_key
 from twinlane.operators.sessions import merge_sessions, single_event_sessions
 from twinlane.record import SERVING_KEY
 from twinlane.sources.keyed_table import KeyedTable
 from twinlane.streaming.repeats import drop_repeats
-from twinlane.streaming.runner import COMPACT_EVERY, StreamJob, batch_label, time_span
+from twinlane.streaming.runner import COMPACT_EVERY, StreamJob, batch_label
 
 
 class EditSessions:
@@ -43,10 +44,10 @@ class EditSessions:
 
     def _within_reach(self, edits: DataFrame) -> DataFrame:
         earliest, _ = time_span(edits, "sent_at")
-        posts = edits.select(SERVING_KEY).distinct()
 
         def reachable(sessions: DataFrame) -> DataFrame:
             # A session's end never moves back, so its newest version passes whenever an older one does.
-            return sessions.where(F.col("last_at") >= shifted(earliest, -self.gap)).join(posts, SERVING_KEY, "semi")
+            recent = sessions.where(F.col("last_at") >= shifted(earliest, -self.gap))
+            return filter_by_keys(recent, edits, [SERVING_KEY])
 
         return self.table.read(reachable).where(F.col("n_records") > 0)

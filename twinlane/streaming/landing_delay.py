@@ -5,13 +5,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinlane.functions.times import DAY, seconds_between, shifted
-from twinlane.operators.joins import first_match
+from twinlane.functions.times import DAY, seconds_between, shifted, time_span
+from twinlane.operators.joins import filter_by_keys, first_match
 from twinlane.operators.messages import POSITION
 from twinlane.sources.folder_table import FolderTable
 from twinlane.sources.keyed_table import KeyedTable
 from twinlane.sources.scratch import cached
-from twinlane.streaming.runner import COMPACT_EVERY, StreamJob, batch_label, time_span
+from twinlane.streaming.runner import COMPACT_EVERY, StreamJob, batch_label
 
 _MESSAGE = (*POSITION, "digest", "msg_time")
 _UPLOAD_ORDER = ("modified_at", "file_path")
@@ -54,9 +54,8 @@ class LandingTracker:
 
             messages = batch.where(F.isnull("file_path")).select(*_MESSAGE)
             if self.outcomes.exists():
-                digests = new_uploads.select("digest").distinct()
                 in_reach = F.col("msg_time").between(earliest, last)
-                stored = self.outcomes.read(lambda rows: rows.where(in_reach).join(digests, "digest", "semi"))
+                stored = self.outcomes.read(lambda rows: filter_by_keys(rows.where(in_reach), new_uploads, ["digest"]))
                 messages = messages.unionByName(stored.select(*_MESSAGE))
 
             uploads = self.uploads.read().where(F.col("modified_at").between(earliest, latest))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from twinlane.functions import json_tokens as tokens
 from twinlane.jobs.batch import screen_payloads, split_screened
 from twinlane.operators.cleaning import clean
-from twinlane.operators.joins import lookup
+from twinlane.operators.joins import filter_by_keys, lookup
 from twinlane.operators.messages import MESSAGE_ORDER, POSITION, cleaned_posts, payload_text
 from twinlane.operators.parsing import FIELDS, with_fields
 from twinlane.operators.validation import main_reason, validate_records
@@ -135,7 +135,7 @@ def serving_lookup(messages: DataFrame, serving: DataFrame, table: FolderTable)
     def enrich(batch: DataFrame, number: int) -> None:
         with cached(batch):
             # Only the stored rows that this micro-batch asks for go on to the join.
-            wanted = stored.join(batch.select(SERVING_KEY).distinct(), SERVING_KEY, "semi")
+            wanted = filter_by_keys(stored, batch, [SERVING_KEY])
             enriched = lookup(batch, wanted, [SERVING_KEY], spread_by=POSITION).select(
                 *POSITION,
                 F.col(SERVING_KEY).cast("int"),

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinlane.functions.times import or_epoch
-from twinlane.operators.joins import left_join, lookup
+from twinlane.functions.times import or_epoch, time_span
+from twinlane.operators.joins import filter_by_keys, left_join, lookup
 from twinlane.reports.operations import DEADENING, TABLE, VACUUMS, after, last_time, live_rows, write_counters
 from twinlane.sources.folder_table import FolderTable
 from twinlane.sources.keyed_table import KeyedTable
 from twinlane.sources.scratch import cached
 from twinlane.streaming.repeats import drop_repeats
-from twinlane.streaming.runner import COMPACT_EVERY, StreamJob, batch_label, time_span
+from twinlane.streaming.runner import COMPACT_EVERY, StreamJob, batch_label
 
 _COUNTERS = ("n_tup_ins", "n_tup_upd", "n_tup_del")
 
@@ -60,9 +60,7 @@ class TableCounters:
         """The new counters and last vacuum of each table in ``ops``, with its dead rows as they were stored."""
         added = ops.groupBy(*TABLE).agg(*write_counters(), last_time(VACUUMS).alias("vacuumed_at"))
         if self.counters.exists():
-            mentioned = added.select(F.struct(*TABLE).alias("mentioned"))
-            is_mentioned = F.struct(*TABLE) == F.col("mentioned")
-            stored = self.counters.read(lambda rows: rows.join(mentioned, is_mentioned, "semi"))
+            stored = self.counters.read(lambda rows: filter_by_keys(rows, ops, TABLE))
         else:
             stored = added.withColumn("n_dead_tup", F.lit(0)).limit(0)
         before = F.struct(*_COUNTERS, "vacuumed_at", "n_dead_tup").alias("before")
