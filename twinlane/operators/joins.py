@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twinlane.functions.times import shifted
@@ -11,7 +12,7 @@ from twinlane.operators.sequences import by_time, with_running
 
 ROWS_PER_SALT = 50_000
 
-# A key is hot only above this share of the rows, so fewer than 10,000 hot keys are ever broadcast.
+# A key is hot only above this share of the rows, so fewer than 10,000 hot keys are ever fetched or broadcast.
 _HOT_SHARE = 1 / 10_000
 
 
@@ -36,33 +37,38 @@ def lookup(
     table: DataFrame,
     key: Sequence[str],
     spread_by: Sequence[str],
+    count_in: DataFrame | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """``left_join`` for ``rows`` whose keys may be hot, against a ``table`` with few rows per key.
 
-    A table under the session's broadcast threshold is left to Spark to broadcast. Beyond it, the rows of each
-    hot key are spread over salts by the columns ``spread_by``, and the table's rows for that key are repeated
-    once per salt. ``rows`` is then read more than once, so it must be deterministic and should be cheap or stored.
+    A table under the session's broadcast threshold is left to Spark to broadcast. Beyond it, the keys are counted
+    first, in ``rows`` or in a cheaper stand-in ``count_in``. The rows of each hot key are then spread over salts
+    by the columns ``spread_by``, and the table's rows for that key are repeated once per salt.
     """
     if _fits_broadcast(table):
         return left_join(rows, table, key)
-
     key_hash = F.xxhash64(*key)
-    sizes = rows.groupBy(key_hash.alias("_key_hash")).count()
-    salt_size = F.greatest(sizes.agg(F.sum("count")).scalar() * _HOT_SHARE, F.lit(rows_per_salt))
-    salts = F.ceil(F.col("count") / salt_size).alias("_salts")
-    hot_keys = F.broadcast(sizes.select("_key_hash", salts).where(F.col("_salts") > 1))
+    hot_keys = _hot_keys(rows if count_in is None else count_in, key_hash, rows_per_salt)
+    if not hot_keys.num_rows:
+        return left_join(rows, table, key)
+
+    salts = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
 
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left").fillna({"_salts": 1})
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.join(salts, key_hash == F.col("_key_hash"), "left").fillna({"_salts": 1})
+        return counted.select(*side.columns, salt.alias("_salt"))
 
     one_salt = F.pmod(F.xxhash64(*spread_by), F.col("_salts"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    return left_join(
-        with_salts(rows).select(*rows.columns, one_salt.alias("_salt")),
-        with_salts(table).select(*table.columns, every_salt.alias("_salt")),
-        [*key, "_salt"],
-    ).drop("_salt")
+    return left_join(salted(rows, one_salt), salted(table, every_salt), [*key, "_salt"]).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column, rows_per_salt: int) -> pa.Table:
+    sizes = rows.groupBy(key_hash.alias("_key_hash")).count()
+    salt_size = F.greatest(sizes.agg(F.sum("count")).scalar() * _HOT_SHARE, F.lit(rows_per_salt))
+    salts = F.ceil(F.col("count") / salt_size).alias("_salts")
+    return sizes.select("_key_hash", salts).where(F.col("_salts") > 1).toArrow()
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

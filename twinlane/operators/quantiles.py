@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinlane.operators.joins import lookup
 from twinlane.operators.sequences import Sequencing, with_running
 
 _SLICES_PER_DOUBLING = 16
@@ -23,10 +22,10 @@ def ranked_values(rows: DataFrame, group: Sequence[str], value: Column) -> DataF
         .groupBy(*group, "value")
         .agg(F.count("*").alias("n_equal"))
     )
-    sizes = counts.groupBy(*group).agg(F.sum("n_equal").alias("n_values"))
     magnitude = F.floor(F.signum("value") * F.log2(F.abs("value") + 1.0) * _SLICES_PER_DOUBLING)
-    ranked = with_running(counts, Sequencing(group, ["value"], magnitude), n_below=("sum", F.col("n_equal")))
-    return lookup(ranked, sizes, group, spread_by=["value"])
+    order = Sequencing(group, ["value"], magnitude)
+    ranked = with_running(counts, order, overall=True, n_below=("sum", F.col("n_equal")))
+    return ranked.withColumn("n_values", F.col("overall.n_below")).drop("overall")
 
 
 def _last_place() -> Column:

@@ -66,31 +66,35 @@ def with_previous(rows: DataFrame, order: Sequencing, columns: Sequence[str]) ->
     return sliced.select(*rows.columns, F.coalesce("previous", F.lag(current).over(across)).alias("previous"))
 
 
-def with_running(rows: DataFrame, order: Sequencing, **totals: tuple[str, Column]) -> DataFrame:
+def with_running(rows: DataFrame, order: Sequencing, overall: bool = False, **totals: tuple[str, Column]) -> DataFrame:
     """Add totals over all earlier rows of the group, each given as ``name=("sum" | "min" | "max", value)``.
 
-    The row itself is left out. With no earlier value a sum is 0, and a minimum or maximum is null. ``rows`` is
-    read twice, so it must be deterministic and should be cheap or stored.
+    The row itself is left out. With no earlier value a sum is 0, and a minimum or maximum is null. On request the
+    struct ``overall`` holds the same totals over the whole group. ``rows`` is read twice, so it must be
+    deterministic and should be cheap or stored.
     """
 
     def earlier(parts: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
         return order.window(parts, order_by).rowsBetween(Window.unboundedPreceding, -1)
 
     before_slice, before_row = earlier(order.group, [_SLICE]), earlier(["_cell"], order.order_by)
-    per_slice, carried, combined = [], [], []
+    per_slice, carried, whole, combined = [], [], [], []
     for name, (kind, value) in totals.items():
         aggregate, combine = _FOLDS[kind]
         per_slice.append(aggregate(value).alias(name))
         carried.append(aggregate(name).over(before_slice).alias(name))
+        whole.append(aggregate(name).over(Window.partitionBy(*order.group)).alias(name))
         combined.append(combine(F.col("_carried")[name], aggregate(value).over(before_row)).alias(name))
 
     # As one struct the key matches null to null, and the join and the window after it share a shuffle.
     cell = F.struct(*order.group, _SLICE).alias("_cell")
+    is_needed = (F.lit(overall) | (F.count("*").over(before_slice) > 0)).alias("_needed")
     sliced = rows.withColumn(_SLICE, order.slice_of)
     carries = (
         sliced.groupBy(*order.group, _SLICE)
         .agg(*per_slice)
-        .select(cell, F.struct(*carried).alias("_carried"), F.count("*").over(before_slice).alias("_earlier"))
-        .where(F.col("_earlier") > 0)
+        .select(cell, F.struct(*carried).alias("_carried"), F.struct(*whole).alias("overall"), is_needed)
+        .where("_needed")
     )
-    return sliced.select("*", cell).join(carries, "_cell", "left").select(*rows.columns, *combined)
+    joined = sliced.select("*", cell).join(carries, "_cell", "left")
+    return joined.select(*rows.columns, *combined, *(["overall"] if overall else []))

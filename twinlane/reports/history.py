@@ -62,8 +62,9 @@ def lost_values(records: DataFrame) -> DataFrame:
         .select(SERVING_KEY, "newest", F.inline("last_known"))
         .where(F.col("version") < F.col("newest"))
     )
+    sendings = posts.select(SERVING_KEY, *RECORD_ORDER).distinct()
     counted = (
-        lookup(posts.select(SERVING_KEY, *RECORD_ORDER).distinct(), lost, [SERVING_KEY], spread_by=["record_id"])
+        lookup(sendings, lost, [SERVING_KEY], spread_by=["record_id"], count_in=posts)
         .where(version > F.col("version"))
         .groupBy(SERVING_KEY, "column_name", F.col("version.record_id").alias("record_id"))
         .agg(F.count("*").alias("n_records_since"))

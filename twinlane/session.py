@@ -13,6 +13,8 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every column makes wide expressions slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A micro-batch of the larger streams generates more than the 100 classes that Spark keeps by default.
+        "spark.sql.codegen.cache.maxEntries": "1000",
     }
     builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

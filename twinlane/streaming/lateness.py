@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from twinlane.functions.times import HOUR, micros
 from twinlane.sources import storage
 from twinlane.sources.folder_table import FolderTable
-from twinlane.streaming.runner import StreamJob, batch_label
+from twinlane.streaming.runner import StreamJob, batch_label, side_by_side
 
 
 class LateRecordRouter:
@@ -36,12 +36,16 @@ class LateRecordRouter:
             return
         earlier = [write.label for write in self.on_time.writes() if write.label != label]
         noted = json.loads(storage.read_note(self.spark, f"{self.notes}/{earlier[-1]}")) if earlier else None
-        newest, sent = F.lit(noted).cast("bigint"), F.unix_micros("sent_at")
-        overdue = newest - micros(self.allowance) - sent
+        # Unlike an integer, a decimal literal is not inlined into generated code, so micro-batches share that code.
+        newest, sent = F.lit(noted).cast("decimal(19, 0)"), F.unix_micros("sent_at")
+        overdue = (newest - sent).cast("bigint") - micros(self.allowance)
         judged = batch.distinct().withColumn("seconds_late", F.when(overdue > 0, overdue / 1e6))
-        self.late.append(judged.where(F.isnotnull("seconds_late")), label)
-        written = self.on_time.append(judged.where(F.isnull("seconds_late")), label)
-        noted = self.on_time.read([written]).agg(F.greatest(F.max(sent), newest)).first()[0]
+        noted, *_ = side_by_side(
+            self.spark,
+            lambda: batch.agg(F.greatest(F.max(sent), newest).cast("bigint")).first()[0],
+            lambda: self.on_time.append(judged.where(F.isnull("seconds_late")), label),
+            lambda: self.late.append(judged.where(F.isnotnull("seconds_late")), label),
+        )
         storage.write_note(self.spark, f"{self.notes}/{label}", json.dumps(noted))
 
     def read(self) -> DataFrame:
