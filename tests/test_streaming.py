@@ -12,6 +12,7 @@ from twinlane.operators.messages import POSITION
 from twinlane.plans.statements import statements
 from twinlane.plans.streams import queries
 from twinlane.record import SERVING_COLUMNS
+from twinlane.sources import scratch, storage
 from twinlane.sources.datasets import load
 from twinlane.sources.folder_table import FolderTable
 from twinlane.sources.lake import Lake, Layout
@@ -105,6 +106,18 @@ def test_starting_a_stream_leaves_the_session_as_it_was(spark, shuffled, table):
     assert spark.conf.getAll == before
 
 
+def test_state_is_updated_once_per_micro_batch_and_no_working_folder_is_left(spark, tmp_path, shuffled):
+    replay, pattern = shuffled("table_ops"), f"{scratch.shared_folder(spark)}/twinlane-batch-*"
+    job, before = TableCounters(spark, f"{tmp_path}/state").job(replay.stream()), storage.glob(spark, pattern)
+    n_read = 0
+    while replay.deliver():
+        query = job.start(replay.checkpoint)
+        query.awaitTermination()
+        n_read += query.lastProgress["numInputRows"]
+    assert n_read == spark.read.parquet(f"{replay.inbox}/*").count()
+    assert storage.glob(spark, pattern) == before
+
+
 def test_appending(odd_dir, shuffled, table):
     replay = shuffled("topic_messages")
     run_with_a_crash(lambda: speed.speed_lane(replay.stream(), table("speed"), "append"), replay)

@@ -31,7 +31,9 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         roots = _follow_to_roots(edges.groupBy("node").agg(F.min("root").alias("root")))
         settled.append(roots)
-        moved = _move(_move(edges, "node", roots), "root", roots).where(F.col("node") != F.col("root"))
+        # Edges that have become equal are merged between the two moves, since no salt could tell them apart.
+        half_moved = _move(edges, "node", roots).select("node", "root").distinct()
+        moved = _move(half_moved, "root", roots).where(F.col("node") != F.col("root"))
         oriented = moved.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root"))
         edges = materialize(oriented.distinct(), "edges")
     if len(settled) > 1:

@@ -29,10 +29,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into shared storage. This cuts the lineage and tells the planner the true size."""
-    spark = rows.sparkSession
-    path = f"{new_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _through_files(rows, new_folder(rows.sparkSession, purpose), rows.sparkSession)
+
+
+@contextmanager
+def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """``rows`` computed once for use by ``spark`` inside the block, so that a stream leaves nothing behind."""
+    with storage.temporary_folder(spark, shared_folder(spark), "twinlane-batch-") as folder:
+        yield _through_files(rows, folder, spark)
+
+
+def _through_files(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager

@@ -1,6 +1,8 @@
 """The few file operations that jobs need, on any file system that Hadoop can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -46,6 +48,18 @@ def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """A ``new_temporary_folder`` that is removed as soon as the block ends."""
+    folder = new_temporary_folder(spark, parent, prefix)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. Nothing that exists is replaced."""
     file_system, new_location = _locate(spark, target)

@@ -10,7 +10,7 @@ from twinlane.operators.joins import filter_by_keys, first_match
 from twinlane.operators.messages import POSITION
 from twinlane.sources.folder_table import FolderTable
 from twinlane.sources.keyed_table import KeyedTable
-from twinlane.sources.scratch import cached
+from twinlane.sources.scratch import cached, materialized
 from twinlane.streaming.runner import COMPACT_EVERY, StreamJob, batch_label
 
 _MESSAGE = (*POSITION, "digest", "msg_time")
@@ -46,18 +46,19 @@ class LandingTracker:
 
     def _match(self, batch: DataFrame, number: int) -> None:
         label = batch_label(batch, number)
-        with cached(batch):
-            first, last = time_span(batch, "at")
+        with materialized(batch, self.uploads.spark) as arrived:
+            first, last = time_span(arrived, "at")
             earliest, latest = shifted(first, -self.within), shifted(last, self.within)
-            new_uploads = batch.where(F.isnotnull("file_path")).select("digest", *_UPLOAD_ORDER)
+            new_uploads = arrived.where(F.isnotnull("file_path")).select("digest", *_UPLOAD_ORDER)
             self.uploads.append(new_uploads, label)
 
-            messages = batch.where(F.isnull("file_path")).select(*_MESSAGE)
-            if self.outcomes.exists():
-                in_reach = F.col("msg_time").between(earliest, last)
-                stored = self.outcomes.read(lambda rows: filter_by_keys(rows.where(in_reach), new_uploads, ["digest"]))
-                messages = messages.unionByName(stored.select(*_MESSAGE))
+            def reopened(outcomes: DataFrame) -> DataFrame:
+                recent = outcomes.where(F.col("msg_time").between(earliest, last))
+                return filter_by_keys(recent, new_uploads, ["digest"])
 
+            messages = arrived.where(F.isnull("file_path")).select(*_MESSAGE)
+            if self.outcomes.exists():
+                messages = messages.unionByName(self.outcomes.read(reopened).select(*_MESSAGE))
             uploads = self.uploads.read().where(F.col("modified_at").between(earliest, latest))
             with cached(messages):
                 matched = first_match(messages, uploads, "digest", "msg_time", _UPLOAD_ORDER, within=self.within)

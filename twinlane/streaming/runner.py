@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from twinlane.session import is_local
-from twinlane.sources.scratch import cached
+from twinlane.sources.scratch import materialized
 
 # How many micro-batches a keyed table takes before it checks whether to compact.
 COMPACT_EVERY = 16
@@ -45,10 +45,9 @@ class StreamJob:
         self.start(checkpoint).awaitTermination()
 
     def _advance_and_act(self, batch: DataFrame, number: int) -> None:
-        # State advances by computing the batch in full, which must happen even if the action skips a replay.
-        with cached(batch):
-            batch.write.save(format="noop", mode="append")
-            self.action(batch, number)
+        # Computing the batch advances the state. That must happen once, however often the action reads the rows.
+        with materialized(batch, self.stream.sparkSession) as rows:
+            self.action(rows, number)
 
 
 def batch_label(batch: DataFrame, number: int) -> str:

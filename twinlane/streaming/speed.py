@@ -17,7 +17,7 @@ from twinlane.operators.validation import main_reason, validate_records
 from twinlane.record import SERVING_COLUMNS, SERVING_KEY
 from twinlane.sources.folder_table import FolderTable
 from twinlane.sources.keyed_table import KeyedTable
-from twinlane.sources.scratch import cached
+from twinlane.sources.scratch import cached, materialized
 from twinlane.sources.topic import LATEST, Topic
 from twinlane.streaming.runner import COMPACT_EVERY, StreamJob, batch_label
 
@@ -133,10 +133,10 @@ def serving_lookup(messages: DataFrame, serving: DataFrame, table: FolderTable)
     )
 
     def enrich(batch: DataFrame, number: int) -> None:
-        with cached(batch):
+        with materialized(batch, serving.sparkSession) as asked:
             # Only the stored rows that this micro-batch asks for go on to the join.
-            wanted = filter_by_keys(stored, batch, [SERVING_KEY])
-            enriched = lookup(batch, wanted, [SERVING_KEY], spread_by=POSITION).select(
+            wanted = filter_by_keys(stored, asked, [SERVING_KEY])
+            enriched = lookup(asked, wanted, [SERVING_KEY], spread_by=POSITION).select(
                 *POSITION,
                 F.col(SERVING_KEY).cast("int"),
                 status.alias("status"),
