@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 
 from twinlane.sources.datasets import SCHEMAS, table_path
 
@@ -32,6 +33,10 @@ def run_sql(sql, data_dir):
         return pa.table(connection.sql(sql))
 
 
+def _fetched(result):
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _sort_key(row):
     exact = [value for value in row if not isinstance(value, float)]
     return repr(exact), [value for value in row if isinstance(value, float)]
@@ -39,8 +44,7 @@ def _sort_key(row):
 
 def rows_of(result):
     """The rows of a DataFrame, an Arrow table or a list as sorted tuples, with times in UTC."""
-    if hasattr(result, "toArrow"):
-        result = result.toArrow()
+    result = _fetched(result)
     if isinstance(result, pa.Table):
         columns = [
             column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
@@ -64,7 +68,7 @@ def assert_rows(actual, expected):
 
 
 def assert_matches_sql(result, sql, data_dir):
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual, expected = _fetched(result), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema], expected.schema
     assert_rows(actual, expected)

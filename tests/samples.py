@@ -30,12 +30,13 @@ def payload(index=1, **changes):
 
 def message(offset, value, partition=0, time=at("2024-01-22")):
     value = value.encode() if isinstance(value, str) else value
-    return dict(msg_offset=offset, msg_partition=partition, topic="posts", msg_time=time, msg_time_type=0, msg_value=value)
+    return offset, partition, "posts", time, 0, None, value
 
 
 def _arrow(rows, schema):
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark, rows, schema):
@@ -88,7 +89,8 @@ class OddTables:
             for name, texts in self._TEXTS.items()
         }
         keys = (7, 7, 7, 0, -3, 2**31 - 1, -(2**31), 2**31, 2**32 + 7, -(2**63), *range(1, 12), *[None] * nulls)
-        return {**fields, "index": self._pick(*keys), "downloaded": self._pick(0, 0, 1, 1, 1, -1, 2**31, *[None] * nulls)}
+        flags = (0, 0, 1, 1, 1, -1, 2**31, *[None] * nulls)
+        return {**fields, "index": self._pick(*keys), "downloaded": self._pick(*flags)}
 
     def _payload(self):
         fields = self._post(nulls=0)
@@ -136,8 +138,9 @@ class OddTables:
 
     def consumer_commits(self):
         offsets = {0: (2**32 - 60, 2**32, 2**32 + 9), 1: (0, 30, 31, 500), 9: (0, 4)}
+        readers = ("landing", "Landing", "audit")
         return [
-            (n, self._pick("landing", "Landing", "audit"), partition, self._pick(*offsets[partition]), self._time("2024-01-25"))
+            (n, self._pick(*readers), partition, self._pick(*offsets[partition]), self._time("2024-01-25"))
             for n, partition in enumerate(self.random.choices(list(offsets), k=60))
         ] + [(99, "stream", 5, 65_540, at("2024-01-25"))]
 
@@ -179,7 +182,7 @@ class OddTables:
         def scrape(server_id, time):
             behind = self._pick(None, -5, 60, 60.000001, 90, 90, 90, 300, 300, 300.5)
             replayed = None if behind is None else time - timedelta(seconds=behind)
-            return server_id, time, self.random.random() < 0.95, replayed, self._pick(at("2024-01-01"), at("2024-01-02"))
+            return server_id, time, self.random.random() < 0.95, replayed, at(self._pick("2024-01-01", "2024-01-02"))
 
         rows = [
             scrape(server_id, time)

@@ -38,7 +38,8 @@ def topic_of(spark, folder, messages):
 
 def test_requests_are_published_or_quarantined_once_per_label(spark, tmp_path):
     bodies = [payload(n) for n in range(20)] + [None, payload(title=None)]
-    requests = frame(spark, [(n, at("2024-01-01", minutes=7 * n), body) for n, body in enumerate(bodies)], "post_requests")
+    received = [(n, at("2024-01-01", minutes=7 * n), body) for n, body in enumerate(bodies)]
+    requests = frame(spark, received, "post_requests")
     topic, quarantine = LogTopic(spark, f"{tmp_path}/topic", partitions=2), FolderTable(spark, f"{tmp_path}/bad")
     for label in ("first", "first", "second"):
         ingest_requests(requests, topic, quarantine, label)

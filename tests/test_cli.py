@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.compare import assert_matches_sql, run_sql
+from tests.compare import assert_matches_sql
+from tests.samples import message, payload, write_table
 from twinlane.cli import main, open_serving_table, open_topic
 from twinlane.plans.statements import statements
 from twinlane.sources.datasets import table_path
@@ -35,7 +36,8 @@ def test_from_requests_to_sql_over_both_lanes(spark, run, odd_dir, tmp_path, cap
 
 
 def test_from_a_replayed_range_to_compacted_files(spark, run, odd_dir, tmp_path):
-    run("replay", topic=table_path(odd_dir, "topic_messages"), target=tmp_path / "copy", start="2024-01-01", end="2025-01-01")
+    topic = table_path(odd_dir, "topic_messages")
+    run("replay", topic=topic, target=tmp_path / "copy", start="2024-01-01", end="2025-01-01")
     run("land-first", topic=tmp_path / "copy", folder=tmp_path / "files", size=3)
     run("compact", lake=tmp_path / "files", target=tmp_path / "compacted")
     assert FolderTable(spark, f"{tmp_path}/compacted").read().count() == 3
@@ -44,9 +46,23 @@ def test_from_a_replayed_range_to_compacted_files(spark, run, odd_dir, tmp_path)
 def test_metrics_and_named_queries(spark, run, odd_dir, tmp_path):
     inputs = {name: table_path(odd_dir, name) for name in ("table_stats", "server_status")}
     run("metrics", **inputs, specs=table_path(odd_dir, "metric_specs"), target=tmp_path / "metrics")
-    assert FolderTable(spark, f"{tmp_path}/metrics").read().count() == run_sql(SQL["metrics_export_job"], odd_dir).num_rows
-    run("query", "replication_lag", data_dir=odd_dir, output=tmp_path / "lag")
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/lag"), SQL["replication_lag"], odd_dir)
+    assert_matches_sql(FolderTable(spark, f"{tmp_path}/metrics").read(), SQL["metrics_export_job"], odd_dir)
+    run("query", "replication_lag", data_dir=odd_dir, output=tmp_path / "lag", parameters='{"as_of": "2024-03-01"}')
+    a_month_later = SQL["replication_lag"].replace("2024-02-01", "2024-03-01")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/lag"), a_month_later, odd_dir)
+
+
+def test_the_other_streams_can_share_a_root(spark, run, tmp_path, capsys):
+    topic, root = tmp_path / "topic", tmp_path / "root"
+    topic.mkdir()
+    write_table(topic, "topic_messages", [message(0, payload()), message(1, payload())])
+    for job in ("validate", "upsert", "drop-resends", "progress", "categories"):
+        run("watch", job, topic=topic, root=root)
+    sizes = dict(accepted=2, quarantine=0, posts=1, rejects=0, messages=1, progress=1, categories=1)
+    assert {name: FolderTable(spark, f"{root}/{name}").read().count() for name in sizes} == sizes
+
+    run("stream", topic=topic, target="console", checkpoint=tmp_path / "checkpoint", start="earliest")
+    assert "some title" in capsys.readouterr().out
 
 
 def test_addresses_choose_the_connector(spark):

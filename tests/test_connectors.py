@@ -7,13 +7,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.samples import at, frame, message
-from twinlane.record import SERVING_COLUMNS
+from twinlane.plans.statements import statements
+from twinlane.record import SERVING_COLUMNS, SERVING_SCHEMA
 from twinlane.sources.cassandra import CassandraTable
 from twinlane.sources.datasets import load
 from twinlane.sources.jdbc import SETTINGS_PREFIX, JdbcTable
 from twinlane.sources.kafka import KafkaTopic, from_kafka_rows
+from twinlane.streaming.replay import Replay, daily_waves
+from twinlane.streaming.speed import speed_lane
 
 RANGES = "msg_partition bigint, start_offset bigint, end_offset bigint"
 
@@ -39,7 +42,8 @@ def test_a_message_keeps_its_time_and_sequence_through_kafka(spark, saves):
     )
     [(rows, options)] = saves
     assert rows.columns == ["value", "headers"]
-    assert options.items() >= {"format": "kafka", "topic": "posts", "kafka.bootstrap.servers": "broker.example:9092"}.items()
+    assert (options["format"], options["topic"]) == ("kafka", "posts")
+    assert options["kafka.bootstrap.servers"] == "broker.example:9092"
 
     stamped = at("2024-02-02")
     added = dict(key=None, topic="posts", partition=3, offset=9, timestamp=stamped, timestampType=0)
@@ -73,6 +77,19 @@ def test_a_cassandra_upsert_is_an_append(spark, saves):
     assert saves[0][1] == dict(format=connector, mode="append", keyspace="social", table="posts", ttl="60")
 
 
+def test_a_cassandra_table_is_declared_through_the_connectors_catalog(spark):
+    with pytest.raises(Exception, match="Cannot find catalog plugin class.*CassandraCatalog"):
+        CassandraTable(spark.newSession(), "social", "posts").declare(SERVING_SCHEMA, ["id_index"])
+
+
+@pytest.mark.parametrize("mode", ["overwrite", "append"])
+def test_the_speed_lane_writes_to_a_relational_table(spark, odd_dir, tmp_path, database_url, mode):
+    replay = Replay(load(spark, odd_dir, "topic_messages"), daily_waves("msg_time"), str(tmp_path))
+    table = JdbcTable(spark, database_url, "speed_posts")
+    replay.run(speed_lane(replay.stream(), table, mode))
+    assert_matches_sql(table.read(), statements()[f"stream_{mode}_job"], odd_dir)
+
+
 def test_replacing_a_relational_table_keeps_every_value(spark, odd_dir, database_url):
     posts = load(spark, odd_dir, "serving_posts").select(*SERVING_COLUMNS)
     table = JdbcTable(spark, database_url, "posts")

@@ -51,7 +51,7 @@ def test_clusters_of_the_tables(spark, data_dir):
 def test_clusters_follow_long_shuffled_chains_and_hubs(spark, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     keys = random.Random(3).sample(range(-500, 500), 600)
-    chain = [dict(id_index=key, unique_id=f"u{n // 2}", image_src=f"http{(n + 1) // 2}") for n, key in enumerate(keys[:300])]
+    chain = [dict(id_index=keys[n], unique_id=f"u{n // 2}", image_src=f"http{(n + 1) // 2}") for n in range(300)]
     hub = [dict(id_index=key, unique_id="", image_src="http-blank") for key in keys[300:598]]
     unlinked = [dict(id_index=keys[598], unique_id="http-blank"), dict(id_index=keys[599], image_src="u1")]
     posts = chain + hub + unlinked

@@ -89,7 +89,8 @@ def test_text_fields_keep_other_values_as_written(spark):
             return json.loads(value)
         return re.sub(r'("(?:[^"\\]|\\.)*")|\s', r"\1", value)
 
-    rows = frame(spark, [(value, '{"a": 2.50, "x": "-0", "a" : %s }' % value) for value in VALUES], "value string, text string")
+    texts = [(value, '{"a": 2.50, "x": "-0", "a" : %s }' % value) for value in VALUES]
+    rows = frame(spark, texts, "value string, text string")
     decoded = decode_records(rows, F.col("text"), StructType.fromDDL("a string"))
     assert_rows(decoded.select("value", "a"), [(value, expected(value)) for value in VALUES])
 

@@ -78,8 +78,8 @@ def test_every_other_post_gets_five_training_tags_whatever_its_own(spark, odd_di
 
 
 def test_fewer_than_five_known_tags_are_all_suggested(spark):
-    posts = frame(spark, [dict(id_index=1, category="art", tag_list="b,a"), dict(id_index=2, category="new")], "serving_posts")
-    assert_rows(suggest_tags(posts), [(2, 1, "untagged", "a"), (2, 2, "untagged", "b")])
+    posts = [dict(id_index=1, category="art", tag_list="b,a"), dict(id_index=2, category="new")]
+    assert_rows(suggest_tags(frame(spark, posts, "serving_posts")), [(2, 1, "untagged", "a"), (2, 2, "untagged", "b")])
 
 
 def test_the_forecast_beats_the_mean(spark, data_root):
@@ -109,10 +109,8 @@ def test_themes_are_found_across_categories_and_not_along_them(spark):
     def words(prefix, count):
         return [f"{prefix}x{n}" for n in chooser.sample(range(20), count)]
 
-    posts = [
-        dict(id_index=n, category=f"c{n % 5}", title=" ".join(words(f"theme{n % 4}", 6) + words(f"c{n % 5}", 9) + ["the"]))
-        for n in range(600)
-    ]
+    titles = [" ".join(words(f"theme{n % 4}", 6) + words(f"c{n % 5}", 9) + ["the"]) for n in range(600)]
+    posts = [dict(id_index=n, category=f"c{n % 5}", title=title) for n, title in enumerate(titles)]
     assigned = assign_themes(frame(spark, [*posts, dict(id_index=-1)], "serving_posts"), n_themes=4).collect()
     planted = defaultdict(set)
     for row in assigned:
@@ -123,7 +121,8 @@ def test_themes_are_found_across_categories_and_not_along_them(spark):
 
 
 def test_every_stored_post_gets_one_theme_row(spark, data_dir):
-    assert_rows(queries.post_themes(spark, data_dir).select("id_index"), [(post["id_index"],) for post in stored_posts(data_dir)])
+    keys = [(post["id_index"],) for post in stored_posts(data_dir)]
+    assert_rows(queries.post_themes(spark, data_dir).select("id_index"), keys)
 
 
 def test_only_departures_from_the_daily_pattern_are_anomalies(spark):
@@ -138,9 +137,10 @@ def test_only_departures_from_the_daily_pattern_are_anomalies(spark):
             scans = writes = 3
         if hour != missed:
             scrapes.append(dict(table, scraped_at=at("2024-01-01", hours=hour), seq_scan=scans, n_tup_ins=writes))
-    flagged = flag_anomalies(frame(spark, scrapes + scrapes[:9], "table_stats")).select("scraped_at", "activity", "direction")
-    expected = [(busy_at_night, "scans", "spike"), (idle_at_noon, "writes", "drop")]
-    assert_rows(flagged, [(at("2024-01-01", hours=hour), *rest) for hour, *rest in expected])
+    flagged = flag_anomalies(frame(spark, scrapes + scrapes[:9], "table_stats"))
+    planted = [(busy_at_night, "scans", "spike"), (idle_at_noon, "writes", "drop")]
+    expected = [(at("2024-01-01", hours=hour), *rest) for hour, *rest in planted]
+    assert_rows(flagged.select("scraped_at", "activity", "direction"), expected)
 
 
 def test_anomalies_are_rare_in_the_sample_and_odd_scrapes_do_no_harm(spark, data_root, odd_dir):

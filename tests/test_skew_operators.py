@@ -1,6 +1,5 @@
 """The operators that split hot groups give what the plain, unsplit computation gives."""
 
-import math
 import random
 import statistics
 from datetime import timedelta
@@ -44,7 +43,7 @@ def largest_task_share(rows):
 def test_sliced_windows_equal_plain_windows(readings, slice_bits, descending):
     order = Sequencing(["key"], ["step"], F.shiftright("step", slice_bits), descending)
     plain = Window.partitionBy("key").orderBy(F.desc("step") if descending else "step")
-    assert_rows(with_previous(readings, order, ["n"]), readings.withColumn("previous", F.lag(F.struct("n")).over(plain)))
+    assert_rows(with_previous(readings, order, ["n"]), readings.select("*", F.lag(F.struct("n")).over(plain)))
 
     earlier, n = plain.rowsBetween(Window.unboundedPreceding, -1), F.col("n")
     assert_rows(
@@ -72,9 +71,11 @@ def test_lookup_spreads_a_hot_key_and_loses_nothing(spark, fixed_partitions):
 def test_first_match_equals_a_search_of_all_pairs(spark, strictly_later, within):
     chooser = random.Random(2)
 
+    def moment():
+        return at("2024-01-01", minutes=10 * chooser.randrange(30)) + chooser.randrange(-1, 2) * TICK
+
     def side(size):
-        times = [at("2024-01-01", minutes=10 * chooser.randrange(30)) + chooser.randrange(-1, 2) * TICK for _ in range(size)]
-        return [(chooser.choice(["a", "a", "b", None]), time, number) for number, time in enumerate(times)]
+        return [(chooser.choice(["a", "a", "b", None]), moment(), number) for number in range(size)]
 
     def first(key, time):
         low, high = time + strictly_later * TICK, time + (within or timedelta(days=9))
@@ -99,12 +100,13 @@ def test_quantiles_are_exact(readings):
         groups.setdefault(row.key, []).append(row.n)
     assert_rows(
         ranked_values(readings, ["key"], F.col("n")).groupBy("key").agg(median(), quantile(90)),
-        [(key, float(statistics.median(ns)), sorted(ns)[math.ceil(len(ns) * 9 / 10) - 1]) for key, ns in groups.items()],
+        [(key, float(statistics.median(ns)), sorted(ns)[(len(ns) * 9 - 1) // 10]) for key, ns in groups.items()],
     )
 
 
 def test_the_newest_row_wins_whole(spark):
-    rows = frame(spark, [(1, 1, "old"), (1, 2, None), (None, 1, "a"), (None, 3, "b")], "key int, version int, title string")
+    versions = [(1, 1, "old"), (1, 2, None), (None, 1, "a"), (None, 3, "b")]
+    rows = frame(spark, versions, "key int, version int, title string")
     assert_rows(latest_by_key(rows, ["key"], ["version"]), [(1, 2, None), (None, 3, "b")])
 
 

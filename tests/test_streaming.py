@@ -128,10 +128,10 @@ def test_validating(spark, odd_dir, shuffled, table):
     replay = shuffled("topic_messages")
     run_with_a_crash(lambda: speed.validating_lane(replay.stream(), table("good"), table("bad")), replay)
     verdicts = f"({SQL['stream_validate_quarantine']}) JOIN topic_messages USING (msg_partition, msg_offset)"
-    accepted = run_sql(f"SELECT msg_partition, msg_offset, id_index FROM {verdicts} WHERE reason IS NULL", odd_dir)
-    rejected = run_sql(f"SELECT msg_partition, msg_offset, reason, msg_value FROM {verdicts} WHERE reason > ''", odd_dir)
-    assert_rows(table("good").read().select(*POSITION, "id_index"), accepted)
-    assert_rows(table("bad").read().select(*POSITION, "reason", "msg_value"), rejected)
+    accepted = f"SELECT msg_partition, msg_offset, id_index FROM {verdicts} WHERE reason IS NULL"
+    rejected = f"SELECT msg_partition, msg_offset, reason, msg_value FROM {verdicts} WHERE reason IS NOT NULL"
+    assert_rows(table("good").read().select(*POSITION, "id_index"), run_sql(accepted, odd_dir))
+    assert_rows(table("bad").read().select(*POSITION, "reason", "msg_value"), run_sql(rejected, odd_dir))
 
 
 def test_upserting(spark, odd_dir, tmp_path, shuffled, table):

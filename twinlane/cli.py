@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinlane.jobs import batch, compaction, ingest, landing, metrics_export
 from twinlane.plans.registry import named_queries
-from twinlane.record import SERVING_COLUMNS, SERVING_KEY
+from twinlane.record import SERVING_COLUMNS, SERVING_KEY, SERVING_SCHEMA
 from twinlane.session import build_session
 from twinlane.sources.cassandra import CassandraTable
 from twinlane.sources.catalog import query_table
@@ -22,10 +23,16 @@ from twinlane.sources.keyed_table import KeyedTable
 from twinlane.sources.lake import Lake, Layout, read_json_lake
 from twinlane.sources.topic import EARLIEST, LATEST, LogTopic, Topic
 from twinlane.streaming import speed
+from twinlane.streaming.progress import ProgressLog
+from twinlane.streaming.repeats import resend_filter
+from twinlane.streaming.runner import StreamJob
+from twinlane.streaming.windows import hourly_categories
 
 _TOPIC = "folder of a topic log, or kafka://SERVERS/NAME"
 _TABLE = "folder of a keyed table, or cassandra://KEYSPACE/TABLE"
 _LABEL = "name of this run; repeating a run under the same label adds nothing"
+_INTERVAL = "such as '30 seconds'; without it the job catches up and ends"
+_OUTPUT = "new folder for the result; without it the first rows are shown"
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
@@ -42,6 +49,12 @@ def open_serving_table(spark: SparkSession, address: str) -> KeyedTable | Cassan
     return KeyedTable(spark, address, [SERVING_KEY])
 
 
+def open_speed_table(spark: SparkSession, address: str) -> speed.SpeedTable:
+    if address == "console":
+        return speed.Console()
+    return JdbcTable.from_settings(spark) if address == "jdbc" else FolderTable(spark, address)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Publish valid requests to the topic and quarantine the rest."""
     requests, quarantine = spark.read.parquet(args.requests), FolderTable(spark, args.quarantine)
@@ -72,6 +85,8 @@ def _preview(spark: SparkSession, args: Namespace) -> None:
 def _batch(spark: SparkSession, args: Namespace) -> None:
     """Clean the whole lake and upsert it into the serving table."""
     table = open_serving_table(spark, args.table)
+    if isinstance(table, CassandraTable):
+        table.declare(SERVING_SCHEMA, [SERVING_KEY])
     if args.start_from:
         table.create(spark.read.parquet(args.start_from).select(*SERVING_COLUMNS))
     batch.run_daily_batch(Lake(spark, args.lake, Layout(args.layout)), table, FolderTable(spark, args.rejects))
@@ -89,11 +104,30 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Clean the topic's messages into the speed table."""
-    table = JdbcTable.from_settings(spark) if args.target == "jdbc" else FolderTable(spark, args.target)
-    topic = open_topic(spark, args.topic)
+    topic, table = open_topic(spark, args.topic), open_speed_table(spark, args.target)
     speed.start_speed_lane(topic, table, args.mode, args.checkpoint, args.start, args.interval).awaitTermination()
 
 
+_WATCHERS: dict[str, Callable[[SparkSession, DataFrame, str], StreamJob]] = {
+    "validate": lambda spark, messages, root: speed.validating_lane(
+        messages, FolderTable(spark, f"{root}/accepted"), FolderTable(spark, f"{root}/quarantine")
+    ),
+    "upsert": lambda spark, messages, root: speed.upserting_lane(
+        messages, speed.live_posts(spark, f"{root}/posts"), FolderTable(spark, f"{root}/rejects")
+    ),
+    "drop-resends": lambda spark, messages, root: resend_filter(messages, FolderTable(spark, f"{root}/messages")),
+    "progress": lambda spark, messages, root: ProgressLog(spark, f"{root}/progress").job(messages),
+    "categories": lambda spark, messages, root: hourly_categories(messages, f"{root}/categories").job,
+}
+
+
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the other streaming jobs on the whole topic."""
+    checkpoint = f"{args.root}/checkpoints/{args.job}"
+    job = _WATCHERS[args.job](spark, open_topic(spark, args.topic).stream(checkpoint), args.root)
+    job.start(checkpoint, args.interval).awaitTermination()
+
+
 def _metrics(spark: SparkSession, args: Namespace) -> None:
     """Export monitoring scrapes as declared metric samples."""
     inputs = [spark.read.parquet(path) for path in (args.table_stats, args.server_status, args.specs)]
@@ -113,7 +147,7 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of the standard tables."""
-    _emit(named_queries()[args.name](spark, args.data_dir), args.output)
+    _emit(named_queries()[args.name](spark, args.data_dir, **args.parameters), args.output)
 
 
 def _emit(result: DataFrame, output: str | None) -> None:
@@ -169,11 +203,15 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--layout", choices=[Layout.FILES.value, Layout.PACKED.value], default=Layout.FILES.value)
     sub.add_argument("--records-per-file", type=int, default=compaction.RECORDS_PER_FILE)
 
-    target = "folder, or jdbc for the table in the spark.twinlane.jdbc.* settings"
+    target = "folder, console, or jdbc for the table in the spark.twinlane.jdbc.* settings"
     sub = command("stream", _stream, topic=_TOPIC, target=target, checkpoint="folder")
     sub.add_argument("--mode", choices=speed.WRITE_MODES, default="append")
     sub.add_argument("--start", choices=[EARLIEST, LATEST], default=LATEST, help="matters at the first start only")
-    sub.add_argument("--interval", help="such as '30 seconds'; without it the job catches up and ends")
+    sub.add_argument("--interval", help=_INTERVAL)
+
+    sub = command("watch", _watch, topic=_TOPIC, root="folder for the job's tables and checkpoint")
+    sub.add_argument("job", choices=_WATCHERS)
+    sub.add_argument("--interval", help=_INTERVAL)
 
     parquet = "Parquet table"
     command("metrics", _metrics, table_stats=parquet, server_status=parquet, specs=parquet, target="folder")
@@ -183,11 +221,12 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--posts", help=_TABLE)
     sub.add_argument("--speed", help="folder of a speed table")
     sub.add_argument("--lake", help="folder of one-object JSON files, read with an inferred schema")
-    sub.add_argument("--output", help="new folder for the result; without it the first rows are shown")
+    sub.add_argument("--output", help=_OUTPUT)
 
     sub = command("query", _query, data_dir="folder of the standard tables")
     sub.add_argument("name", choices=named_queries(), metavar="NAME")
-    sub.add_argument("--output", help="new folder for the result; without it the first rows are shown")
+    sub.add_argument("--parameters", type=json.loads, default={}, help="the query's other arguments, as a JSON object")
+    sub.add_argument("--output", help=_OUTPUT)
     sub.epilog = "\n".join(f"{name}: {_summary(query)}" for name, query in named_queries().items())
     return parser
 

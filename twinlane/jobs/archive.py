@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinlane.functions.times import utc_day
-from twinlane.operators.cleaning import cast_columns, clean
-from twinlane.operators.ranking import latest_by_key
-from twinlane.record import RECORD_ORDER, SERVING_COLUMNS, SERVING_KEY
+from twinlane.operators.cleaning import cast_columns
+from twinlane.operators.posts import keyed_posts, keyless_records, newest_posts
+from twinlane.record import SERVING_COLUMNS, SERVING_KEY
 from twinlane.sources import storage
 from twinlane.sources.datasets import SCHEMAS
 from twinlane.sources.folder_table import FolderTable
@@ -14,23 +14,9 @@ from twinlane.sources.keyed_table import KeyedTable, Upsertable
 from twinlane.sources.scratch import materialize
 
 
-def _keyed_posts(records: DataFrame, key_type: str) -> DataFrame:
-    posts = clean(records, keep=RECORD_ORDER).where(F.isnotnull(SERVING_KEY))
-    return cast_columns(posts, {SERVING_KEY: key_type})
-
-
-def _keyless_records(records: DataFrame) -> DataFrame:
-    return records.where(F.col("index").try_cast("int").isNull())
-
-
-def newest_posts(records: DataFrame, key_type: str = "int") -> DataFrame:
-    """The serving columns of the newest record of every post that has a usable key."""
-    return latest_by_key(_keyed_posts(records, key_type), [SERVING_KEY], RECORD_ORDER).select(*SERVING_COLUMNS)
-
-
 def load_newest(records: DataFrame, table: Upsertable, rejects: FolderTable, label: str = "") -> None:
     """Write the newest record of every post over whatever the table holds; set aside those without a key."""
-    rejects.append(_keyless_records(records), label)
+    rejects.append(keyless_records(records), label)
     table.upsert(newest_posts(records), label)
 
 
@@ -50,8 +36,8 @@ class VersionedPosts:
         self.table.create(self._rows(posts, is_adopted=True))
 
     def merge(self, records: DataFrame, label: str = "") -> None:
-        self.rejects.append(_keyless_records(records), label)
-        posts = _keyed_posts(records, "bigint").withColumnRenamed("sent_at", "version_at")
+        self.rejects.append(keyless_records(records), label)
+        posts = keyed_posts(records, "bigint").withColumnRenamed("sent_at", "version_at")
         self.table.upsert(self._rows(posts, is_adopted=False), label)
 
     def read(self) -> DataFrame:

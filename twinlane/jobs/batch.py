@@ -1,14 +1,10 @@
 """From the raw lake to the keyed serving table."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from twinlane.jobs.ingest import ingest_requests
 from twinlane.jobs.landing import Landing
-from twinlane.operators.cleaning import clean
-from twinlane.operators.parsing import STATUS, decode_records
+from twinlane.operators.posts import screen_payloads, split_screened
 from twinlane.operators.ranking import latest_by_key
 from twinlane.record import SERVING_COLUMNS, SERVING_KEY, SERVING_SCHEMA
 from twinlane.sources.catalog import create_table
@@ -21,20 +17,6 @@ from twinlane.sources.topic import LogTopic
 PREVIEW_ROWS = 20
 
 
-def screen_payloads(payloads: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Decode and clean lake payloads, and give those that cannot be served a ``reason`` and their ``content``."""
-    decoded = decode_records(payloads, F.col("content"), quoted_integers=True)
-    no_key = F.isnull(SERVING_KEY)
-    reason = F.when(F.col(STATUS) == "corrupt", "corrupt").when(no_key, "no_key")
-    return clean(decoded, keep=[*keep, reason.alias("reason"), F.when(no_key, F.col("content")).alias("content")])
-
-
-def split_screened(screened: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The posts and the rejects among the rows of ``screen_payloads``."""
-    posts = screened.where(F.isnull("reason")).drop("reason", "content")
-    return posts, screened.where(F.isnotnull("reason")).drop(*SERVING_COLUMNS)
-
-
 def preview(lake: Lake, rows: int = PREVIEW_ROWS) -> DataFrame:
     """A few cleaned posts, to look at before a load. Only as many files are read as that takes."""
     posts, _ = split_screened(screen_payloads(lake.read(), keep=[]))

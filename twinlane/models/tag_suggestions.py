@@ -46,7 +46,7 @@ def suggest_tags(posts: DataFrame, per_post: int = 5) -> DataFrame:
 
 def _rank_tags(readings: DataFrame, training: DataFrame, n: int) -> DataFrame:
     subjects = training.withColumnRenamed("stated", "subject")
-    uses = materialize(subjects.select("subject", F.explode("tags").alias("tag")).groupBy("subject", "tag").count(), "tags")
+    uses = materialize(subjects.withColumn("tag", F.explode("tags")).groupBy("subject", "tag").count(), "tag-uses")
     sizes = subjects.groupBy("subject").agg(F.count("*").alias("size"))
     share = F.col("count") / (F.col("size") + _SMOOTHING)
     typical = (
@@ -70,6 +70,7 @@ def _rank_tags(readings: DataFrame, training: DataFrame, n: int) -> DataFrame:
 
 def held_out_hit_rate(suggestions: DataFrame, posts: DataFrame) -> float | None:
     """The share of held-out posts that were suggested one of their own tags; None if there are none."""
-    offered = suggestions.where(F.col("role") == HELD_OUT).groupBy(SERVING_KEY).agg(F.collect_list("tag").alias("offered"))
+    held_out = suggestions.where(F.col("role") == HELD_OUT)
+    offered = held_out.groupBy(SERVING_KEY).agg(F.collect_list("tag").alias("offered"))
     is_hit = F.arrays_overlap("offered", tags(F.col("tag_list")))
     return offered.join(posts, SERVING_KEY).agg(F.avg(is_hit.cast("int"))).first()[0]

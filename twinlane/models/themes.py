@@ -38,7 +38,7 @@ def assign_themes(
         return described.drop("terms").withColumns(no_theme)
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts")
-    weigher = ElementwiseProduct(scalingVec=Vectors.dense(list(rarity.values())), inputCol="counts", outputCol="features")
+    weigher = ElementwiseProduct(scalingVec=Vectors.dense(*rarity.values()), inputCol="counts", outputCol="features")
     vectors = materialize(weigher.transform(counter.transform(described)).drop("terms", "counts"), "theme-vectors")
     has_terms = F.size(F.unwrap_udt("features")["values"]) > 0
     clustering = BisectingKMeans(k=n_themes, maxIter=iterations, seed=seed, distanceMeasure="cosine")

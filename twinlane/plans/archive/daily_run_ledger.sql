@@ -10,7 +10,9 @@ per_key AS (
         SELECT id_index, run_at, count(*) AS n, max(max(age)) OVER (PARTITION BY id_index ORDER BY run_at) AS held
         FROM records GROUP BY id_index, run_at))
 SELECT run_at, sum(n)::BIGINT AS n_new, sum(if(id_index IS NULL, n, 0))::BIGINT AS n_rejected,
-    count(id_index) FILTER (held_before IS NULL) AS n_inserted, count(id_index) FILTER (held <> held_before) AS n_replaced,
-    count(id_index) FILTER (held = held_before) AS n_kept, (sum(n_inserted) OVER (ORDER BY run_at))::BIGINT AS table_rows
+    count(id_index) FILTER (held_before IS NULL) AS n_inserted,
+    count(id_index) FILTER (held <> held_before) AS n_replaced,
+    count(id_index) FILTER (held = held_before) AS n_kept,
+    (sum(n_inserted) OVER (ORDER BY run_at))::BIGINT AS table_rows
 FROM per_key
 GROUP BY run_at

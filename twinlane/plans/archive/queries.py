@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from twinlane.functions.times import instant
 from twinlane.jobs.archive import ArchiveByDay
 from twinlane.models import forecast
+from twinlane.plans.outputs import write_table
 from twinlane.reports import estimates, history, quality, tags
 from twinlane.sources.datasets import load
 from twinlane.sources.scratch import materialize, new_folder
@@ -20,9 +21,9 @@ def daily_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.daily_run_ledger(load(spark, data_dir, "raw_posts"))
 
 
-def post_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write a table of every version of every post with its period of validity, and read it back."""
-    return materialize(history.post_history(load(spark, data_dir, "raw_posts")), "post-history")
+    return write_table(history.post_history(load(spark, data_dir, "raw_posts")), target).read()
 
 
 def lost_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +64,10 @@ def trending_tags(spark: SparkSession, data_dir: str, per_week: int = 20) -> Dat
     return tags.trending_tags(load(spark, data_dir, "raw_posts"), per_week)
 
 
-def approx_distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_posts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store one small sketch per day and category, and estimate distinct posts per day, week and overall."""
-    sketches = materialize(estimates.daily_post_sketches(load(spark, data_dir, "raw_posts")), "post-sketches")
-    return estimates.distinct_posts(sketches)
+    sketches = write_table(estimates.daily_post_sketches(load(spark, data_dir, "raw_posts")), target)
+    return estimates.distinct_posts(sketches.read())
 
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinlane.models import categories, themes
 from twinlane.models.tag_suggestions import held_out_hit_rate, suggest_tags
+from twinlane.plans.outputs import write_table
 from twinlane.reports import content, identity, tags
 from twinlane.sources.datasets import load
 from twinlane.sources.scratch import materialize
@@ -24,9 +25,9 @@ def category_media_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.category_media_totals(load(spark, data_dir, "serving_posts"))
 
 
-def typed_posts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_posts_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write an analysis table with numbers, lists and booleans in place of text, and read it back."""
-    return materialize(content.typed_posts(load(spark, data_dir, "serving_posts")), "typed-posts")
+    return write_table(content.typed_posts(load(spark, data_dir, "serving_posts")), target).read()
 
 
 def follower_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,9 @@ def lake_declared_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return schemas.read_declared(load(spark, data_dir, "lake_files"))
 
 
-def lake_compaction(spark: SparkSession, data_dir: str, records_per_file: int = compaction.RECORDS_PER_FILE) -> DataFrame:
+def lake_compaction(
+    spark: SparkSession, data_dir: str, records_per_file: int = compaction.RECORDS_PER_FILE
+) -> DataFrame:
     """Rewrite the lake into few files per day, and read those back."""
     uploads = load(spark, data_dir, "lake_files")
     compacted = compaction.compact_lake(uploads, new_folder(spark, "compacted"), records_per_file)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinlane.jobs import metrics_export
 from twinlane.models import anomalies
+from twinlane.plans.outputs import write_table
 from twinlane.reports import operations, servers, table_stats
 from twinlane.sources.datasets import load
 from twinlane.sources.folder_table import FolderTable
-from twinlane.sources.scratch import materialize, new_folder
+from twinlane.sources.scratch import new_folder
 
 
 def _scrapes_and_specs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -36,9 +37,9 @@ def counter_increases(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_stats.counter_increases(load(spark, data_dir, "table_stats"))
 
 
-def gauge_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def gauge_daily_rollup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the row-count gauges condensed to one row a day, and read them back."""
-    return materialize(table_stats.gauge_daily_rollup(load(spark, data_dir, "table_stats")), "gauge-rollup")
+    return write_table(table_stats.gauge_daily_rollup(load(spark, data_dir, "table_stats")), target).read()
 
 
 def vacuum_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from twinlane.functions.times import instant
 from twinlane.jobs import archive, batch
+from twinlane.operators import posts
 from twinlane.operators.cleaning import clean
 from twinlane.record import SERVING_COLUMNS, SERVING_KEY, SERVING_SCHEMA
 from twinlane.reports import serving
@@ -29,7 +30,7 @@ def clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load of the archive would serve, without writing it: the newest cleaned record of every post."""
-    return archive.newest_posts(load(spark, data_dir, "raw_posts"))
+    return posts.newest_posts(load(spark, data_dir, "raw_posts"))
 
 
 def daily_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +60,12 @@ def serving_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_versioned_upsert(spark: SparkSession, data_dir: str, second_load_from: str = "2024-01-08") -> DataFrame:
     """Merge the archive into the serving table in two loads, never letting an older record displace a newer."""
-    posts = archive.VersionedPosts(spark, new_folder(spark, "versioned"))
-    posts.adopt(load(spark, data_dir, "serving_posts"))
+    table = archive.VersionedPosts(spark, new_folder(spark, "versioned"))
+    table.adopt(load(spark, data_dir, "serving_posts"))
     records, landed_early = load(spark, data_dir, "raw_posts"), F.col("landed_at") < instant(second_load_from)
-    posts.merge(records.where(landed_early))
-    posts.merge(records.where(~landed_early))
-    return posts.read()
+    table.merge(records.where(landed_early))
+    table.merge(records.where(~landed_early))
+    return table.read()
 
 
 def merged_serving_view(spark: SparkSession, data_dir: str) -> DataFrame:

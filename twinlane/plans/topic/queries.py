@@ -44,8 +44,8 @@ def topic_range_replay(
     """Copy the offsets between two times to a new topic, and list each copy with its old and new position."""
     target = LogTopic(spark, f"{new_folder(spark, 'replay')}/topic")
     ingest.replay_range(LogTopic(spark, table_path(data_dir, "topic_messages")), target, start, end)
-    copies = target.read().withColumnRenamed("msg_offset", "new_offset")
-    return copies.select("msg_partition", F.col("msg_sequence").alias("msg_offset"), "new_offset", "msg_time", "msg_value")
+    copies = target.read().withColumnRenamed("msg_offset", "new_offset").withColumnRenamed("msg_sequence", "msg_offset")
+    return copies.select("msg_partition", "msg_offset", "new_offset", "msg_time", "msg_value")
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,13 +122,12 @@ def keyword_search(posts: DataFrame, search_words: Sequence[str]) -> DataFrame:
         raise ValueError("give at least one search word")
 
     def hits(text: str) -> Column:
-        return F.size(F.filter(words(F.col(text)), lambda word: word.isin(wanted)))
+        return F.size(F.filter(words(F.col(text)), lambda word: word.isin(wanted))).alias(f"{text}_hits")
 
     both = F.concat_ws(" ", "title", "description")
     # A substring test spares most posts being split into words. A sigma's lower case depends on what follows it.
     folded = F.replace(F.lower(both), F.lit("ς"), F.lit("σ"))
     for word in wanted:
         posts = posts.where(folded.contains(word.replace("ς", "σ")))
-    return posts.where(F.size(F.array_except(F.lit(wanted), words(both))) == 0).select(
-        SERVING_KEY, "category", "title", hits("title").alias("title_hits"), hits("description").alias("description_hits")
-    )
+    found = posts.where(F.size(F.array_except(F.lit(wanted), words(both))) == 0)
+    return found.select(SERVING_KEY, "category", "title", hits("title"), hits("description"))

@@ -5,9 +5,9 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinlane.jobs.archive import newest_posts
 from twinlane.operators.joins import lookup
 from twinlane.operators.messages import MESSAGE_ORDER, POSITION, cleaned_posts
+from twinlane.operators.posts import newest_posts
 from twinlane.operators.ranking import latest_by_key
 from twinlane.record import SERVING_COLUMNS, SERVING_KEY, SERVING_VALUES
 

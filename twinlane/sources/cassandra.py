@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _FORMAT = "org.apache.spark.sql.cassandra"
+_CATALOG, _CATALOG_CLASS = "twinlane_cassandra", "com.datastax.spark.connector.datasource.CassandraCatalog"
 
 
 @dataclass(frozen=True)
@@ -18,12 +19,15 @@ class CassandraTable:
     table: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def declare(self, catalog: str, schema: StructType, key: Sequence[str]) -> None:
-        """Create the table if it is absent, through a catalog that the session maps to the connector."""
+    def declare(self, schema: StructType, key: Sequence[str]) -> None:
+        """Create the table in its keyspace if it is absent."""
+        self.spark.conf.set(f"spark.sql.catalog.{_CATALOG}", _CATALOG_CLASS)
+        for option, value in self.options.items():
+            self.spark.conf.set(f"spark.sql.catalog.{_CATALOG}.{option}", value)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toDDL()}) "
             f"USING cassandra PARTITIONED BY ({', '.join(key)})",
-            {"name": f"{catalog}.{self.keyspace}.{self.table}"},
+            {"name": f"{_CATALOG}.{self.keyspace}.{self.table}"},
         )
 
     def create(self, rows: DataFrame) -> None:

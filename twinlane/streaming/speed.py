@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from twinlane.functions import json_tokens as tokens
-from twinlane.jobs.batch import screen_payloads, split_screened
 from twinlane.operators.cleaning import clean
 from twinlane.operators.joins import filter_by_keys, lookup
 from twinlane.operators.messages import MESSAGE_ORDER, POSITION, cleaned_posts, payload_text
 from twinlane.operators.parsing import FIELDS, with_fields
+from twinlane.operators.posts import screen_payloads, split_screened
 from twinlane.operators.validation import main_reason, validate_records
 from twinlane.record import SERVING_COLUMNS, SERVING_KEY
 from twinlane.sources.folder_table import FolderTable
@@ -32,6 +32,15 @@ class SpeedTable(Protocol):
     def replace(self, rows: DataFrame, label: str = "") -> object: ...
 
 
+class Console:
+    """Shows the first rows of each micro-batch instead of storing it, for trying a stream out."""
+
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        rows.show()
+
+    replace = append
+
+
 def write_stream(stream: DataFrame, table: SpeedTable, mode: str) -> StreamJob:
     """Append every micro-batch to ``table``, or let every micro-batch that has rows overwrite it."""
     if mode not in WRITE_MODES:
