@@ -18,7 +18,7 @@ from twinlane.sources.datasets import load, table_path
 from twinlane.sources.folder_table import FolderTable
 from twinlane.sources.keyed_table import KeyedTable
 from twinlane.sources.lake import Lake, Layout, pack_uploads, read_json_lake
-from twinlane.sources.topic import LogTopic
+from twinlane.sources.topic import RANGE_SCHEMA, LogTopic
 
 SQL = statements()
 
@@ -57,7 +57,7 @@ def test_requests_are_published_or_quarantined_once_per_label(spark, tmp_path):
 def test_a_topic_is_read_by_offset_ranges_however_many_partitions_it_has(spark, tmp_path, partitions):
     topic = topic_of(spark, tmp_path, [message(n, "", partition) for partition in range(partitions) for n in range(4)])
     ranges = [(partition, 1, 3) for partition in range(1, partitions)]
-    read = topic.read(frame(spark, ranges, "msg_partition bigint, start_offset bigint, end_offset bigint"))
+    read = topic.read(frame(spark, ranges, RANGE_SCHEMA))
     assert_rows(read.select("msg_partition", "msg_offset"), [(row[0], n) for row in ranges for n in (1, 2)])
 
 

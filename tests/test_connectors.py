@@ -15,11 +15,10 @@ from twinlane.sources.cassandra import CassandraTable
 from twinlane.sources.datasets import load
 from twinlane.sources.jdbc import SETTINGS_PREFIX, JdbcTable
 from twinlane.sources.kafka import KafkaTopic, from_kafka_rows
+from twinlane.sources.topic import RANGE_SCHEMA
 from twinlane.streaming.replay import Replay, daily_waves
 from twinlane.streaming.speed import speed_lane
 
-RANGES = "msg_partition bigint, start_offset bigint, end_offset bigint"
-
 
 @pytest.fixture
 def saves(monkeypatch):
@@ -62,13 +61,13 @@ def test_copies_reach_kafka_in_their_partition_and_order(spark, saves):
 
 def test_offset_ranges_become_kafka_options(spark):
     topic = KafkaTopic(spark, "broker.example:9092", "posts")
-    options = topic.range_options(frame(spark, [(0, 5, 2**33), (1, 7, 7)], RANGES))
+    options = topic.range_options(frame(spark, [(0, 5, 2**33), (1, 7, 7)], RANGE_SCHEMA))
     assert {name: json.loads(text) for name, text in options.items()} == {
         "assign": {"posts": [0]},
         "startingOffsets": {"posts": {"0": 5}},
         "endingOffsets": {"posts": {"0": 2**33}},
     }
-    assert topic.read(frame(spark, [(1, 7, 7)], RANGES)).collect() == []
+    assert topic.read(frame(spark, [(1, 7, 7)], RANGE_SCHEMA)).collect() == []
 
 
 def test_a_cassandra_upsert_is_an_append(spark, saves):

@@ -1,6 +1,7 @@
 """The streaming jobs under crashes, replays and arbitrary arrival order."""
 
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -186,7 +187,11 @@ def test_window_figures(odd_dir, tmp_path, shuffled, figures, source, name):
 
 @pytest.mark.parametrize(
     "keeper, source, name",
-    [(EditSessions, "raw_posts", "stream_edit_sessions"), (TableCounters, "table_ops", "stream_table_counters")],
+    [
+        (EditSessions, "raw_posts", "stream_edit_sessions"),
+        (TableCounters, "table_ops", "stream_table_counters"),
+        (partial(TableCounters, compact_every=1), "table_ops", "stream_table_counters"),
+    ],
 )
 def test_stored_state(spark, odd_dir, tmp_path, shuffled, keeper, source, name):
     replay, path = shuffled(source), f"{tmp_path}/state"
@@ -208,10 +213,12 @@ def test_daily_micro_batches(spark, odd_dir, tmp_path, keeper, source, time, nam
     assert_rows(keeper(spark, path).read().select(*expected.column_names), expected)
 
 
-def test_matching_two_streams(spark, odd_dir, tmp_path, shuffled):
-    messages, uploads, path = shuffled("topic_messages"), shuffled("lake_files"), f"{tmp_path}/state"
-    run_with_a_crash(lambda: LandingTracker(spark, path).job(messages.stream(), uploads.stream()), messages, uploads)
-    assert_matches_sql(LandingTracker(spark, path).read(), SQL["stream_landing_delay"], odd_dir)
+@pytest.mark.parametrize("compact_every", [1, 16])
+def test_matching_two_streams(spark, odd_dir, tmp_path, shuffled, compact_every):
+    messages, uploads = shuffled("topic_messages"), shuffled("lake_files")
+    tracker = partial(LandingTracker, spark, f"{tmp_path}/state", compact_every=compact_every)
+    run_with_a_crash(lambda: tracker().job(messages.stream(), uploads.stream()), messages, uploads)
+    assert_matches_sql(tracker().read(), SQL["stream_landing_delay"], odd_dir)
 
 
 def test_single_files_are_picked_up_once_as_they_arrive(spark, tmp_path, table):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinlane.operators.joins import lookup
-from twinlane.sources.scratch import materialize
+from twinlane.sources.scratch import cached, materialize
 
 _HOPS_PER_PASS = 3
 
@@ -70,17 +70,18 @@ def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFr
     of what the group's members send along a link of weight one, less its own part. ``size`` counts the members
     of the row's group, which must fit in one task.
     """
-    memberships = materialize(memberships.where(F.col("size") > 1), "memberships")
+    linked = memberships.where(F.col("size") > 1)
     own_weight = F.sum(F.col("size") - 1).alias("weight")
-    nodes = materialize(memberships.groupBy("node").agg(own_weight), "nodes")
-    even_share = 1 / max(nodes.count(), 1)
-
-    scores = nodes.withColumn("score", F.lit(even_share))
-    for _ in range(iterations):
-        sent = scores.select("node", (F.col("score") / F.col("weight")).alias("sent"))
-        received = lookup(memberships, sent, ["node"], spread_by=["group"]).withColumn(
-            "received", F.sum("sent").over(Window.partitionBy("group")) - F.col("sent")
-        )
-        score = (1 - damping) * even_share + damping * F.sum("received")
-        scores = materialize(received.groupBy("node").agg(own_weight, score.alias("score")), "scores")
+    # Laid out by group once, the memberships are not shuffled again for as long as the scores can be broadcast.
+    with cached(linked.repartition("group").sortWithinPartitions("group")) as by_group:
+        nodes = materialize(by_group.groupBy("node").agg(own_weight), "nodes")
+        even_share = 1 / max(nodes.count(), 1)
+        scores = nodes.withColumn("score", F.lit(even_share))
+        for _ in range(iterations):
+            sent = scores.select("node", (F.col("score") / F.col("weight")).alias("sent"))
+            received = lookup(by_group, sent, ["node"], spread_by=["group"]).withColumn(
+                "received", F.sum("sent").over(Window.partitionBy("group")) - F.col("sent")
+            )
+            score = (1 - damping) * even_share + damping * F.sum("received")
+            scores = materialize(received.groupBy("node").agg(own_weight, score.alias("score")), "scores")
     return scores.drop("weight")

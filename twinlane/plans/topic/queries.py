@@ -26,6 +26,11 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.request_verdicts(load(spark, data_dir, "post_requests"))
 
 
+def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how many requests each error keeps out, with an example."""
+    return delivery.rejection_reasons(load(spark, data_dir, "post_requests"))
+
+
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived record as the exact text that a producer sends, ready to be published again."""
     records = load(spark, data_dir, "raw_posts").select("record_id", *POST_FIELDS).distinct()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinlane.functions import json_tokens as tokens
-from twinlane.functions.times import MINUTE, seconds_between
+from twinlane.functions.times import MINUTE, seconds_between, utc_day
 from twinlane.operators.joins import first_match
 from twinlane.operators.messages import MESSAGE_ORDER, POSITION, payload_text
 from twinlane.operators.parsing import FIELDS, with_fields
@@ -20,6 +20,23 @@ def request_verdicts(requests: DataFrame) -> DataFrame:
     return checked.select("request_id", "is_valid", F.array_join("errors", ",").alias("errors"))
 
 
+def rejection_reasons(requests: DataFrame) -> DataFrame:
+    """Per UTC day and error: the requests that have it, those it alone keeps out, and the first of them.
+
+    ``n_only_error`` tells which fix on the senders' side would get the most requests through.
+    """
+    return (
+        validate_records(requests, F.col("body"))
+        .withColumn("error", F.explode("errors"))
+        .groupBy(utc_day("received_at").alias("request_day"), "error")
+        .agg(
+            F.count("*").alias("n_requests"),
+            F.count_if(F.size("errors") == 1).alias("n_only_error"),
+            F.min_by("request_id", F.struct("received_at", "request_id")).alias("first_request_id"),
+        )
+    )
+
+
 def request_deliveries(requests: DataFrame, messages: DataFrame, within: timedelta = MINUTE) -> DataFrame:
     """For each valid request, the first message with its ``unique_id`` at most ``within`` after it.
 

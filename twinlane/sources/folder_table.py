@@ -13,6 +13,8 @@ from twinlane.sources import storage
 
 APPEND, REPLACE = "append", "replace"
 
+_MAX_LIVE_WRITES = 1024
+
 
 class Write(NamedTuple):
     """One write. Its folder is named ``<number>_<kind>_<label>_<attempt>``."""
@@ -77,6 +79,9 @@ class FolderTable:
     def exists(self) -> bool:
         return bool(self.writes())
 
+    def find(self, label: str) -> Write | None:
+        return next((write for write in self.writes() if write.label == label), None)
+
     def append(self, rows: DataFrame, label: str = "") -> Write:
         return self._write(rows, APPEND, label)
 
@@ -90,6 +95,19 @@ class FolderTable:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return self.spark.read.load(paths, self.file_format, self.schema, **self.options)
 
+    def needs_compaction(self, every: int) -> bool:
+        """True after each ``every`` writes if the later ones outweigh the first or have become very many.
+
+        Waiting until they outweigh it keeps the bytes rewritten proportional to the bytes added.
+        """
+        live = self.live_writes()
+        if not live or len(live) % every:
+            return False
+        if len(live) >= _MAX_LIVE_WRITES:
+            return True
+        first, *later = [storage.size_in_bytes(self.spark, write.path) for write in live]
+        return sum(later) >= first
+
     def _attempts(self) -> list[Write]:
         found = []
         for folder in storage.glob(self.spark, f"{self.path}/[0-9]*_*_*_*"):
@@ -98,10 +116,9 @@ class FolderTable:
         return found
 
     def _write(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> Write:
+        if label and (done := self.find(label)):
+            return done
         writes = self.writes()
-        for write in writes:
-            if label and write.label == label:
-                return write
         number = writes[-1].number + 1 if writes else 0
         folder = f"{self.path}/{number:010d}_{kind}_{check_label(label)}_{uuid.uuid4().hex[:12]}"
         options = {**self.options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}

@@ -6,11 +6,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinlane.sources.topic import EARLIEST, MESSAGE_SCHEMA, Topic, check_start
+from twinlane.sources.topic import EARLIEST, MESSAGE_SCHEMA, RANGE_SCHEMA, Topic, check_start
 
 # Spark's Kafka sink cannot set a record's time, so the sender's time travels in a header like its sequence.
 _TIME_HEADER, _SEQUENCE_HEADER = "sent-micros", "sequence"
 
+_CLIENT = "org.apache.kafka"
+_RAW_BYTES = f"{_CLIENT}.common.serialization.ByteArrayDeserializer"
+_DESERIALIZERS = {"key.deserializer": _RAW_BYTES, "value.deserializer": _RAW_BYTES}
+
 
 def _header(name: str, number: Column) -> Column:
     return F.struct(F.lit(name).alias("key"), number.cast("string").cast("binary").alias("value"))
@@ -55,6 +59,20 @@ class KafkaTopic(Topic):
             return self.spark.createDataFrame([], MESSAGE_SCHEMA)
         return from_kafka_rows(self.spark.read.load(format="kafka", **self.options, **selection))
 
+    def extent(self) -> DataFrame:
+        """Asked of the brokers, so that planning a run reads no messages."""
+        jvm = self.spark._jvm
+        settings = {key.removeprefix("kafka."): self.options[key] for key in self.options if key.startswith("kafka.")}
+        consumer = getattr(jvm, f"{_CLIENT}.clients.consumer.KafkaConsumer")({**settings, **_DESERIALIZERS})
+        try:
+            topic_partition = getattr(jvm, f"{_CLIENT}.common.TopicPartition")
+            partitions = [topic_partition(self.name, info.partition()) for info in consumer.partitionsFor(self.name)]
+            starts, ends = consumer.beginningOffsets(partitions), consumer.endOffsets(partitions)
+            ranges = [(partition.partition(), starts[partition], ends[partition]) for partition in partitions]
+        finally:
+            consumer.close()
+        return self.spark.createDataFrame(ranges, RANGE_SCHEMA)
+
     def range_options(self, ranges: DataFrame) -> dict[str, str]:
         """The connector takes ranges as JSON options with one entry per partition."""
         rows = ranges.where(F.col("start_offset") < F.col("end_offset")).orderBy("msg_partition").collect()

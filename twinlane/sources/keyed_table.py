@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from twinlane.operators.joins import filter_by_keys
 from twinlane.operators.ranking import latest_by_key
-from twinlane.sources import storage
 from twinlane.sources.folder_table import FolderTable, Write
 
 _WRITE_NUMBER = "_write_number"
@@ -27,9 +26,8 @@ class KeyedTable:
     Without version columns the last write wins, as in a primary-key store, and a load must not repeat a key.
 
     By default every upsert rewrites the table, which suits large loads and makes reads plain scans. With
-    ``compact_every`` an upsert writes only its own rows and reads merge them, which suits micro-batches. After
-    each so many upserts the table is then rewritten if the added rows outweigh the older ones, so the bytes
-    written stay proportional to the bytes upserted.
+    ``compact_every`` an upsert writes only its own rows and reads merge them, which suits micro-batches; the
+    table is then rewritten only when ``FolderTable.needs_compaction`` says so.
     """
 
     def __init__(
@@ -56,7 +54,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         live = self.files.live_writes()
-        if not (live and self._rewrite_is_due(live)):
+        if not live or (self.compact_every and not self.files.needs_compaction(self.compact_every)):
             self.files.append(latest_by_key(rows, self.key, self.version) if self.version else rows, label)
         elif self.version:
             newer = rows.withColumn(_WRITE_NUMBER, F.lit(live[-1].number + 1))
@@ -79,11 +77,3 @@ class KeyedTable:
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, self.key, [*self.version, _WRITE_NUMBER]).drop(_WRITE_NUMBER)
-
-    def _rewrite_is_due(self, live: list[Write]) -> bool:
-        if self.compact_every is None:
-            return True
-        if len(live) % self.compact_every:
-            return False
-        oldest, *added = [storage.size_in_bytes(self.spark, write.path) for write in live]
-        return sum(added) >= oldest

@@ -1,6 +1,6 @@
 """A topic kept as a Parquet log on shared storage, and the interface that it shares with Kafka.
 
-Offset ranges are DataFrames of ``(msg_partition, start_offset, end_offset)``, the end excluded.
+Offset ranges are DataFrames of ``RANGE_SCHEMA``, with the end excluded.
 """
 
 import uuid
@@ -23,6 +23,8 @@ EARLIEST, LATEST = "earliest", "latest"
 # msg_sequence is the sender's own number for a message. It orders messages of equal time across partitions.
 MESSAGE_SCHEMA = SCHEMAS["topic_messages"] + ", msg_sequence bigint"
 
+RANGE_SCHEMA = "msg_partition bigint, start_offset bigint, end_offset bigint"
+
 # Up to this many ranges become a filter that reaches the scan. More are joined.
 _MAX_PUSHED_RANGES = 128
 _RANGE_FILTER = "msg_partition = {msg_partition} AND msg_offset >= {start_offset} AND msg_offset < {end_offset}"

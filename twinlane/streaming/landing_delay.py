@@ -29,10 +29,10 @@ class LandingTracker:
     decides its own messages, and those stored ones that its uploads could serve, with an as-of join.
     """
 
-    def __init__(self, spark: SparkSession, path: str, within: timedelta = DAY):
+    def __init__(self, spark: SparkSession, path: str, within: timedelta = DAY, compact_every: int = COMPACT_EVERY):
         self.within = within
         self.uploads = FolderTable(spark, f"{path}/uploads")
-        self.outcomes = KeyedTable(spark, f"{path}/outcomes", POSITION, compact_every=COMPACT_EVERY)
+        self.outcomes = KeyedTable(spark, f"{path}/outcomes", POSITION, compact_every=compact_every)
 
     def job(self, messages: DataFrame, uploads: DataFrame) -> StreamJob:
         sent = messages.where(F.length("msg_value") > 0).select(*POSITION, "msg_time", _digest("msg_value"))
@@ -63,3 +63,5 @@ class LandingTracker:
             with cached(messages):
                 matched = first_match(messages, uploads, "digest", "msg_time", _UPLOAD_ORDER, within=self.within)
                 self.outcomes.upsert(matched, label)
+        if self.uploads.needs_compaction(self.outcomes.compact_every):
+            self.uploads.replace(self.uploads.read().orderBy(*_UPLOAD_ORDER))

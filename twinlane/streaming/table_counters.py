@@ -20,10 +20,11 @@ class TableCounters:
 
     A vacuum can arrive after changes that happened later than it did, so updates and deletes are also kept in
     ``changes``. They are read again only when a table's last vacuum moves, and only from that time on.
+    Those that a vacuum has overtaken are left out whenever ``changes`` is compacted.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.counters = KeyedTable(spark, f"{path}/counters", TABLE, compact_every=COMPACT_EVERY)
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = COMPACT_EVERY):
+        self.counters = KeyedTable(spark, f"{path}/counters", TABLE, compact_every=compact_every)
         self.changes = FolderTable(spark, f"{path}/changes")
 
     def job(self, ops: DataFrame, horizon: str | None = None) -> StreamJob:
@@ -36,8 +37,10 @@ class TableCounters:
 
     def _update(self, ops: DataFrame, number: int) -> None:
         label = batch_label(ops, number)
+        if self.counters.files.find(label):
+            return
         own = self.changes.append(ops.where(F.col("op").isin(*DEADENING)).drop("op"), label)
-        earlier = self.changes.read([write for write in self.changes.writes() if write.number < own.number])
+        earlier = self.changes.read([write for write in self.changes.live_writes() if write.number < own.number])
         with cached(self._totals(ops)) as totals:
             recount_from, _ = time_span(totals.where("vacuum_moved"), "vacuumed_at")
             changes = (
@@ -55,6 +58,13 @@ class TableCounters:
             dead = (F.zeroifnull(still_dead) + F.zeroifnull("newly_dead")).alias("n_dead_tup")
             updated = left_join(totals, newly_dead, TABLE).select(*TABLE, *_COUNTERS, "vacuumed_at", dead)
             self.counters.upsert(updated, label)
+        if self.changes.needs_compaction(self.counters.compact_every):
+            self._compact_changes()
+
+    def _compact_changes(self) -> None:
+        vacuums = self.counters.read().select(*TABLE, "vacuumed_at")
+        still_dead = lookup(self.changes.read(), vacuums, TABLE, spread_by=["op_id"]).where(after("vacuumed_at"))
+        self.changes.replace(still_dead.drop("vacuumed_at").orderBy("ts", "op_id"))
 
     def _totals(self, ops: DataFrame) -> DataFrame:
         """The new counters and last vacuum of each table in ``ops``, with its dead rows as they were stored."""
