@@ -27,6 +27,13 @@ def test_a_table_is_its_last_replacement_and_later_appends(spark, tmp_path):
     assert [Path(path).name for path in table.superseded()] == [Path(first.path).name]
 
 
+def test_a_replacement_may_have_other_columns(spark, tmp_path):
+    table = FolderTable(spark, str(tmp_path))
+    table.replace(spark.range(1))
+    table.replace(frame(spark, [(1, 2, "a")], SCHEMA))
+    assert_rows(table.read(), [(1, 2, "a")])
+
+
 def test_a_label_is_written_once(spark, tmp_path):
     table = FolderTable(spark, str(tmp_path))
     for label in ("monday", "monday", "tuesday", "monday"):

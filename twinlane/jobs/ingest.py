@@ -32,6 +32,6 @@ def ingest_requests(requests: DataFrame, topic: Topic, quarantine: FolderTable,
 def replay_range(source: Topic, target: Topic, start: datetime | str, end: datetime | str) -> None:
     """Copy the offsets that ``start`` and ``end`` stand for to another topic, for reprocessing.
 
-    Only offsets decide, so a late message between them is copied and one outside them is not.
+    The range is cut by position and not by time, so the copy keeps every message between its two ends.
     """
     target.copy_in(source.read(source.ranges_for_times(start, end)))

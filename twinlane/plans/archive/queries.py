@@ -17,27 +17,42 @@ _log = logging.getLogger(__name__)
 
 
 def daily_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each daily batch run: the records first seen, the keys inserted or replaced, and the table's size."""
+    """One row per daily run with the records it was the first to see and their effect on the table.
+
+    The counts should match those of the real runs.
+    """
     return history.daily_run_ledger(load(spark, data_dir, "raw_posts"))
 
 
 def post_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write a table of every version of every post with its period of validity, and read it back."""
+    """Write one row per version of a post, valid until the next version, and return that table.
+
+    It answers what a post looked like at any time, which the serving table cannot.
+    """
     return write_table(history.post_history(load(spark, data_dir, "raw_posts")), target).read()
 
 
 def lost_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Good values that last-write-wins erases because a post's newest record lacks them."""
+    """One row per post and field that is missing now although an earlier record had it.
+
+    These are the values to restore if a sender's outage has blanked them.
+    """
     return history.lost_values(load(spark, data_dir, "raw_posts"))
 
 
 def follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each post's audience changed between its first and its latest record."""
+    """One row per post with its first and last readable follower count and the gain per day.
+
+    It finds the posts whose audience is moving fastest.
+    """
     return history.follower_growth(load(spark, data_dir, "raw_posts"))
 
 
 def late_day_backfill(spark: SparkSession, data_dir: str, first_load_until: str = "2024-01-15 08:00") -> DataFrame:
-    """Store the early records by day of sending, add the later ones, and report what that did to each day."""
+    """Load the archive by day of sending in two steps and return each day's counts before and after.
+
+    Days marked ``backfilled`` are those whose daily reports must be run again.
+    """
     table = ArchiveByDay(spark, f"{new_folder(spark, 'backfill')}/records")
     records, landed_early = load(spark, data_dir, "raw_posts"), F.col("landed_at") < instant(first_load_until)
     table.add(records.where(landed_early))
@@ -45,43 +60,67 @@ def late_day_backfill(spark: SparkSession, data_dir: str, first_load_until: str
 
 
 def placeholder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each placeholder occurs in each text field, and how many near misses cleaning lets through."""
+    """One row per text field and placeholder with its exact occurrences and its look-alikes.
+
+    Look-alikes survive cleaning, so many of them call for a new rule.
+    """
     return quality.placeholder_profile(load(spark, data_dir, "raw_posts"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, empty values, distinct values, lengths and the commonest value of each post field."""
+    """One row per post field with its missing values, cardinality, lengths and mode.
+
+    A mode that is suspiciously frequent is often a placeholder not known yet.
+    """
     return quality.column_profile(load(spark, data_dir, "raw_posts"))
 
 
 def unique_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unique ids that were sent under more than one key."""
+    """One row per ``unique_id`` that several keys share, with its first owner and the time of the clash.
+
+    The table is keyed on the index, so nothing else would notice.
+    """
     return quality.unique_id_conflicts(load(spark, data_dir, "raw_posts"))
 
 
 def trending_tags(spark: SparkSession, data_dir: str, per_week: int = 20) -> DataFrame:
-    """Each week's fastest-rising tags."""
+    """A weekly ranking of tags by how many more posts carry them than in the week before.
+
+    Posts are counted once, so editing one often does not make a trend.
+    """
     return tags.trending_tags(load(spark, data_dir, "raw_posts"), per_week)
 
 
 def approx_distinct_posts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store one small sketch per day and category, and estimate distinct posts per day, week and overall."""
+    """Store a sketch per day and category and estimate distinct posts per day, week and all time.
+
+    Distinct counts cannot be added up, but sketches can, without reading the archive again.
+    """
     sketches = write_table(estimates.daily_post_sketches(load(spark, data_dir, "raw_posts")), target)
     return estimates.distinct_posts(sketches.read())
 
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of each day's delay between sending and archiving."""
+    """One row per day with estimated quantiles of the time that records took to reach the archive.
+
+    They tell how long a stream must wait for late records.
+    """
     return estimates.arrival_delays(load(spark, data_dir, "raw_posts"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
-    """The keys that take an outsized share of the writes, with estimated counts."""
+    """One row per key that has about ``share`` of the archive's rows or more.
+
+    Such keys overload one node of a keyed store.
+    """
     return estimates.hot_keys(load(spark, data_dir, "raw_posts"), share)
 
 
 def ingest_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly volume of the archive's last week beside its forecast. Logs the mean absolute error."""
+    """One row per hour of the archive's last week with its real and its forecast number of records.
+
+    The mean absolute error is logged, to show how far capacity plans can rely on the model.
+    """
     week = materialize(forecast.forecast_last_week(load(spark, data_dir, "raw_posts")), "forecast")
     _log.info("mean absolute error of the forecast, in records per hour: %s", forecast.mean_absolute_error(week))
     return week

@@ -16,69 +16,108 @@ _log = logging.getLogger(__name__)
 
 
 def category_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's size, media mix, downloads and completeness, by ad-hoc SQL."""
+    """One row per category with its posts, videos, downloads, complete posts and distinct images.
+
+    It is written as SQL, as an example of ad-hoc questions to the serving table.
+    """
     return content.category_overview(load(spark, data_dir, "serving_posts"))
 
 
 def category_media_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts and download rates by category and media type, with subtotals and a grand total."""
+    """The cube of post and download counts over category and medium; ``grain`` names each row's level.
+
+    One result fills a pivot table together with its margins.
+    """
     return content.category_media_totals(load(spark, data_dir, "serving_posts"))
 
 
 def typed_posts_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write an analysis table with numbers, lists and booleans in place of text, and read it back."""
+    """Write the posts with followers as a number, tags as a list and flags as booleans, and return them.
+
+    Analysts then need not each parse the text in their own way.
+    """
     return write_table(content.typed_posts(load(spark, data_dir, "serving_posts")), target).read()
 
 
 def follower_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audience size of each category's posts."""
+    """One row per category with the mean, median, 90th percentile and maximum of its follower counts.
+
+    Counts that cannot be read are reported and not guessed.
+    """
     return content.follower_stats(load(spark, data_dir, "serving_posts"))
 
 
 def top_posts_by_followers(spark: SparkSession, data_dir: str, per_category: int = 10) -> DataFrame:
-    """Each category's posts with the largest audience."""
+    """A ranking of the posts in each category by followers.
+
+    It supplies the posts to feature.
+    """
     return content.top_posts_by_followers(load(spark, data_dir, "serving_posts"), per_category)
 
 
 def download_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The media still to be fetched from each host."""
+    """One row per media host with its pending posts and the distinct images that nobody has fetched yet.
+
+    It sizes the crawl per host, since hosts limit their rates separately.
+    """
     return content.download_backlog(load(spark, data_dir, "serving_posts"))
 
 
 def post_keyword_search(spark: SparkSession, data_dir: str, words: Sequence[str] = ("winter", "ideas")) -> DataFrame:
-    """The posts whose title or description mentions every one of the words."""
+    """The posts that have all of ``words`` in title and description together, with hit counts.
+
+    Whole words match in any case. The counts can serve for ranking.
+    """
     return content.keyword_search(load(spark, data_dir, "serving_posts"), words)
 
 
 def top_tags_by_category(spark: SparkSession, data_dir: str, per_category: int = 10) -> DataFrame:
-    """Each category's most used tags."""
+    """A ranking of the tags in each category by the posts that carry them.
+
+    It shows what a category is really about.
+    """
     return tags.top_tags_by_category(load(spark, data_dir, "serving_posts"), per_category)
 
 
 def tag_pairs(spark: SparkSession, data_dir: str, min_posts: int = 2) -> DataFrame:
-    """Tags that are used together, and how much more often than by chance."""
+    """One row per two tags that at least ``min_posts`` posts share, with their lift.
+
+    A high lift suggests a synonym or a related tag.
+    """
     return tags.tag_pairs(load(spark, data_dir, "serving_posts"), min_posts)
 
 
 def tag_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each tag is in the network of tags used together."""
+    """One row per tag with its PageRank among co-occurring tags and its number of neighbours.
+
+    It favours tags that connect subjects over those that are merely frequent in one.
+    """
     return tags.tag_rank(load(spark, data_dir, "serving_posts"))
 
 
 def post_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clusters of stored posts that are the same item under different keys."""
+    """One row per post with the lowest key and the size of its group of duplicates.
+
+    Posts are duplicates if a chain of equal unique ids or image addresses connects them.
+    """
     return identity.identity_clusters(load(spark, data_dir, "serving_posts"))
 
 
 def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A category for each unlabelled and each held-out post. Logs the held-out accuracy."""
+    """One row per unlabelled or held-out post with the category that its text suggests.
+
+    The accuracy on the held-out posts is logged, to show how far the proposals can be trusted.
+    """
     proposals = materialize(categories.propose_categories(load(spark, data_dir, "serving_posts")), "categories")
     _log.info("held-out accuracy of the categories: %s", categories.held_out_accuracy(proposals))
     return proposals
 
 
 def tag_suggestions(spark: SparkSession, data_dir: str, per_post: int = 5) -> DataFrame:
-    """Tags for each untagged and each held-out post. Logs the held-out hit rate."""
+    """``per_post`` ranked tags for each untagged or held-out post.
+
+    The share of held-out posts that are offered one of their real tags is logged.
+    """
     posts = load(spark, data_dir, "serving_posts")
     suggestions = suggest_tags(posts, per_post)
     _log.info("held-out hit rate of the suggested tags: %s", held_out_hit_rate(suggestions, posts))
@@ -86,5 +125,8 @@ def tag_suggestions(spark: SparkSession, data_dir: str, per_post: int = 5) -> Da
 
 
 def post_themes(spark: SparkSession, data_dir: str, n_themes: int = 12) -> DataFrame:
-    """Each post's theme, out of themes that cut across the categories."""
+    """One row per post with its theme and the terms that name that theme.
+
+    Themes are learned from terms that no single category owns, so they offer a second way to browse.
+    """
     return themes.assign_themes(load(spark, data_dir, "serving_posts"), n_themes)

@@ -17,21 +17,30 @@ def _topic(spark: SparkSession, data_dir: str) -> LogTopic:
 
 
 def landing_first_batch_job(spark: SparkSession, data_dir: str, size: int = landing.FIRST_BATCH_SIZE) -> DataFrame:
-    """Land the topic's first messages as one numbered file each, and read the files back."""
+    """Write the oldest ``size`` JSON objects of the topic as ``0.json``, ``1.json``, ... and return the files.
+
+    It gives a small sample that can be opened by hand.
+    """
     folder = new_folder(spark, "first-batch")
     landing.land_first_batch(_topic(spark, data_dir), folder, size)
     return landing.read_first_batch(spark, folder)
 
 
 def landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the whole topic in a new lake, and show each landed message's post fields as raw text."""
+    """Land the entire topic in a new lake and return the post fields of each landed message as raw text.
+
+    The lake keeps payloads as they came, so cleaning rules can change later without loss.
+    """
     lake = Lake(spark, new_folder(spark, "lake"))
     landing.Landing(_topic(spark, data_dir), lake).run()
     return schemas.read_as_text(lake.read(), keep=[*POSITION, "msg_time"])
 
 
 def landing_resume_job(spark: SparkSession, data_dir: str, group: str = "landing") -> DataFrame:
-    """Land what a reader has not yet committed, in two runs of which the second resumes from the first."""
+    """Land what the consumer ``group`` has not committed yet, in two runs, and return the landed payloads.
+
+    The second run starts from the positions that the first one saved, as it would after a restart.
+    """
     lake = Lake(spark, new_folder(spark, "lake"))
     start = landing.committed_positions(load(spark, data_dir, "consumer_commits"), group)
     job = landing.Landing(_topic(spark, data_dir), lake, start)
@@ -42,25 +51,37 @@ def landing_resume_job(spark: SparkSession, data_dir: str, group: str = "landing
 
 
 def lake_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types found in all the lake's JSON files."""
+    """One row per field name in the lake with the type that fits all its values.
+
+    Every file is looked at, since one odd file decides whether a typed read works.
+    """
     lake = pack_uploads(load(spark, data_dir, "lake_files"), f"{new_folder(spark, 'lake')}/uploads")
     return schemas.infer_fields(lake.read())
 
 
 def lake_declared_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every lake file read as a post, with corrupt and mistyped files kept visible."""
+    """One row per lake file, read as a post, with a ``status`` of ok, mismatch or corrupt.
+
+    A file that does not fit keeps its text, so it can be repaired and not just counted.
+    """
     return schemas.read_declared(load(spark, data_dir, "lake_files"))
 
 
 def lake_compaction(
     spark: SparkSession, data_dir: str, records_per_file: int = compaction.RECORDS_PER_FILE
 ) -> DataFrame:
-    """Rewrite the lake into few files per day, and read those back."""
+    """Pack the lake's files into large daily files and return the packed rows.
+
+    Listing and opening one file per message costs far more than reading its bytes.
+    """
     uploads = load(spark, data_dir, "lake_files")
     compacted = compaction.compact_lake(uploads, new_folder(spark, "compacted"), records_per_file)
     return compacted.read().select("file_path", "lake_day", "modified_at", "content")
 
 
 def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payloads that were never landed, landed too often, or lie in the lake without a message."""
+    """One row per payload whose number of lake files differs from its number of messages.
+
+    An empty result means that the lake is a faithful copy of the topic.
+    """
     return delivery.landing_audit(load(spark, data_dir, "topic_messages"), load(spark, data_dir, "lake_files"))

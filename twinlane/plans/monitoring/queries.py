@@ -16,72 +16,114 @@ def _scrapes_and_specs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def metrics_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the declared samples of all scrapes to a metrics table, and read it back."""
+    """Write one sample per scrape and declared measure to a metrics table, and return that table.
+
+    The declarations decide what is exported, so adding a metric needs no change of code.
+    """
     table = FolderTable(spark, new_folder(spark, "metrics"))
     metrics_export.export_metrics(*_scrapes_and_specs(spark, data_dir), table)
     return table.read()
 
 
 def metrics_exposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest sample of every series as a line of the Prometheus text format."""
+    """One line of the Prometheus text format for the newest sample of every series.
+
+    An exporter only has to serve these lines.
+    """
     return metrics_export.current_exposition(*_scrapes_and_specs(spark, data_dir))
 
 
 def table_stats_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest statistics of every monitored table."""
+    """One row per monitored table as its last scrape saw it.
+
+    Upkeep that never ran shows the epoch, so that an alert on its age fires.
+    """
     return table_stats.current_stats(load(spark, data_dir, "table_stats"))
 
 
 def counter_increases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily increases and rates of the scraped counters, across resets and missed scrapes."""
+    """One row per table, counter and day with its growth, resets and rate per second.
+
+    Running totals cannot be charted as they are, because a restart sets them back to zero.
+    """
     return table_stats.counter_increases(load(spark, data_dir, "table_stats"))
 
 
 def gauge_daily_rollup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the row-count gauges condensed to one row a day, and read them back."""
+    """Write the daily minimum, maximum, mean and last value of each row-count gauge, and return them.
+
+    Old hourly scrapes can then be let go.
+    """
     return write_table(table_stats.gauge_daily_rollup(load(spark, data_dir, "table_stats")), target).read()
 
 
 def vacuum_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables that are overdue for a vacuum, and since when."""
+    """One row per table whose dead rows have passed the autovacuum threshold, with the time they did so.
+
+    A table that stays on the list is one with which autovacuum does not keep up.
+    """
     return table_stats.vacuum_backlog(load(spark, data_dir, "table_stats"))
 
 
 def table_stats_anomalies(spark: SparkSession, data_dir: str, min_score: float = 6.0) -> DataFrame:
-    """Scrapes at which a table's scans or writes depart from its usual daily pattern."""
+    """One row per scrape and activity, scans or writes, that lies far from the table's norm for that hour.
+
+    It catches runaway queries and stalled writers that a fixed threshold would miss.
+    """
     return anomalies.flag_anomalies(load(spark, data_dir, "table_stats"), min_score)
 
 
 def replication_lag(spark: SparkSession, data_dir: str, as_of: str = "2024-02-01") -> DataFrame:
-    """How far each replica database trails at the given time, by the operations log."""
+    """One row per database and role with its last write and the seconds from then to ``as_of``.
+
+    The time is a parameter so that a report can be repeated with the same result.
+    """
     return operations.replication_lag(load(spark, data_dir, "table_ops"), as_of)
 
 
 def table_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each table's activity statistics, worked out from the operations log."""
+    """One row per database table with its scan, write and upkeep statistics.
+
+    They are worked out from the operations log, for databases whose statistics are not scraped.
+    """
     return operations.table_activity(load(spark, data_dir, "table_ops"))
 
 
 def table_activity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activity statistics as declared, labelled samples."""
+    """One sample per database table and declared statistic of ``table_activity``.
+
+    The names match the scraped metrics, so the same dashboards work on both.
+    """
     return metrics_export.activity_samples(load(spark, data_dir, "table_ops"), load(spark, data_dir, "metric_specs"))
 
 
 def full_scan_hotspots(spark: SparkSession, data_dir: str, per_day: int = 10) -> DataFrame:
-    """Each day's tables that read the most rows by full scans."""
+    """A daily ranking of tables by the rows they gave to sequential scans.
+
+    The top of the list is where an index would save the most.
+    """
     return operations.full_scan_hotspots(load(spark, data_dir, "table_ops"), per_day)
 
 
 def fleet_lag_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and worst replication lag across all replicas, hour by hour."""
+    """One row per hour with the median, 95th percentile and maximum of the replicas' lag.
+
+    The worst server is named, to tell one slow replica from a general delay.
+    """
     return servers.fleet_lag_hourly(load(spark, data_dir, "server_status"))
 
 
 def lag_alert_episodes(spark: SparkSession, data_dir: str, max_lag_seconds: float = 60.0) -> DataFrame:
-    """The periods in which a replica stayed too far behind."""
+    """One row per stretch of at least three scrapes in which a replica exceeded ``max_lag_seconds``.
+
+    It is the history of alerts that such a rule would have raised.
+    """
     return servers.lag_alert_episodes(load(spark, data_dir, "server_status"), max_lag_seconds)
 
 
 def server_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each server's restarts, role changes and gaps in monitoring."""
+    """One row per server with its restarts, failovers, missed scrapes and present uptime.
+
+    It singles out unstable servers, and those whose monitoring has holes.
+    """
     return servers.server_availability(load(spark, data_dir, "server_status"))

@@ -24,17 +24,26 @@ def _new_table_name() -> str:
 
 
 def clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived row without placeholders, in the serving table's names, types and order."""
+    """One cleaned row per archived row, in the serving table's names, types and column order.
+
+    It is the step that both lanes apply before they write.
+    """
     return clean(load(spark, data_dir, "raw_posts"))
 
 
 def newest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a load of the archive would serve, without writing it: the newest cleaned record of every post."""
+    """One row per post with its newest cleaned record.
+
+    It shows what a load of the archive would serve, without writing a table.
+    """
     return posts.newest_posts(load(spark, data_dir, "raw_posts"))
 
 
 def daily_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving table after the daily batch has upserted the whole lake into it."""
+    """Run the daily batch over the lake, starting from the stored posts, and return the serving table.
+
+    A post's newest file replaces its stored row. Posts that the lake lacks stay as they are.
+    """
     folder = new_folder(spark, "daily-batch")
     lake = pack_uploads(load(spark, data_dir, "lake_files"), f"{folder}/lake")
     table = KeyedTable(spark, f"{folder}/serving", [SERVING_KEY])
@@ -44,14 +53,20 @@ def daily_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requests_to_serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole batch lane from the raw requests, and query the resulting table with SQL."""
+    """Run ingest, landing and the daily batch one after another and select the result by SQL.
+
+    It builds a serving table from nothing but the log of requests.
+    """
     name = _new_table_name()
     batch.run_batch_lane(load(spark, data_dir, "post_requests"), new_folder(spark, "batch-lane"), name)
     return query_table(spark, "SELECT * FROM IDENTIFIER(:name)", {"name": name})
 
 
 def serving_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declare a keyed table, fill it with the archive's newest records and read it back by name."""
+    """Declare a keyed table in the catalog, load the archive into it and read it by name.
+
+    It is how a new serving table is started.
+    """
     folder = new_folder(spark, "first-load")
     table = create_table(spark, _new_table_name(), SERVING_SCHEMA, [SERVING_KEY], f"{folder}/serving")
     archive.load_newest(load(spark, data_dir, "raw_posts"), table, FolderTable(spark, f"{folder}/rejects"))
@@ -59,7 +74,10 @@ def serving_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_versioned_upsert(spark: SparkSession, data_dir: str, second_load_from: str = "2024-01-08") -> DataFrame:
-    """Merge the archive into the serving table in two loads, never letting an older record displace a newer."""
+    """Merge the archive into the stored posts in two loads and return each row with its ``version_at``.
+
+    Unlike in the daily batch the time of sending decides, so a load that comes late cannot undo an edit.
+    """
     table = archive.VersionedPosts(spark, new_folder(spark, "versioned"))
     table.adopt(load(spark, data_dir, "serving_posts"))
     records, landed_early = load(spark, data_dir, "raw_posts"), F.col("landed_at") < instant(second_load_from)
@@ -69,20 +87,32 @@ def serving_versioned_upsert(spark: SparkSession, data_dir: str, second_load_fro
 
 
 def merged_serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The freshest version of every post, from the topic or from the batch table."""
+    """One row per post from the batch table or the topic, whichever has the later version.
+
+    Readers get current data between two daily runs.
+    """
     return serving.merged_view(load(spark, data_dir, "serving_posts"), load(spark, data_dir, "topic_messages"))
 
 
 def batch_speed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key by key, whether the batch table and the topic agree, and in which columns they differ."""
+    """One row per key saying which lanes have it and, if both do, in which columns they disagree.
+
+    It measures how far the lanes have drifted apart.
+    """
     return serving.reconcile_layers(load(spark, data_dir, "serving_posts"), load(spark, data_dir, "topic_messages"))
 
 
 def serving_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value that upserting the archive would change in the serving table."""
+    """One row per key and column that a load of the archive would alter, with the old and new value.
+
+    It is a dry run, for approving a load or for passing its changes on.
+    """
     return serving.change_feed(load(spark, data_dir, "raw_posts"), load(spark, data_dir, "serving_posts"))
 
 
 def key_overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys too large for the serving table, and the posts that a wrapping cast would overwrite."""
+    """One row per archived key beyond 32 bits, with the key it would wrap to and the post stored there.
+
+    It shows what cleaning rejects, and what a plain cast would have destroyed.
+    """
     return serving.key_overflows(load(spark, data_dir, "raw_posts"), load(spark, data_dir, "serving_posts"))

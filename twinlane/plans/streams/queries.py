@@ -44,17 +44,26 @@ def _speed_table(replay: Replay, mode: str) -> DataFrame:
 
 
 def stream_overwrite_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The speed table after each day's cleaned messages have replaced it in turn."""
+    """Stream the topic day by day into a table that each micro-batch replaces, and return that table.
+
+    The table then shows only the latest messages, as a live view does.
+    """
     return _speed_table(_replay_by_day(spark, data_dir, "topic_messages", "msg_time"), "overwrite")
 
 
 def stream_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The speed table after every message has been cleaned and appended exactly once."""
+    """Stream the topic into a table that grows by one cleaned row per message, and return that table.
+
+    Restarts between micro-batches neither lose nor double a row.
+    """
     return _speed_table(_replay(spark, data_dir, "topic_messages", "msg_time"), "append")
 
 
 def stream_from_latest_job(spark: SparkSession, data_dir: str, first_start: str = "2024-01-27") -> DataFrame:
-    """The speed table of a job that first started at the given time, skipped the backlog and was later resumed."""
+    """Start the stream when the topic has reached ``first_start`` and return what it writes from then on.
+
+    What was already on the topic belongs to the batch lane. What arrives while the stream is down is caught up.
+    """
     history = LogTopic(spark, table_path(data_dir, "topic_messages"))
     starts = materialize(history.ranges_for_times(first_start), "start-offsets")
     offset, start, end = F.col("msg_offset"), F.col("start_offset"), F.col("end_offset")
@@ -69,7 +78,10 @@ def stream_from_latest_job(spark: SparkSession, data_dir: str, first_start: str
 
 
 def stream_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each daily micro-batch read from each partition."""
+    """One row per daily micro-batch and partition with its offsets, volume and running total.
+
+    It answers which micro-batch handled a message and where throughput went.
+    """
     replay = _replay_by_day(spark, data_dir, "topic_messages", "msg_time")
     log = ProgressLog(spark, f"{replay.folder}/log")
     replay.run(log.job(replay.stream()))
@@ -77,7 +89,10 @@ def stream_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each message, whether the validating stream accepted it or why it went to the quarantine."""
+    """One row per message with the table that the validating stream sent it to, and why.
+
+    Senders that bypass ingest would otherwise fill the speed table with nulls.
+    """
     replay = _replay(spark, data_dir, "topic_messages", "msg_time")
     accepted, quarantine = _output(replay, "accepted"), _output(replay, "quarantine")
     replay.run(speed.validating_lane(replay.stream(), accepted, quarantine))
@@ -90,7 +105,10 @@ def stream_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A keyed table kept current straight from the topic."""
+    """Stream the topic into a keyed table and return each post as its newest message has it.
+
+    It serves current posts without waiting for the daily batch.
+    """
     replay = _replay(spark, data_dir, "topic_messages", "msg_time")
     posts = speed.live_posts(spark, f"{replay.folder}/posts")
     replay.run(speed.upserting_lane(replay.stream(), posts, _output(replay, "rejects")))
@@ -98,7 +116,10 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that are left once producer resends have been removed from the stream."""
+    """One row per distinct message, after the stream has dropped repeats of the same time and payload.
+
+    Producers send again when an acknowledgement is lost, which would inflate every count downstream.
+    """
     replay = _replay(spark, data_dir, "topic_messages", "msg_time")
     table = _output(replay, "messages")
     replay.run(resend_filter(replay.stream(), table))
@@ -106,7 +127,10 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned post of every usable lake file, picked up once as the file arrives."""
+    """Stream the lake's files as they arrive and return the cleaned post of each usable one.
+
+    Its cost follows the new files, while that of the daily batch follows the size of the lake.
+    """
     replay = _replay(spark, data_dir, "lake_files", "modified_at", "json")
     table = _output(replay, "posts")
     uploads = Lake(spark, replay.inbox, Layout.PACKED).stream()
@@ -115,7 +139,10 @@ def stream_lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each record, whether it arrived in time for live figures, and if not by how much it missed them."""
+    """One row per record saying whether it missed the stream's cut-off, and by how many seconds.
+
+    Late records get a table of their own from which live figures can be corrected.
+    """
     replay = _replay_by_day(spark, data_dir, "raw_posts", "landed_at")
     router = LateRecordRouter(spark, f"{replay.folder}/routed")
     replay.run(router.job(replay.stream()))
@@ -123,7 +150,10 @@ def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live counts of messages and videos per hour and category."""
+    """One row per hour and category with the counts of messages and videos that the stream maintains.
+
+    It feeds a live traffic chart.
+    """
     replay = _replay(spark, data_dir, "topic_messages", "msg_time")
     figures = windows.hourly_categories(replay.stream(), f"{replay.folder}/figures")
     replay.run(figures.job)
@@ -131,7 +161,10 @@ def stream_hourly_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sliding_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live share of records with placeholders over a sliding six-hour window."""
+    """One row per six-hour window, starting every hour, with the share of records that hold a placeholder.
+
+    A rise means that a sender's source has begun to fail.
+    """
     replay = _replay(spark, data_dir, "raw_posts", "landed_at")
     figures = windows.sliding_quality(replay.stream(), f"{replay.folder}/figures")
     replay.run(figures.job)
@@ -139,7 +172,10 @@ def stream_sliding_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post's bursts of activity, built up as its records stream in."""
+    """One row per run of a post's records with no pause longer than 30 minutes.
+
+    It turns a flurry of saves into one edit.
+    """
     replay = _replay(spark, data_dir, "raw_posts", "landed_at")
     sessions = EditSessions(spark, f"{replay.folder}/sessions")
     replay.run(sessions.job(replay.stream()))
@@ -147,7 +183,10 @@ def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_serving_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each streamed message as a new post, an update of a stored post or a clash with another."""
+    """One row per message saying whether its key is unknown, held by the same post or held by another.
+
+    A key held by another post would be overwritten by the next load.
+    """
     replay = _replay(spark, data_dir, "topic_messages", "msg_time")
     table = _output(replay, "enriched")
     replay.run(speed.serving_lookup(replay.stream(), load(spark, data_dir, "serving_posts"), table))
@@ -155,7 +194,10 @@ def stream_serving_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether and when each message landed, from the streams of messages and of lake uploads."""
+    """One row per message with the first lake file that holds its payload within a day, and the delay.
+
+    It measures how fresh the lake is.
+    """
     messages = _replay(spark, data_dir, "topic_messages", "msg_time")
     uploads = _replay(spark, data_dir, "lake_files", "modified_at")
     tracker = LandingTracker(spark, f"{messages.folder}/landings")
@@ -164,7 +206,10 @@ def stream_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live write counters and dead-row estimates per table, from the stream of operations."""
+    """One row per database table with the write counters and dead rows that the stream maintains.
+
+    It gives the write side of ``table_activity`` without reading the whole log each time.
+    """
     replay = _replay(spark, data_dir, "table_ops", "ts")
     counters = TableCounters(spark, f"{replay.folder}/counters")
     replay.run(counters.job(replay.stream()))

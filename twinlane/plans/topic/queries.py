@@ -14,7 +14,11 @@ from twinlane.sources.topic import LogTopic
 
 
 def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the valid requests to a new topic, quarantine the others, and decode what the topic holds."""
+    """Run ingest into a new topic and return one decoded post per message.
+
+    Only requests with all 11 fields in the right types are published, so consumers can trust the record. The others
+    are kept with their errors. Values are not cleaned at this stage.
+    """
     folder = new_folder(spark, "ingest")
     topic = LogTopic(spark, f"{folder}/topic")
     ingest.ingest_requests(load(spark, data_dir, "post_requests"), topic, FolderTable(spark, f"{folder}/quarantine"))
@@ -22,31 +26,46 @@ def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request's verdict, with all reasons for rejecting it."""
+    """One row per request: whether ingest would accept it, and every error it has.
+
+    Senders get all their mistakes at once instead of one per attempt.
+    """
     return delivery.request_verdicts(load(spark, data_dir, "post_requests"))
 
 
 def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day, how many requests each error keeps out, with an example."""
+    """One row per day and validation error, with the number of requests it keeps out and an example.
+
+    It is the first thing to look at when the quarantine grows.
+    """
     return delivery.rejection_reasons(load(spark, data_dir, "post_requests"))
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each archived record as the exact text that a producer sends, ready to be published again."""
+    """One row per archived record with its payload in the producers' wire format.
+
+    The text equals a producer's byte for byte, so republished records are recognized as resends and by the audits.
+    """
     records = load(spark, data_dir, "raw_posts").select("record_id", *POST_FIELDS).distinct()
     encoded = messages.encode_messages(records, keep=["record_id"])
     return encoded.select("record_id", F.col("msg_value").cast("string").alias("payload"))
 
 
 def decode_without_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field that the messages carry, known or not, with its JSON type and value."""
+    """One row per message and top-level JSON name, typed by its value.
+
+    It shows what the declared schema hides: new fields, wrong types and unreadable payloads.
+    """
     return messages.explode_fields(load(spark, data_dir, "topic_messages"))
 
 
 def topic_range_replay(
     spark: SparkSession, data_dir: str, start: str = "2024-01-24", end: str = "2024-01-27"
 ) -> DataFrame:
-    """Copy the offsets between two times to a new topic, and list each copy with its old and new position."""
+    """Copy a period of the topic to a new topic and return each copy with its old and new offset.
+
+    Consumers can then work through that period again without moving their positions on the live topic.
+    """
     target = LogTopic(spark, f"{new_folder(spark, 'replay')}/topic")
     ingest.replay_range(LogTopic(spark, table_path(data_dir, "topic_messages")), target, start, end)
     copies = target.read().withColumnRenamed("msg_offset", "new_offset").withColumnRenamed("msg_sequence", "msg_offset")
@@ -54,25 +73,40 @@ def topic_range_replay(
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day, the unknown, missing and mistyped fields on the topic."""
+    """One row per day, field and kind of departure from the record: unknown, missing or mistyped.
+
+    ``is_new`` marks the day on which a sender first did so, which is usually the day of a release.
+    """
     return schemas.schema_drift(load(spark, data_dir, "topic_messages"))
 
 
 def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each partition's load, missing offsets and late messages."""
+    """One row per partition with its share of the traffic, holes in its offsets and out-of-order messages.
+
+    These point to an uneven producer, lost messages and senders that buffer for too long.
+    """
     return topic_health.partition_health(load(spark, data_dir, "topic_messages"))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each reader is behind in each partition, and how often it moved back."""
+    """One row per consumer group and partition with its position, rewinds and unread messages.
+
+    Unread messages are counted and not derived from offsets, because offsets have holes.
+    """
     return topic_health.consumer_lag(load(spark, data_dir, "consumer_commits"), load(spark, data_dir, "topic_messages"))
 
 
 def request_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether and how fast each accepted request reached the topic."""
+    """One row per valid request with the message that carried it, if one followed within a minute.
+
+    A request without a message was acknowledged to its sender and then lost.
+    """
     return delivery.request_deliveries(load(spark, data_dir, "post_requests"), load(spark, data_dir, "topic_messages"))
 
 
 def rejected_request_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the post of each rejected request was later sent correctly."""
+    """One row per invalid request with the valid request that made up for it, if any.
+
+    Rows without one are the posts that are still missing downstream.
+    """
     return delivery.rejected_request_recovery(load(spark, data_dir, "post_requests"))

@@ -27,12 +27,12 @@ GROUP BY category
 
 
 def category_overview(posts: DataFrame) -> DataFrame:
-    """Each category's size, media mix, downloads and completeness, as SQL over the view ``serving_posts``."""
+    """Run ``CATEGORY_OVERVIEW`` with ``posts`` as the view ``serving_posts``."""
     return query_table(posts.sparkSession, CATEGORY_OVERVIEW, serving_posts=posts)
 
 
 def category_media_totals(posts: DataFrame) -> DataFrame:
-    """Posts and download rates by category and media type, with both subtotals and the grand total."""
+    """The cube over category and medium, taken from their joint counts so that no post is read four times."""
     grain = F.get(F.lit(["both", "category", "media", "total"]), F.grouping_id().cast("int"))
     return (
         posts.groupBy("category", "is_image_or_video")
@@ -94,7 +94,7 @@ def top_posts_by_followers(posts: DataFrame, per_category: int = 10) -> DataFram
 
 
 def download_backlog(posts: DataFrame) -> DataFrame:
-    """The media still to be fetched from each host. A shared image counts once, and not if any post has it."""
+    """Outstanding downloads per host. A shared image counts once, and not if any post has it."""
     is_pending = F.col("downloaded") == 0
     images = posts.groupBy("image_src").agg(
         F.count("*").alias("n_posts"),

@@ -19,7 +19,7 @@ def _with_key(records: DataFrame) -> DataFrame:
 
 
 def post_history(records: DataFrame) -> DataFrame:
-    """Every state of every post with its period of validity; ``valid_to`` is null for the current one.
+    """The successive versions of each post; ``valid_to`` is null for the current one.
 
     Versions are found on SHA-256 digests of the content, so the texts themselves are shuffled only once.
     """
@@ -104,7 +104,7 @@ def daily_run_ledger(records: DataFrame, run_time: timedelta = 8 * HOUR) -> Data
 
 
 def follower_growth(records: DataFrame) -> DataFrame:
-    """How each post's audience changed between its first and its latest record with a readable count."""
+    """Followers gained per day, for posts with readable counts at two different times."""
     reading = F.struct(*RECORD_ORDER, "followers")
     days = seconds_between("first.sent_at", "last.sent_at") / DAY.total_seconds()
     return (

@@ -1,4 +1,4 @@
-"""Stored posts that are the same item under different keys."""
+"""Duplicates among the stored posts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

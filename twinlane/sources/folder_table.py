@@ -53,6 +53,7 @@ class FolderTable:
         self.schema = schema
         self.file_format = file_format
         self.options = dict(options or {})
+        self._last_schema: StructType | None = None
 
     def writes(self) -> list[Write]:
         """All finished writes, oldest first."""
@@ -91,9 +92,10 @@ class FolderTable:
     def read(self, writes: Sequence[Write] | None = None) -> DataFrame:
         """The table's rows, or only those of the given writes."""
         paths = [write.path for write in (self.live_writes() if writes is None else writes)]
-        if not paths and self.schema is None:
+        schema = self.schema or self._last_schema
+        if not paths and schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self.spark.read.load(paths, self.file_format, self.schema, **self.options)
+        return self.spark.read.load(paths, self.file_format, schema, **self.options)
 
     def needs_compaction(self, every: int) -> bool:
         """True after each ``every`` writes if the later ones outweigh the first or have become very many.
@@ -123,5 +125,5 @@ class FolderTable:
         folder = f"{self.path}/{number:010d}_{kind}_{check_label(label)}_{uuid.uuid4().hex[:12]}"
         options = {**self.options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
         rows.write.options(**options).save(folder, self.file_format, partitionBy=list(partition_by) or None)
-        self.schema = self.schema or rows.schema
+        self._last_schema = rows.schema
         return Write(number, kind, label, folder)

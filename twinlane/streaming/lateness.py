@@ -34,10 +34,8 @@ class LateRecordRouter:
         label = batch_label(batch, number)
         if storage.exists(self.spark, f"{self.notes}/{label}"):
             return
-        earlier = [write.label for write in self.on_time.writes() if write.label != label]
-        noted = json.loads(storage.read_note(self.spark, f"{self.notes}/{earlier[-1]}")) if earlier else None
         # Unlike an integer, a decimal literal is not inlined into generated code, so micro-batches share that code.
-        newest, sent = F.lit(noted).cast("decimal(19, 0)"), F.unix_micros("sent_at")
+        newest, sent = F.lit(self._newest_sent()).cast("decimal(19, 0)"), F.unix_micros("sent_at")
         overdue = (newest - sent).cast("bigint") - micros(self.allowance)
         judged = batch.distinct().withColumn("seconds_late", F.when(overdue > 0, overdue / 1e6))
         noted, *_ = side_by_side(
@@ -48,6 +46,11 @@ class LateRecordRouter:
         )
         storage.write_note(self.spark, f"{self.notes}/{label}", json.dumps(noted))
 
+    def _newest_sent(self) -> int | None:
+        """The microseconds noted by the last micro-batch that finished."""
+        notes = (storage.read_note(self.spark, f"{self.notes}/{write.label}") for write in self.on_time.writes()[::-1])
+        return json.loads(next(filter(None, notes), "null"))
+
     def read(self) -> DataFrame:
         """Both tables together, told apart by ``destination``."""
         on_time = self.on_time.read().withColumn("destination", F.lit("on_time"))
