@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_rows, stored_posts, tags_of
 from tests.samples import frame
-from twinlane.operators.baskets import count_items, count_partners, count_together
+from twinlane.operators.baskets import count_items, count_partners, count_together, merge_equal
 from twinlane.plans.content import queries
 from twinlane.reports.identity import identity_clusters
 
@@ -66,17 +66,17 @@ def test_tag_rank_of_the_tables(spark, data_dir):
 def test_tiles_do_not_change_the_counts(spark, tile):
     chooser = random.Random(4)
     lists = [chooser.sample(range(40), chooser.randrange(1, 15)) for _ in range(30)]
-    lists += [lists[0][::-1], list(range(100, 110)), [*range(200, 208), 1], [300], [301, 302]]
-    baskets = frame(spark, list(enumerate(lists)), "basket int, items array<int>")
+    lists += [lists[0][::-1], *[list(range(100, 110))] * 2, [*range(200, 208), 1], [300], [301, 302]]
+    baskets = merge_equal(frame(spark, list(enumerate(lists)), "basket int, items array<int>"))
     pairs = Counter(pair for items in lists for pair in combinations(sorted(items), 2))
 
     together = count_together(baskets, count_items(baskets), 2, tile)
     assert_rows(together, [(*pair, n) for pair, n in pairs.items() if n >= 2])
-    partners = count_partners(baskets, count_items(baskets), tile)
+    partners = count_partners(baskets, tile)
     assert_rows(partners, Counter(item for pair in pairs for item in pair).items())
 
 
 def test_a_huge_list_of_rare_items_is_not_expanded(spark):
-    baskets = frame(spark, [(0, list(range(200_000))), (1, [1, 2])], "basket int, items array<int>")
+    baskets = merge_equal(frame(spark, [(0, list(range(200_000))), (1, [1, 2])], "basket int, items array<int>"))
     assert_rows(count_together(baskets, count_items(baskets), 2), [(1, 2, 2)])
-    assert_rows(count_partners(baskets, count_items(baskets)).groupBy("n_partners").count(), [(199_999, 200_000)])
+    assert_rows(count_partners(baskets).groupBy("n_partners").count(), [(199_999, 200_000)])

@@ -39,7 +39,7 @@ class TermVotes:
         with_term = F.sum("count").over(Window.partitionBy("term"))
         vote = (F.col("count") - with_term * F.col("prior")) / (with_term + _SMOOTHING)
         votes = (
-            lookup(counts, priors, ["label"], spread_by=["term"])
+            lookup(materialize(counts, "term-counts"), priors, ["label"], spread_by=["term"])
             .select("term", "label", (vote * SCORE_UNIT).cast("bigint").alias("vote"))
             .where(F.col("vote") >= _MIN_VOTE * SCORE_UNIT)
         )

@@ -1,9 +1,9 @@
-"""Which items occur in the same list, for rows of ``(basket, items)`` with distinct items.
+"""Which items occur in the same list, for rows of ``(basket, items, copies)`` as ``merge_equal`` gives them.
 
 Nothing is joined with itself: two items are counted in the row that holds both, and summed before the shuffle.
-A list longer than a tile first loses the items too rare to matter, is merged with equal lists, and is then cut
-into tiles that spread over the cluster. No row therefore expands into more than ``tile * tile`` counts, and no
-list is shortened at the cost of the result.
+A list longer than a tile first loses the items too rare to matter, and is then cut into tiles that spread over
+the cluster. No row therefore expands into more than ``tile * tile`` counts, and no list is shortened at the cost
+of the result.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +14,15 @@ from twinlane.operators.joins import lookup
 TILE = 32
 
 
+def merge_equal(lists: DataFrame) -> DataFrame:
+    """For rows of ``(basket, items)`` with distinct items: one row per set of items, with its number of ``copies``."""
+    by_set = lists.groupBy(F.sort_array("items").alias("items"))
+    return by_set.agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+
+
 def count_items(baskets: DataFrame) -> DataFrame:
     """``(item, n)``: the number of lists that hold each item."""
-    return baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("n"))
+    return baskets.withColumn("item", F.explode("items")).groupBy("item").agg(F.sum("copies").alias("n"))
 
 
 def count_together(baskets: DataFrame, item_counts: DataFrame, min_count: int, tile: int = TILE) -> DataFrame:
@@ -25,13 +31,13 @@ def count_together(baskets: DataFrame, item_counts: DataFrame, min_count: int, t
     return _count(baskets, frequent, tile).where(F.col("n_both") >= min_count)
 
 
-def count_partners(baskets: DataFrame, item_counts: DataFrame, tile: int = TILE) -> DataFrame:
+def count_partners(baskets: DataFrame, tile: int = TILE) -> DataFrame:
     """``(item, n_partners)``: with how many different items each item shares a list, if with any.
 
     An item that only one long list holds meets each other item of that list once and nowhere else, so it is
     accounted for by arithmetic.
     """
-    members = _long_members(baskets, item_counts, tile)
+    members = _long_members(baskets, count_items(baskets.withColumn("copies", F.lit(1))), tile)
     is_lone, in_list = F.col("n") == 1, Window.partitionBy("basket")
     through_lone = F.when(is_lone, F.count("*").over(in_list) - 1).otherwise(F.count_if(is_lone).over(in_list))
     return (
@@ -44,21 +50,16 @@ def count_partners(baskets: DataFrame, item_counts: DataFrame, tile: int = TILE)
 
 
 def _long_members(baskets: DataFrame, item_counts: DataFrame, tile: int) -> DataFrame:
-    members = baskets.where(F.size("items") > tile).select("basket", F.explode("items").alias("item"))
+    members = baskets.where(F.size("items") > tile).select("basket", "copies", F.explode("items").alias("item"))
     return lookup(members, item_counts, ["item"], spread_by=["basket"])
 
 
 def _count(baskets: DataFrame, long_members: DataFrame, tile: int) -> DataFrame:
     """Count within the short lists of ``baskets`` and within what ``long_members`` leaves of the long ones."""
     short_lists = baskets.where(F.size("items") <= tile).select(
-        F.col("items").alias("firsts"), F.col("items").alias("seconds"), F.lit(1).alias("copies")
-    )
-    long_lists = (
-        long_members.groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .groupBy("items")
-        .agg(F.count("*").alias("copies"))
+        F.col("items").alias("firsts"), F.col("items").alias("seconds"), "copies"
     )
+    long_lists = long_members.groupBy("basket", "copies").agg(F.sort_array(F.collect_list("item")).alias("items"))
     return (
         short_lists.unionByName(_tiles(long_lists, tile))
         .select(F.explode("firsts").alias("item_a"), "seconds", "copies")

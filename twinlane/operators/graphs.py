@@ -64,14 +64,14 @@ def _follow_to_roots(pointers: DataFrame) -> DataFrame:
 
 
 def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """For distinct rows of ``(node, group, size)``: the PageRank ``score`` of each node that has a link.
+    """For distinct rows of ``(node, group, size, copies)``: the PageRank ``score`` of each node that has a link.
 
     A link weighs as many groups as its nodes share. What a node receives through one group is therefore the sum
     of what the group's members send along a link of weight one, less its own part. ``size`` counts the members
-    of the row's group, which must fit in one task.
+    of the row's group, which must fit in one task, and the group stands for ``copies`` equal ones.
     """
     linked = memberships.where(F.col("size") > 1)
-    own_weight = F.sum(F.col("size") - 1).alias("weight")
+    own_weight = F.sum((F.col("size") - 1) * F.col("copies")).alias("weight")
     # Laid out by group once, the memberships are not shuffled again for as long as the scores can be broadcast.
     with cached(linked.repartition("group").sortWithinPartitions("group")) as by_group:
         nodes = materialize(by_group.groupBy("node").agg(own_weight), "nodes")
@@ -82,6 +82,6 @@ def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFr
             received = lookup(by_group, sent, ["node"], spread_by=["group"]).withColumn(
                 "received", F.sum("sent").over(Window.partitionBy("group")) - F.col("sent")
             )
-            score = (1 - damping) * even_share + damping * F.sum("received")
+            score = (1 - damping) * even_share + damping * F.sum(F.col("received") * F.col("copies"))
             scores = materialize(received.groupBy("node").agg(own_weight, score.alias("score")), "scores")
     return scores.drop("weight")

@@ -44,7 +44,8 @@ def lookup(
 
     A table under the session's broadcast threshold is left to Spark to broadcast. Beyond it, the keys are counted
     first, in ``rows`` or in a cheaper stand-in ``count_in``. The rows of each hot key are then spread over salts
-    by the columns ``spread_by``, and the table's rows for that key are repeated once per salt.
+    by the columns ``spread_by``, and the table's rows for that key are repeated once per salt. Rows that agree
+    in ``spread_by`` stay together, so merge copies beforehand.
     """
     if _fits_broadcast(table):
         return left_join(rows, table, key)

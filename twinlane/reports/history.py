@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinlane.functions.posts import followers, unless_placeholder
@@ -49,31 +49,23 @@ def lost_values(records: DataFrame) -> DataFrame:
     """Values that an older record has and last-write-wins erases, with the number of records sent since."""
     posts = _with_key(records)
     version = F.struct(*RECORD_ORDER)
-    last_known = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.max(F.when(unless_placeholder(F.col(name)).isNotNull(), version)).alias("version"),
-        )
-        for name in DESCRIPTIVE_FIELDS
-    ]
+
+    def last_known(name: str) -> Column:
+        found = F.struct(version.alias("last_seen"), F.lit(name).alias("column_name"), F.col(name).alias("lost_value"))
+        return F.max(F.when(unless_placeholder(F.col(name)).isNotNull(), found))
+
     lost = (
         posts.groupBy(SERVING_KEY)
-        .agg(F.max(version).alias("newest"), F.array(*last_known).alias("last_known"))
+        .agg(F.max(version).alias("newest"), F.array(*map(last_known, DESCRIPTIVE_FIELDS)).alias("last_known"))
         .select(SERVING_KEY, "newest", F.inline("last_known"))
-        .where(F.col("version") < F.col("newest"))
+        .where(F.col("last_seen") < F.col("newest"))
     )
     sendings = posts.select(SERVING_KEY, *RECORD_ORDER).distinct()
-    counted = (
-        lookup(sendings, lost, [SERVING_KEY], spread_by=["record_id"], count_in=posts)
-        .where(version > F.col("version"))
-        .groupBy(SERVING_KEY, "column_name", F.col("version.record_id").alias("record_id"))
-        .agg(F.count("*").alias("n_records_since"))
-    )
-    value = F.map_from_arrays(F.lit(list(DESCRIPTIVE_FIELDS)), F.array(*DESCRIPTIVE_FIELDS))[F.col("column_name")]
     return (
-        counted.join(posts.select("record_id", *DESCRIPTIVE_FIELDS), "record_id")
-        .select(SERVING_KEY, "column_name", value.alias("lost_value"), "record_id", "n_records_since")
-        .distinct()
+        lookup(sendings, materialize(lost, "lost-values"), [SERVING_KEY], spread_by=["record_id"], count_in=posts)
+        .where(version > F.col("last_seen"))
+        .groupBy(SERVING_KEY, "column_name", "lost_value", F.col("last_seen.record_id").alias("record_id"))
+        .agg(F.count("*").alias("n_records_since"))
     )
 
 

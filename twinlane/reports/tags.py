@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from twinlane.functions.posts import tags, unless_placeholder
 from twinlane.functions.times import utc_day, week_start
-from twinlane.operators.baskets import count_items, count_partners, count_together
+from twinlane.operators.baskets import count_items, count_partners, count_together, merge_equal
 from twinlane.operators.graphs import page_rank
 from twinlane.operators.joins import left_join, lookup
 from twinlane.operators.parsing import with_column_once
@@ -45,7 +45,7 @@ def trending_tags(records: DataFrame, per_week: int = 20) -> DataFrame:
 
 def _tag_lists(posts: DataFrame) -> DataFrame:
     lists = with_column_once(posts, "items", tags(F.col("tag_list"))).where(F.size("items") > 0)
-    return materialize(lists.select(F.col(SERVING_KEY).alias("basket"), "items"), "tag-lists")
+    return materialize(merge_equal(lists.withColumnRenamed(SERVING_KEY, "basket")), "tag-lists")
 
 
 def tag_pairs(posts: DataFrame, min_posts: int = 2) -> DataFrame:
@@ -56,12 +56,13 @@ def tag_pairs(posts: DataFrame, min_posts: int = 2) -> DataFrame:
     for tag, n in (("tag_a", "n_a"), ("tag_b", "n_b")):
         pairs = lookup(pairs, counts.toDF(tag, n), [tag], spread_by=["tag_a", "tag_b"])
     by_chance = F.col("n_a").cast("double") * F.col("n_b")
-    return pairs.withColumn("lift", F.col("n_both").cast("double") * lists.agg(F.count("*")).scalar() / by_chance)
+    n_tagged = lists.agg(F.sum("copies")).scalar()
+    return pairs.withColumn("lift", F.col("n_both").cast("double") * n_tagged / by_chance)
 
 
 def tag_rank(posts: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """The PageRank of each tag in the network of tags used together, and its number of neighbours there."""
     lists = _tag_lists(posts)
-    uses = lists.select(F.explode("items").alias("node"), F.col("basket").alias("group"), F.size("items").alias("size"))
-    scores = page_rank(uses, iterations, damping).toDF("tag", "score")
-    return count_partners(lists, count_items(lists)).toDF("tag", "n_links").join(scores, "tag")
+    groups = lists.select(F.col("basket").alias("group"), F.size("items").alias("size"), "copies", "items")
+    scores = page_rank(groups.withColumn("node", F.explode("items")).drop("items"), iterations, damping).toDF("tag", "score")
+    return count_partners(lists).toDF("tag", "n_links").join(scores, "tag")
