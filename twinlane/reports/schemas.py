@@ -36,7 +36,10 @@ def read_as_text(payloads: DataFrame, keep: Sequence[str], names: Sequence[str]
 
 
 def infer_fields(payloads: DataFrame) -> DataFrame:
-    """Every top-level name in the lake's objects, with the narrowest type that holds all its values."""
+    """Every top-level name in the lake's objects, with the narrowest type that holds all its values.
+
+    Only the finished list of names, one row each, is numbered in a single task.
+    """
     token = F.col("token")
     kind = F.when(tokens.integer_value(token, "bigint").isNotNull(), "bigint").otherwise(tokens.json_type(token))
     kinds = F.array_join(F.sort_array(F.collect_set(F.nullif("kind", F.lit("null")))), ",")

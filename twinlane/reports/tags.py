@@ -64,5 +64,6 @@ def tag_rank(posts: DataFrame, iterations: int = 10, damping: float = 0.85) -> D
     """The PageRank of each tag in the network of tags used together, and its number of neighbours there."""
     lists = _tag_lists(posts)
     groups = lists.select(F.col("basket").alias("group"), F.size("items").alias("size"), "copies", "items")
-    scores = page_rank(groups.withColumn("node", F.explode("items")).drop("items"), iterations, damping).toDF("tag", "score")
+    uses = groups.withColumn("node", F.explode("items")).drop("items")
+    scores = page_rank(uses, iterations, damping).toDF("tag", "score")
     return count_partners(lists).toDF("tag", "n_links").join(scores, "tag")
