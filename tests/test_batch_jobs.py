@@ -136,6 +136,22 @@ def test_running_the_batch_lane_again_leaves_the_table_unchanged(spark, odd_dir,
     assert_matches_sql(spark.table(name), SQL["requests_to_serving_job"], odd_dir)
 
 
+def test_the_batch_lane_survives_losing_what_executors_hold(spark, odd_dir, tmp_path, monkeypatch):
+    environment, write = spark._jvm.org.apache.spark.SparkEnv.get(), FolderTable._write
+
+    def write_and_lose_everything(table, *arguments):
+        written = write(table, *arguments)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached_id in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().removeRdd(cached_id)
+        return written
+
+    monkeypatch.setattr(FolderTable, "_write", write_and_lose_everything)
+    name = f"posts_{uuid.uuid4().hex}"
+    run_batch_lane(load(spark, odd_dir, "post_requests"), str(tmp_path), name)
+    assert_matches_sql(spark.table(name), SQL["requests_to_serving_job"], odd_dir)
+
+
 def test_versioned_loads_may_come_in_any_order_and_twice(spark, odd_dir, tmp_path):
     records = load(spark, odd_dir, "raw_posts")
     VersionedPosts(spark, str(tmp_path)).adopt(load(spark, odd_dir, "serving_posts"))

@@ -4,6 +4,7 @@ import json
 import uuid
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -108,6 +109,19 @@ def test_rows_that_a_repeated_task_doubled_are_written_anew(spark, database_url,
     assert_rows(table.read(), spark.range(4))
 
 
+def test_a_labelled_append_happens_once_and_whole(spark, database_url, monkeypatch):
+    table, transaction = JdbcTable(spark, database_url, "numbers"), JdbcTable._transaction
+    table.append(spark.range(2), "first")
+    with monkeypatch.context() as patch, pytest.raises(Py4JJavaError):
+        patch.setattr(JdbcTable, "_transaction", lambda table, *steps: transaction(table, *steps, "made-up failure"))
+        table.append(spark.range(2, 5), "second")
+    assert_rows(table.read(), spark.range(2))
+
+    for label in ("second", "second", "first"):
+        table.append(spark.range(2, 5), label)
+    assert_rows(table.read(), spark.range(5))
+
+
 def test_the_relational_table_comes_from_settings_and_hides_its_password(spark, set_conf, database_url):
     with pytest.raises(ValueError, match="jdbc.url"):
         JdbcTable.from_settings(spark)

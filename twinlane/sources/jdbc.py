@@ -4,6 +4,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from twinlane.sources.folder_table import check_label
 
 SETTINGS_PREFIX = "spark.twinlane.jdbc."
 
@@ -58,14 +61,33 @@ class JdbcTable:
         raise RuntimeError(f"{self.table} does not hold the {expected} rows written to it")
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows at least once: a database table keeps no labels by which to recognize a replay."""
-        self._save(rows, "append")
+        """Add rows: exactly once under a ``label``, and at least once without one.
+
+        Labelled rows are first written to ``<table>_staged``. One transaction then copies them into the table and
+        records the label in ``<table>_labels``, by which a replay is recognized.
+        """
+        if not label:
+            self._save(rows, "append")
+            return
+        staged = JdbcTable(self.spark, self.url, f"{self.table}_staged", options=self.options)
+        label_type = {"createTableColumnTypes": "label VARCHAR(200)"}
+        labels = JdbcTable(self.spark, self.url, f"{self.table}_labels", options={**self.options, **label_type})
+        labels._save(self.spark.createDataFrame([], "label string"), "ignore")
+        if not labels.read().where(F.col("label") == label).isEmpty():
+            return
+        staged.replace(rows)
+        self._save(rows.limit(0), "ignore")
+        columns = ", ".join(map(self._quoted, rows.columns))
+        self._transaction(
+            f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staged.table}",
+            f"INSERT INTO {labels.table} VALUES ('{check_label(label)}')",
+        )
 
     def read(self, split_by: str | None = None) -> DataFrame:
         """The table's rows, read in parallel ranges of the numeric column ``split_by`` if one is given."""
         options = self._options()
         if split_by:
-            column = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(split_by)
+            column = self._quoted(split_by)
             low, high = self._one_row(f"MIN({column}) AS low, MAX({column}) AS high")
             if low is not None:
                 options.update(partitionColumn=split_by, lowerBound=str(low), upperBound=str(high))
@@ -74,6 +96,22 @@ class JdbcTable:
     def _options(self) -> dict[str, str]:
         return {"numPartitions": "16", "batchsize": "5000", "fetchsize": "5000", **self.options, "url": self.url}
 
+    def _quoted(self, column: str) -> str:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+
+    def _transaction(self, *statements: str) -> None:
+        properties = self.spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.options))
+        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        connection.setAutoCommit(False)
+        try:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
     def _one_row(self, aggregates: str) -> tuple:
         query = f"SELECT {aggregates} FROM {self.table}"
         return self.spark.read.load(format="jdbc", query=query, **self._options()).first()
