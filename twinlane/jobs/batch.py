@@ -1,6 +1,7 @@
 """From the raw lake to the keyed serving table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from twinlane.jobs.ingest import ingest_requests
 from twinlane.jobs.landing import Landing
@@ -11,7 +12,7 @@ from twinlane.sources.catalog import create_table
 from twinlane.sources.folder_table import FolderTable
 from twinlane.sources.keyed_table import Upsertable
 from twinlane.sources.lake import Lake
-from twinlane.sources.scratch import cached
+from twinlane.sources.scratch import materialized
 from twinlane.sources.topic import LogTopic
 
 PREVIEW_ROWS = 20
@@ -26,12 +27,17 @@ def preview(lake: Lake, rows: int = PREVIEW_ROWS) -> DataFrame:
 def run_daily_batch(lake: Lake, table: Upsertable, rejects: FolderTable) -> None:
     """Upsert the newest version of every post in the lake, and replace ``rejects`` by the unusable payloads.
 
-    The outcome depends only on the lake, so a retry or a second run changes nothing.
+    The outcome depends only on the lake, so a retry or a second run changes nothing. The lake is read once, and
+    only the newest versions and the rejects are held for the two writes.
     """
-    with cached(screen_payloads(lake.read(), keep=lake.version)) as screened:
-        posts, unusable = split_screened(screened)
+    # Each payload without a key forms a group of its own, and so passes through the reduction.
+    own_group = F.when(F.isnull(SERVING_KEY), F.struct(*lake.version))
+    screened = screen_payloads(lake.read(), keep=lake.version).withColumn("own_group", own_group)
+    reduced = latest_by_key(screened, [SERVING_KEY, "own_group"], lake.version).drop("own_group")
+    with materialized(reduced, lake.spark) as rows:
+        posts, unusable = split_screened(rows)
         rejects.replace(unusable)
-        table.upsert(latest_by_key(posts, [SERVING_KEY], lake.version).select(*SERVING_COLUMNS))
+        table.upsert(posts.select(*SERVING_COLUMNS))
 
 
 def run_batch_lane(requests: DataFrame, root: str, table_name: str, label: str = "") -> None:

@@ -34,7 +34,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """``rows`` computed once for use by ``spark`` inside the block, so that a stream leaves nothing behind."""
+    """Like ``materialize``, read by ``spark``, but the files are removed as soon as the block ends."""
     with storage.temporary_folder(spark, shared_folder(spark), "twinlane-batch-") as folder:
         yield _through_files(rows, folder, spark)
 
