@@ -4,6 +4,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows
@@ -53,7 +54,7 @@ def test_requests_are_published_or_quarantined_once_per_label(spark, tmp_path):
         assert [row.msg_sequence for row in log] == sorted({row.msg_sequence for row in log}) * 2
 
 
-@pytest.mark.parametrize("partitions", [3, 200])
+@pytest.mark.parametrize("partitions", [3, 129, 200])
 def test_a_topic_is_read_by_offset_ranges_however_many_partitions_it_has(spark, tmp_path, partitions):
     topic = topic_of(spark, tmp_path, [message(n, "", partition) for partition in range(partitions) for n in range(4)])
     ranges = [(partition, 1, 3) for partition in range(1, partitions)]
@@ -61,6 +62,11 @@ def test_a_topic_is_read_by_offset_ranges_however_many_partitions_it_has(spark,
     assert_rows(read.select("msg_partition", "msg_offset"), [(row[0], n) for row in ranges for n in (1, 2)])
 
 
+def test_a_missing_topic_is_an_error_and_not_an_empty_run(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        Landing(LogTopic(spark, f"{tmp_path}/mistyped"), Lake(spark, f"{tmp_path}/lake")).run()
+
+
 @pytest.mark.parametrize("table, step", [("files", "append"), ("unreadable", "append"), ("positions", "replace")])
 def test_landing_survives_a_stop_while_the_topic_grows(spark, tmp_path, monkeypatch, table, step):
     messages = [message(5, payload(1)), message(7, b"\xff"), message(8, payload(1)), message(0, "{}\n", partition=1)]

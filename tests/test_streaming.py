@@ -84,8 +84,9 @@ def test_a_running_stream_skips_the_backlog_but_not_what_is_sent_during_a_stop(s
     assert_rows(table("speed").read().select("id_index"), [(3,), (4,)])
 
 
-def test_the_backlog_of_a_topic_with_many_partitions_is_skipped(spark, tmp_path, table):
-    topic = LogTopic(spark, f"{tmp_path}/topic", partitions=1000)
+@pytest.mark.parametrize("partitions", [128, 1000])
+def test_the_backlog_of_a_topic_with_many_partitions_is_skipped(spark, tmp_path, table, partitions):
+    topic = LogTopic(spark, f"{tmp_path}/topic", partitions=partitions)
     for indexes in (range(500), range(500, 900)):
         publish(topic, *indexes)
         speed.start_speed_lane(topic, table("speed"), "append", f"{tmp_path}/checkpoint").awaitTermination()

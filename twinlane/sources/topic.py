@@ -99,8 +99,7 @@ class LogTopic(Topic):
         self.partitions = partitions
 
     def read(self, ranges: DataFrame | None = None) -> DataFrame:
-        paths = [self.path] if storage.exists(self.spark, self.path) else []
-        messages = self.spark.read.load(paths, "parquet", MESSAGE_SCHEMA, recursiveFileLookup="true")
+        messages = self.spark.read.load(self.path, "parquet", MESSAGE_SCHEMA, recursiveFileLookup="true")
         return messages if ranges is None else _by_ranges(messages, ranges, inside=True)
 
     def stream(self, checkpoint: str, start: str = EARLIEST) -> DataFrame:
