@@ -82,12 +82,16 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new small text file that appears whole or not at all."""
+    write_file(spark, path, text.encode())
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new small file that appears whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}"
     file_system, location = _locate(spark, draft)
     stream = file_system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)
