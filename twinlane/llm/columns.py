@@ -21,15 +21,14 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     The struct passes through a generator, so that a later filter on a field does not compute it a second time.
     """
     names = rows.select(result).schema[0].dataType.names
-    holder = unused_name(rows, "result")
+    holder = "_result"
+    while holder in map(str.lower, rows.columns):
+        holder = f"_{holder}"
     added = rows.select("*", F.explode(F.array(result)).alias(holder)).drop(*names)
     return added.select("*", f"{holder}.*").drop(holder)
 
 
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that no column of ``rows`` has."""
-    taken = {name.lower() for name in rows.columns}
-    name = f"_{stem}"
-    while name in taken:
-        name = f"_{name}"
-    return name
+def unwrapped(rows: DataFrame) -> DataFrame:
+    """Undo carrying an input's columns in the struct ``row``. The other columns replace those of the same names."""
+    results = rows.drop("row").columns
+    return rows.withColumn("row", F.col("row").dropFields(*results)).select("row.*", *results)

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinlane.llm.columns import text_or_empty, with_fields
+from twinlane.llm.columns import text_or_empty, unwrapped, with_fields
 from twinlane.llm.suffix_automaton import WORD, SuffixAutomaton, normalised_words
 from twinlane.llm.tasks import map_values, utf8
 from twinlane.operators.joins import left_join
@@ -46,9 +46,7 @@ def mark_contamination(
     counts once, and one without an id hits but is not named. Repeated documents stay, and input columns named
     like a result are replaced.
     """
-    found = _findings(docs, benchmark, window_words, max_coverage, block_bytes)
-    results = found.drop("row").columns
-    return found.withColumn("row", F.col("row").dropFields(*results)).select("row.*", *results)
+    return unwrapped(_findings(docs, benchmark, window_words, max_coverage, block_bytes))
 
 
 def decontaminate(
