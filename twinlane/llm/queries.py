@@ -7,19 +7,32 @@ from twinlane.llm.byte_network import ByteNetwork
 from twinlane.llm.columns import text_or_empty
 from twinlane.llm.decontamination import mark_contamination
 from twinlane.llm.examples import in_fold
+from twinlane.llm.html_text import extract_text
 from twinlane.llm.minhash import MinHash
 from twinlane.llm.near_duplicates import find_near_duplicates
 from twinlane.llm.quality_classifier import score_quality, train_quality_classifier
 from twinlane.llm.quality_rules import BASE_RULES, apply_quality_rules
 from twinlane.llm.segments import tokenizer_file
 from twinlane.llm.sentence_pieces import decode_pieces, encode_pieces
+from twinlane.llm.sharding import regular_tree, shard_manifest, shard_of
 from twinlane.llm.tables import load
 from twinlane.llm.token_counts import count_tokens
+from twinlane.llm.toxicity import score_toxicity, train_toxicity
+from twinlane.llm.url_filter import UrlRule, filter_urls, label_pages
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
 MIN_QUALITY_SCORE = 0.3
+MIN_TOXIC_SCORE = 0.7
+SHARDS = 8
+URL_RULES = (
+    UrlRule("allow", "com"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
 
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +52,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(_texts(spark, data_dir), MinHash(shingle_words=2))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every page, with its blocks, lists and tables laid out."""
+    extracted = extract_text(load(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and verdict. ``base_failed`` marks those under ten words or over a fifth repeated."""
     base_failed = F.arrays_overlap("failed_rules", F.lit([rule.name for rule in BASE_RULES]))
@@ -47,6 +66,19 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", "failed_rules")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed: by ``URL_RULES``, or else by how the pages of its host and domain turned out."""
+    pages = load(spark, data_dir, "pages")
+    return filter_urls(pages.select("page_id", "url"), label_pages(pages), URL_RULES).drop("url")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score. A third of the documents is ``held_out`` from training."""
+    docs, held_out = _texts(spark, data_dir), in_fold(3, 1)
+    model = train_toxicity(docs, load(spark, data_dir, "labels").where(~held_out))
+    return _predictions(score_toxicity(docs, model), held_out, MIN_TOXIC_SCORE)
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that lie in benchmark passages and a digest of the items they come from."""
     return mark_contamination(_texts(spark, data_dir), load(spark, data_dir, "benchmark")).select(
@@ -75,6 +107,22 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scored, _quality_fold(), MIN_QUALITY_SCORE)
 
 
+def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard and slot among two regions of two racks of two shards, decided by its id as the key.
+
+    ``grown_shard`` is its shard once a ninth is added, which takes rows only into itself.
+    """
+    return shard_manifest(_texts(spark, data_dir), regular_tree(SHARDS)).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shard_of(F.col("doc_id"), regular_tree(SHARDS + 1)).alias("grown_shard"),
+    )
+
+
 def fit_quality_network(spark: SparkSession, data_dir: str) -> ByteNetwork:
     """The production quality model, trained on the labelled documents that are not held out."""
     return train_quality_classifier(_texts(spark, data_dir), load(spark, data_dir, "labels").where(~_quality_fold()))
