@@ -13,7 +13,7 @@ from tests.samples import TICK, at, frame
 from twinlane.operators.joins import first_match, left_join, lookup
 from twinlane.operators.quantiles import median, quantile, ranked_values
 from twinlane.operators.ranking import latest_by_key, take_batch, top_per_group
-from twinlane.operators.sequences import Sequencing, with_previous, with_running
+from twinlane.operators.sequences import Sequencing, by_text, by_time, with_previous, with_running
 from twinlane.operators.sessions import merge_sessions, single_event_sessions
 
 
@@ -59,6 +59,26 @@ def test_sliced_windows_spread_a_single_group(spark, fixed_partitions):
     assert largest_task_share(with_running(rows, order, place=("sum", F.lit(1)))) < 0.25
 
 
+@pytest.mark.parametrize("micros_apart, descending", [(1000, False), (0, True)])
+def test_a_burst_inside_one_time_slice_is_spread_and_equals_a_plain_window(
+    spark, fixed_partitions, set_conf, micros_apart, descending
+):
+    set_conf("spark.sql.shuffle.partitions", "16")
+    rows = spark.range(400_000).selectExpr("id", "id < 0 AS key", f"timestamp_micros(id * {micros_apart}) AS time")
+    order = by_time(["key"], "time", ties=["id"], descending=descending)
+    numbered, linked = with_running(rows, order, place=("sum", F.lit(1))), with_previous(rows, order, ["id"])
+    assert largest_task_share(numbered) < 0.25 and largest_task_share(linked) < 0.25
+    place, previous = ("399999 - id", "nullif(id + 1, 400000)") if descending else ("id", "nullif(id - 1, -1)")
+    assert numbered.where(f"place = {place}").count() == linked.where(f"previous.id <=> {previous}").count() == 400_000
+
+
+def test_many_names_with_one_beginning_are_numbered_in_many_tasks(spark, fixed_partitions, set_conf):
+    set_conf("spark.sql.shuffle.partitions", "32")
+    names = spark.range(200_000).selectExpr("id", "format_string('field%06d', id) AS name")
+    numbered = with_running(names, by_text("name"), place=("sum", F.lit(1)))
+    assert largest_task_share(numbered) < 0.25 and numbered.where("place = id").count() == 200_000
+
+
 def test_lookup_spreads_a_hot_key_and_loses_nothing(spark, fixed_partitions):
     rows = spark.range(60_000).withColumn("key", F.when(F.col("id") > 40_000, F.col("id") % 500))
     table = frame(spark, [(None, "a"), (None, "b"), *[(key, "c") for key in range(400)]], "key bigint, label string")

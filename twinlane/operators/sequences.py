@@ -3,8 +3,12 @@
 A plain window sends a whole group to one task, and one post, server or topic partition can hold a large
 share of all rows. Here each group is cut into slices along its order. Windows run inside the slices, and only
 one or two rows per slice meet to carry values across the cuts. The results equal those of a plain window.
+
+Slices of time are cheap to compute, but a burst can put any number of rows into one. So their rows are counted
+first, and if one is crowded the slices are cut by rows instead.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -13,8 +17,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from twinlane.functions.times import MINUTE, period_start
+from twinlane.sources.scratch import materialize
+
+ROWS_PER_SLICE = 50_000
 
 _SLICE = "_slice"
+# A slice is crowded only above this share of all rows, which bounds the number of slices that are cut by rows.
+_CROWDED_SHARE = 1 / 5_000
+# Slices cut by rows aim at this part of the limit, since their bounds come from a sample.
+_FILL = 0.2
 
 _FOLDS = {
     "sum": (F.sum, lambda carried, local: F.coalesce(carried + local, carried, local, F.lit(0))),
@@ -25,12 +36,29 @@ _FOLDS = {
 
 @dataclass(frozen=True, eq=False)
 class Sequencing:
-    """The order of the rows of each ``group``, and a ``slice_of`` that never falls as ``order_by`` rises."""
+    """The order of the rows of each ``group``, and a ``slice_of`` that never falls as ``order_by`` rises.
+
+    ``may_crowd`` says that nothing bounds the rows of a slice.
+    """
 
     group: Sequence[str]
     order_by: Sequence[str]
     slice_of: Column
     descending: bool = False
+    may_crowd: bool = False
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice. Only rows that agree in ``group`` and all of ``order_by`` cannot be parted."""
+        sliced = rows.withColumn(_SLICE, self.slice_of)
+        if not self.may_crowd:
+            return sliced
+        sizes = sliced.groupBy(*self.group, _SLICE).agg(F.count("*").alias("_rows"))
+        largest, total = sizes.agg(F.zeroifnull(F.max("_rows")), F.zeroifnull(F.sum("_rows"))).first()
+        limit = max(ROWS_PER_SLICE, total * _CROWDED_SHARE)
+        if largest <= limit:
+            return sliced
+        ranges = rows.repartitionByRange(math.ceil(total / limit / _FILL), *self.group, *self.order_by)
+        return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
 
     def window(self, parts: Sequence[Column | str], order_by: Sequence[str]) -> WindowSpec:
         direction = F.desc if self.descending else F.asc
@@ -45,7 +73,12 @@ def by_time(
     descending: bool = False,
 ) -> Sequencing:
     """Order by a timestamp and then by ``ties``, in slices of ``width``."""
-    return Sequencing(group, [time, *ties], period_start(time, width), descending)
+    return Sequencing(group, [time, *ties], period_start(time, width), descending, may_crowd=True)
+
+
+def by_text(text: str) -> Sequencing:
+    """Order all rows by the code points of a text, in slices by its first two."""
+    return Sequencing([], [text], F.left(text, F.lit(2)), may_crowd=True)
 
 
 def by_offset(group: Sequence[str], offset: str, slice_bits: int = 16) -> Sequencing:
@@ -57,7 +90,7 @@ def with_previous(rows: DataFrame, order: Sequencing, columns: Sequence[str]) ->
     """Add ``previous``: a struct of the ``columns`` of the row before, null for the first row of a group."""
     current = F.struct(*columns)
     inside = order.window([*order.group, _SLICE], order.order_by)
-    sliced = rows.withColumn(_SLICE, order.slice_of).withColumns(
+    sliced = order.sliced(rows).withColumns(
         {"previous": F.lag(current).over(inside), "_next": F.lead(F.lit(True)).over(inside)}
     )
     # The first and last rows of a group's slices meet in one window. All other rows stay in their slices.
@@ -70,8 +103,8 @@ def with_running(rows: DataFrame, order: Sequencing, overall: bool = False, **to
     """Add totals over all earlier rows of the group, each given as ``name=("sum" | "min" | "max", value)``.
 
     The row itself is left out. With no earlier value a sum is 0, and a minimum or maximum is null. On request the
-    struct ``overall`` holds the same totals over the whole group. ``rows`` is read twice, so it must be
-    deterministic and should be cheap or stored.
+    struct ``overall`` holds the same totals over the whole group. ``rows`` is read more than once, so it must
+    be deterministic and should be cheap or stored.
     """
 
     def earlier(parts: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
@@ -89,7 +122,7 @@ def with_running(rows: DataFrame, order: Sequencing, overall: bool = False, **to
     # As one struct the key matches null to null, and the join and the window after it share a shuffle.
     cell = F.struct(*order.group, _SLICE).alias("_cell")
     is_needed = (F.lit(overall) | (F.count("*").over(before_slice) > 0)).alias("_needed")
-    sliced = rows.withColumn(_SLICE, order.slice_of)
+    sliced = order.sliced(rows)
     carries = (
         sliced.groupBy(*order.group, _SLICE)
         .agg(*per_slice)
