@@ -3,6 +3,7 @@
 import json
 import random
 import re
+import time
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.compare import assert_rows
-from tests.samples import frame, message
+from tests.samples import frame, message, payload
 from twinlane.operators.messages import decode_messages, encode_messages, explode_fields
 from twinlane.operators.parsing import STATUS, decode_records, with_is_object
+from twinlane.operators.validation import validate_records
 from twinlane.plans.topic import queries
 from twinlane.record import POST_FIELDS
 from twinlane.sources.datasets import load
@@ -83,6 +85,35 @@ def test_fields_without_a_schema_match_python(spark):
     assert_rows(explode_fields(frame(spark, [message(*pair) for pair in enumerate(texts)], "topic_messages")), expected)
 
 
+OUTSIZED = ['"deep": ' + "[" * 5000 + "]" * 5000, f'"{"é:" * 30_000}" : {{"{"n" * 60_000}": 1}}', '"n": ' + "9" * 150_000]
+
+
+def test_a_request_is_valid_whatever_the_size_of_its_extras(spark):
+    bodies = [f"{payload(7, title=1.5)[:-1]}, {extra}}}" for extra in OUTSIZED]
+    texts = [*bodies, *(body[:-2] + ",}" for body in bodies)]
+    checked = validate_records(frame(spark, list(enumerate(texts)), "id int, body string"), F.col("body"))
+    assert_rows(checked.where("is_valid").select("id", "index", "title"), [(n, 7, "1.5") for n in range(3)])
+
+
+def test_outsized_members_are_decoded_without_a_schema(spark):
+    long_name = "n" * 60_000
+    text = f'{{"name": "a", "value": ":", "{long_name}": 1, "text": "{long_name}", "{long_name}": "last"}}'
+    fields = explode_fields(frame(spark, [message(0, text)], "topic_messages")).select("field_name", "text_value")
+    assert dict(fields.collect()) == json.loads(text)
+
+
+def test_one_repeated_name_does_not_make_a_wide_object_slow(spark):
+    def seconds(last_name):
+        text = "{%s}" % ",".join(f'"n{name}": {place}' for place, name in enumerate([*range(60_000), last_name]))
+        fields = explode_fields(frame(spark, [message(0, text)], "topic_messages"))
+        start = time.perf_counter()
+        assert_rows(fields.where(f"field_name = 'n{last_name}'").select("number_value"), [(60_000.0,)])
+        return time.perf_counter() - start
+
+    without_repeat = seconds(-1)
+    assert seconds(5) < 5 * without_repeat + 5
+
+
 def test_text_fields_keep_other_values_as_written(spark):
     def expected(value):
         if value.startswith('"') or value == "null":

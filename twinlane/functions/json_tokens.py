@@ -6,7 +6,7 @@ that one ``from_json`` call gives a *token* for every value:
 
 * a string gives a space followed by its unescaped characters;
 * JSON null, like an absent name, gives null;
-* any other value gives its JSON text, which never starts with a space.
+* any other value gives its JSON text, which never starts with a space. Strings inside it do (see ``json_text``).
 """
 
 from collections.abc import Sequence
@@ -17,15 +17,19 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 _MARK = " "
 _ANY_NAMES = MapType(StringType(), StringType())
+LIFTED_LIMITS = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
 _STRICT = {
+    **LIFTED_LIMITS,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxNumLen": "100000",
     "columnNameOfCorruptRecord": "corrupt",
 }
 
 STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 
+# The parser refuses names of over 50,000 UTF-16 units, and no option lifts that.
+_LONG_NAME = 25_000
+
 
 def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
@@ -36,12 +40,22 @@ def _parse(text: Column, element: DataType) -> Column:
     # marks the string, and a space after a closing quote is just white space.
     bare_quotes = _replace(_replace(text, "\\\\", "\\u005c"), '\\"', "\\u0022")
     marked = _replace(bare_quotes, '"', '"' + _MARK)
+    marked = _spell_out_long_names(marked, text)
     # The end element is reached only if nothing trails the text. Its name has no mark, so no text can fake it.
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":1}]}'))
     # Spark reads on after some syntax errors and only reports them in the corrupt-record column.
     return F.from_json(wrapped, StructType().add("items", ArrayType(element)).add("corrupt", StringType()), _STRICT)
 
 
+def _spell_out_long_names(marked: Column, text: Column) -> Column:
+    """Turn a member ``" long": 1`` into the two ``"name": " long", "value": 1``, whose own names have no mark."""
+    # Each match starts where the last one ended and passes over whole strings, so it never begins inside one.
+    long_name = rf'"(?=[^"]{{{_LONG_NAME}}})[^"]*+"\s*+:'
+    up_to_long_name = rf'\G((?:[^"]++|(?!{long_name})"[^"]*+")*+)("[^"]*+")\s*+:'
+    spelt_out = F.regexp_replace(marked, up_to_long_name, '$1"name":$2,"value":')
+    return F.when(F.octet_length(text) > _LONG_NAME, spelt_out).otherwise(marked)
+
+
 def _item(parsed: Column, place: int) -> Column:
     return F.get(parsed["items"], place)
 
@@ -72,16 +86,29 @@ def member_tokens(parsed: Column) -> Column:
     """An array of ``(name, token)`` with each name once. Of repeated names the last counts."""
     found = _item(parsed, 0)
     names, entries = F.map_keys(found), F.map_entries(found)
-    last_of_each_name = F.filter(
-        entries, lambda entry, place: ~F.array_contains(F.slice(names, place + 2, F.size(names)), entry["key"])
-    )
-    distinct = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last_of_each_name)
+    is_plain = (F.size(F.array_distinct(names)) == F.size(names)) & ~F.array_contains(names, "value")
+    distinct = F.when(is_plain, entries).otherwise(F.transform(F.array(entries), _last_of_each_name)[0])
     return F.transform(
         distinct,
         lambda entry: F.struct(F.substr(entry["key"], F.lit(2)).alias("name"), entry["value"].alias("token")),
     )
 
 
+def _last_of_each_name(entries: Column) -> Column:
+    """Sort by name and place and keep the end of each run, after joining the halves of members with long names."""
+
+    def placed(entry: Column, place: Column) -> Column:
+        name = F.when(entry["key"] == "value", F.get(entries, place - 1)["value"]).otherwise(entry["key"])
+        return F.struct(name.alias("key"), place.alias("place"), entry["value"].alias("value"))
+
+    def ends_of_runs(ordered: Column) -> Column:
+        ends = F.filter(ordered, lambda entry, place: ~entry["key"].eqNullSafe(F.get(ordered, place + 1)["key"]))
+        return F.transform(ends, lambda entry: F.struct(entry["key"].alias("key"), entry["value"].alias("value")))
+
+    whole = F.filter(F.transform(entries, placed), lambda entry: entry["key"] != "name")
+    return F.transform(F.array(F.sort_array(whole)), ends_of_runs)[0]
+
+
 def is_string(token: Column) -> Column:
     return token.startswith(_MARK)
 
@@ -129,16 +156,22 @@ def item_count(token: Column) -> Column:
     )
 
 
+def json_text(token: Column) -> Column:
+    """A token other than a string as plain JSON, without the marks of the strings inside it."""
+    return F.regexp_replace(token, rf'"{_MARK}?({STRING_BODY}")', '"$1')
+
+
 def text_value(token: Column, name: Column, text: Column) -> Column:
     """A string's characters, or any other value spelt as in the object ``text``, apart from spacing.
 
     Only values that parsing may have respelt are looked up in the text again, so the usual row pays nothing.
+    Beside a member that is over 1,000 levels deep or has a name of over 50,000 characters, they stay respelt.
     """
     return (
         F.when(is_string(token), F.substr(token, F.lit(2)))
         .when(token.isNull() | token.rlike(r"\A(?:-?[1-9][0-9]*|true|false)\z"), token)
         .when((token == "0") & ~text.contains("-0"), token)
-        .otherwise(_as_written(text, name))
+        .otherwise(F.coalesce(_as_written(text, name), json_text(token)))
     )
 
 
@@ -146,7 +179,7 @@ def _as_written(text: Column, name: Column) -> Column:
     # Escapes are escaped once more and numbers are quoted, so that parsing leaves both alone.
     shielded = F.regexp_replace(text, r'(\\["\\])|\\(.)', r"\\\\$1$2")
     quoted = F.regexp_replace(shielded, rf'"({STRING_BODY})"|(-?[0-9][0-9.eE+-]*+)', '"$2 $1"')
-    entries = F.map_entries(F.from_json(quoted, _ANY_NAMES))
+    entries = F.map_entries(F.from_json(quoted, _ANY_NAMES, LIFTED_LIMITS))
     named = F.filter(entries, lambda entry: F.substr(entry["key"], F.lit(2)) == name)
     value = F.rtrim(F.try_element_at(named, F.lit(-1))["value"])
     unquoted = F.regexp_replace(value, rf'(") ({STRING_BODY}")|"([^" ]++) "', "$1$2$3")
