@@ -69,3 +69,9 @@ def test_hot_keys_near_both_limits_among_many_cold_keys_and_tasks(spark):
     )
     counts = Counter(records.toArrow()["index"].to_pylist())
     check_hot_keys(rows_of(hot_keys(records.repartition(300))), counts)
+
+
+@pytest.mark.parametrize("share", [0, 0.00001, 1.5])
+def test_a_share_that_no_sketch_can_resolve_is_refused(spark, share):
+    with pytest.raises(ValueError, match="share"):
+        hot_keys(spark.range(1).toDF("index"), share)

@@ -8,6 +8,8 @@ from twinlane.record import SERVING_KEY
 
 # 2 ** 15 registers take 16 KB and give a standard error of 0.6%.
 _HLL_BITS = 15
+# The most that Spark's frequent-items sketch can have.
+_MAX_COUNTERS = 1_000_000
 
 
 def daily_post_sketches(records: DataFrame) -> DataFrame:
@@ -51,9 +53,12 @@ def hot_keys(records: DataFrame, share: float = 0.002) -> DataFrame:
 
     A frequent-items sketch with ``k`` counters is off by at most 3.5 / ``k`` of the rows. Here that is under a
     quarter of ``share``, so a cut at three quarters of it keeps both promises. Sketches are merged in two steps,
-    so that no task receives one from every other.
+    so that no task receives one from every other. Raises ValueError for a ``share`` that no sketch can resolve.
     """
-    counters = min(int(16 / share), 1_000_000)
+    if not 16 / _MAX_COUNTERS <= share <= 1:
+        raise ValueError(f"share must lie between {16 / _MAX_COUNTERS} and 1, not {share}")
+    # Only keys with half of the share can pass the cut, and there is no room for more than ``most`` of those.
+    counters, most = int(16 / share), int(2 / share)
     return (
         records.where(F.isnotnull("index"))
         .select("index", F.shiftright(F.spark_partition_id(), 8).alias("task_group"))
@@ -61,7 +66,7 @@ def hot_keys(records: DataFrame, share: float = 0.002) -> DataFrame:
         .agg(F.expr(f"approx_top_k_accumulate(index, {counters})").alias("sketch"), F.count("*").alias("n"))
         .groupBy(F.lit("all tasks"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("n").alias("total_rows"))
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {counters // 8})")), "total_rows")
+        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")), "total_rows")
         .where(F.col("count") >= 0.75 * share * F.col("total_rows"))
         .select(F.col("item").alias(SERVING_KEY), F.col("count").alias("approx_rows"), "total_rows")
     )
