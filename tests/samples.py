@@ -136,6 +136,11 @@ class OddTables:
 
         return [stored(key) for key in (2**40, -(2**31), -3, *range(4, 120))]
 
+    def feed_posts(self):
+        # It draws on a generator of its own, so that the other tables do not depend on it.
+        source = OddTables(seed=0)
+        return [dict(source._post(nulls=3), post_id=n) for n in range(150)]
+
     def consumer_commits(self):
         offsets = {0: (2**32 - 60, 2**32, 2**32 + 9), 1: (0, 30, 31, 500), 9: (0, 4)}
         readers = ("landing", "Landing", "audit")

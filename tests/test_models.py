@@ -120,6 +120,23 @@ def test_themes_are_found_across_categories_and_not_along_them(spark):
     assert sorted(map(list, planted.values())) == [[0], [1], [2], [3]]
 
 
+def test_themes_are_recovered_from_6000_equally_rare_terms_and_not_named_by_placeholders(spark):
+    chooser = random.Random(7)
+
+    def feed_post(number):
+        text = " ".join(f"theme{number % 4}x{n}" for n in chooser.sample(range(1500), 25))
+        title = chooser.choice(["no title data available", "No Title Data Available ", *[None] * 18])
+        return dict(post_id=number, category=f"c{number % 21}", title=title, description=text)
+
+    one_term_each = [dict(post_id=-4 * n - 1, description=f"theme3x{n}") for n in range(1500)]
+    posts = frame(spark, [*map(feed_post, range(8000)), *one_term_each], "feed_posts")
+    assigned = assign_themes(posts, n_themes=4, key="post_id").collect()
+    assert len(assigned) == 9500 and {row.theme_no for row in assigned} == {0, 1, 2, 3}
+    misplaced = [row.post_id for row in assigned if row.theme_terms.count(f"theme{row.post_id % 4}") != 6]
+    # A post of a single term can be misled when that term shares its hash with another.
+    assert all(post_id < 0 for post_id in misplaced) and len(misplaced) < 30
+
+
 def test_every_stored_post_gets_one_theme_row(spark, data_dir):
     keys = [(post["id_index"],) for post in stored_posts(data_dir)]
     assert_rows(queries.post_themes(spark, data_dir).select("id_index"), keys)

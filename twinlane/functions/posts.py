@@ -16,6 +16,11 @@ def unless_placeholder(text: Column, placeholders: Sequence[str] = PLACEHOLDERS)
     return F.when(~text.isin(*placeholders), text)
 
 
+def without_placeholders(text: Column, placeholders: Sequence[str] = PLACEHOLDERS) -> Column:
+    """``text`` with placeholders cut out in any case and wherever they stand, which covers their near misses."""
+    return F.regexp_replace(text, "(?i)" + "|".join(rf"\Q{phrase.rstrip('.')}\E" for phrase in placeholders), " ")
+
+
 def followers(count: Column) -> Column:
     """The number behind ``532``, ``7.6k`` or ``3M``, without its fraction; null for any other spelling."""
     unit = F.when(count.endswith("k"), 1_000).when(count.endswith("M"), 1_000_000).otherwise(1)

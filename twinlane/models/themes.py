@@ -1,14 +1,17 @@
 """Themes that cut across the given categories."""
 
-import math
+from itertools import combinations
 
+import numpy as np
 from pyspark.ml.clustering import BisectingKMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinlane.functions.posts import post_terms
+from twinlane.functions.posts import post_terms, without_placeholders
+from twinlane.operators.joins import lookup
+from twinlane.operators.ranking import top_per_group
 from twinlane.record import SERVING_KEY
 from twinlane.sources.scratch import materialize
 
@@ -18,52 +21,94 @@ _MIN_POSTS = 5
 _MAX_POST_SHARE = 0.15
 _MAX_CATEGORY_SHARE = 0.5
 
+_CLUSTERS_PER_THEME = 2.6
 _NAMING_TERMS = 6
 
 
 def assign_themes(
-    posts: DataFrame, n_themes: int = 12, vocabulary_size: int = 4096, iterations: int = 6, seed: int = 1
+    posts: DataFrame,
+    n_themes: int = 12,
+    key: str = SERVING_KEY,
+    dimensions: int = 1 << 15,
+    iterations: int = 8,
+    seed: int = 1,
 ) -> DataFrame:
     """One row per post with its ``theme_no`` and that theme's weightiest terms in ``theme_terms``.
 
-    Themes are clusters, by cosine distance, of the posts' cross-category terms weighted by their rarity. They
-    come from repeated bisection, which unlike plain k-means seldom merges two themes while splitting a third. A
-    post without such terms has no theme. The model's size depends on the parameters and not on the data.
+    Themes are clusters, by cosine distance, of the posts' cross-category terms weighted by their rarity.
+    Repeated bisection makes more clusters than themes, so that small themes get their own, and the most alike are
+    then joined. Placeholders and their near misses are no terms, and a post without any term has no theme.
+
+    Every candidate term counts, however many there are: the candidates stay a table, and are hashed into vectors
+    of ``dimensions``. So the model's size depends on the parameters and not on the data.
     """
-    described = posts.select(SERVING_KEY, "category", post_terms(with_tags=True).alias("terms"))
-    rarity = _cross_category_terms(described, vocabulary_size)
-    vocabulary = list(rarity)
+    texts = {name: without_placeholders(F.col(name)) for name in ("title", "description", "tag_list")}
+    terms = F.explode_outer(post_terms(with_tags=True)).alias("term")
+    uses = posts.withColumns(texts).select(key, "category", terms)
+    candidates = materialize(_cross_category_terms(uses, posts.count()), "theme-terms")
+    described = (
+        lookup(uses, candidates, ["term"], spread_by=[key])
+        .groupBy(key, "category")
+        .agg(F.collect_list(F.when(F.isnotnull("rarity"), F.col("term"))).alias("terms"))
+    )
+    described, has_terms = materialize(described, "theme-posts"), F.size("terms") > 0
     no_theme = {"theme_no": F.lit(None).cast("int"), "theme_terms": F.lit(None).cast("string")}
-    if len(vocabulary) < 2:
-        return described.drop("terms").withColumns(no_theme)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts")
-    weigher = ElementwiseProduct(scalingVec=Vectors.dense(*rarity.values()), inputCol="counts", outputCol="features")
-    vectors = materialize(weigher.transform(counter.transform(described)).drop("terms", "counts"), "theme-vectors")
-    has_terms = F.size(F.unwrap_udt("features")["values"]) > 0
-    clustering = BisectingKMeans(k=n_themes, maxIter=iterations, seed=seed, distanceMeasure="cosine")
-    model = clustering.setPredictionCol("theme_no").fit(vectors.where(has_terms))
-
-    names = [
-        ", ".join(vocabulary[place] for place in (-center).argsort(kind="stable")[:_NAMING_TERMS] if center[place] > 0)
-        for center in model.clusterCenters()
-    ]
-    themed = model.transform(vectors.where(has_terms)).withColumn("theme_terms", F.get(F.lit(names), "theme_no"))
-    return themed.unionByName(vectors.where(~has_terms).withColumns(no_theme)).drop("features")
-
-
-def _cross_category_terms(described: DataFrame, size: int) -> dict[str, float]:
-    """The ``size`` commonest candidate terms with their inverse document frequency."""
-    n_posts = described.count()
+    unthemed = described.where(~has_terms).drop("terms").withColumns(no_theme)
+    if candidates.isEmpty():
+        return unthemed
+
+    hashed = HashingTF(numFeatures=dimensions, inputCol="terms", outputCol="counts").transform(described)
+    weighted = IDF(inputCol="counts", outputCol="weights").fit(hashed).transform(hashed.where(has_terms))
+    vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted).drop("counts", "weights")
+    n_clusters = round(n_themes * _CLUSTERS_PER_THEME)
+    bisection = BisectingKMeans(k=n_clusters, maxIter=iterations, seed=seed, distanceMeasure="cosine")
+    clustered = materialize(bisection.setPredictionCol("cluster").fit(vectors).transform(vectors), "theme-clusters")
+    themed = clustered.withColumn("theme_no", _theme_of_cluster(clustered, n_themes))
+    named = themed.join(F.broadcast(_theme_names(themed, candidates)), "theme_no")
+    return named.select(unthemed.columns).unionByName(unthemed)
+
+
+def _cross_category_terms(uses: DataFrame, n_posts: int) -> DataFrame:
+    """All candidate terms with their inverse document frequency as ``rarity``."""
     n = F.col("n")
-    terms = (
-        described.select(F.explode("terms").alias("term"), "category")
+    return (
+        uses.where(F.isnotnull("term"))
         .groupBy("term", "category")
         .count()
         .groupBy("term")
         .agg(F.sum("count").alias("n"), F.max(F.when(F.isnotnull("category"), F.col("count"))).alias("in_one"))
         .where(n.between(_MIN_POSTS, _MAX_POST_SHARE * n_posts) & (F.zeroifnull("in_one") <= _MAX_CATEGORY_SHARE * n))
-        .orderBy(n.desc(), "term")
-        .take(size)
+        .select("term", F.log(n_posts / n).alias("rarity"))
     )
-    return {row.term: math.log(n_posts / row.n) for row in terms}
+
+
+def _theme_of_cluster(clustered: DataFrame, n_themes: int) -> Column:
+    """Join the two clusters whose union loses the least cohesion, until few enough are left.
+
+    Clusters are compared by the square roots of their weights, so that a shared vocabulary counts for more than one
+    dominant term. Only their sums, of fixed size, are fetched.
+    """
+    totals = sorted(clustered.groupBy("cluster").agg(Summarizer.sum(F.col("features"))).collect())
+    sums = np.array([total.toArray() for _, total in totals])
+    profiles = np.sqrt(sums * sums.sum(axis=1, keepdims=True))
+    products = profiles @ profiles.T
+
+    def cohesion(group: list[int]) -> float:
+        return np.sqrt(products[np.ix_(group, group)].sum())
+
+    groups = [[place] for place in range(len(totals))]
+    while len(groups) > n_themes:
+        one, other = min(combinations(groups, 2), key=lambda two: sum(map(cohesion, two)) - cohesion(two[0] + two[1]))
+        groups.remove(other)
+        one += other
+    themes = {totals[place].cluster: theme for theme, group in enumerate(groups) for place in group}
+    return F.map_from_arrays(F.lit(list(themes)), F.lit(list(themes.values())))[F.col("cluster")]
+
+
+def _theme_names(themed: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One row per theme, with the terms whose uses in it weigh most."""
+    uses = themed.select("theme_no", F.explode("terms").alias("term")).groupBy("theme_no", "term").count()
+    weight = F.col("count") * F.col("rarity")
+    best = top_per_group(uses.join(candidates, "term"), ["theme_no"], [weight.desc(), "term"], _NAMING_TERMS)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return best.groupBy("theme_no").agg(F.array_join(in_order, ", ").alias("theme_terms"))

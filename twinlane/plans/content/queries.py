@@ -130,3 +130,11 @@ def post_themes(spark: SparkSession, data_dir: str, n_themes: int = 12) -> DataF
     Themes are learned from terms that no single category owns, so they offer a second way to browse.
     """
     return themes.assign_themes(load(spark, data_dir, "serving_posts"), n_themes)
+
+
+def feed_themes(spark: SparkSession, data_dir: str, n_themes: int = 12) -> DataFrame:
+    """One row per post of the home feed with its theme and the terms that name that theme.
+
+    It is ``post_themes`` for the uncleaned feed, whose vocabulary is far larger.
+    """
+    return themes.assign_themes(load(spark, data_dir, "feed_posts"), n_themes, key="post_id")

@@ -19,6 +19,7 @@ SCHEMAS = {
         id_index bigint, title string, category string, unique_id string, description string,
         follower_count string, tag_list string, is_image_or_video string, image_src string, downloaded int,
         save_location string, written_at timestamp""",
+    "feed_posts": "post_id bigint, category string, title string, description string, tag_list string",
     "table_ops": """
         op_id bigint, ts timestamp, datname string, schemaname string, relname string, is_replica boolean,
         op string, n_rows bigint""",
