@@ -6,29 +6,32 @@ from twinlane.jobs import metrics_export
 from twinlane.models import anomalies
 from twinlane.plans.outputs import write_table
 from twinlane.reports import operations, servers, table_stats
-from twinlane.sources.datasets import load
+from twinlane.sources.datasets import load, table_path
 from twinlane.sources.folder_table import FolderTable
 from twinlane.sources.scratch import new_folder
 
 
 def _scrapes_and_specs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [load(spark, data_dir, name) for name in ("table_stats", "server_status", "metric_specs")]
+    """The scrapes are read with whatever columns they have, since any of them may be declared."""
+    scrapes = [spark.read.parquet(table_path(data_dir, name)) for name in ("table_stats", "server_status")]
+    return [*scrapes, load(spark, data_dir, "metric_specs")]
 
 
 def metrics_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one sample per scrape and declared measure to a metrics table, and return that table.
 
-    The declarations decide what is exported, so adding a metric needs no change of code.
+    The declarations decide what is exported, so adding a metric needs no change of code. Further declared labels
+    are stored too, but the result always has the same columns.
     """
     table = FolderTable(spark, new_folder(spark, "metrics"))
     metrics_export.export_metrics(*_scrapes_and_specs(spark, data_dir), table)
-    return table.read()
+    return table.read().select("metric", "server_id", "scraped_at", *operations.TABLE, "kind", "help", "value")
 
 
 def metrics_exposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One line of the Prometheus text format for the newest sample of every series.
+    """The newest sample of every series in the Prometheus text format, line by line and in order.
 
-    An exporter only has to serve these lines.
+    Each metric has one HELP and one TYPE line with its samples after them, so an exporter only has to serve it.
     """
     return metrics_export.current_exposition(*_scrapes_and_specs(spark, data_dir))
 
