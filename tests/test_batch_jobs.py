@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows
 from tests.samples import at, frame, message, payload, post, write_table
-from twinlane.jobs.archive import ArchiveByDay, VersionedPosts
+from twinlane.jobs.archive import ArchiveByDay, VersionedPosts, append_by_week, weekly_posts
 from twinlane.jobs.batch import preview, run_batch_lane, run_daily_batch
 from twinlane.jobs.compaction import compact_lake
-from twinlane.jobs.ingest import ingest_requests
+from twinlane.jobs.ingest import ingest_requests, replay_range
 from twinlane.jobs.landing import Landing, land_first_batch, read_first_batch
 from twinlane.plans.statements import statements
+from twinlane.sources import storage
 from twinlane.sources.datasets import load, table_path
 from twinlane.sources.folder_table import FolderTable
 from twinlane.sources.keyed_table import KeyedTable
@@ -84,6 +85,60 @@ def test_landing_survives_a_stop_while_the_topic_grows(spark, tmp_path, monkeypa
     assert_rows(resumed.positions.read(), [(0, 9), (1, 1)])
 
 
+@pytest.mark.parametrize("partitions", [2, 200])
+def test_publishing_and_landing_open_no_finished_segment_and_cache_nothing(spark, tmp_path, monkeypatch, partitions):
+    def ingest_and_land(first, count):
+        requests = [(n, at("2024-01-01"), payload(n)) for n in range(first, first + count)]
+        topic = LogTopic(spark, f"{tmp_path}/topic", partitions=partitions)
+        ingest_requests(frame(spark, requests, "post_requests"), topic, FolderTable(spark, f"{tmp_path}/bad"))
+        Landing(topic, lake).run()
+
+    lake = Lake(spark, f"{tmp_path}/lake")
+    monkeypatch.setattr(type(spark.range(0)), "persist", stop)
+    ingest_and_land(0, 300)
+    for finished in tmp_path.glob("topic/segment-*/*.parquet"):
+        finished.write_text("deliberately corrupted, so that opening it fails")
+    ingest_and_land(300, 600)
+    assert_rows(lake.read().select("msg_sequence"), spark.range(900))
+    for _, offsets in lake.read().groupBy("msg_partition").agg(F.collect_list("msg_offset")).collect():
+        assert sorted(offsets) == list(range(len(offsets)))
+
+
+def test_a_log_carries_on_from_the_files_that_it_finds(spark, tmp_path):
+    write_table(tmp_path, "topic_messages", [message(7, "old"), message(9, "old")])
+    topic = LogTopic(spark, str(tmp_path), partitions=1)
+    for text in ("first", "second"):
+        topic.copy_in(frame(spark, [message(0, text)], "topic_messages"))
+    assert_rows(topic.extent(), [(0, 7, 12)])
+    for start, end, expected in [(8, 11, [b"old", b"first"]), (10, 11, [b"first"]), (11, 99, [b"second"]), (12, 13, [])]:
+        assert_rows(topic.read(frame(spark, [(0, start, end)], RANGE_SCHEMA)).select("msg_value"), zip(expected))
+
+
+def test_repeating_a_replay_adds_nothing(spark, odd_dir, tmp_path):
+    source, target, counts = LogTopic(spark, table_path(odd_dir, "topic_messages")), LogTopic(spark, f"{tmp_path}/t"), []
+    for label in ("", "", "again"):
+        replay_range(source, target, "2024-01-01", "2025-01-01", label)
+        counts.append(target.read().count())
+    assert counts == [211, 211, 422]
+
+
+def test_the_first_batch_is_completed_after_a_stop_and_then_left_alone(spark, tmp_path, monkeypatch):
+    def files():
+        return {path.name: path.stat().st_mtime_ns for path in (tmp_path / "batch").glob("*.json")}
+
+    messages, move = [message(n, payload(n)) for n in (1, 2, 3)], storage.move
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(storage, "move", lambda *given: stop() if given[-1].endswith("/1.json") else move(*given))
+        land_first_batch(topic_of(spark, tmp_path, messages), f"{tmp_path}/batch")
+    grown = topic_of(spark, tmp_path, [message(0, payload(0)), *messages])
+    for _ in range(2):
+        before = files()
+        land_first_batch(grown, f"{tmp_path}/batch")
+        assert before and before.items() <= files().items()
+    expected = [(f"{n - 1}.json", 0, n, payload(n)) for n in (1, 2, 3)]
+    assert_rows(read_first_batch(spark, f"{tmp_path}/batch"), expected)
+
+
 def test_the_first_batch_is_one_file_per_message_even_if_it_is_short(spark, tmp_path):
     messages = [message(0, "[]"), message(1, '{"late": 1}\r', time=at("2024-02-01")), message(2, '{\n"é": 1}\n')]
     land_first_batch(topic_of(spark, tmp_path, messages), f"{tmp_path}/batch", size=20)
@@ -122,9 +177,9 @@ def test_a_failed_daily_batch_changes_nothing_and_can_be_retried(spark, odd_dir,
     stored = load(spark, odd_dir, "serving_posts").drop("written_at")
     table.create(stored)
 
-    replace, fails_midway = table.files.replace, F.assert_true(F.col("id_index") != 7, "made-up failure").isNull()
+    append, fails_midway = table.files.append, F.assert_true(F.col("id_index") != 7, "made-up failure").isNull()
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up failure"):
-        patch.setattr(table.files, "replace", lambda rows, label: replace(rows.where(fails_midway), label))
+        patch.setattr(table.files, "append", lambda rows, label: append(rows.where(fails_midway), label))
         run_daily_batch(lake, table, rejects)
     assert_rows(table.read(), stored)
 
@@ -169,6 +224,15 @@ def test_versioned_loads_may_come_in_any_order_and_twice(spark, odd_dir, tmp_pat
     assert_rows(posts.rejects.read().distinct(), keyless.distinct())
 
 
+def test_weekly_loads_may_be_repeated_and_set_null_keys_aside_once(spark, odd_dir, tmp_path):
+    records = load(spark, odd_dir, "raw_posts")
+    for _ in range(2):
+        append_by_week(records, table := weekly_posts(spark, str(tmp_path)))
+    assert_matches_sql(table.read(), SQL["keyed_table_append_job"], odd_dir)
+    keyless = records.where("try_cast(index AS int) IS NULL")
+    assert_rows(table.keyless.read().select("record_id"), keyless.select("record_id"))
+
+
 def test_a_backfill_leaves_the_files_of_other_days_alone(spark, tmp_path):
     def records(*pairs):
         return frame(spark, [dict(post(), record_id=n, sent_at=at(f"2024-01-0{day}")) for n, day in pairs], "raw_posts")

@@ -109,6 +109,19 @@ def test_rows_that_a_repeated_task_doubled_are_written_anew(spark, database_url,
     assert_rows(table.read(), spark.range(4))
 
 
+def test_a_replacement_that_fails_at_any_step_leaves_the_old_rows(spark, database_url, monkeypatch):
+    table, transaction = JdbcTable(spark, database_url, "numbers"), JdbcTable._transaction
+    table.replace(spark.range(2))
+    with pytest.raises(Exception, match="made-up failure"):
+        table.replace(spark.range(10, 90).selectExpr("if(id < 80, id, raise_error('made-up failure')) AS id"))
+    with monkeypatch.context() as patch, pytest.raises(Py4JJavaError):
+        patch.setattr(JdbcTable, "_transaction", lambda table, *steps: transaction(table, *steps, "made-up failure"))
+        table.replace(spark.range(10, 90))
+    assert_rows(table.read(), spark.range(2))
+    table.replace(spark.range(9).groupBy("id").count().where("count > 1").select("id").distinct())
+    assert table.read().isEmpty()
+
+
 def test_a_labelled_append_happens_once_and_whole(spark, database_url, monkeypatch):
     table, transaction = JdbcTable(spark, database_url, "numbers"), JdbcTable._transaction
     table.append(spark.range(2), "first")

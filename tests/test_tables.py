@@ -1,6 +1,8 @@
 """Tables on shared storage: atomic writes, labels, upserts and names."""
 
 import uuid
+from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tests.compare import assert_rows
 from tests.samples import frame
-from twinlane.sources import scratch, storage
+from twinlane.sources import folder_table, scratch, storage
 from twinlane.sources.catalog import NamedTable, create_table, query_table
 from twinlane.sources.folder_table import FolderTable
 from twinlane.sources.keyed_table import KeyedTable
@@ -24,7 +26,7 @@ def test_a_table_is_its_last_replacement_and_later_appends(spark, tmp_path):
     table.replace(spark.range(10, 12))
     table.append(spark.range(20, 21))
     assert_rows(FolderTable(spark, table.path).read(), [(10,), (11,), (20,)])
-    assert [Path(path).name for path in table.superseded()] == [Path(first.path).name]
+    assert [Path(path).name for path in table.superseded()] == [first.folder]
 
 
 def test_a_replacement_may_have_other_columns(spark, tmp_path):
@@ -49,7 +51,7 @@ def test_unfinished_writes_stay_invisible(spark, tmp_path):
     with pytest.raises(PySparkException, match="made-up failure"):
         table.replace(spark.range(9).where(F.assert_true(F.col("id") < 8, "made-up failure").isNull()), "retried")
     unmarked = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(f"{tmp_path}/0000000001_replace_retried_cutoff")
+    unmarked.parquet(f"{tmp_path}/write-0000000001-cutoff")
     assert_rows(table.read(), [(0,)])
 
     table.append(spark.range(1, 2), "retried")
@@ -93,6 +95,99 @@ def test_small_upserts_leave_a_large_table_unwritten_until_they_outweigh_it(spar
     assert table.read().count() == 30_000
 
 
+@pytest.mark.parametrize("named", [False, True])
+def test_no_load_leaves_repeated_or_null_keys_in_a_keyed_table(spark, tmp_path, named):
+    if named:
+        table = create_table(spark, f"posts_{uuid.uuid4().hex}", StructType.fromDDL(SCHEMA), ["key"], str(tmp_path))
+    else:
+        table = KeyedTable(spark, str(tmp_path), ["key"], schema=StructType.fromDDL(SCHEMA))
+    stored = []
+    for key in (1, 2):
+        load = frame(spark, [(key, 2, None), (key, 1, "a"), (key, 2, None), *[(None, key, "n")] * 2], SCHEMA)
+        with pytest.raises(ValueError, match="repeats a key"):
+            table.upsert(load)
+        assert_rows(table.read(), stored)
+        table.upsert(load, order_by=["version"])
+        stored.append((key, 2, None))
+        assert_rows(table.read(), stored)
+    table.upsert(frame(spark, [(1, 0, "last"), (None, 3, "n"), (None, 3, "n")], SCHEMA))
+    assert_rows(table.read(), [(1, 0, "last"), (2, 2, None)])
+    assert_rows(table.keyless.read(), [(None, version, "n") for version in (1, 2, 3)] * 2)
+
+
+def test_by_default_small_upserts_neither_rewrite_nor_shuffle_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.create(spark.range(50_000).selectExpr("id AS key", "md5(string(id)) AS title"))
+    [large] = table.files.live_writes()
+    for number in range(6):
+        table.upsert(frame(spark, [(number % 2, str(number))], "key int, title string"))
+    live, result = table.files.live_writes(), table.read()
+    assert live[0] == large and len(live) <= 4
+    assert "BroadcastHashJoin" in result._jdf.queryExecution().executedPlan().toString()
+    assert_rows(result.where("key < 2"), [(0, "4"), (1, "5")])
+    assert result.count() == 50_000
+
+
+def test_a_write_touches_no_more_files_after_20000_writes_than_after_100(spark, tmp_path, monkeypatch):
+    touched, locate, glob = Counter(), storage._locate, storage.glob
+
+    def count_access(spark, path):
+        touched["accessed"] += 1
+        return locate(spark, path)
+
+    def count_listing(spark, pattern):
+        touched["listed"] += len(list(Path(pattern).parent.glob("*")))
+        return glob(spark, pattern)
+
+    def costs(history):
+        """Of a newly opened table's first and second write."""
+        folder = tmp_path / str(history)
+        FolderTable(spark, str(folder)).replace(spark.range(1))
+        record = (folder / "_log" / "0000000000.json").read_text()
+        for number in range(1, history):
+            (folder / f"write-{number:010d}-replaced").mkdir()
+            (folder / "_log" / f"{number:010d}.json").write_text(record.replace('[[0, ""', f'[[{number}, ""'))
+        table = FolderTable(spark, str(folder))
+        for label in ("stream.1", "stream.2"):
+            touched.clear()
+            table.append(spark.range(1), label)
+            yield touched.total()
+        assert table.read().count() == 3 and table.find("stream.2").number == history + 1
+
+    monkeypatch.setattr(storage, "_locate", count_access)
+    monkeypatch.setattr(storage, "glob", count_listing)
+    (opening_few, few), (opening_many, many) = costs(100), costs(20_000)
+    assert many == few and opening_many <= opening_few + 20
+
+
+def test_appends_are_merged_and_their_labels_stay_known(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder_table, "_WRITES_PER_RECORD", 2)
+    for number in (*range(9), 0, 4):
+        table = FolderTable(spark, str(tmp_path), compact_every=4)
+        table.append(spark.range(number, number + 1, numPartitions=1), f"batch.{number}")
+        assert len(table.live_writes()) <= 4
+    assert_rows(table.read(), spark.range(9))
+
+
+def test_a_rewrite_of_writes_that_are_no_longer_the_newest_is_refused(spark, tmp_path):
+    table = FolderTable(spark, str(tmp_path))
+    seen = [table.append(spark.range(1))]
+    FolderTable(spark, str(tmp_path)).append(spark.range(1, 2))
+    with pytest.raises(ValueError, match="newest"):
+        table.rewrite(seen, table.read(seen))
+    assert_rows(table.read(), spark.range(2))
+
+
+def test_expiry_removes_only_what_the_same_object_wrote_and_replaced(spark, tmp_path):
+    foreign, table = FolderTable(spark, str(tmp_path)).append(spark.range(1)), FolderTable(spark, str(tmp_path))
+    table.append(spark.range(1))
+    table.replace(spark.range(5))
+    table.expire(timedelta(hours=1))
+    assert len(table.superseded()) == 2
+    table.expire()
+    assert table.superseded() == [table.location(foreign)] and table.read().count() == 5
+
+
 def test_a_named_table_keeps_its_rows_when_declared_again(spark, tmp_path):
     name, path, schema = f"posts_{uuid.uuid4().hex}", str(tmp_path / "it's here"), StructType.fromDDL(SCHEMA)
     table = create_table(spark, name, schema, ["key"], path)

@@ -1,12 +1,15 @@
 """Loads from the archive of decoded records."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from twinlane.functions.times import utc_day
-from twinlane.operators.cleaning import cast_columns
+from twinlane.functions.times import instant, utc_day, week_start
+from twinlane.operators.cleaning import cast_columns, clean
 from twinlane.operators.posts import keyed_posts, keyless_records, newest_posts
-from twinlane.record import SERVING_COLUMNS, SERVING_KEY
+from twinlane.record import SERVING_COLUMNS, SERVING_KEY, SERVING_SCHEMA
 from twinlane.sources import storage
 from twinlane.sources.datasets import SCHEMAS
 from twinlane.sources.folder_table import FolderTable
@@ -20,6 +23,27 @@ def load_newest(records: DataFrame, table: Upsertable, rejects: FolderTable, lab
     table.upsert(newest_posts(records), label)
 
 
+def weekly_posts(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that ``append_by_week`` fills: each post with the record and the load that wrote it last."""
+    schema = StructType(list(SERVING_SCHEMA)).add("record_id", "long").add("load_week", "date")
+    return KeyedTable(spark, path, [SERVING_KEY], schema=schema)
+
+
+def append_by_week(records: DataFrame, table: KeyedTable) -> None:
+    """Hand the cleaned records to the table in one load per UTC week of landing, oldest first.
+
+    Nothing is de-duplicated here: the table keeps the last write of each key and sets null keys aside. Within a
+    load the greatest ``record_id`` is written last. A week that the table already has is skipped, so a stopped run
+    is resumed by calling again, and a week should be loaded only once it is over.
+    """
+    mondays = records.select(week_start(utc_day("landed_at"))).distinct().collect()
+    for (monday,) in sorted(mondays):
+        start, end = (instant(day.isoformat()) for day in (monday, monday + timedelta(weeks=1)))
+        landed = records.where((F.col("landed_at") >= start) & (F.col("landed_at") < end))
+        load = clean(landed, keep=["record_id", F.lit(monday).alias("load_week")])
+        table.upsert(load, label=f"week-{monday}", order_by=["record_id"])
+
+
 class VersionedPosts:
     """A serving table that remembers when each row was sent, so that loads may come in any order, or twice."""
 

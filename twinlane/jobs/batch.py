@@ -13,7 +13,7 @@ from twinlane.sources.folder_table import FolderTable
 from twinlane.sources.keyed_table import Upsertable
 from twinlane.sources.lake import Lake
 from twinlane.sources.scratch import materialized
-from twinlane.sources.topic import LogTopic
+from twinlane.sources.topic import DEFAULT_PARTITIONS, LogTopic
 
 PREVIEW_ROWS = 20
 
@@ -40,13 +40,15 @@ def run_daily_batch(lake: Lake, table: Upsertable, rejects: FolderTable) -> None
         table.upsert(posts.select(*SERVING_COLUMNS))
 
 
-def run_batch_lane(requests: DataFrame, root: str, table_name: str, label: str = "") -> None:
+def run_batch_lane(
+    requests: DataFrame, root: str, table_name: str, label: str = "", partitions: int = DEFAULT_PARTITIONS
+) -> None:
     """Take requests through topic and lake into the catalog table ``table_name``, all stored under ``root``.
 
     Each stage reads only what the stage before it wrote.
     """
     spark = requests.sparkSession
-    topic, lake = LogTopic(spark, f"{root}/topic"), Lake(spark, f"{root}/lake")
+    topic, lake = LogTopic(spark, f"{root}/topic", partitions=partitions), Lake(spark, f"{root}/lake")
     ingest_requests(requests, topic, FolderTable(spark, f"{root}/quarantine"), label)
     Landing(topic, lake).run()
     table = create_table(spark, table_name, SERVING_SCHEMA, [SERVING_KEY], f"{root}/serving")

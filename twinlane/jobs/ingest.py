@@ -1,5 +1,6 @@
 """From raw requests to the topic."""
 
+import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from twinlane.operators.messages import encode_messages
 from twinlane.operators.validation import validate_records
 from twinlane.sources.folder_table import FolderTable
-from twinlane.sources.scratch import cached
+from twinlane.sources.scratch import materialized
 from twinlane.sources.topic import Topic
 
 
@@ -21,17 +22,20 @@ def ingest_requests(requests: DataFrame, topic: Topic, quarantine: FolderTable,
     checked = validate_records(requests, F.col("body"))
     rejected_body = F.when(~F.col("is_valid"), F.col("body")).alias("body")
     encoded = encode_messages(checked, keep=["request_id", "received_at", "is_valid", "errors", rejected_body])
-    with cached(encoded):
-        quarantine.append(encoded.where("NOT is_valid").drop("is_valid", "msg_value"), label)
-        messages = encoded.where("is_valid").select(
+    # Stored once, with the two kinds in separate files, so that each request is parsed once and nothing is cached.
+    with materialized(encoded, topic.spark, partition_by=["is_valid"]) as stored:
+        quarantine.append(stored.where("NOT is_valid").drop("is_valid", "msg_value"), label)
+        messages = stored.where("is_valid").select(
             F.col("received_at").alias("msg_time"), F.col("request_id").alias("msg_sequence"), "msg_value"
         )
         topic.publish(messages, label)
 
 
-def replay_range(source: Topic, target: Topic, start: datetime | str, end: datetime | str) -> None:
+def replay_range(source: Topic, target: Topic, start: datetime | str, end: datetime | str, label: str = "") -> None:
     """Copy the offsets that ``start`` and ``end`` stand for to another topic, for reprocessing.
 
-    The range is cut by position and not by time, so the copy keeps every message between its two ends.
+    The range is cut by position and not by time, so the copy keeps every message between its two ends. Repeating
+    a replay into a topic log adds nothing; give it a new ``label`` to copy the same range again.
     """
-    target.copy_in(source.read(source.ranges_for_times(start, end)))
+    label = label or f"replay-{hashlib.sha256(f'{source.address} {start} {end}'.encode()).hexdigest()[:24]}"
+    target.copy_in(source.read(source.ranges_for_times(start, end)), label)

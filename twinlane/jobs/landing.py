@@ -1,7 +1,5 @@
 """From the topic to the raw lake. Payloads are landed as they are, without a schema."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +8,8 @@ from twinlane.operators.messages import MESSAGE_ORDER, POSITION, payload_text
 from twinlane.operators.parsing import with_is_object
 from twinlane.operators.ranking import latest_by_key, take_batch
 from twinlane.sources import storage
-from twinlane.sources.folder_table import FolderTable
+from twinlane.sources.folder_table import SET_ASIDE, FolderTable
 from twinlane.sources.lake import Lake, Layout
-from twinlane.sources.scratch import cached
 from twinlane.sources.topic import Topic
 
 FIRST_BATCH_SIZE = 20
@@ -33,6 +30,7 @@ class Landing:
     A run first records the offset ranges it will read, then writes its files, and then saves the new positions.
     All three are labelled with the run's number, so a run that stopped at any point is completed by the next
     call with the same ranges. Payloads that are no UTF-8 JSON object go to ``unreadable`` with their bytes.
+    A run reads and parses its own messages once, and no others.
 
     ``start`` holds the ``(msg_partition, next_offset)`` to begin with while no positions are saved. A partition
     without a position begins at its lowest offset.
@@ -57,46 +55,50 @@ class Landing:
 
     def run(self, max_offsets: int | None = None) -> None:
         """Land the backlog, or up to ``max_offsets`` of it per partition and leave the rest to later runs."""
-        finished = self.positions.writes()
-        label = f"run-{finished[-1].number + 1 if finished else 0}"
+        finished = next(self.positions.history(), None)
+        label = f"run-{finished.number + 1 if finished else 0}"
         wanted = self.backlog()
         if max_offsets is not None:
             wanted = wanted.withColumn("end_offset", F.least("end_offset", F.col("start_offset") + max_offsets))
         ranges = self.ranges.read([self.ranges.replace(wanted, label)])
 
-        place = [*POSITION, "msg_time", "msg_sequence"]
-        messages = with_is_object(self.topic.read(ranges).select(*place, "msg_value"), payload_text())
-        with cached(messages):
-            self.files.append(_contents(messages, place), label)
-            self.unreadable.append(messages.where("NOT is_object").drop("is_object"), label)
+        self._land(self.topic.read(ranges), label)
         self.positions.replace(ranges.select("msg_partition", F.col("end_offset").alias("next_offset")), label)
 
-
-def _contents(messages: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return messages.where("is_object").select(*keep, F.col("msg_value").cast("string").alias("content"))
+    def _land(self, messages: DataFrame, label: str) -> None:
+        place, is_object = [*POSITION, "msg_time", "msg_sequence"], F.col("is_object")
+        both_kinds = with_is_object(messages.select(*place, "msg_value"), payload_text()).select(
+            *place,
+            F.when(is_object, F.col("msg_value").cast("string")).alias("content"),
+            F.when(~is_object, F.col("msg_value")).alias("msg_value"),
+            (~is_object).alias(SET_ASIDE),
+        )
+        self.files.append(both_kinds, label, lambda rest: self.unreadable.append(rest.drop("content"), label))
 
 
 def land_first_batch(topic: Topic, folder: str, size: int = FIRST_BATCH_SIZE) -> None:
     """Write the topic's first ``size`` JSON objects, or all if there are fewer, as ``0.json``, ``1.json``, ...
 
-    One file per message suits a sample to look at; ``Landing`` is the job for volume.
+    One file per message suits a sample to look at; ``Landing`` is the job for volume. The first call for a folder
+    fixes the batch. Later ones only write those of its files that are missing, even if the topic has changed.
     """
-    spark = topic.spark
-    staging = storage.new_temporary_folder(spark, folder, "_staging-")
-    file_name = F.format_string("%d.json", "place").alias("file_name")
-    with cached(_first_objects(topic.read(), size)) as batch:
-        batch.select(file_name, *POSITION).write.parquet(_index_path(folder))
-        batch.select("place", "content").write.partitionBy("place").text(f"{staging}/files")
-    for part in storage.glob(spark, f"{staging}/files/place=*/part-*"):
-        place = part.split("/")[-2].removeprefix("place=")
-        storage.move(spark, part, f"{folder}/{place}.json")
+    spark, chosen = topic.spark, _chosen_batch(topic.spark, folder)
+    if not chosen.exists():
+        chosen.replace(_first_objects(topic.read(), size))
+    with storage.temporary_folder(spark, folder, "_staging-") as staging:
+        chosen.read().select("place", "content").write.partitionBy("place").text(f"{staging}/files")
+        for part in storage.glob(spark, f"{staging}/files/place=*/part-*"):
+            target = f"{folder}/{part.split('/')[-2].removeprefix('place=')}.json"
+            if not storage.exists(spark, target):
+                storage.move(spark, part, target)
 
 
 def _first_objects(messages: DataFrame, size: int) -> DataFrame:
     """Parse only the payloads of the topic's first moments, and all others only if those are too few."""
     opening_times = messages.select("msg_time").orderBy("msg_time").limit(max(size, 0) * _CANDIDATES_PER_OBJECT)
     _, opening_end = time_span(opening_times, "msg_time")
-    objects = _contents(with_is_object(messages, payload_text()), MESSAGE_ORDER)
+    objects = with_is_object(messages, payload_text()).where("is_object")
+    objects = objects.select(*MESSAGE_ORDER, F.col("msg_value").cast("string").alias("content"))
     opening = objects.where(F.col("msg_time") <= opening_end)
     return take_batch(opening if opening.count() >= size else objects, size, MESSAGE_ORDER)
 
@@ -108,8 +110,9 @@ def read_first_batch(spark: SparkSession, folder: str) -> DataFrame:
         F.substring_index("file_path", "/", -1).alias("file_name"),
         F.regexp_replace("content", r"\n\z", "").alias("content"),
     )
-    return spark.read.parquet(_index_path(folder)).join(named, "file_name")
+    file_name = F.format_string("%d.json", "place").alias("file_name")
+    return _chosen_batch(spark, folder).read().select(file_name, *POSITION).join(named, "file_name")
 
 
-def _index_path(folder: str) -> str:
-    return f"{folder}/_index/positions"
+def _chosen_batch(spark: SparkSession, folder: str) -> FolderTable:
+    return FolderTable(spark, f"{folder}/_batch")

@@ -62,13 +62,14 @@ def with_values(rows: DataFrame, text: Column, schema: StructType, quoted_intege
     def value(field: StructField) -> Column:
         if field.name in text_names:
             return F.get(_TEXTS, text_names.index(field.name))
-        return _scalar(fields[field.name], field, quoted_integers)
+        return scalar_value(fields[field.name], field, quoted_integers)
 
     values = {field.name: value(field) for field in schema}
     return rows.withColumn(_TEXTS, texts).withColumns(values).drop(_TEXTS)
 
 
-def _scalar(token: Column, field: StructField, quoted_integers: bool) -> Column:
+def scalar_value(token: Column, field: StructField, quoted_integers: bool = False) -> Column:
+    """The number or boolean that ``field`` declares; null if the token is of another kind or does not fit."""
     if isinstance(field.dataType, IntegralType):
         return tokens.integer_value(token, field.dataType, quoted_integers)
     if isinstance(field.dataType, NumericType):

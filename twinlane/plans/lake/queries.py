@@ -7,10 +7,21 @@ from twinlane.jobs import compaction, landing
 from twinlane.operators.messages import POSITION
 from twinlane.reports import delivery, schemas
 from twinlane.sources.datasets import load, table_path
-from twinlane.sources.lake import Lake, pack_uploads
+from twinlane.sources.lake import Lake, pack_uploads, read_json_lake
 from twinlane.sources.scratch import new_folder
 from twinlane.sources.topic import LogTopic
 
+# The columns that readers of the lake rely on: three of the post's, and four that senders added later.
+_WATCHED_COLUMNS = {
+    "index": "string",
+    "title": "string",
+    "tag_list": "string",
+    "board": "string",
+    "width": "bigint",
+    "score": "double",
+    "promoted": "boolean",
+}
+
 
 def _topic(spark: SparkSession, data_dir: str) -> LogTopic:
     return LogTopic(spark, table_path(data_dir, "topic_messages"))
@@ -50,6 +61,16 @@ def landing_resume_job(spark: SparkSession, data_dir: str, group: str = "landing
     return lake.read().select(*POSITION, "msg_time", "content")
 
 
+def lake_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic, read the lake back under an inferred schema, and return one row per landed message.
+
+    Each row tells how many of the lake's columns it fills, which shows that fields added midway are not lost.
+    """
+    lake = Lake(spark, new_folder(spark, "lake"))
+    landing.Landing(_topic(spark, data_dir), lake).run()
+    return schemas.column_fill(read_json_lake(spark, lake.path), POSITION, _WATCHED_COLUMNS)
+
+
 def lake_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per field name in the lake with the type that fits all its values.
 

@@ -73,6 +73,16 @@ def serving_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table.name)
 
 
+def keyed_table_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the archive week by week to a table that enforces its own key, and return that table.
+
+    As in a primary-key store the last write wins, whenever it was sent, and loads need no preparation.
+    """
+    table = archive.weekly_posts(spark, new_folder(spark, "weekly"))
+    archive.append_by_week(load(spark, data_dir, "raw_posts"), table)
+    return table.read()
+
+
 def serving_versioned_upsert(spark: SparkSession, data_dir: str, second_load_from: str = "2024-01-08") -> DataFrame:
     """Merge the archive into the stored posts in two loads and return each row with its ``version_at``.
 

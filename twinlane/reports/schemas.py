@@ -1,6 +1,6 @@
 """What payloads really hold, as opposed to what the record declares."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,9 +8,12 @@ from pyspark.sql.types import StringType, StructType
 
 from twinlane.functions import json_tokens as tokens
 from twinlane.functions.times import utc_day
+from twinlane.operators.inference import field_types
 from twinlane.operators.messages import payload_text
 from twinlane.operators.parsing import MEMBERS, STATUS, decode_records, with_members
+from twinlane.operators.sequences import by_text, with_running
 from twinlane.record import POST_FIELDS, POST_SCHEMA
+from twinlane.sources.scratch import materialize
 
 
 def read_declared(payloads: DataFrame, schema: StructType = POST_SCHEMA) -> DataFrame:
@@ -36,29 +39,37 @@ def read_as_text(payloads: DataFrame, keep: Sequence[str], names: Sequence[str]
 
 
 def infer_fields(payloads: DataFrame) -> DataFrame:
-    """Every top-level name in the lake's objects, with the narrowest type that holds all its values.
+    """Every top-level name in the lake's objects, numbered in order, with the narrowest type for all its values."""
+    fields = materialize(field_types(with_members(payloads, F.col("content"))), "fields")
+    return with_running(fields, by_text("field_name"), n_before=("sum", F.lit(1))).select(
+        "field_name",
+        (F.col("n_before") + 1).cast("int").alias("field_no"),
+        "inferred_type",
+        F.col("n_values").alias("n_files"),
+    )
+
 
-    Only the finished list of names, one row each, is numbered in a single task.
+def column_fill(table: DataFrame, origin: Sequence[str], expected: Mapping[str, str]) -> DataFrame:
+    """Per row of a ``read_json_lake`` table: its ``origin``, how many columns it fills, and the ``expected`` ones.
+
+    ``expected`` maps names to types. A column that the table lacks or holds in another type is null throughout,
+    except that integers widen to doubles and to text.
     """
-    token = F.col("token")
-    kind = F.when(tokens.integer_value(token, "bigint").isNotNull(), "bigint").otherwise(tokens.json_type(token))
-    kinds = F.array_join(F.sort_array(F.collect_set(F.nullif("kind", F.lit("null")))), ",")
-    inferred_type = (
-        F.when(kinds.isin("bigint", "boolean", "array"), kinds)
-        .when(kinds.isin("number", "bigint,number"), "double")
-        .when(kinds == "object", "struct")
-        .otherwise("string")
-    )
-    n_files = F.sum(F.when(F.col("kind") != "null", F.col("count")).otherwise(0))
-    return (
-        with_members(payloads, F.col("content"))
-        .select(F.inline(MEMBERS))
-        .groupBy(F.col("name").alias("field_name"), kind.alias("kind"))
-        .count()
-        .groupBy("field_name")
-        .agg(inferred_type.alias("inferred_type"), n_files.alias("n_files"))
-        .withColumn("field_no", F.row_number().over(Window.orderBy("field_name")))
-        .select("field_name", "field_no", "inferred_type", "n_files")
+    fields = table.schema.fields[1:]
+    # Columns are taken by place, since Spark cannot tell names apart that differ only in case.
+    places = {field.name: f"_{place}" for place, field in enumerate(fields)}
+    found = {field.name: field.dataType.simpleString() for field in fields}
+
+    def column(name: str, wanted: str) -> Column:
+        fits = found.get(name) == wanted or found.get(name) == "bigint" and wanted in ("double", "string")
+        return (F.col(places[name]) if fits else F.lit(None)).cast(wanted).alias(name)
+
+    is_filled = F.array(F.lit(False), *map(F.isnotnull, places.values()))
+    return table.toDF("_from", *places.values()).select(
+        *[f"_from.{name}" for name in origin],
+        F.lit(len(fields)).alias("n_columns"),
+        F.size(F.array_remove(is_filled, False)).alias("n_filled"),
+        *[column(name, wanted) for name, wanted in expected.items()],
     )
 
 
@@ -73,11 +84,18 @@ def schema_drift(messages: DataFrame, schema: StructType = POST_SCHEMA) -> DataF
         .groupBy("msg_day", "field_name", "finding")
         .agg(F.count("*").alias("n_messages"))
     )
-    return counts.select(
-        "*",
-        (F.col("n_messages") / F.max("n_messages").over(Window.partitionBy("msg_day"))).alias("day_share"),
-        (F.col("msg_day") == F.min("msg_day").over(Window.partitionBy("field_name", "finding"))).alias("is_new"),
-    ).where(F.isnotnull("finding"))
+    # Senders choose the names, so a day's findings are spread over salts, and its total is repeated for each.
+    salts = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own_salt = F.array(F.pmod(F.hash("field_name"), F.lit(salts)))
+    salt = F.explode(F.when(F.isnull("finding"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(own_salt))
+    day_total = F.max("n_messages").over(Window.partitionBy("msg_day", "salt"))
+    first_day = F.min("msg_day").over(Window.partitionBy("field_name", "finding"))
+    return (
+        counts.withColumn("salt", salt)
+        .withColumns({"day_share": F.col("n_messages") / day_total, "is_new": F.col("msg_day") == first_day})
+        .where(F.isnotnull("finding"))
+        .drop("salt")
+    )
 
 
 def _findings(members: Column, schema: StructType) -> Column:

@@ -19,24 +19,26 @@ def _literal(text: str) -> str:
 class NamedTable(KeyedTable):
     """A keyed table in the catalog, in which the last write wins.
 
-    Each upsert writes a new snapshot and then points the name at it, so a query sees one snapshot or the other.
+    A catalog table is one folder, so each upsert writes a new snapshot and then points the name at it. A query sees
+    one snapshot or the other. That suits loads as large as the table; for small ones use a plain ``KeyedTable``.
     """
 
     def __init__(self, spark: SparkSession, name: str):
         properties = dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": name}).collect())
         if _KEY not in properties:
             raise ValueError(f"{name} was not declared by create_table")
-        super().__init__(spark, properties[_PATH], properties[_KEY].split(","))
+        key = properties[_KEY].split(",")
+        super().__init__(spark, properties[_PATH], key, compact_every=None, schema=spark.table(name).schema)
         self.name = name
 
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
-        super().upsert(rows.to(self.spark.table(self.name).schema), label)
+    def upsert(self, rows: DataFrame, label: str = "", order_by: Sequence[str] = ()) -> None:
+        super().upsert(rows, label, order_by)
         self.publish()
 
     def publish(self) -> None:
         """Point the name at the newest snapshot."""
         for snapshot in self.files.live_writes():
-            statement = f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {_literal(snapshot.path)}"
+            statement = f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {_literal(self.files.location(snapshot))}"
             self.spark.sql(statement, {"name": self.name})
 
 

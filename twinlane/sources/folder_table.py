@@ -1,43 +1,39 @@
 """A table on shared storage whose writes are atomic and safe to repeat."""
 
-import re
-import uuid
-from collections import Counter
-from collections.abc import Mapping, Sequence
+import time
+from collections import deque
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from twinlane.sources import storage
+from twinlane.sources.commit_log import CommitLog
 
-APPEND, REPLACE = "append", "replace"
+SET_ASIDE = "set_aside"
 
-_MAX_LIVE_WRITES = 1024
+_FOLDER_PREFIX = "write-"
+_WRITES_PER_RECORD = 64
 
 
 class Write(NamedTuple):
-    """One write. Its folder is named ``<number>_<kind>_<label>_<attempt>``."""
+    """One write: ``size`` bytes in ``folder``, which lies in the table's and starts with ``write-<number>-``."""
 
     number: int
-    kind: str
     label: str
-    path: str
-
-
-def check_label(label: str) -> str:
-    if not re.fullmatch(r"[A-Za-z0-9.-]*", label):
-        raise ValueError(f"a label may hold only letters, digits, points and hyphens: {label!r}")
-    return label
+    folder: str
+    size: int
 
 
 class FolderTable:
-    """Every write goes to a new folder and counts once Spark has marked that folder as a success.
+    """Every write goes to a new folder and counts once a commit record names it among the live writes.
 
-    The table is the last replacing write plus the appends after it. Readers never see half a write, a failed
-    write changes nothing, and a write whose ``label`` is already in the table is skipped, which turns a retried
-    job or a replayed micro-batch into exactly-once output. Nothing is deleted; ``superseded`` lists what a
-    retention policy may remove. A table has one writer at a time.
+    Readers never see half a write, a failed write changes nothing, and a write whose ``label`` is already in the
+    table is skipped, which turns a retried job or a replayed micro-batch into exactly-once output. No write lists
+    the earlier ones, and every ``compact_every`` appends the small writes are merged, so the cost of a write does
+    not grow with the table's history. A table has one writer at a time; of two that overlap, the later fails.
     """
 
     def __init__(
@@ -47,83 +43,140 @@ class FolderTable:
         schema: StructType | str | None = None,
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
+        compact_every: int | None = 32,
     ):
         self.spark = spark
-        self.path = path
-        self.schema = schema
+        self.path = path.rstrip("/")
         self.file_format = file_format
         self.options = dict(options or {})
-        self._last_schema: StructType | None = None
+        self.compact_every = compact_every
+        self._declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._log = CommitLog(spark, self.path)
+        self._own_live: dict[int, storage.NewFolder] = {}
+        self._own_replaced: deque[tuple[float, storage.NewFolder]] = deque()
+
+    def exists(self) -> bool:
+        return self._log.size() > 0
 
-    def writes(self) -> list[Write]:
-        """All finished writes, oldest first."""
-        attempts = self._attempts()
-        tries = Counter(attempt.number for attempt in attempts)
+    def schema(self) -> StructType | None:
+        """The declared columns, or else those of the last write."""
+        record = None if self._declared else self._log.newest()
+        return StructType.fromJson(record["schema"]) if record else self._declared
 
-        def is_finished(attempt: Write) -> bool:
-            # A number is taken only once the one before is finished, which spares looking for most markers.
-            is_followed = tries[attempt.number] == 1 and attempt.number + 1 in tries
-            return is_followed or storage.exists(self.spark, f"{attempt.path}/_SUCCESS")
+    def find(self, label: str) -> Write | None:
+        record = self._log.find(label)
+        return record and Write(*record["writes"][-1])
 
-        return list(filter(is_finished, attempts))
+    def history(self) -> Iterator[Write]:
+        """All writes, replaced ones too, newest first. Each is looked up only when it is asked for."""
+        return (Write(*self._log.record(number)["writes"][-1]) for number in reversed(range(self._log.size())))
 
     def live_writes(self) -> list[Write]:
-        """The writes that make up the table now."""
-        writes = self.writes()
-        return writes[max((at for at, write in enumerate(writes) if write.kind == REPLACE), default=0) :]
+        """The writes that make up the table now, oldest first."""
+        newest_first, record = [], self._log.newest()
+        while record:
+            newest_first += reversed(record["writes"])
+            record = None if record["earlier"] is None else self._log.record(record["earlier"])
+        return [Write(*write) for write in reversed(newest_first)]
 
-    def superseded(self) -> list[str]:
-        """The folders of everything that a later write has replaced."""
-        live = self.live_writes()
-        return [attempt.path for attempt in self._attempts() if live and attempt.number < live[0].number]
+    def location(self, write: Write) -> str:
+        return f"{self.path}/{write.folder}"
 
-    def exists(self) -> bool:
-        return bool(self.writes())
+    def read(self, writes: Sequence[Write] | None = None) -> DataFrame:
+        """The table's rows, or only those of the given writes."""
+        writes, schema = self.live_writes() if writes is None else writes, self.schema()
+        if schema is None:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return self._load([self.location(write) for write in writes], schema)
 
-    def find(self, label: str) -> Write | None:
-        return next((write for write in self.writes() if write.label == label), None)
+    def append(self, rows: DataFrame, label: str = "", divert: Callable[[DataFrame], object] | None = None) -> Write:
+        """Add rows. With ``divert``, those whose column ``SET_ASIDE`` is true are handed to it instead.
 
-    def append(self, rows: DataFrame, label: str = "") -> Write:
-        return self._write(rows, APPEND, label)
+        Both kinds are stored in one pass, so ``rows`` is computed once and need not be cached.
+        """
+        if done := self.find(label):
+            return done
+        if self.compact_every and (small := self.writes_to_merge(self.compact_every)):
+            self.rewrite(small, self.read(small).hint("rebalance"))
+        return self._write(rows, label, next(self.history(), None), self._log.size(), (), divert)
 
     def replace(self, rows: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> Write:
-        return self._write(rows, REPLACE, label, partition_by)
+        return self.find(label) or self._write(rows, label, None, self._log.size(), partition_by)
 
-    def read(self, writes: Sequence[Write] | None = None) -> DataFrame:
-        """The table's rows, or only those of the given writes."""
-        paths = [write.path for write in (self.live_writes() if writes is None else writes)]
-        schema = self.schema or self._last_schema
-        if not paths and schema is None:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self.spark.read.load(paths, self.file_format, schema, **self.options)
+    def rewrite(self, writes: Sequence[Write], rows: DataFrame, label: str = "") -> Write:
+        """Put ``rows`` in the place of ``writes``, which must still be the newest of the live ones."""
+        live = self.live_writes()
+        kept = live[: len(live) - len(writes)]
+        if not writes or kept + list(writes) != live:
+            raise ValueError(f"these are not the newest writes of {self.path}")
+        return self._write(rows, label, kept[-1] if kept else None, live[-1].number + 1)
 
-    def needs_compaction(self, every: int) -> bool:
-        """True after each ``every`` writes if the later ones outweigh the first or have become very many.
+    def writes_to_merge(self, every: int) -> list[Write]:
+        """At each multiple of ``every`` live writes: the longest run of newest ones whose first is at most half of it.
 
-        Waiting until they outweigh it keeps the bytes rewritten proportional to the bytes added.
+        A large write is left alone until later ones outweigh it, so a row is rewritten only each time the folder
+        that holds it doubles.
         """
         live = self.live_writes()
-        if not live or len(live) % every:
-            return False
-        if len(live) >= _MAX_LIVE_WRITES:
-            return True
-        first, *later = [storage.size_in_bytes(self.spark, write.path) for write in live]
-        return sum(later) >= first
-
-    def _attempts(self) -> list[Write]:
-        found = []
-        for folder in storage.glob(self.spark, f"{self.path}/[0-9]*_*_*_*"):
-            number, kind, label, _ = folder.rpartition("/")[2].split("_")
-            found.append(Write(int(number), kind, label, folder))
-        return found
-
-    def _write(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> Write:
-        if label and (done := self.find(label)):
-            return done
-        writes = self.writes()
-        number = writes[-1].number + 1 if writes else 0
-        folder = f"{self.path}/{number:010d}_{kind}_{check_label(label)}_{uuid.uuid4().hex[:12]}"
-        options = {**self.options, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        rows.write.options(**options).save(folder, self.file_format, partitionBy=list(partition_by) or None)
-        self._last_schema = rows.schema
-        return Write(number, kind, label, folder)
+        if len(live) % every == 0:
+            remaining = sum(write.size for write in live)
+            for at, write in enumerate(live[:-1]):
+                if 2 * write.size <= remaining:
+                    return live[at:]
+                remaining -= write.size
+        return []
+
+    def superseded(self) -> list[str]:
+        """The folders of replaced writes and failed attempts, for a retention policy. This lists the whole table."""
+        live = self.live_writes()
+        in_use = {write.folder.partition("/")[0] for write in live}
+        names = (path.rpartition("/")[2] for path in storage.glob(self.spark, f"{self.path}/{_FOLDER_PREFIX}*"))
+        finished = (name for name in names if live and int(name.split("-")[1]) <= live[-1].number)
+        return [f"{self.path}/{name}" for name in finished if name not in in_use]
+
+    def expire(self, grace: timedelta = timedelta(0)) -> None:
+        """Remove the folders that this very object wrote and replaced at least ``grace`` ago.
+
+        ``grace`` should outlast the slowest reader. What other runs wrote is never removed; see ``superseded``.
+        """
+        while self._own_replaced and time.monotonic() - self._own_replaced[0][0] >= grace.total_seconds():
+            self._own_replaced.popleft()[1].remove()
+
+    def _load(self, paths: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.load(paths, self.file_format, schema, **self.options)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        label: str,
+        follows: Write | None,
+        number: int,
+        partition_by: Sequence[str] = (),
+        divert: Callable[[DataFrame], object] | None = None,
+    ) -> Write:
+        """Store ``rows`` as write ``number``. Of the live writes, those up to ``follows`` stay."""
+        folder = storage.NewFolder(self.spark, self.path, f"{_FOLDER_PREFIX}{number:010d}-")
+        columns = [SET_ASIDE] if divert else list(partition_by)
+        rows.write.options(**self.options).save(folder.path, self.file_format, partitionBy=columns or None)
+        location, schema = folder.path, (rows.drop(SET_ASIDE) if divert else rows).schema.toNullable()
+        if divert:
+            divert(self._load(storage.glob(self.spark, f"{folder.path}/{SET_ASIDE}=true"), schema))
+            location = f"{folder.path}/{SET_ASIDE}=false"
+            storage.make_folder(self.spark, location)
+        size = storage.size_in_bytes(self.spark, location)
+        write = Write(number, label, location.removeprefix(f"{self.path}/"), size)
+        self._log.commit(number, {"label": label, "schema": schema.jsonValue(), **self._chain(follows, write)})
+
+        while self._own_live and (follows is None or next(reversed(self._own_live)) > follows.number):
+            self._own_replaced.append((time.monotonic(), self._own_live.popitem()[1]))
+        self._own_live[number] = folder
+        return write
+
+    def _chain(self, follows: Write | None, write: Write) -> dict:
+        """A record names a bounded number of live ``writes``, and the ``earlier`` record that names the rest."""
+        if follows is None:
+            return {"earlier": None, "writes": [write]}
+        before = self._log.record(follows.number)
+        if len(before["writes"]) >= _WRITES_PER_RECORD:
+            return {"earlier": follows.number, "writes": [write]}
+        return {"earlier": before["earlier"], "writes": [*before["writes"], write]}

@@ -6,11 +6,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinlane.sources.folder_table import check_label
+from twinlane.sources.commit_log import check_label
+from twinlane.sources.scratch import materialized
 
 SETTINGS_PREFIX = "spark.twinlane.jdbc."
 
-_REPLACE_ATTEMPTS = 3
+_STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -48,17 +49,12 @@ class JdbcTable:
             self._save(rows, self.mode)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Replace the table's rows.
+        """Replace the table's rows, all or nothing.
 
-        A task that commits just before its executor is lost runs again and inserts its rows twice. The row
-        count shows that, and the table is then written anew.
+        The rows are first written to ``<table>_staged``. One transaction then deletes the old rows and copies the
+        new ones in, so readers never see a partial table, and its indexes and grants stay.
         """
-        expected = rows.count()
-        for _ in range(_REPLACE_ATTEMPTS):
-            self._save(rows, "overwrite")
-            if self._one_row("COUNT(*) AS n")[0] == expected:
-                return
-        raise RuntimeError(f"{self.table} does not hold the {expected} rows written to it")
+        self._transaction(f"DELETE FROM {self.table}", self._stage(rows))
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows: exactly once under a ``label``, and at least once without one.
@@ -69,19 +65,12 @@ class JdbcTable:
         if not label:
             self._save(rows, "append")
             return
-        staged = JdbcTable(self.spark, self.url, f"{self.table}_staged", options=self.options)
         label_type = {"createTableColumnTypes": "label VARCHAR(200)"}
         labels = JdbcTable(self.spark, self.url, f"{self.table}_labels", options={**self.options, **label_type})
         labels._save(self.spark.createDataFrame([], "label string"), "ignore")
         if not labels.read().where(F.col("label") == label).isEmpty():
             return
-        staged.replace(rows)
-        self._save(rows.limit(0), "ignore")
-        columns = ", ".join(map(self._quoted, rows.columns))
-        self._transaction(
-            f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staged.table}",
-            f"INSERT INTO {labels.table} VALUES ('{check_label(label)}')",
-        )
+        self._transaction(self._stage(rows), f"INSERT INTO {labels.table} VALUES ('{check_label(label)}')")
 
     def read(self, split_by: str | None = None) -> DataFrame:
         """The table's rows, read in parallel ranges of the numeric column ``split_by`` if one is given."""
@@ -93,6 +82,23 @@ class JdbcTable:
                 options.update(partitionColumn=split_by, lowerBound=str(low), upperBound=str(high))
         return self.spark.read.load(format="jdbc", dbtable=self.table, **options)
 
+    def _stage(self, rows: DataFrame) -> str:
+        """Fill the staging table, create the table if it is absent, and return the statement that copies the rows.
+
+        A task that commits just before its executor is lost runs again and inserts its rows twice. The row count
+        shows that, and the staging table is then filled anew. ``rows`` is computed only once, into shared storage.
+        """
+        staged = JdbcTable(self.spark, self.url, f"{self.table}_staged", options=self.options)
+        with materialized(rows, self.spark) as stored:
+            expected = stored.count()
+            for _ in range(_STAGING_ATTEMPTS):
+                staged._save(stored, "overwrite")
+                if staged._one_row("COUNT(*) AS n")[0] == expected:
+                    self._save(stored.limit(0), "ignore")
+                    columns = ", ".join(map(self._quoted, rows.columns))
+                    return f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {staged.table}"
+        raise RuntimeError(f"{staged.table} does not hold the {expected} rows written to it")
+
     def _options(self) -> dict[str, str]:
         return {"numPartitions": "16", "batchsize": "5000", "fetchsize": "5000", **self.options, "url": self.url}
 

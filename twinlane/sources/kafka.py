@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinlane.sources.topic import EARLIEST, MESSAGE_SCHEMA, RANGE_SCHEMA, Topic, check_start
+from twinlane.sources.topic import EARLIEST, MESSAGE_SCHEMA, Topic, check_start, range_frame
 
 # Spark's Kafka sink cannot set a record's time, so the sender's time travels in a header like its sequence.
 _TIME_HEADER, _SEQUENCE_HEADER = "sent-micros", "sequence"
@@ -51,6 +51,7 @@ class KafkaTopic(Topic):
     def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.name = name
+        self.address = f"kafka://{servers}/{name}"
         self.options = {"kafka.bootstrap.servers": servers, "includeHeaders": "true", **(options or {})}
 
     def read(self, ranges: DataFrame | None = None) -> DataFrame:
@@ -71,7 +72,7 @@ class KafkaTopic(Topic):
             ranges = [(partition.partition(), starts[partition], ends[partition]) for partition in partitions]
         finally:
             consumer.close()
-        return self.spark.createDataFrame(ranges, RANGE_SCHEMA)
+        return range_frame(self.spark, ranges)
 
     def range_options(self, ranges: DataFrame) -> dict[str, str]:
         """The connector takes ranges as JSON options with one entry per partition."""
@@ -90,7 +91,7 @@ class KafkaTopic(Topic):
     def publish(self, messages: DataFrame, label: str = "") -> None:
         self._send(to_kafka_rows(messages, "msg_sequence"))
 
-    def copy_in(self, messages: DataFrame) -> None:
+    def copy_in(self, messages: DataFrame, label: str = "") -> None:
         # The broker numbers messages as they arrive, so keeping a partition's order takes one sender for it.
         in_order = messages.repartition("msg_partition").sortWithinPartitions("msg_partition", "msg_offset")
         self._send(to_kafka_rows(in_order, "msg_offset", F.col("msg_partition").cast("int").alias("partition")))

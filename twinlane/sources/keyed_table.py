@@ -1,10 +1,13 @@
 """A Parquet table with one row per key."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from twinlane.operators.joins import filter_by_keys
 from twinlane.operators.ranking import latest_by_key
@@ -20,14 +23,14 @@ class Upsertable(Protocol):
 
 
 class KeyedTable:
-    """Upserts on top of a ``FolderTable``. The whole winning row is kept, nulls included.
+    """Upserts on top of a ``FolderTable``, with the key enforced on every write.
 
-    Of two rows with one key, that with the greater ``version`` columns wins, and then the one written later.
-    Without version columns the last write wins, as in a primary-key store, and a load must not repeat a key.
+    Of two rows with one key, that with the greater ``version`` columns wins, and then the one written later. It
+    wins whole, nulls included. Rows with a null in their key go to the table ``keyless``, unless ``null_keys``
+    makes null a value like any other. Loads are fitted to the ``schema``, or else to the columns of the first.
 
-    By default every upsert rewrites the table, which suits large loads and makes reads plain scans. With
-    ``compact_every`` an upsert writes only its own rows and reads merge them, which suits micro-batches; the
-    table is then rewritten only when ``FolderTable.needs_compaction`` says so.
+    An upsert writes only its own rows and reads merge them. Every ``compact_every`` upserts the small writes are
+    merged for good. With None every upsert rewrites the table, which makes reads plain scans of one folder.
     """
 
     def __init__(
@@ -36,44 +39,81 @@ class KeyedTable:
         path: str,
         key: Sequence[str],
         version: Sequence[str] = (),
-        compact_every: int | None = None,
+        compact_every: int | None = 4,
+        schema: StructType | None = None,
+        null_keys: bool = False,
     ):
         self.spark = spark
-        self.files = FolderTable(spark, path)
+        self.files = FolderTable(spark, path, schema, compact_every=None)
+        self.keyless = FolderTable(spark, f"{path}/keyless")
         self.key = list(key)
         self.version = list(version)
         self.compact_every = compact_every
+        self.null_keys = null_keys
 
     def exists(self) -> bool:
         return self.files.exists()
 
     def create(self, rows: DataFrame) -> None:
-        """Start the table with ``rows``, which must have distinct keys. An existing table is left alone."""
+        """Start the table with ``rows`` as its first load. An existing table is left alone."""
         if not self.exists():
-            self.files.replace(rows)
-
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
-        live = self.files.live_writes()
-        if not live or (self.compact_every and not self.files.needs_compaction(self.compact_every)):
-            self.files.append(latest_by_key(rows, self.key, self.version) if self.version else rows, label)
+            self.upsert(rows)
+
+    def upsert(self, rows: DataFrame, label: str = "", order_by: Sequence[str] = ()) -> None:
+        """Write a load. Among its rows of one key and version, that with the greatest ``order_by`` is the last.
+
+        With neither versions nor ``order_by``, a load that repeats a key raises ValueError and changes nothing.
+        """
+        if self.files.find(label):
+            return
+        load = self._one_per_key(rows, label, [*self.version, *order_by])
+        load = load.to(self.files.schema() or load.schema)
+        every = self.compact_every
+        merging = self.files.writes_to_merge(every) if every else self.files.live_writes()
+        if not merging:
+            self.files.append(load, label)
         elif self.version:
-            newer = rows.withColumn(_WRITE_NUMBER, F.lit(live[-1].number + 1))
-            self.files.replace(self._merge(self._numbered(live).unionByName(newer)), label)
+            newer = load.withColumn(_WRITE_NUMBER, F.lit(merging[-1].number + 1))
+            self.files.rewrite(merging, self._winners(self._numbered(merging).unionByName(newer)), label)
         else:
-            # Only the keys of the load are joined, so a small load does not shuffle the table.
-            kept = self.read(lambda stored: filter_by_keys(stored, rows, self.key, "anti"))
-            self.files.replace(kept.unionByName(rows), label)
+            self.files.rewrite(merging, self._overlaid(self._merged(merging), load), label)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The table's rows. ``narrow`` may drop keys before the merge, if it treats a key's versions alike."""
         live = self.files.live_writes()
-        if len(live) <= 1:
-            return narrow(self.files.read(live))
-        return self._merge(narrow(self._numbered(live)))
+        if narrow is None:
+            return self._merged(live)
+        return self._winners(narrow(self._numbered(live))) if len(live) > 1 else narrow(self.files.read(live))
+
+    def _one_per_key(self, rows: DataFrame, label: str, order: Sequence[str]) -> DataFrame:
+        lacks_key = F.lit(False) if self.null_keys else reduce(or_, map(F.isnull, self.key))
+        if order:
+            has_keyless = not self.null_keys and not rows.where(lacks_key).isEmpty()
+        else:
+            keys = rows.groupBy(*self.key).agg((~lacks_key & (F.count("*") > 1)).alias("_repeated"))
+            has_keyless, has_repeats = keys.agg(F.bool_or(lacks_key), F.bool_or("_repeated")).first()
+            if has_repeats:
+                raise ValueError(f"the load repeats a key of {self.files.path}; pass order_by to say which row is last")
+        if has_keyless:
+            self.keyless.append(rows.where(lacks_key), label)
+        return latest_by_key(rows.where(~lacks_key), self.key, order) if order else rows.where(~lacks_key)
+
+    def _merged(self, writes: list[Write]) -> DataFrame:
+        if len(writes) <= 1:
+            return self.files.read(writes)
+        if self.version:
+            return self._winners(self._numbered(writes))
+        later = self.files.read(writes[1:]) if len(writes) == 2 else self._winners(self._numbered(writes[1:]))
+        return self._overlaid(self.files.read(writes[:1]), later)
+
+    def _overlaid(self, older: DataFrame, newer: DataFrame) -> DataFrame:
+        """Only the keys of ``newer`` are joined, so while it is small ``older`` is not shuffled."""
+        return filter_by_keys(older, newer, self.key, "anti").unionByName(newer)
 
     def _numbered(self, writes: list[Write]) -> DataFrame:
         folder = F.substring_index("_metadata.file_path", "/", -2)
-        return self.files.read(writes).withColumn(_WRITE_NUMBER, F.substring_index(folder, "_", 1).cast("bigint"))
+        number = F.substring_index(F.substring_index(folder, "-", 2), "-", -1)
+        return self.files.read(writes).withColumn(_WRITE_NUMBER, number.cast("bigint"))
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
+    def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, self.key, [*self.version, _WRITE_NUMBER]).drop(_WRITE_NUMBER)

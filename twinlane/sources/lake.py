@@ -2,12 +2,16 @@
 
 from dataclasses import dataclass
 from enum import Enum
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from twinlane.operators.inference import as_columns, infer_schema
+from twinlane.operators.parsing import MEMBERS, with_is_object, with_members
 from twinlane.sources import storage
 from twinlane.sources.datasets import SCHEMAS
 from twinlane.sources.folder_table import FolderTable
@@ -16,13 +20,19 @@ from twinlane.sources.folder_table import FolderTable
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "mode": "FAILFAST"}
 
 _LANDED_SCHEMA = "msg_partition bigint, msg_offset bigint, msg_time timestamp, msg_sequence bigint, content string"
+_PACKED_MARK = "_packed"
+# A plain file of more than this many bytes holds JSON lines, and is split over tasks instead of being read whole.
+_MAX_PAYLOAD_BYTES = 64 << 20
+
+# The column of ``read_json_lake`` that tells where a record came from.
+ORIGIN = "_origin"
 
 
 class Layout(Enum):
     """How payloads lie in a lake's files."""
 
     FILES = "files"
-    """One payload per file, as a plain consumer uploads them. Spark passes over files of zero bytes."""
+    """One payload per file, as a plain consumer uploads them."""
 
     PACKED = "packed"
     """JSON lines that each hold one such upload: ``file_path``, ``modified_at`` and ``content``."""
@@ -37,6 +47,13 @@ class Lake:
     path: str
     layout: Layout = Layout.LANDED
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "Lake":
+        """The lake that lies at ``path``, in the layout that its folder shows."""
+        if cls(spark, path).runs().exists():
+            return cls(spark, path)
+        return cls(spark, path, Layout.PACKED if storage.exists(spark, f"{path}/{_PACKED_MARK}") else Layout.FILES)
+
     @property
     def version(self) -> tuple[str, ...]:
         """The columns that identify a payload and order payloads from oldest to newest."""
@@ -49,15 +66,29 @@ class Lake:
         if self.layout is not Layout.LANDED:
             raise ValueError(f"a lake of layout {self.layout.value!r} has no landing runs")
         options = {**JSON_OPTIONS, "maxRecordsPerFile": str(records_per_file)}
-        return FolderTable(self.spark, f"{self.path}/messages", _LANDED_SCHEMA, "json", options)
+        return FolderTable(self.spark, f"{self.path}/messages", _LANDED_SCHEMA, "json", options, compact_every=None)
 
     def read(self) -> DataFrame:
+        """Every payload, empty ones too."""
         if self.layout is Layout.LANDED:
             return self.runs().read()
-        return self._uploads(self.spark.read)
+        uploads = self._uploads(self.spark.read)
+        return uploads.unionByName(self._empty_files()) if self.layout is Layout.FILES else uploads
+
+    def records(self) -> DataFrame:
+        """Like ``read``, but a plain file whose first line is a JSON object gives a row for each of its lines."""
+        if self.layout is not Layout.FILES:
+            return self.read()
+        is_large, content = F.col("_metadata.file_size") > _MAX_PAYLOAD_BYTES, F.col("content")
+        whole, by_line = (self.spark.read.text(self.path, flag, recursiveFileLookup=True) for flag in (True, False))
+        lines = F.regexp_extract_all(content, F.lit(r"\S[^\n]*"), 0)
+        small = with_is_object(_as_uploads(whole.where(~is_large)), F.when(F.size(lines) > 1, F.get(lines, 0)))
+        split = small.withColumn("content", F.explode(F.when(F.col("is_object"), lines).otherwise(F.array(content))))
+        large = _as_uploads(by_line.where(is_large)).where(content.rlike(r"\S"))
+        return split.drop("is_object").unionByName(large).unionByName(self._empty_files())
 
     def stream(self) -> DataFrame:
-        """Uploads as they arrive, each once, however old their modification time is."""
+        """Uploads as they arrive, each once, however old they are. Spark's file streams skip files of zero bytes."""
         if self.layout is Layout.LANDED:
             raise ValueError("a landed lake mirrors its topic; stream the topic instead")
         storage.make_folder(self.spark, self.path)
@@ -67,23 +98,51 @@ class Lake:
         reader = reader.option("recursiveFileLookup", "true")
         if self.layout is Layout.PACKED:
             return reader.load(self.path, "json", SCHEMAS["lake_files"], **JSON_OPTIONS)
-        return reader.text(self.path, wholetext=True).select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.col("value").alias("content"),
-        )
+        return _as_uploads(reader.text(self.path, wholetext=True))
+
+    def _empty_files(self) -> DataFrame:
+        """Spark lists files of zero bytes but does not scan them, so a join of the two finds them. None is opened."""
+        files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup="true")
+        path = F.regexp_replace("file_path", "^([^/]*:)///", "$1/").alias("file_path")
+        scanned = files.select("_metadata.file_path").select(path)
+        empty = _listed_files(files).select(path).join(scanned, "file_path", "anti").toArrow()
+        times = [storage.modified_millis(self.spark, unquote(name)) for name in empty["file_path"].to_pylist()]
+        dated = self.spark.createDataFrame(empty.append_column("millis", pa.array(times, pa.int64())))
+        return dated.select("file_path", F.timestamp_millis("millis").alias("modified_at"), F.lit("").alias("content"))
+
+
+def _as_uploads(texts: DataFrame) -> DataFrame:
+    return texts.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("content"),
+    )
+
+
+def _listed_files(files: DataFrame) -> DataFrame:
+    """The ``file_path`` of everything that Spark has listed for a scan, without passing through Python."""
+    spark = files.sparkSession
+    paths = getattr(spark._jvm, "scala.Predef").genericWrapArray(files._jdf.inputFiles()).toSeq()
+    texts = spark._jsparkSession.createDataset(paths, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(texts.toDF(), spark).toDF("file_path")
 
 
 def read_json_lake(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """A folder or glob of one-object files as columns, for exploring. Inferring the schema takes an extra pass.
+    """The lake at ``path``, in any layout, as a table with one row per record and a column per top-level name.
 
-    Jobs read a ``Lake`` instead, which keeps each payload's text and so loses nothing to a wrong type.
+    Without a ``schema`` it is inferred from all records, in an extra pass. The first column, ``ORIGIN``, is a struct
+    of the lake's ``version`` columns and ``unreadable``: the text of a record that is no JSON object.
     """
-    return spark.read.json(path, schema, multiLine=True, recursiveFileLookup=True)
+    lake, content = Lake.at(spark, path), F.col("content")
+    objects = with_members(lake.records(), content)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema or infer_schema(objects)
+    origin = F.struct(*lake.version, F.when(F.isnull(MEMBERS), content).alias("unreadable"))
+    return as_columns(objects, content, columns, keep=[origin.alias(ORIGIN)])
 
 
 def pack_uploads(uploads: DataFrame, path: str, records_per_file: int = 0) -> Lake:
     """Store uploads ``(file_path, modified_at, content)`` as a new ``PACKED`` lake."""
     records = uploads.select("file_path", "modified_at", "content")
     records.write.options(maxRecordsPerFile=records_per_file, **JSON_OPTIONS).json(path)
+    storage.make_folder(uploads.sparkSession, f"{path}/{_PACKED_MARK}")
     return Lake(uploads.sparkSession, path, Layout.PACKED)

@@ -1,7 +1,7 @@
 """Working space on shared storage, so that intermediate results outlive the executors that wrote them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,14 +33,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, spark: SparkSession, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like ``materialize``, read by ``spark``, but the files are removed as soon as the block ends."""
     with storage.temporary_folder(spark, shared_folder(spark), "twinlane-batch-") as folder:
-        yield _through_files(rows, folder, spark)
+        yield _through_files(rows, folder, spark, partition_by)
 
 
-def _through_files(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _through_files(rows: DataFrame, folder: str, spark: SparkSession, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

@@ -33,31 +33,54 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def modified_millis(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     if not file_system.mkdirs(location):
         raise OSError(f"cannot create {path}")
 
 
+class NewFolder:
+    """A new random name in ``parent``. Such folders are the only things that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._spark = spark
+        self._path = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def create_until_exit(self) -> str:
+        """Create the folder, to be removed when the application ends, and return its path."""
+        make_folder(self._spark, self._path)
+        file_system, location = _locate(self._spark, self._path)
+        file_system.deleteOnExit(location)
+        return self._path
+
+    def remove(self) -> None:
+        file_system, location = _locate(self._spark, self._path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a new random name in ``parent``. It alone is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
-    make_folder(spark, folder)
-    file_system, location = _locate(spark, folder)
-    file_system.deleteOnExit(location)
-    return folder
+    return NewFolder(spark, parent, prefix).create_until_exit()
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """A ``new_temporary_folder`` that is removed as soon as the block ends."""
-    folder = new_temporary_folder(spark, parent, prefix)
+    folder = NewFolder(spark, parent, prefix)
     try:
-        yield folder
+        yield folder.create_until_exit()
     finally:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        folder.remove()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

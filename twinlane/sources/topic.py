@@ -1,24 +1,29 @@
 """A topic kept as a Parquet log on shared storage, and the interface that it shares with Kafka.
 
-Offset ranges are DataFrames of ``RANGE_SCHEMA``, with the end excluded.
+Offset ranges are DataFrames of ``RANGE_SCHEMA``, with the end excluded. They have one row per partition of the
+topic, so like Kafka's own offsets they may be held in memory.
 """
 
+import json
 import uuid
 from abc import ABC, abstractmethod
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinlane.functions.times import instant
-from twinlane.operators.joins import lookup
-from twinlane.operators.sequences import by_offset, by_time, with_running
+from twinlane.operators.sequences import Sequencing, by_offset, by_time, with_running
 from twinlane.sources import storage
+from twinlane.sources.commit_log import CommitLog
 from twinlane.sources.datasets import SCHEMAS
-from twinlane.sources.folder_table import FolderTable, check_label
-from twinlane.sources.scratch import materialize
+from twinlane.sources.folder_table import FolderTable
 
 EARLIEST, LATEST = "earliest", "latest"
+DEFAULT_PARTITIONS = 8
 
 # msg_sequence is the sender's own number for a message. It orders messages of equal time across partitions.
 MESSAGE_SCHEMA = SCHEMAS["topic_messages"] + ", msg_sequence bigint"
@@ -27,13 +32,17 @@ RANGE_SCHEMA = "msg_partition bigint, start_offset bigint, end_offset bigint"
 
 # Up to this many ranges become a filter that reaches the scan. More are joined.
 _MAX_PUSHED_RANGES = 128
-_RANGE_FILTER = "msg_partition = {msg_partition} AND msg_offset >= {start_offset} AND msg_offset < {end_offset}"
+_RANGE_FILTER = "msg_partition = {} AND msg_offset >= {} AND msg_offset < {}"
+_SEGMENT, _SEGMENT_RECORD = "segment-{:010d}", "_offsets.json"
+
+Range = Sequence[int]
 
 
 class Topic(ABC):
     """A partitioned log of messages with the columns of ``MESSAGE_SCHEMA``."""
 
     spark: SparkSession
+    address: str
 
     @abstractmethod
     def read(self, ranges: DataFrame | None = None) -> DataFrame:
@@ -51,12 +60,12 @@ class Topic(ABC):
         """
 
     @abstractmethod
-    def copy_in(self, messages: DataFrame) -> None:
+    def copy_in(self, messages: DataFrame, label: str = "") -> None:
         """Append another topic's messages in their partitions and order, with their offsets as sequence."""
 
     def extent(self) -> DataFrame:
         """The offset range of every partition that has messages."""
-        return self.read().groupBy("msg_partition").agg(F.min("msg_offset").alias("start_offset"), _end())
+        return _extent_of(self.read())
 
     def ranges_for_times(self, start: datetime | str, end: datetime | str | None = None) -> DataFrame:
         """Ranges in which a time stands for the lowest offset at or after it, or else for the partition's end."""
@@ -68,6 +77,10 @@ class Topic(ABC):
         return self.read().groupBy("msg_partition").agg(offset_at(start).alias("start_offset"), end_offset)
 
 
+def _extent_of(messages: DataFrame) -> DataFrame:
+    return messages.groupBy("msg_partition").agg(F.min("msg_offset").alias("start_offset"), _end())
+
+
 def _end() -> Column:
     return (F.max("msg_offset") + 1).alias("end_offset")
 
@@ -78,29 +91,59 @@ def check_start(start: str) -> str:
     return start
 
 
-def _by_ranges(messages: DataFrame, ranges: DataFrame, inside: bool) -> DataFrame:
+def range_frame(spark: SparkSession, ranges: Iterable[Range]) -> DataFrame:
+    schema = pa.schema(dict.fromkeys(["msg_partition", "start_offset", "end_offset"], pa.int64()))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in ranges], schema))
+
+
+def _filled(ranges: DataFrame) -> list[Range]:
+    return ranges.select("msg_partition", "start_offset", "end_offset").where("start_offset < end_offset").collect()
+
+
+def _by_ranges(messages: DataFrame, ranges: Sequence[Range], inside: bool) -> DataFrame:
     """The messages inside the ranges, or those outside them."""
-    few = ranges.take(_MAX_PUSHED_RANGES + 1)
-    if len(few) <= _MAX_PUSHED_RANGES:
-        in_range = F.expr(" OR ".join(_RANGE_FILTER.format_map(row.asDict()) for row in few) or "false")
+    if len(ranges) <= _MAX_PUSHED_RANGES:
+        in_range = F.expr(" OR ".join(_RANGE_FILTER.format(*row) for row in ranges) or "false")
         return messages.where(in_range if inside else ~in_range)
-    stored = materialize(ranges.withColumnRenamed("msg_partition", "of_partition"), "ranges")
-    in_range = _RANGE_FILTER.format(msg_partition="of_partition", start_offset="start_offset", end_offset="end_offset")
-    return messages.join(stored, F.expr(in_range), "semi" if inside else "anti")
+    listed = range_frame(messages.sparkSession, ranges).withColumnRenamed("msg_partition", "of_partition")
+    in_range = F.expr(_RANGE_FILTER.format(*listed.columns))
+    return messages.join(F.broadcast(listed), in_range, "semi" if inside else "anti")
+
+
+def _reaches_into(extent: Iterable[Range], ranges: Iterable[Range]) -> bool:
+    ends = {partition: end for partition, _, end in extent}
+    return any(start < ends.get(partition, start) for partition, start, _ in ranges)
+
+
+def _reaches_through(extent: Iterable[Range], ranges: Iterable[Range]) -> bool:
+    ends = {partition: end for partition, _, end in extent}
+    return all(end <= ends.get(partition, start) for partition, start, end in ranges)
 
 
 class LogTopic(Topic):
-    """A topic in a Parquet file or folder. It has one publisher at a time."""
+    """A topic in a Parquet file or folder. It has one publisher at a time.
+
+    Each publication is a numbered segment that notes the topic's extent after it. So neither publishing nor asking
+    for the extent reads a message, and reading a range opens only the segments that can hold it. Files that were
+    there before the first segment belong to the topic too; they are scanned for their extent until it is noted.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, name: str = "posts", partitions: int = 8):
+    def __init__(self, spark: SparkSession, path: str, name: str = "posts", partitions: int = DEFAULT_PARTITIONS):
         self.spark = spark
-        self.path = path
+        self.path = self.address = path
         self.name = name
         self.partitions = partitions
+        self._segments = CommitLog(spark, path, f"{_SEGMENT}/{_SEGMENT_RECORD}")
+
+    def extent(self) -> DataFrame:
+        newest = self._segments.newest()
+        return range_frame(self.spark, newest["extent"]) if newest else super().extent()
 
     def read(self, ranges: DataFrame | None = None) -> DataFrame:
-        messages = self.spark.read.load(self.path, "parquet", MESSAGE_SCHEMA, recursiveFileLookup="true")
-        return messages if ranges is None else _by_ranges(messages, ranges, inside=True)
+        if ranges is None:
+            return self._load([self.path])
+        wanted = _filled(ranges)
+        return _by_ranges(self._load(self._paths_for(wanted)), wanted, inside=True)
 
     def stream(self, checkpoint: str, start: str = EARLIEST) -> DataFrame:
         storage.make_folder(self.spark, self.path)
@@ -108,29 +151,60 @@ class LogTopic(Topic):
         if check_start(start) == EARLIEST:
             return messages
         backlog = FolderTable(self.spark, f"{checkpoint}/backlog")
-        backlog.replace(self.extent(), label="first-start")
-        return _by_ranges(messages, backlog.read(), inside=False)
+        if not backlog.exists():
+            backlog.replace(self.extent())
+        return _by_ranges(messages, _filled(backlog.read()), inside=False)
 
     def publish(self, messages: DataFrame, label: str = "") -> None:
         spread = messages.withColumn("msg_partition", F.pmod(F.xxhash64("msg_sequence"), F.lit(self.partitions)))
-        order = by_time(["msg_partition"], "msg_time", ties=["msg_sequence"])
-        self._append(with_running(spread, order, place=("sum", F.lit(1))), label)
+        self._append(spread, by_time(["msg_partition"], "msg_time", ties=["msg_sequence"]), label)
 
-    def copy_in(self, messages: DataFrame) -> None:
+    def copy_in(self, messages: DataFrame, label: str = "") -> None:
         copies = messages.select("msg_partition", "msg_time", "msg_value", F.col("msg_offset").alias("msg_sequence"))
-        self._append(with_running(copies, by_offset(["msg_partition"], "msg_sequence"), place=("sum", F.lit(1))))
+        self._append(copies, by_offset(["msg_partition"], "msg_sequence"), label)
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.load(paths, "parquet", MESSAGE_SCHEMA, recursiveFileLookup="true")
 
-    def _append(self, placed: DataFrame, label: str = "") -> None:
-        attempt = uuid.uuid4().hex
-        folder = f"{self.path}/segment-{check_label(label) or attempt}"
-        if storage.exists(self.spark, folder):
+    def _segment_path(self, number: int) -> str:
+        return f"{self.path}/{_SEGMENT.format(number)}"
+
+    def _paths_for(self, ranges: Sequence[Range]) -> list[str]:
+        """Extents only grow, so the first and the last segment that matter are found by bisection."""
+        numbers, record = range(self._segments.size()), self._segments.record
+        if not numbers or _reaches_into(record(numbers[-1])["adopted"], ranges):
+            return [self.path]
+        first = bisect_left(numbers, True, key=lambda number: _reaches_into(record(number)["extent"], ranges))
+        last = bisect_left(numbers, True, first, key=lambda number: _reaches_through(record(number)["extent"], ranges))
+        return [self._segment_path(number) for number in numbers[first : last + 1]]
+
+    def _append(self, messages: DataFrame, order: Sequencing, label: str) -> None:
+        if self._segments.find(label):
             return
-        offset = F.col("place")
-        if storage.exists(self.spark, self.path):
-            ends = materialize(self.extent(), "end-offsets")
-            placed = lookup(placed, ends, ["msg_partition"], spread_by=["place"])
+        number = self._segments.size()
+        if number:
+            before = self._segments.record(number - 1)
+        else:
+            adopted = _filled(super().extent()) if storage.exists(self.spark, self.path) else []
+            before = {"adopted": adopted, "extent": adopted}
+
+        # Readers pass over folders that start with an underscore, so they see all of a segment or none of it.
+        draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
+        self._with_offsets(messages, order, before["extent"]).write.parquet(draft)
+        extent = {row[0]: row for row in before["extent"]}
+        for partition, start, end in _extent_of(self._load([draft])).collect():
+            extent[partition] = (partition, extent[partition][1] if partition in extent else start, end)
+        record = {"label": label, "adopted": before["adopted"], "extent": list(extent.values())}
+        storage.write_note(self.spark, f"{draft}/{_SEGMENT_RECORD}", json.dumps(record))
+        self._segments.announce(number, label)
+        storage.move(self.spark, draft, self._segment_path(number))
+
+    def _with_offsets(self, messages: DataFrame, order: Sequencing, extent: Sequence[Range]) -> DataFrame:
+        placed, offset = with_running(messages, order, place=("sum", F.lit(1))), F.col("place")
+        if extent:
+            placed = placed.join(F.broadcast(range_frame(self.spark, extent)), "msg_partition", "left")
             offset += F.zeroifnull("end_offset")
-        segment = placed.select(
+        return placed.select(
             offset.alias("msg_offset"),
             "msg_partition",
             F.lit(self.name).alias("topic"),
@@ -140,6 +214,3 @@ class LogTopic(Topic):
             "msg_value",
             "msg_sequence",
         )
-        # Readers pass over folders that start with an underscore, so they see all of a segment or none of it.
-        segment.write.parquet(f"{self.path}/_{attempt}")
-        storage.move(self.spark, f"{self.path}/_{attempt}", folder)

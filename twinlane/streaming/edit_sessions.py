@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from twinlane.functions.times import MINUTE, shifted, time_span
 from twinlane.operators.joins import filter_by_keys
-from twinlane.operators.ranking import latest_by_key
 from twinlane.operators.sessions import merge_sessions, single_event_sessions
 from twinlane.record import SERVING_KEY
 from twinlane.sources.keyed_table import KeyedTable
@@ -25,7 +24,7 @@ class EditSessions:
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = 30 * MINUTE):
         self.gap = gap
-        self.table = KeyedTable(spark, path, [SERVING_KEY, "first_at"], compact_every=COMPACT_EVERY)
+        self.table = KeyedTable(spark, path, [SERVING_KEY, "first_at"], compact_every=COMPACT_EVERY, null_keys=True)
 
     def job(self, records: DataFrame, horizon: str | None = None) -> StreamJob:
         edits = records.where(F.isnotnull("index")).select("record_id", "sent_at", F.col("index").alias(SERVING_KEY))
@@ -39,8 +38,7 @@ class EditSessions:
         stored = self._within_reach(edits) if self.table.exists() else new.limit(0)
         merged = merge_sessions(new.unionByName(stored), SERVING_KEY, self.gap)
         emptied = stored.withColumn("n_records", F.lit(0))
-        changes = latest_by_key(merged.unionByName(emptied), self.table.key, ["n_records"])
-        self.table.upsert(changes, batch_label(edits, number))
+        self.table.upsert(merged.unionByName(emptied), batch_label(edits, number), order_by=["n_records"])
 
     def _within_reach(self, edits: DataFrame) -> DataFrame:
         earliest, _ = time_span(edits, "sent_at")

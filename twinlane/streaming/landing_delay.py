@@ -10,7 +10,7 @@ from twinlane.operators.joins import filter_by_keys, first_match
 from twinlane.operators.messages import POSITION
 from twinlane.sources.folder_table import FolderTable
 from twinlane.sources.keyed_table import KeyedTable
-from twinlane.sources.scratch import cached, materialized
+from twinlane.sources.scratch import materialized
 from twinlane.streaming.runner import COMPACT_EVERY, StreamJob, batch_label
 
 _MESSAGE = (*POSITION, "digest", "msg_time")
@@ -26,13 +26,14 @@ class LandingTracker:
 
     A stream-stream join would pair every copy of a payload with every other, and would need a watermark to
     report unmatched messages. Instead both streams are reduced to digests and stored. Each micro-batch then
-    decides its own messages, and those stored ones that its uploads could serve, with an as-of join.
+    decides its own messages, and those stored ones that its uploads could serve, with an as-of join. Of the
+    stored rows, only those with one of its digests are shuffled.
     """
 
     def __init__(self, spark: SparkSession, path: str, within: timedelta = DAY, compact_every: int = COMPACT_EVERY):
         self.within = within
-        self.uploads = FolderTable(spark, f"{path}/uploads")
-        self.outcomes = KeyedTable(spark, f"{path}/outcomes", POSITION, compact_every=compact_every)
+        self.uploads = FolderTable(spark, f"{path}/uploads", compact_every=None)
+        self.outcomes = KeyedTable(spark, f"{path}/outcomes", POSITION, compact_every=compact_every, null_keys=True)
 
     def job(self, messages: DataFrame, uploads: DataFrame) -> StreamJob:
         sent = messages.where(F.length("msg_value") > 0).select(*POSITION, "msg_time", _digest("msg_value"))
@@ -59,9 +60,14 @@ class LandingTracker:
             messages = arrived.where(F.isnull("file_path")).select(*_MESSAGE)
             if self.outcomes.exists():
                 messages = messages.unionByName(self.outcomes.read(reopened).select(*_MESSAGE))
-            uploads = self.uploads.read().where(F.col("modified_at").between(earliest, latest))
-            with cached(messages):
-                matched = first_match(messages, uploads, "digest", "msg_time", _UPLOAD_ORDER, within=self.within)
-                self.outcomes.upsert(matched, label)
-        if self.uploads.needs_compaction(self.outcomes.compact_every):
-            self.uploads.replace(self.uploads.read().orderBy(*_UPLOAD_ORDER))
+            stored = self.uploads.read().where(F.col("modified_at").between(earliest, latest))
+            self._decide(messages, filter_by_keys(stored, arrived, ["digest"]), label)
+        if small := self.uploads.writes_to_merge(self.outcomes.compact_every):
+            self.uploads.rewrite(small, self.uploads.read(small).orderBy(*_UPLOAD_ORDER))
+
+    def _decide(self, messages: DataFrame, uploads: DataFrame, label: str) -> None:
+        with materialized(messages.unionByName(uploads, allowMissingColumns=True), self.uploads.spark) as touched:
+            asked = touched.where(F.isnull("file_path")).select(*_MESSAGE)
+            offered = touched.where(F.isnotnull("file_path"))
+            matched = first_match(asked, offered, "digest", "msg_time", _UPLOAD_ORDER, within=self.within)
+            self.outcomes.upsert(matched, label, order_by=["msg_time"])

@@ -48,7 +48,8 @@ class LateRecordRouter:
 
     def _newest_sent(self) -> int | None:
         """The microseconds noted by the last micro-batch that finished."""
-        notes = (storage.read_note(self.spark, f"{self.notes}/{write.label}") for write in self.on_time.writes()[::-1])
+        labels = (write.label for write in self.on_time.history() if write.label)
+        notes = (storage.read_note(self.spark, f"{self.notes}/{label}") for label in labels)
         return json.loads(next(filter(None, notes), "null"))
 
     def read(self) -> DataFrame:

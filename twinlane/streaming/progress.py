@@ -1,5 +1,7 @@
 """A log of what the stream has read."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ class ProgressLog:
             F.count("*").alias("n_messages"),
             F.sum("size").alias("payload_bytes"),
         )
-        before = self.entries.read(self.entries.writes()[-1:])
+        before = self.entries.read(list(islice((write for write in self.entries.history() if write.label), 1)))
         entry = (
             now.join(before.select("msg_partition", "total_messages"), "msg_partition", "full")
             .fillna(0, ["n_messages", "payload_bytes", "total_messages"])

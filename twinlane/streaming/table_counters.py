@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from twinlane.functions.times import or_epoch, time_span
 from twinlane.operators.joins import filter_by_keys, left_join, lookup
 from twinlane.reports.operations import DEADENING, TABLE, VACUUMS, after, last_time, live_rows, write_counters
-from twinlane.sources.folder_table import FolderTable
+from twinlane.sources.folder_table import FolderTable, Write
 from twinlane.sources.keyed_table import KeyedTable
 from twinlane.sources.scratch import cached
 from twinlane.streaming.repeats import drop_repeats
@@ -24,8 +24,8 @@ class TableCounters:
     """
 
     def __init__(self, spark: SparkSession, path: str, compact_every: int = COMPACT_EVERY):
-        self.counters = KeyedTable(spark, f"{path}/counters", TABLE, compact_every=compact_every)
-        self.changes = FolderTable(spark, f"{path}/changes")
+        self.counters = KeyedTable(spark, f"{path}/counters", TABLE, compact_every=compact_every, null_keys=True)
+        self.changes = FolderTable(spark, f"{path}/changes", compact_every=None)
 
     def job(self, ops: DataFrame, horizon: str | None = None) -> StreamJob:
         distinct = drop_repeats(ops.select("op_id", "ts", *TABLE, "op", "n_rows"), ["op_id"], "ts", horizon)
@@ -57,14 +57,14 @@ class TableCounters:
             still_dead = F.when(~F.col("vacuum_moved"), F.col("n_dead_tup"))
             dead = (F.zeroifnull(still_dead) + F.zeroifnull("newly_dead")).alias("n_dead_tup")
             updated = left_join(totals, newly_dead, TABLE).select(*TABLE, *_COUNTERS, "vacuumed_at", dead)
-            self.counters.upsert(updated, label)
-        if self.changes.needs_compaction(self.counters.compact_every):
-            self._compact_changes()
+            self.counters.upsert(updated, label, order_by=_COUNTERS)
+        if small := self.changes.writes_to_merge(self.counters.compact_every):
+            self._merge_changes(small)
 
-    def _compact_changes(self) -> None:
+    def _merge_changes(self, writes: list[Write]) -> None:
         vacuums = self.counters.read().select(*TABLE, "vacuumed_at")
-        still_dead = lookup(self.changes.read(), vacuums, TABLE, spread_by=["op_id"]).where(after("vacuumed_at"))
-        self.changes.replace(still_dead.drop("vacuumed_at").orderBy("ts", "op_id"))
+        still_dead = lookup(self.changes.read(writes), vacuums, TABLE, spread_by=["op_id"]).where(after("vacuumed_at"))
+        self.changes.rewrite(writes, still_dead.drop("vacuumed_at").orderBy("ts", "op_id"))
 
     def _totals(self, ops: DataFrame) -> DataFrame:
         """The new counters and last vacuum of each table in ``ops``, with its dead rows as they were stored."""

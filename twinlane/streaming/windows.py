@@ -23,7 +23,7 @@ class LiveFigures:
     """A streaming aggregate and the keyed table that follows it after each micro-batch."""
 
     def __init__(self, figures: DataFrame, key: Sequence[str], path: str):
-        self.table = KeyedTable(figures.sparkSession, path, key, compact_every=COMPACT_EVERY)
+        self.table = KeyedTable(figures.sparkSession, path, key, compact_every=COMPACT_EVERY, null_keys=True)
         self.job = StreamJob(figures, self._upsert, stateful=True)
 
     def _upsert(self, changed: DataFrame, number: int) -> None:
