@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, read_table
 from tests.samples import message, payload, write_table
 from twinlane.cli import main, open_serving_table, open_topic
 from twinlane.plans.statements import statements
@@ -22,7 +22,8 @@ def run(spark):
 
 def test_from_requests_to_sql_over_both_lanes(spark, run, odd_dir, tmp_path, capsys):
     topic, lake, posts, speed = [tmp_path / name for name in ("topic", "lake", "posts", "speed")]
-    run("ingest", requests=table_path(odd_dir, "post_requests"), topic=topic, quarantine=tmp_path / "quarantine")
+    run("ingest", requests=table_path(odd_dir, "post_requests"), topic=topic, quarantine=tmp_path / "bad", partitions=3)
+    assert open_topic(spark, str(topic)).extent().count() == 3
     run("land", topic=topic, lake=lake, max_offsets=5)
     run("land", topic=topic, lake=lake)
     run("preview", lake=lake, rows=1)
@@ -46,7 +47,10 @@ def test_from_a_replayed_range_to_compacted_files(spark, run, odd_dir, tmp_path)
 def test_metrics_and_named_queries(spark, run, odd_dir, tmp_path):
     inputs = {name: table_path(odd_dir, name) for name in ("table_stats", "server_status")}
     run("metrics", **inputs, specs=table_path(odd_dir, "metric_specs"), target=tmp_path / "metrics")
-    assert_matches_sql(FolderTable(spark, f"{tmp_path}/metrics").read(), SQL["metrics_export_job"], odd_dir)
+    samples = FolderTable(spark, f"{tmp_path}/metrics").read()
+    labels = [spec["column_name"] for spec in read_table(odd_dir, "metric_specs") if spec["kind"] == "LABEL"]
+    assert labels and set(labels) <= set(samples.columns)
+    assert_matches_sql(samples.drop(*labels), SQL["metrics_export_job"], odd_dir)
     run("query", "replication_lag", data_dir=odd_dir, output=tmp_path / "lag", parameters='{"as_of": "2024-03-01"}')
     a_month_later = SQL["replication_lag"].replace("2024-02-01", "2024-03-01")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/lag"), a_month_later, odd_dir)
@@ -65,6 +69,17 @@ def test_the_other_streams_can_share_a_root(spark, run, tmp_path, capsys):
     assert "some title" in capsys.readouterr().out
 
 
+def test_upkeep_takes_the_two_table_locations_and_names_what_it_replaced(spark, run, odd_dir, tmp_path, capsys):
+    tables = {"speed": tmp_path / "speed", "serving": table_path(odd_dir, "serving_posts")}
+    topic = tmp_path / "topic"
+    run("replay", topic=table_path(odd_dir, "topic_messages"), target=topic, start="2024-01-01", end="2025-01-01")
+    run("stream-with-upkeep", topic=topic, checkpoint=tmp_path / "checkpoint", start="earliest", **tables)
+    run("upkeep", **tables)
+    kept = f"SELECT * EXCLUDE (msg_offset) FROM ({SQL['speed_table_upkeep_job']})"
+    assert_matches_sql(FolderTable(spark, str(tables["speed"])).read().drop("msg_offset"), kept, odd_dir)
+    assert capsys.readouterr().out.split() == [str(min(tables["speed"].glob("write-*")))]
+
+
 def test_addresses_choose_the_connector(spark):
     topic = open_topic(spark, "kafka://one.example:9092,two.example:9092/posts")
     assert (topic.options["kafka.bootstrap.servers"], topic.name) == ("one.example:9092,two.example:9092", "posts")

@@ -1,6 +1,7 @@
 """The streaming jobs under crashes, replays and arbitrary arrival order."""
 
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -9,16 +10,18 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.samples import at, frame, message, payload
+from twinlane.jobs import upkeep
 from twinlane.operators.messages import POSITION
 from twinlane.plans.statements import statements
 from twinlane.plans.streams import queries
 from twinlane.record import SERVING_COLUMNS
 from twinlane.sources import scratch, storage
+from twinlane.sources.commit_log import CommitLog
 from twinlane.sources.datasets import load
 from twinlane.sources.folder_table import FolderTable
 from twinlane.sources.lake import Lake, Layout
 from twinlane.sources.topic import EARLIEST, LogTopic
-from twinlane.streaming import speed, windows
+from twinlane.streaming import landing_delay, speed, windows
 from twinlane.streaming.edit_sessions import EditSessions
 from twinlane.streaming.landing_delay import LandingTracker
 from twinlane.streaming.lateness import LateRecordRouter
@@ -126,6 +129,23 @@ def test_appending(odd_dir, shuffled, table):
     assert_matches_sql(table("speed").read(), SQL["stream_append_job"], odd_dir)
 
 
+def test_upkeep_survives_stops_merges_files_and_expires_its_own(spark, odd_dir, shuffled, table, monkeypatch):
+    replay, serving = shuffled("topic_messages"), load(spark, odd_dir, "serving_posts")
+    run_with_a_crash(lambda: upkeep.kept_up_speed_lane(replay.stream(), table("speed"), lambda: serving, 2), replay)
+    kept_up, before = table("speed"), rows_of(table("speed").read())
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(CommitLog, "commit", lambda *_: 1 / 0)
+        upkeep.keep_up_speed_table(kept_up, serving, timedelta(0))
+    assert_rows(kept_up.read(), before)
+
+    leftovers = []
+    for _ in range(2):
+        upkeep.keep_up_speed_table(kept_up, serving, timedelta(0))
+        assert_matches_sql(kept_up.read(), SQL["speed_table_upkeep_job"], odd_dir)
+        leftovers.append(kept_up.superseded())
+    assert len(kept_up.read().inputFiles()) == 1 and leftovers[0] == leftovers[1]
+
+
 def test_validating(spark, odd_dir, shuffled, table):
     replay = shuffled("topic_messages")
     run_with_a_crash(lambda: speed.validating_lane(replay.stream(), table("good"), table("bad")), replay)
@@ -222,6 +242,23 @@ def test_matching_two_streams(spark, odd_dir, tmp_path, shuffled, compact_every)
     assert_matches_sql(tracker().read(), SQL["stream_landing_delay"], odd_dir)
 
 
+def test_only_the_uploads_that_a_micro_batch_touches_are_matched(spark, tmp_path, monkeypatch):
+    offered, first_match = [], landing_delay.first_match
+
+    def count_uploads(messages, uploads, *arguments, **options):
+        offered.append(uploads.count())
+        return first_match(messages, uploads, *arguments, **options)
+
+    monkeypatch.setattr(landing_delay, "first_match", count_uploads)
+    files = frame(spark, [(f"{n}.json", at("2024-01-22", hours=1), payload(n)) for n in range(50)], "lake_files")
+    uploads = Replay(files, F.lit(0), f"{tmp_path}/uploads")
+    messages = Replay(frame(spark, [message(0, payload(7))], "topic_messages"), F.lit(1), f"{tmp_path}/m", opening_wave=0)
+    tracker = LandingTracker(spark, f"{tmp_path}/state")
+    messages.run(tracker.job(messages.stream(), uploads.stream()), [uploads])
+    assert offered == [50, 1]
+    assert_rows(tracker.read(), [(0, 0, "7.json", 3600.0)])
+
+
 def test_single_files_are_picked_up_once_as_they_arrive(spark, tmp_path, table):
     job = speed.lake_follower(Lake(spark, f"{tmp_path}/lake", Layout.FILES).stream(), table("posts"), table("bad"))
     # The cut-off upload is made up for the test.

@@ -6,11 +6,12 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinlane.jobs import batch, compaction, ingest, landing, metrics_export
+from twinlane.jobs import archive, batch, compaction, ingest, landing, metrics_export, upkeep
 from twinlane.plans.registry import named_queries
 from twinlane.record import SERVING_COLUMNS, SERVING_KEY, SERVING_SCHEMA
 from twinlane.session import build_session
@@ -21,7 +22,7 @@ from twinlane.sources.jdbc import JdbcTable
 from twinlane.sources.kafka import KafkaTopic
 from twinlane.sources.keyed_table import KeyedTable
 from twinlane.sources.lake import Lake, Layout, read_json_lake
-from twinlane.sources.topic import EARLIEST, LATEST, LogTopic, Topic
+from twinlane.sources.topic import DEFAULT_PARTITIONS, EARLIEST, LATEST, LogTopic, Topic
 from twinlane.streaming import speed
 from twinlane.streaming.progress import ProgressLog
 from twinlane.streaming.repeats import resend_filter
@@ -31,15 +32,17 @@ from twinlane.streaming.windows import hourly_categories
 _TOPIC = "folder of a topic log, or kafka://SERVERS/NAME"
 _TABLE = "folder of a keyed table, or cassandra://KEYSPACE/TABLE"
 _LABEL = "name of this run; repeating a run under the same label adds nothing"
+_PARTITIONS = "how many partitions of a topic log the messages are spread over"
+_WRITTEN = "keyed or Parquet table of posts with id_index and written_at"
 _INTERVAL = "such as '30 seconds'; without it the job catches up and ends"
 _OUTPUT = "new folder for the result; without it the first rows are shown"
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def open_topic(spark: SparkSession, address: str, partitions: int = DEFAULT_PARTITIONS) -> Topic:
     parts = urlsplit(address)
     if parts.scheme == "kafka":
         return KafkaTopic(spark, parts.netloc, parts.path.lstrip("/"))
-    return LogTopic(spark, address)
+    return LogTopic(spark, address, partitions=partitions)
 
 
 def open_serving_table(spark: SparkSession, address: str) -> KeyedTable | CassandraTable:
@@ -58,12 +61,13 @@ def open_speed_table(spark: SparkSession, address: str) -> speed.SpeedTable:
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Publish valid requests to the topic and quarantine the rest."""
     requests, quarantine = spark.read.parquet(args.requests), FolderTable(spark, args.quarantine)
-    ingest.ingest_requests(requests, open_topic(spark, args.topic), quarantine, args.label)
+    ingest.ingest_requests(requests, open_topic(spark, args.topic, args.partitions), quarantine, args.label)
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Copy the offsets between two times to another topic."""
-    ingest.replay_range(open_topic(spark, args.topic), open_topic(spark, args.target), args.start, args.end)
+    source, target = open_topic(spark, args.topic), open_topic(spark, args.target)
+    ingest.replay_range(source, target, args.start, args.end, args.label)
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
@@ -94,7 +98,12 @@ def _batch(spark: SparkSession, args: Namespace) -> None:
 
 def _batch_lane(spark: SparkSession, args: Namespace) -> None:
     """Take requests through topic and lake into a catalog table."""
-    batch.run_batch_lane(spark.read.parquet(args.requests), args.root, args.table_name, args.label)
+    batch.run_batch_lane(spark.read.parquet(args.requests), args.root, args.table_name, args.label, args.partitions)
+
+
+def _append_weeks(spark: SparkSession, args: Namespace) -> None:
+    """Append archived records to a keyed table, one load per week."""
+    archive.append_by_week(spark.read.parquet(args.records), archive.weekly_posts(spark, args.table))
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -108,6 +117,26 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     speed.start_speed_lane(topic, table, args.mode, args.checkpoint, args.start, args.interval).awaitTermination()
 
 
+def _written_posts(spark: SparkSession, path: str) -> DataFrame:
+    table = KeyedTable(spark, path, [SERVING_KEY])
+    return table.read() if table.exists() else spark.read.parquet(path)
+
+
+def _upkeep(spark: SparkSession, args: Namespace) -> None:
+    """Remove covered rows from the speed table, merge its files and print the replaced folders."""
+    table = FolderTable(spark, args.speed)
+    upkeep.keep_up_speed_table(table, _written_posts(spark, args.serving))
+    print(*table.superseded(), sep="\n")
+
+
+def _stream_with_upkeep(spark: SparkSession, args: Namespace) -> None:
+    """Append the topic's messages to the speed table and keep it up between micro-batches."""
+    messages, table = open_topic(spark, args.topic).stream(args.checkpoint, args.start), FolderTable(spark, args.speed)
+    grace = None if args.expire_after is None else timedelta(minutes=args.expire_after)
+    job = upkeep.kept_up_speed_lane(messages, table, lambda: _written_posts(spark, args.serving), args.every, grace)
+    job.start(args.checkpoint, args.interval).awaitTermination()
+
+
 _WATCHERS: dict[str, Callable[[SparkSession, DataFrame, str], StreamJob]] = {
     "validate": lambda spark, messages, root: speed.validating_lane(
         messages, FolderTable(spark, f"{root}/accepted"), FolderTable(spark, f"{root}/quarantine")
@@ -142,6 +171,8 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
         "lake": lambda path: read_json_lake(spark, path),
     }
     views = {name: read(getattr(args, name)) for name, read in readers.items() if getattr(args, name)}
+    if any(len(set(map(str.lower, view.columns))) < len(view.columns) for view in views.values()):
+        spark.conf.set("spark.sql.caseSensitive", "true")
     _emit(query_table(spark, args.statement, **views), args.output)
 
 
@@ -178,8 +209,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command("ingest", _ingest, requests="Parquet table of requests", topic=_TOPIC, quarantine="folder")
     sub.add_argument("--label", default="", help=_LABEL)
+    sub.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS, help=_PARTITIONS)
 
-    command("replay", _replay, topic=_TOPIC, target=_TOPIC, start="ISO time, included", end="ISO time, excluded")
+    sub = command("replay", _replay, topic=_TOPIC, target=_TOPIC, start="ISO time, included", end="ISO time, excluded")
+    sub.add_argument("--label", default="", help="a new name for this run, to copy a range for a second time")
 
     sub = command("land", _land, topic=_TOPIC, lake="folder")
     sub.add_argument("--max-offsets", type=int, help="per partition; the rest is left to later runs")
@@ -198,6 +231,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command("batch-lane", _batch_lane, requests="Parquet table of requests", root="folder", table_name="SQL name")
     sub.add_argument("--label", default="", help=_LABEL)
+    sub.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS, help=_PARTITIONS)
+
+    command("append-weeks", _append_weeks, records="Parquet table of archived records", table="folder")
 
     sub = command("compact", _compact, lake="folder", target="folder")
     sub.add_argument("--layout", choices=[Layout.FILES.value, Layout.PACKED.value], default=Layout.FILES.value)
@@ -209,6 +245,16 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--start", choices=[EARLIEST, LATEST], default=LATEST, help="matters at the first start only")
     sub.add_argument("--interval", help=_INTERVAL)
 
+    command("upkeep", _upkeep, speed="folder that stream-with-upkeep writes", serving=_WRITTEN)
+
+    sub = command(
+        "stream-with-upkeep", _stream_with_upkeep, topic=_TOPIC, speed="folder", serving=_WRITTEN, checkpoint="folder"
+    )
+    sub.add_argument("--every", type=int, default=120, help="micro-batches between two upkeeps")
+    sub.add_argument("--expire-after", type=float, help="minutes until this run removes files it has replaced")
+    sub.add_argument("--start", choices=[EARLIEST, LATEST], default=LATEST, help="matters at the first start only")
+    sub.add_argument("--interval", help=_INTERVAL)
+
     sub = command("watch", _watch, topic=_TOPIC, root="folder for the job's tables and checkpoint")
     sub.add_argument("job", choices=_WATCHERS)
     sub.add_argument("--interval", help=_INTERVAL)
@@ -220,7 +266,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("statement")
     sub.add_argument("--posts", help=_TABLE)
     sub.add_argument("--speed", help="folder of a speed table")
-    sub.add_argument("--lake", help="folder of one-object JSON files, read with an inferred schema")
+    sub.add_argument("--lake", help="folder of a lake in any layout, read with an inferred schema")
     sub.add_argument("--output", help=_OUTPUT)
 
     sub = command("query", _query, data_dir="folder of the standard tables")

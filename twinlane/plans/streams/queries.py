@@ -1,8 +1,11 @@
 """The streaming jobs, each run over the history of its input and stopped and resumed between micro-batches."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinlane.jobs import upkeep
 from twinlane.operators.joins import lookup
 from twinlane.operators.messages import POSITION, payload_bytes
 from twinlane.record import SERVING_COLUMNS, SERVING_KEY, SERVING_SCHEMA
@@ -77,6 +80,18 @@ def stream_from_latest_job(spark: SparkSession, data_dir: str, first_start: str
     return table.read()
 
 
+def speed_table_upkeep_job(spark: SparkSession, data_dir: str, expire: bool = False) -> DataFrame:
+    """Stream the topic into the speed table, with upkeep on the way and at the end, and return what is left.
+
+    That is every message which the stored posts do not cover yet. ``expire`` also removes the replaced files.
+    """
+    replay, serving = _replay(spark, data_dir, "topic_messages", "msg_time"), load(spark, data_dir, "serving_posts")
+    table, expire_after = _output(replay, "speed"), timedelta(0) if expire else None
+    replay.run(upkeep.kept_up_speed_lane(replay.stream(), table, lambda: serving, _WAVES - 1, expire_after))
+    upkeep.keep_up_speed_table(table, serving, expire_after)
+    return table.read()
+
+
 def stream_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per daily micro-batch and partition with its offsets, volume and running total.
 
