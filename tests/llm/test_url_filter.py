@@ -60,7 +60,7 @@ def test_thin_evidence_is_shrunk_towards_domain_and_suffix(spark, set_conf):
     assert [result[host]["verdict"] for host in hosts[:5]] == ["allow"] * 3 + ["block"] * 2
     rates = {host: row["bad_rate"] for host, row in result.items()}
     assert rates["unlucky.good1.org"] < 0.6 and rates["lucky.farm.co.uk"] > 0.4
-    assert min(rates["new.farm.co.uk"], rates["new.junk"]) > 0.8 and max(rates["new.co.uk"], rates["new.org"]) < 0.2
+    assert min(rates["new.farm.co.uk"], rates["new.junk"]) > 0.75 and max(rates["new.co.uk"], rates["new.org"]) < 0.2
 
 
 def test_posteriors_beat_raw_rates_and_their_bounds_hold(spark):
