@@ -49,8 +49,8 @@ def test_the_automaton_finds_every_window_and_the_longest_match(words, items, wi
 @pytest.mark.parametrize("block_bytes", [1 << 20, 500])
 def test_odd_items_and_texts_in_one_block_or_several(spark, block_bytes):
     rng = random.Random(0)
-    items = [(1, ITEM), (1, ITEM), (10, ITEM.upper()), (2, "ONE"), (3, None), (4, "?!"), (None, "two spaces"), (9, "ärger")]
-    items += [(20 + seed, prose(seed, 30)) for seed in range(6)]
+    items = [(1, ITEM), (1, ITEM), (10, ITEM.upper()), (2, "ONE"), (3, None), (4, "?!"), (None, "two spaces")]
+    items += [(9, "ärger"), *((20 + seed, prose(seed, 30)) for seed in range(6))]
     texts = [*ODD_TEXTS, ITEM, ITEM, ITEM.replace(" ", "-_"), ITEM[3:], f"{prose(9, 50_000)} {ITEM}"]
     texts += [" ".join(prose(rng.randrange(8), rng.randrange(40)) for _ in range(4)) for _ in range(20)]
     result = mark_contamination(documents(spark, texts), benchmark(spark, items), block_bytes=block_bytes)

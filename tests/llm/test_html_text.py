@@ -67,7 +67,7 @@ def test_lists_and_tables(page, text):
         "<div style='visibility:hidden'>x<b style='visibility:visible'>seen</b></div>",
         "<p class='a b'>x<p id=c>x<p class=a>seen<style>/* } */ .a.b, #c {display:none}</style>",
         "<style>p.a{display:block} p{display:none} @media print{p.a{display:none}}</style><p>x<p class=a>seen",
-        "<style>i{display:none!important} b{display:none}</style><i style=display:inline>x</i><b style=display:inline>seen",
+        "<style>i{display:none!important} b{display:none}</style><i style=display:flex>x</i><b style=display:flex>seen",
         "<style media=print>p{display:none}</style><p>seen",
         "<details><summary>seen</summary>x<p>x</details><dialog>x</dialog>",
         "<svg><desc/><text>seen</text></svg><!-- x",

@@ -93,7 +93,7 @@ def test_a_large_group_of_near_copies_is_split_and_takes_linear_work(spark):
 
 def test_dropping_keeps_one_row_of_each_group_and_all_columns(spark):
     text, other = prose(6, 200), prose(7, 200)
-    rows = [(5, text), (5, text), (9, edited(text, 1, 0)), (9, edited(text, 1, 0)), (7, text), (8, other), (8, prose(8))]
+    rows = [(5, text), (9, edited(text, 1, 0))] * 2 + [(7, text), (8, other), (8, prose(8))]
     rows += [(None, text), (1, None), (2, None)]
     schema = "doc_id bigint, text string, row string, `label.kept` map<string, int>"
     docs = spark.createDataFrame([(*row, "mine", {"a": 1}) for row in rows], schema)

@@ -40,7 +40,8 @@ def test_the_query_places_every_document_without_python(spark, corpus_dir, corpu
 
 
 def test_a_ninth_shard_takes_an_even_share_from_each_of_eight(spark):
-    moved = {pair: count for pair, count in moves(spark, regular_tree(8), regular_tree(9)).items() if pair[0] != pair[1]}
+    pairs = moves(spark, regular_tree(8), regular_tree(9))
+    moved = {(old, new): count for (old, new), count in pairs.items() if old != new}
     assert moved == {(old, 8): pytest.approx(KEYS / 72, rel=0.12) for old in range(8)}
 
 

@@ -73,22 +73,23 @@ def test_posteriors_beat_raw_rates_and_their_bounds_hold(spark):
             rows += [(site, rng.random() < truth[site]) for _ in range(rng.randint(1, 12))]
     result = site_reputation(spark.createDataFrame(rows, "site string, bad boolean")).toPandas()
     actual = result["site"].map(truth)
-    shrunk, raw = (np.mean((rate - actual) ** 2) for rate in (result["bad_rate"], result["n_bad"] / result["n_labelled"]))
-    assert shrunk < 0.45 * raw
+    raw_rate = result["n_bad"] / result["n_labelled"]
+    assert np.mean((result["bad_rate"] - actual) ** 2) < 0.45 * np.mean((raw_rate - actual) ** 2)
     assert np.mean(actual >= result["bad_rate_bound"]) >= 0.95 and np.mean(result["bad_rate_bound"] > 0.1) > 0.1
 
 
 def test_the_spread_among_siblings_is_recovered(spark):
     rng = np.random.default_rng(0)
     sizes = rng.integers(1, 60, 6000)
-    rows = zip((np.arange(6000) % 40).tolist(), map(float, sizes), map(float, rng.binomial(sizes, rng.beta(1, 3, 6000))))
+    bad = rng.binomial(sizes, rng.beta(1, 3, 6000))
+    rows = zip((np.arange(6000) % 40).tolist(), map(float, sizes), map(float, bad))
     nodes = spark.createDataFrame(list(rows), "domain int, pages double, bad double")
     assert host_reputation._correlation_among_siblings(nodes, "domain") == pytest.approx(1 / (1 + 3 + 1), abs=0.02)
 
 
 def test_pages_are_labelled_by_their_text_and_url(spark):
     good = f"<p>{prose(1)}"
-    rows = [("http://a.org/1", good), ("http://b.org/", "<p>$$$"), ("http://casino-c.org/", good), ("http://d.org/", None)]
-    rows.append(("http://e.org/roads", good))
+    rows = [("http://a.org/1", good), ("http://b.org/", "<p>$$$"), ("http://casino-c.org/", good)]
+    rows += [("http://d.org/", None), ("http://e.org/roads", good)]
     labelled = label_pages(spark.createDataFrame(rows, "url string, html string"))
     assert column(labelled, "bad", "url") == [False, True, True, None, False]
