@@ -110,12 +110,13 @@ def test_a_log_carries_on_from_the_files_that_it_finds(spark, tmp_path):
     for text in ("first", "second"):
         topic.copy_in(frame(spark, [message(0, text)], "topic_messages"))
     assert_rows(topic.extent(), [(0, 7, 12)])
-    for start, end, expected in [(8, 11, [b"old", b"first"]), (10, 11, [b"first"]), (11, 99, [b"second"]), (12, 13, [])]:
+    for start, end, *expected in [(8, 11, b"old", b"first"), (10, 11, b"first"), (11, 99, b"second"), (12, 13)]:
         assert_rows(topic.read(frame(spark, [(0, start, end)], RANGE_SCHEMA)).select("msg_value"), zip(expected))
 
 
 def test_repeating_a_replay_adds_nothing(spark, odd_dir, tmp_path):
-    source, target, counts = LogTopic(spark, table_path(odd_dir, "topic_messages")), LogTopic(spark, f"{tmp_path}/t"), []
+    source, target = LogTopic(spark, table_path(odd_dir, "topic_messages")), LogTopic(spark, f"{tmp_path}/copy")
+    counts = []
     for label in ("", "", "again"):
         replay_range(source, target, "2024-01-01", "2025-01-01", label)
         counts.append(target.read().count())

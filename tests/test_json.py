@@ -85,11 +85,10 @@ def test_fields_without_a_schema_match_python(spark):
     assert_rows(explode_fields(frame(spark, [message(*pair) for pair in enumerate(texts)], "topic_messages")), expected)
 
 
-OUTSIZED = ['"deep": ' + "[" * 5000 + "]" * 5000, f'"{"é:" * 30_000}" : {{"{"n" * 60_000}": 1}}', '"n": ' + "9" * 150_000]
-
-
 def test_a_request_is_valid_whatever_the_size_of_its_extras(spark):
-    bodies = [f"{payload(7, title=1.5)[:-1]}, {extra}}}" for extra in OUTSIZED]
+    long_name = "é:" * 30_000
+    extras = ['"deep": ' + "[" * 5000 + "]" * 5000, f'"{long_name}" : {{"{long_name}": 1}}', '"n": ' + "9" * 150_000]
+    bodies = [f"{payload(7, title=1.5)[:-1]}, {extra}}}" for extra in extras]
     texts = [*bodies, *(body[:-2] + ",}" for body in bodies)]
     checked = validate_records(frame(spark, list(enumerate(texts)), "id int, body string"), F.col("body"))
     assert_rows(checked.where("is_valid").select("id", "index", "title"), [(n, 7, "1.5") for n in range(3)])

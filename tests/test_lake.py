@@ -68,8 +68,8 @@ def test_every_record_comes_back_under_the_schema_of_all(spark, tmp_path, monkey
 
 
 def test_a_declared_schema_is_used_and_unreadable_files_keep_their_row(spark, tmp_path):
-    path = write_files(tmp_path, {"0.json": '{"n": 1, "x": 2}', "1.json": '{"n": "x"}', "2.json": '{\n"n": 3', "3.json": ""})
-    table = read_json_lake(spark, path, "n int").select("n", f"{ORIGIN}.unreadable")
+    files = {"0.json": '{"n": 1, "x": 2}', "1.json": '{"n": "x"}', "2.json": '{\n"n": 3', "3.json": ""}
+    table = read_json_lake(spark, write_files(tmp_path, files), "n int").select("n", f"{ORIGIN}.unreadable")
     assert_rows(table, [(1, None), (None, None), (None, '{\n"n": 3'), (None, "")])
 
 

@@ -252,7 +252,8 @@ def test_only_the_uploads_that_a_micro_batch_touches_are_matched(spark, tmp_path
     monkeypatch.setattr(landing_delay, "first_match", count_uploads)
     files = frame(spark, [(f"{n}.json", at("2024-01-22", hours=1), payload(n)) for n in range(50)], "lake_files")
     uploads = Replay(files, F.lit(0), f"{tmp_path}/uploads")
-    messages = Replay(frame(spark, [message(0, payload(7))], "topic_messages"), F.lit(1), f"{tmp_path}/m", opening_wave=0)
+    sent = frame(spark, [message(0, payload(7))], "topic_messages")
+    messages = Replay(sent, F.lit(1), f"{tmp_path}/messages", opening_wave=0)
     tracker = LandingTracker(spark, f"{tmp_path}/state")
     messages.run(tracker.job(messages.stream(), uploads.stream()), [uploads])
     assert offered == [50, 1]

@@ -1,3 +1,3 @@
 """Batch and streaming ELT for social-media posts on Spark, with monitoring of the databases it feeds."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
