@@ -13,7 +13,7 @@ from twinlane.llm.near_duplicates import find_near_duplicates
 from twinlane.llm.quality_classifier import score_quality, train_quality_classifier
 from twinlane.llm.quality_rules import BASE_RULES, apply_quality_rules
 from twinlane.llm.segments import tokenizer_file
-from twinlane.llm.sentence_pieces import decode_pieces, encode_pieces
+from twinlane.llm.sentence_pieces import round_trip_pieces
 from twinlane.llm.sharding import regular_tree, shard_manifest, shard_of
 from twinlane.llm.tables import load
 from twinlane.llm.token_counts import count_tokens
@@ -37,8 +37,7 @@ URL_RULES = (
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, the text that they decode to, and whether that is the original."""
-    model = tokenizer_file(PIECE_MODEL)
-    return decode_pieces(encode_pieces(_texts(spark, data_dir), model), model).select(
+    return round_trip_pieces(_texts(spark, data_dir), tokenizer_file(PIECE_MODEL)).select(
         "doc_id",
         F.size("piece_ids").cast("long").alias("n_pieces"),
         "piece_ids",

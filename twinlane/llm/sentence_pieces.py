@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding of a corpus. ``piece_transducer`` describes the method."""
 
 import re
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,17 @@ def decode_pieces(docs: DataFrame, model_path: str, piece_ids: str = "piece_ids"
     return with_fields(docs, F.struct(decoded.alias("decoded")))
 
 
+def round_trip_pieces(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
+    """``encode_pieces`` and then ``decode_pieces``, with one Python worker per task instead of two."""
+    both = partial(_encode_and_decode, _compile(model_path), PieceDecoder(read_model(model_path)))
+    return with_fields(docs, map_batches(docs.sparkSession, both, utf8(text), "piece_ids array<int>, decoded string"))
+
+
+def _encode_and_decode(transducer: PieceTransducer, decoder: "PieceDecoder", texts: pa.Array) -> pa.Array:
+    ids = transducer.encode_batch(texts)
+    return pa.StructArray.from_arrays([ids, decoder.decode_batch(ids)], ["piece_ids", "decoded"])
+
+
 @lru_cache(maxsize=4)
 def _compile(model_path: str) -> PieceTransducer:
     return PieceTransducer(read_model(model_path))

@@ -18,8 +18,9 @@ from twinlane.llm.columns import text_or_empty
 from twinlane.sources import storage
 from twinlane.sources.scratch import new_folder
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts = weakref.WeakSet()
 
 
@@ -46,8 +47,11 @@ def map_batches(
     """``function`` applied to ``values``, at most ``SLICE_BYTES`` or else one value at a time.
 
     The function is broadcast with the model it is bound to, so a worker loads that once and keeps its caches.
+    Unless the session has chosen a size for Arrow batches it gets this one, since a task holds several at a time.
     """
     ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
     shared = spark.sparkContext.broadcast(function)
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
