@@ -1,13 +1,12 @@
 """Small corpora for the tests. All texts here are made up."""
 
 import random
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
-import twinlane.llm
 from tests.compare import assert_rows
+from twinlane.llm.statements import statement
 from twinlane.llm.tables import SCHEMAS
 from twinlane.sources.datasets import table_path
 
@@ -64,5 +63,5 @@ def assert_matches_sql(result, name, data_dir):
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.read_parquet(table_path(data_dir, table)).create_view(table)
-        expected = pa.table(connection.sql((Path(twinlane.llm.__file__).parent / f"{name}.sql").read_text()))
+        expected = pa.table(connection.sql(statement(name)))
     assert_rows(result.select(expected.column_names), expected)

@@ -1,5 +1,6 @@
 import random
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.samples import ODD_TEXTS, by_id, column, documents, prose
-from twinlane.llm import queries
+from twinlane.llm import piece_transducer, queries
 from twinlane.llm.piece_model import read_model
 from twinlane.llm.piece_transducer import PieceTransducer
 from twinlane.llm.segments import tokenizer_file
@@ -25,7 +26,13 @@ def transducer():
 
 
 def encode(transducer, texts):
-    return transducer.encode_batch(pa.array([text.encode() for text in texts], pa.binary())).to_pylist()
+    """The ids, which must be the same whether inputs are searched in step or alone."""
+    batch, found = pa.array([text.encode() for text in texts], pa.binary()), []
+    for alone in (0, 10**6):
+        with patch.multiple(piece_transducer, _LONG_BYTES=0, _SEARCHED_ALONE=alone):
+            found.append(transducer.encode_batch(batch).to_pylist())
+    assert found[0] == found[1]
+    return found[0]
 
 
 def variant(tmp_path, fields):
@@ -44,7 +51,7 @@ def test_the_query_gives_the_librarys_ids_and_decodes_them(spark, corpus_dir, co
 
 
 def test_odd_and_very_long_texts(spark):
-    texts = [*ODD_TEXTS, prose(1, 2000) * 700, "ab" * 10_000]
+    texts = [*ODD_TEXTS, prose(1, 2000) * 700, "ab" * 150_000]
     result = decode_pieces(encode_pieces(documents(spark, texts), MODEL), MODEL)
     for doc_id, row in by_id(result).items():
         assert row["piece_ids"] == LIBRARY.encode(texts[doc_id] or "")
@@ -61,13 +68,15 @@ def test_a_unigram_model_takes_the_path_of_greatest_probability(tmp_path):
     path = variant(tmp_path, b"\x12\x02\x18\x01")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     words = prose(3, 300).split()
+    scores = {library.id_to_piece(number): library.get_score(number) for number in range(259, len(library))}
 
-    def log_probability(ids):
-        return sum(map(library.get_score, ids))
+    def best_of_all_cuts(text):
+        cuts = (cut for cut in range(1, len(text) + 1) if text[:cut] in scores)
+        return max((scores[text[:cut]] + best_of_all_cuts(text[cut:]) for cut in cuts), default=0)
 
     found = encode(PieceTransducer(read_model(path)), words)
     assert library.decode(found) == words
-    assert list(map(log_probability, found)) == list(map(log_probability, library.encode(words)))
+    assert [sum(map(library.get_score, ids)) for ids in found] == [best_of_all_cuts(f"▁{word}") for word in words]
     assert found != LIBRARY.encode(words)
 
 

@@ -8,7 +8,8 @@ Documents that agree in a band of their signatures share a bucket. The pairs of
    others. So every candidate pair is either compared or already connected, and nothing is capped.
 
 Both steps work on cells of bounded size (``candidate_cells``). Only signatures travel at first; texts are fetched
-for the documents that survive the pruning.
+for the documents that survive the pruning. Buckets and copies are counted by partial aggregates, and the joins
+back to their members have both sides shuffled, so that adaptive execution splits the hot ones.
 """
 
 from pyspark.sql import Column, DataFrame

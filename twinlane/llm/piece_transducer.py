@@ -10,11 +10,14 @@ The pieces of a text are the output of the shortest path through ``text ∘ norm
   grammar, whose state is the last piece, gives all other neighbours infinite weight.
 """
 
-from collections.abc import Mapping
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from twinlane.llm.piece_model import Kind, Piece, PieceModel
 from twinlane.llm.segments import flat_bytes, split_segments
@@ -22,6 +25,8 @@ from twinlane.llm.segments import flat_bytes, split_segments
 _UNKNOWN_PENALTY = 10.0
 _INPUTS_PER_SEARCH = 16_384
 _MEMO_SLOTS = 1_048_573
+# A step over arrays costs as much as about 20 plain ones, so up to that many inputs of great length go alone.
+_LONG_BYTES, _SEARCHED_ALONE = 200, 20
 
 
 class PieceTransducer:
@@ -45,13 +50,39 @@ class PieceTransducer:
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         """The piece ids of each text. No arc crosses from one segment to the next, so each is searched alone."""
         distinct, codes, bounds = split_segments(self._normaliser.apply(texts))
-        firsts = range(0, max(len(distinct), 1), _INPUTS_PER_SEARCH)
-        paths = pa.concat_arrays([self._shortest_paths(distinct.slice(first, _INPUTS_PER_SEARCH)) for first in firsts])
-        in_text_order = paths.take(codes)
+        sizes = pc.binary_length(distinct).to_numpy()
+        long = np.flatnonzero(sizes > _LONG_BYTES)
+        alone = long[np.argsort(-sizes[long])[:_SEARCHED_ALONE]]
+        together = np.delete(np.arange(len(distinct)), alone)
+
+        paths = [pa.array(map(self._shortest_path, distinct.take(alone).to_pylist()), pa.list_(pa.int32()))]
+        for first in range(0, len(together), _INPUTS_PER_SEARCH):
+            paths.append(self._shortest_paths(distinct.take(together[first : first + _INPUTS_PER_SEARCH])))
+        places = np.argsort(np.concatenate([alone, together]), kind="stable")
+        in_text_order = pa.concat_arrays(paths).take(places[codes])
         return pa.ListArray.from_arrays(in_text_order.offsets.take(bounds), in_text_order.values)
 
+    def _shortest_path(self, data: bytes) -> list[int]:
+        """Viterbi search of one input, which has a node before each byte and one at its end."""
+        forbids = lru_cache(_MEMO_SLOTS // 8)(self._grammar.forbids if self._grammar else lambda left, right: False)
+        distance, last_piece = [0.0] + [np.inf] * len(data), [self._unknown] * (len(data) + 1)
+        for origin, byte in enumerate(data):
+            fallback = (origin + 1, self._fallback_ids.item(byte), self._fallback_weights.item(byte))
+            spelt = ((end, piece, self._weights.item(piece)) for end, piece in self._lexicon.pieces_at(data, origin))
+            for target, piece, weight in (fallback, *spelt):
+                weight += distance[origin]
+                if weight < distance[target] and not forbids(last_piece[origin], piece):
+                    distance[target], last_piece[target] = weight, piece
+        path, node = [], len(data)
+        while node:
+            piece = last_piece[node]
+            if piece != self._unknown or path[-1:] != [piece]:
+                path.append(piece)
+            node -= self._sizes.item(piece)
+        return path[::-1]
+
     def _shortest_paths(self, inputs: pa.Array) -> pa.ListArray:
-        """Viterbi search of all ``inputs`` in step. An input has a node before each byte and one at its end."""
+        """The same search for many ``inputs`` in step, one byte of each at a time."""
         data, offsets = flat_bytes(inputs)
         symbols = np.insert(data, offsets[1:], 0)
         starts = offsets[:-1] + np.arange(len(inputs))
@@ -131,6 +162,16 @@ class Lexicon:
         slots = self._bases[states] + symbols
         return self._targets[slots] * (self._sources[slots] == states)
 
+    def pieces_at(self, data: bytes, start: int) -> Iterator[tuple[int, int]]:
+        """The end and the id of each piece that ``data`` spells from ``start`` on."""
+        state = self.START
+        for at in range(start, len(data)):
+            slot = self._bases.item(state) + data[at]
+            if self._sources.item(slot) != state or (state := self._targets.item(slot)) == self.DEAD:
+                return
+            if (piece := self.outputs.item(state)) >= 0:
+                yield at + 1, piece
+
 
 class MergeGrammar:
     """Which pieces can be neighbours in the output of BPE.
@@ -171,6 +212,20 @@ class MergeGrammar:
         self._merge_pairs, self._merge_scores = map(np.array, zip(*merges, (self._size**2, -np.inf)))
         self._memo = np.full(_MEMO_SLOTS, -1)
 
+    def forbids(self, left: int, right: int) -> bool:
+        """Whether merging would not leave ``right`` after ``left``. Of equal scores, the leftmost comes first."""
+        in_left, in_right = self._first_step.item(left), self._first_step.item(right)
+        while True:
+            facing = self._right_end.item(in_left) * self._size + self._left_end.item(in_right)
+            found = bisect_left(self._merge_pairs.data, facing)
+            across = self._merge_scores.item(found) if self._merge_pairs.item(found) == facing else -np.inf
+            left_score, right_score = self._next_score.item(in_left), self._next_score.item(in_right)
+            if left_score < across >= right_score:
+                return True
+            if left_score == right_score == -np.inf:
+                return False
+            in_left, in_right = (in_left + 1, in_right) if left_score >= right_score else (in_left, in_right + 1)
+
     def weights(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """0 where ``right`` may follow ``left``, else infinity. A memo of fixed size holds pair and answer."""
         pairs = left * self._size + right
@@ -182,6 +237,7 @@ class MergeGrammar:
         return np.array([0.0, np.inf])[entries & 1]
 
     def _merge_across(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``forbids`` for arrays of pairs."""
         merged = np.zeros(len(left), bool)
         undecided, in_left, in_right = np.arange(len(left)), self._first_step[left], self._first_step[right]
         while len(undecided):
@@ -189,7 +245,6 @@ class MergeGrammar:
             found = np.searchsorted(self._merge_pairs, facing)
             across = np.where(self._merge_pairs[found] == facing, self._merge_scores[found], -np.inf)
             left_score, right_score = self._next_score[in_left], self._next_score[in_right]
-            # Of merges with equal scores the leftmost comes first.
             merged[undecided] = crosses = (across > left_score) & (across >= right_score)
             left_first = left_score >= right_score
             more = ~crosses & (np.maximum(left_score, right_score) > -np.inf)
