@@ -97,7 +97,8 @@ def table_activity_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The names match the scraped metrics, so the same dashboards work on both.
     """
-    return metrics_export.activity_samples(load(spark, data_dir, "table_ops"), load(spark, data_dir, "metric_specs"))
+    samples = metrics_export.activity_samples(load(spark, data_dir, "table_ops"), load(spark, data_dir, "metric_specs"))
+    return samples.select("metric", *operations.TABLE, "kind", "help", "value")
 
 
 def full_scan_hotspots(spark: SparkSession, data_dir: str, per_day: int = 10) -> DataFrame:
