@@ -30,10 +30,10 @@ def keep_up_speed_table(speed: FolderTable, serving: DataFrame, expire_after: ti
         return
     rows = speed.read(writes)
     written = serving.select(SERVING_KEY, "written_at").where(F.isnotnull(SERVING_KEY))
-    wanted = filter_by_keys(written, rows, [SERVING_KEY])
-    wanted = wanted.withColumn(SERVING_KEY, F.col(SERVING_KEY).try_cast(rows.schema[SERVING_KEY].dataType))
-    matched = lookup(rows, wanted, [SERVING_KEY], spread_by=POSITION)
-    uncovered = matched.where(F.isnull("written_at") | (F.col("written_at") < F.col("msg_time")))
+    key = F.col(SERVING_KEY).try_cast(rows.schema[SERVING_KEY].dataType).alias(SERVING_KEY)
+    wanted = filter_by_keys(written, rows, [SERVING_KEY]).groupBy(key).agg(F.max("written_at").alias("written_at"))
+    is_covered = (F.col("written_at") >= F.col("msg_time")).eqNullSafe(True)
+    uncovered = lookup(rows, wanted, [SERVING_KEY], spread_by=POSITION).where(~is_covered)
     speed.rewrite(writes, uncovered.drop("written_at").hint("rebalance"))
     if expire_after is not None:
         speed.expire(expire_after)
