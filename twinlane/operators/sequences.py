@@ -53,7 +53,9 @@ class Sequencing:
         if not self.may_crowd:
             return sliced
         sizes = sliced.groupBy(*self.group, _SLICE).agg(F.count("*").alias("_rows"))
-        largest, total = sizes.agg(F.zeroifnull(F.max("_rows")), F.zeroifnull(F.sum("_rows"))).first()
+        if sizes.where(F.col("_rows") > ROWS_PER_SLICE).isEmpty():
+            return sliced
+        largest, total = sizes.agg(F.max("_rows"), F.sum("_rows")).first()
         limit = max(ROWS_PER_SLICE, total * _CROWDED_SHARE)
         if largest <= limit:
             return sliced

@@ -157,7 +157,8 @@ class FolderTable:
         """Store ``rows`` as write ``number``. Of the live writes, those up to ``follows`` stay."""
         folder = storage.NewFolder(self.spark, self.path, f"{_FOLDER_PREFIX}{number:010d}-")
         columns = [SET_ASIDE] if divert else list(partition_by)
-        rows.write.options(**self.options).save(folder.path, self.file_format, partitionBy=columns or None)
+        writer = rows.write.options(**storage.NO_SUCCESS_MARK, **self.options)
+        writer.save(folder.path, self.file_format, partitionBy=columns or None)
         location, schema = folder.path, (rows.drop(SET_ASIDE) if divert else rows).schema.toNullable()
         if divert:
             divert(self._load(storage.glob(self.spark, f"{folder.path}/{SET_ASIDE}=true"), schema))

@@ -90,9 +90,9 @@ class KeyedTable:
         if order:
             has_keyless = not self.null_keys and not rows.where(lacks_key).isEmpty()
         else:
-            keys = rows.groupBy(*self.key).agg((~lacks_key & (F.count("*") > 1)).alias("_repeated"))
-            has_keyless, has_repeats = keys.agg(F.bool_or(lacks_key), F.bool_or("_repeated")).first()
-            if has_repeats:
+            faulty = rows.groupBy(*self.key).agg(F.count("*").alias("_uses")).where(lacks_key | (F.col("_uses") > 1))
+            has_keyless = not faulty.isEmpty()
+            if has_keyless and not faulty.where(~lacks_key).isEmpty():
                 raise ValueError(f"the load repeats a key of {self.files.path}; pass order_by to say which row is last")
         if has_keyless:
             self.keyless.append(rows.where(lacks_key), label)

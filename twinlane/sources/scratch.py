@@ -40,7 +40,7 @@ def materialized(rows: DataFrame, spark: SparkSession, partition_by: Sequence[st
 
 
 def _through_files(rows: DataFrame, folder: str, spark: SparkSession, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows", partitionBy=list(partition_by) or None)
+    rows.write.options(**storage.NO_SUCCESS_MARK).parquet(f"{folder}/rows", partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

@@ -11,7 +11,6 @@ from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,8 +91,9 @@ def check_start(start: str) -> str:
 
 
 def range_frame(spark: SparkSession, ranges: Iterable[Range]) -> DataFrame:
-    schema = pa.schema(dict.fromkeys(["msg_partition", "start_offset", "end_offset"], pa.int64()))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in ranges], schema))
+    rows = ", ".join("({:d}L, {:d}L, {:d}L)".format(*row) for row in ranges)
+    frame = spark.sql(f"VALUES {rows}" if rows else "VALUES (0L, 0L, 0L) LIMIT 0")
+    return frame.toDF("msg_partition", "start_offset", "end_offset")
 
 
 def _filled(ranges: DataFrame) -> list[Range]:
