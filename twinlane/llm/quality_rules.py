@@ -1,8 +1,9 @@
 """Heuristic quality rules: a table of thresholds, compiled into one projection of built-in Spark functions."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ WINDOW_WORDS = 5
 _BLANK = r"\x20\x09-\x0D"
 _SYMBOL = "[#*$%&|<>]"
 _BULLET_LINE = rf"^[{_BLANK}]*[-*•‣◦▪][{_BLANK}]"
-_ELLIPSIS_LINE = rf"(\.\.\.|…)[{_BLANK}]*+$"
 
 # The commonest function words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
@@ -114,11 +114,11 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
             "n_doubled_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
-            "n_repeat_words": let(_windows(words), _words_in_repeats),
+            "n_repeat_words": _words_in_repeats(words),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(_BULLET_LINE))),
-            "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(_ELLIPSIS_LINE))),
+            "n_ellipsis_lines": F.size(F.filter(lines, _trails_off)),
         }
         return F.struct(*[value.cast("long").alias(name) for name, value in counts.items()])
 
@@ -127,26 +127,53 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
     return let(F.struct(words.alias("words"), lines.alias("lines")), count)
 
 
-def _windows(words: Column) -> Column:
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
-    return F.transform(
-        first_words, lambda word, at: F.concat_ws(" ", word, *[words[at + step] for step in range(1, WINDOW_WORDS)])
-    )
+def _trails_off(line: Column) -> Column:
+    return (line.contains("...") | line.contains("…")) & line.rlike(rf"(\.\.\.|…)[{_BLANK}]*+$")
 
 
-def _words_in_repeats(windows: Column) -> Column:
-    """Sorting brings equal windows together. In text order, each covers five words or those up to the next."""
+def _words_in_repeats(words: Column) -> Column:
+    """Windows are first compared by checksum, and only those that share theirs are spelt out and compared exactly.
 
-    def starts_of_repeats(ordered: Column) -> Column:
-        def is_repeat(entry: Column, at: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
+    In text order, a repeated window then covers five words or those up to the next.
+    """
 
-        return F.sort_array(F.filter(ordered, is_repeat)["start"])
+    def spelt(start: Column) -> Column:
+        window = F.concat_ws(" ", *[words[start + step] for step in range(WINDOW_WORDS)])
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         spans = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS)))
         return F.aggregate(spans, F.lit(0), lambda total, span: total + span)
 
-    placed = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
-    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(has_repeats, let(let(F.sort_array(placed), starts_of_repeats), covered)).otherwise(0)
+    def count(checksums: Column) -> Column:
+        # One number holds a window's checksum in its upper half and its start in the lower.
+        placed = F.transform(checksums, lambda checksum, start: F.shiftleft(checksum, 32) + start)
+        suspects = _with_equals(placed, lambda entry: F.shiftright(entry, 32))
+        windows = F.transform(suspects, lambda entry: spelt(entry.bitwiseAND(0xFFFFFFFF).cast("int")))
+        starts = F.sort_array(_with_equals(windows, lambda entry: entry["window"])["start"])
+        return F.when(F.size(F.array_distinct(checksums)) < F.size(checksums), let(starts, covered)).otherwise(0)
+
+    return let(_window_checksums(words), count)
+
+
+def _window_checksums(words: Column) -> Column:
+    """Built from those of single words by doubling the width of a window until it is reached."""
+
+    def widened(step: int, sums: Column) -> Column:
+        size = F.greatest(F.size(sums) - step, F.lit(0))
+        halves = F.slice(sums, 1, size), F.slice(sums, step + 1, size)
+        return F.zip_with(*halves, lambda first, second: F.shiftleft(first, 3 * step).bitwiseXOR(second))
+
+    checksums, width = F.transform(words, lambda word: F.crc32(word)), 1
+    while step := min(width, WINDOW_WORDS - width):
+        checksums, width = let(checksums, partial(widened, step)), width + step
+    return checksums
+
+
+def _with_equals(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key`` another one has too. Sorting the items must bring equal keys together."""
+
+    def among(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, at: key(item).isin(*[key(F.get(ordered, at + step)) for step in (-1, 1)]))
+
+    return let(F.sort_array(items), among)
