@@ -36,7 +36,7 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     key: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     count_in: DataFrame | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
