@@ -63,6 +63,15 @@ def test_thin_evidence_is_shrunk_towards_domain_and_suffix(spark, set_conf):
     assert min(rates["new.farm.co.uk"], rates["new.junk"]) > 0.75 and max(rates["new.co.uk"], rates["new.org"]) < 0.2
 
 
+def test_pages_without_a_url_are_spread_over_tasks(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    crawl = spark.range(600_000).selectExpr("id AS page_id", "string(null) AS url", "map('a', 1) AS headers")
+    judged = filter_urls(crawl, outcomes(spark, {"a.org": (1, 2)}))
+    sizes = [row["count"] for row in judged.groupBy(F.spark_partition_id(), "verdict").count().collect()]
+    assert sum(sizes) == 600_000 and max(sizes) < 300_000
+
+
 def test_posteriors_beat_raw_rates_and_their_bounds_hold(spark):
     rng, truth, rows = random.Random(0), {}, []
     for domain in range(150):

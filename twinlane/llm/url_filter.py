@@ -69,7 +69,9 @@ def filter_urls(
         ],
         _decision(F.lit(None).cast("string"), by_reputation),
     )
-    judged = lookup(located, reputation, ["site"], spread_by=["row.url"]).withColumn("decision", decision)
+    # The whole row picks the salt, since very many pages may share a URL or lack one. As text, any row can be hashed.
+    judged = lookup(located, reputation, ["site"], spread_by=[F.col("row").cast("string")])
+    judged = judged.withColumn("decision", decision)
     return unwrapped(judged.select("row", "host", "path", "decision.*", "bad_rate", "bad_rate_bound"))
 
 
