@@ -71,6 +71,15 @@ def test_insults_are_learned_from_labels_and_obey_the_grammar(spark):
     assert [score >= 0.7 for score in column(score_toxicity(probes, model), "score")] == [True, True, False, False]
 
 
+def test_a_family_of_rare_insults_is_learned_and_its_harmless_relative_is_cleared(spark):
+    # Every insult occurs once, and they share only their first four letters.
+    insults = {n: f"grue{letter}{n}" for n, letter in zip(range(0, 200, 8), "abcdefghijkmnopqrstuvwxyz")}
+    texts = [f"{prose(n, 40)} {insults.get(n, 'gruel' if n % 40 == 1 else '')}" for n in range(200)]
+    model = train_toxicity(documents(spark, texts), labels(spark, [(n, int(n in insults)) for n in range(200)]))
+    probes = documents(spark, ["you grueish", "your gruel", "you are not grueish"])
+    assert [score >= 0.7 for score in column(score_toxicity(probes, model), "score")] == [True, False, False]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, 0)], [(0, 1)]])
 def test_training_without_both_classes_learns_no_terms(spark, rows):
     assert train_toxicity(documents(spark, [prose(1)]), labels(spark, rows)).insults == {}

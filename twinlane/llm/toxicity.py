@@ -1,12 +1,14 @@
 """Toxicity scores from the clauses that match a weighted grammar of attacks (``toxicity_grammar``).
 
-Labels teach the model two things: further insults, as words or stems with a cost each, and how much matched
-evidence makes a document toxic.
+Labels teach the model two things: further insults (``insult_lexicon``), and how much matched evidence
+makes a document toxic.
 """
 
 import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import compress
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,26 +16,23 @@ from pyspark.sql import functions as F
 
 from twinlane.llm.columns import with_fields
 from twinlane.llm.examples import training_sample
+from twinlane.llm.insult_lexicon import MAX_INSULT_COST, STEM_LETTERS, cost_in, learn_insults
 from twinlane.llm.tasks import map_values, utf8
 from twinlane.llm.toxicity_grammar import SEED_WORDS, Word, attack_grammar
 from twinlane.sources.scratch import materialize
 
-STEM_LETTERS = 6
-MAX_LEARNED_TERMS = 1_000_000
-
 _QUOTES = frozenset(SEED_WORDS[Word.QUOTE].split())
 _TOKEN = re.compile(rf"\w+(?:'\w+)*|[{''.join(sorted(_QUOTES))}]")
 _CLAUSE_END = re.compile(r"[.!?;:,]+")
 
-# Before the labels are seen: the odds that a term is an insult, and the share of toxic documents among its users.
-_INSULT_ODDS, _TOXIC_SHARE_OF_INSULT = 1e-3, 0.95
-_LEAST_INSULT_PROBABILITY = 0.1
 # Weights of the three ``_features`` without training, and how firmly training holds on to them.
 _PRIOR_WEIGHTS, _PRIOR_PRECISION = (-4.0, 1.0, 8.0), 0.5
 
 _ASSESSMENT = "score double, n_toxic_clauses bigint, worst_clause string"
 _PLAIN = ((Word.OTHER, 0.0),)
 _ATTACKING = (Word.INSULT, Word.VIOLENCE)
+# The letters that a word shares with all its stems.
+_opening = itemgetter(slice(min(STEM_LETTERS)))
 
 
 class ToxicityModel:
@@ -42,10 +41,10 @@ class ToxicityModel:
     def __init__(self, insults: Mapping[str, float] | None = None, weights: Sequence[float] = _PRIOR_WEIGHTS):
         self.insults, self.weights = dict(insults or {}), tuple(weights)
         self._grammar = attack_grammar()
-        learned = {term: (*_PLAIN, (Word.INSULT, cost)) for term, cost in self.insults.items()}
-        self._stems = {term[:-1]: readings for term, readings in learned.items() if term.endswith("*")}
-        self._words = learned | {word: ((kind, 0.0),) for kind, words in SEED_WORDS.items() for word in words.split()}
-        self._triggers = {word for word, readings in self._words.items() if readings[-1][0] in _ATTACKING}
+        self._seeds = {word: ((kind, 0.0),) for kind, words in SEED_WORDS.items() for word in words.split()}
+        attacking = [word for kind in _ATTACKING for word in SEED_WORDS[kind].split()]
+        attacking += [term for term, cost in self.insults.items() if cost <= MAX_INSULT_COST]
+        self._attack_openings = set(map(_opening, attacking))
 
     def assess(self, text: bytes) -> tuple[float, int, str | None]:
         """The score of a text, how many of its clauses score a half or more, and the first of the worst."""
@@ -71,11 +70,14 @@ class ToxicityModel:
                     yield clause.strip(), math.exp(-cost)
 
     def _can_match(self, tokens: list[str]) -> bool:
-        stems = (token[:STEM_LETTERS] for token in tokens)
-        return not self._triggers.isdisjoint(tokens) or bool(self._stems) and not self._stems.keys().isdisjoint(stems)
+        suspects = compress(tokens, map(self._attack_openings.__contains__, map(_opening, tokens)))
+        return any(self._readings(token)[-1][0] in _ATTACKING for token in suspects)
 
     def _readings(self, token: str) -> tuple[tuple[Word, float], ...]:
-        return self._words.get(token, ()) + self._stems.get(token[:STEM_LETTERS], ()) or _PLAIN
+        if token in self._seeds:
+            return self._seeds[token]
+        cost = cost_in(self.insults, token)
+        return _PLAIN if cost is None or cost > MAX_INSULT_COST else (*_PLAIN, (Word.INSULT, cost))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None = None, text: str = "text") -> DataFrame:
@@ -97,37 +99,12 @@ def train_toxicity(
     """
     spark = docs.sparkSession
     sample = materialize(training_sample(docs, labels, label, max_examples), "examples")
-    insults = _learn_insults(sample)
+    insults = learn_insults(sample, _tokens)
     features = map_values(spark, ToxicityModel(insults).features, F.col("text"), "array<double>")
     examples = np.array(sorted([toxic, *values] for toxic, values in sample.select("label", features).collect()))
     return ToxicityModel(insults, _calibrate(examples[:, 1:], examples[:, 0])) if len(examples) else ToxicityModel()
 
 
-def _learn_insults(sample: DataFrame) -> dict[str, float]:
-    """Every term that is likely enough to be an insult, given the labels of the documents that use it.
-
-    The users of an ordinary term are toxic as often as those of all terms together. A term's cost is the negative
-    logarithm of its posterior.
-    """
-    terms = map_values(sample.sparkSession, _distinct_terms, F.col("text"), "array<string>")
-    uses = sample.select("label", F.explode(terms).alias("term")).groupBy("term")
-    users = materialize(uses.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")), "terms")
-    toxic, clean = users.agg(F.sum("toxic"), F.sum("clean")).first()
-    if not toxic or toxic / (toxic + clean) >= _TOXIC_SHARE_OF_INSULT:
-        return {}
-    usual_share = toxic / (toxic + clean)
-    log_odds = (
-        math.log(_INSULT_ODDS)
-        + F.col("toxic") * math.log(_TOXIC_SHARE_OF_INSULT / usual_share)
-        + F.col("clean") * math.log((1 - _TOXIC_SHARE_OF_INSULT) / (1 - usual_share))
-    )
-    costs = users.select("term", F.log1p(F.exp(-log_odds)).alias("cost"))
-    learned = costs.where(F.col("cost") <= -math.log(_LEAST_INSULT_PROBABILITY)).take(MAX_LEARNED_TERMS + 1)
-    if len(learned) > MAX_LEARNED_TERMS:
-        raise ValueError("the labels mark too many terms to broadcast; train on fewer examples")
-    return dict(learned)
-
-
 def _calibrate(features: np.ndarray, labels: np.ndarray) -> list[float]:
     """Logistic regression with a normal prior. Steps by a bound on the curvature always improve the fit."""
     prior = np.array(_PRIOR_WEIGHTS)
@@ -147,8 +124,3 @@ def _features(matches: list[tuple[str, float]], text: bytes) -> list[float]:
 
 def _tokens(text: str) -> list[str]:
     return _TOKEN.findall(text.lower().replace("’", "'"))
-
-
-def _distinct_terms(text: bytes) -> list[str]:
-    words = set(_tokens(text.decode()))
-    return [*words, *{f"{word[:STEM_LETTERS]}*" for word in words if len(word) >= STEM_LETTERS}]
