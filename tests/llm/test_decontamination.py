@@ -3,9 +3,10 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_TEXTS, assert_matches_sql, by_id, column, documents, plan_of, prose
-from twinlane.llm import queries
+from twinlane.llm import queries, window_filter
 from twinlane.llm.decontamination import decontaminate, mark_contamination
 from twinlane.llm.suffix_automaton import SuffixAutomaton, normalised_words
 
@@ -63,6 +64,28 @@ def test_odd_items_and_texts_in_one_block_or_several(spark, block_bytes):
         assert normalised_words(row["clean_text"].encode()) == left if hit else row["clean_text"] == texts[doc_id]
 
 
+def test_screening_for_a_benchmark_of_several_blocks_changes_no_result(spark):
+    items = benchmark(spark, [(1, ITEM), (2, "ONE"), (3, None), (None, "two spaces"), (4, prose(4, 30)), (5, prose(5))])
+    texts = [*ODD_TEXTS, ITEM, ITEM[3:], f"{prose(9, 50_000)} {ITEM} {prose(4, 20)}", *map(prose, range(8))]
+    docs = documents(spark, texts).withColumn("suspect", F.create_map(F.lit("mine"), F.lit(1)))
+    docs = docs.union(docs).coalesce(2)
+    expected = mark_contamination(docs, items).drop("longest_match")
+    result = mark_contamination(docs, items, block_bytes=300, with_longest_match=False)
+    assert result.dtypes == expected.dtypes
+    assert sorted(map(str, result.collect())) == sorted(map(str, expected.collect()))
+
+
+@pytest.mark.parametrize("max_bytes, false_alarms", [(window_filter.MAX_FILTER_BYTES, 0), (16, 200)])
+def test_the_filter_misses_no_window_however_full_it_is(spark, monkeypatch, max_bytes, false_alarms):
+    monkeypatch.setattr(window_filter, "MAX_FILTER_BYTES", max_bytes)
+    texts = [prose(seed, 5 + seed).encode() for seed in range(60)]
+    items = spark.createDataFrame([(text,) for text in [*texts, b""]], "text binary").coalesce(2)
+    windows = window_filter.WindowFilter(items, sum(map(len, texts)), 13)
+    assert all(windows.screen(b"before " + b"-".join(text.upper().split()[-13:]))[1] for text in texts)
+    assert sum(windows.screen(prose(seed).encode())[1] for seed in range(100, 300)) == false_alarms
+    assert windows.screen(b"") == (0, False)
+
+
 def test_documents_on_the_coverage_limit_go_and_those_under_it_lose_the_span(spark):
     texts = [f"{prose(1, 247)} {ITEM}", f"{prose(1, 247)} ({ITEM}) énd", prose(2), None]
     result = decontaminate(documents(spark, texts), benchmark(spark, [(1, ITEM)]))

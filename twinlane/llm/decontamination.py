@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from twinlane.llm.columns import text_or_empty, unwrapped, with_fields
 from twinlane.llm.suffix_automaton import WORD, SuffixAutomaton, normalised_words
 from twinlane.llm.tasks import map_values, utf8
+from twinlane.llm.window_filter import WindowFilter
 from twinlane.operators.joins import left_join
 from twinlane.sources.scratch import materialize
 
@@ -28,6 +29,7 @@ def mark_contamination(
     window_words: int = 13,
     max_coverage: float = 0.05,
     block_bytes: int = BLOCK_BYTES,
+    with_longest_match: bool = True,
 ) -> DataFrame:
     """Compare each ``text`` of ``docs`` with the items ``(item_id, text)`` of ``benchmark``.
 
@@ -40,13 +42,15 @@ def mark_contamination(
     * ``contaminated``: whether there is a hit and hits are ``max_coverage`` of the words or more
 
     The automaton is broadcast and documents are not shuffled. A benchmark of over ``block_bytes`` is matched block
-    by block instead, one pass each, and the findings are joined to the documents.
+    by block instead, one pass each, and the findings are joined to the documents. Only ``longest_match`` needs all
+    documents for that. Without it a ``WindowFilter`` picks those that may have a hit, and the rest are read twice
+    and never shuffled, however large the benchmark.
 
     Null and empty texts have no words and come back as they are. Items without words match nothing, a repeated item
     counts once, and one without an id hits but is not named. Repeated documents stay, and input columns named
     like a result are replaced.
     """
-    return unwrapped(_findings(docs, benchmark, window_words, max_coverage, block_bytes))
+    return unwrapped(_findings(docs, benchmark, window_words, max_coverage, block_bytes, with_longest_match))
 
 
 def decontaminate(
@@ -57,19 +61,25 @@ def decontaminate(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Drop the rows that ``mark_contamination`` calls contaminated, and cut the spans out of the others' ``text``."""
-    found = _findings(docs, benchmark, window_words, max_coverage, block_bytes).where(~F.col("contaminated"))
-    return found.select(F.col("row").withField("text", F.col("clean_text")).alias("row")).select("row.*")
+    found = _findings(docs, benchmark, window_words, max_coverage, block_bytes, with_longest_match=False)
+    cleaned = F.col("row").withField("text", F.col("clean_text"))
+    return found.where(~F.col("contaminated")).select(cleaned.alias("row")).select("row.*")
 
 
 def _findings(
-    docs: DataFrame, benchmark: DataFrame, window_words: int, max_coverage: float, block_bytes: int
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int,
+    max_coverage: float,
+    block_bytes: int,
+    with_longest_match: bool,
 ) -> DataFrame:
     """Each document as the struct ``row``, beside the result columns."""
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
-    item_bytes = F.octet_length("text") + F.octet_length(text_or_empty("item_id"))
-    blocks = math.ceil((items.agg(F.sum(item_bytes)).first()[0] or 1) / block_bytes)
+    item_bytes = items.agg(F.sum(F.octet_length("text") + F.octet_length(text_or_empty("item_id")))).first()[0] or 1
+    blocks = math.ceil(item_bytes / block_bytes)
 
     def scan(rows: DataFrame, block: int, *earlier: Column) -> DataFrame:
         own_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
@@ -77,17 +87,24 @@ def _findings(
         given = F.struct(utf8("row.text").alias("text"), *earlier)
         return with_fields(rows, map_values(docs.sparkSession, examine, given, _FINDINGS))
 
+    def scan_all_blocks(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("digest", F.sha2(utf8("row.text"), 256))
+        stored = reduce(DataFrame.union, (_stored_matches(scan(rows, block)) for block in range(1, blocks)))
+        # Stored, so that adaptive execution may split the join for a text with very many copies.
+        earlier = materialize(stored.groupBy("digest").agg(F.collect_set("matches").alias("earlier")), "matches")
+        return scan(left_join(rows, earlier, ["digest"]), 0, F.col("earlier")).drop("digest", "earlier")
+
     rows = docs.select(F.struct("*").alias("row"))
     if blocks == 1:
         found = scan(rows, 0)
+    elif with_longest_match:
+        found = scan_all_blocks(rows)
     else:
-        rows = rows.withColumn("digest", F.sha2(utf8("row.text"), 256))
-        earlier = reduce(DataFrame.union, (_stored_matches(scan(rows, block)) for block in range(1, blocks)))
-        earlier = earlier.groupBy("digest").agg(F.collect_list("matches").alias("earlier"))
-        found = scan(left_join(rows, earlier, ["digest"]), 0, F.col("earlier")).drop("digest", "earlier")
+        suspects, clean = _screened(rows, WindowFilter(items, item_bytes, window_words))
+        found = scan_all_blocks(suspects).unionByName(clean, allowMissingColumns=True)
 
     limit, hits = Fraction(max_coverage).limit_denominator(), F.col("n_hit")
-    return found.withColumns(
+    return (found if with_longest_match else found.drop("longest_match")).withColumns(
         {
             "clean_text": F.coalesce("clean_text", "row.text"),
             "contaminated": (hits > 0) & (hits * limit.denominator >= F.col("n_words") * limit.numerator),
@@ -95,6 +112,14 @@ def _findings(
     )
 
 
+def _screened(rows: DataFrame, windows: WindowFilter) -> tuple[DataFrame, DataFrame]:
+    """The rows that may hold a window, stored, and the others with their findings."""
+    verdict = map_values(rows.sparkSession, windows.screen, utf8("row.text"), "n_words bigint, suspect boolean")
+    judged, nothing = with_fields(rows, verdict), {"n_hit": F.lit(0), "spans": F.array(), "item_ids": F.array()}
+    suspects = materialize(judged.where("suspect").select("row"), "suspects")
+    return suspects, judged.where("NOT suspect").drop("suspect").withColumns(nothing)
+
+
 def _stored_matches(found: DataFrame) -> DataFrame:
     matches = F.struct("spans", "item_ids", "longest_match").alias("matches")
     return materialize(found.select("digest", matches).distinct(), "matches")

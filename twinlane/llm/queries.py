@@ -80,7 +80,8 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that lie in benchmark passages and a digest of the items they come from."""
-    return mark_contamination(_texts(spark, data_dir), load(spark, data_dir, "benchmark")).select(
+    benchmark = load(spark, data_dir, "benchmark")
+    return mark_contamination(_texts(spark, data_dir), benchmark, with_longest_match=False).select(
         "doc_id",
         "n_words",
         "n_hit",
