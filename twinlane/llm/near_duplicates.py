@@ -27,6 +27,8 @@ MAX_BROADCAST_IDS = 2_000_000
 
 # Every document weighs this much more than its text, which bounds the documents of a block as well as its bytes.
 _DOCUMENT_BYTES = 6 << 10
+# Splitting the comparisons with a pivot repeats only the pivot, so their blocks are this much finer and spread evenly.
+_PIVOT_BLOCKS_PER_BLOCK = 8
 
 
 def find_near_duplicates(docs: DataFrame, minhash: MinHash | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -79,7 +81,7 @@ def _groups(docs: DataFrame, sketches: DataFrame, minhash: MinHash, block_bytes:
     worded = sketches.where(F.col("n_shingles") > 0)
     copies = _exact_copies(worded)
     originals = _by_ids(worded, copies.select(F.col("node").alias("doc_id")), "anti")
-    members = _bucket_members(originals, minhash, block_bytes)
+    members = _bucket_members(originals, minhash, max(block_bytes // _PIVOT_BLOCKS_PER_BLOCK, 1))
 
     candidates = materialize(members.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct(), "ids")
     signatures = _by_ids(sketches, candidates, "semi").select("doc_id", "digest", "n_shingles", "signature")
