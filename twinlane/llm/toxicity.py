@@ -7,7 +7,7 @@ makes a document toxic.
 import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import compress
+from itertools import filterfalse
 from operator import itemgetter
 
 import numpy as np
@@ -27,6 +27,8 @@ _CLAUSE_END = re.compile(r"[.!?;:,]+")
 
 # Weights of the three ``_features`` without training, and how firmly training holds on to them.
 _PRIOR_WEIGHTS, _PRIOR_PRECISION = (-4.0, 1.0, 8.0), 0.5
+# A worker remembers that this many words of at most this many characters are harmless: about 30 MB.
+_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 300_000, 32
 
 _ASSESSMENT = "score double, n_toxic_clauses bigint, worst_clause string"
 _PLAIN = ((Word.OTHER, 0.0),)
@@ -45,6 +47,7 @@ class ToxicityModel:
         attacking = [word for kind in _ATTACKING for word in SEED_WORDS[kind].split()]
         attacking += [term for term, cost in self.insults.items() if cost <= MAX_INSULT_COST]
         self._attack_openings = set(map(_opening, attacking))
+        self._harmless: set[str] = set()
 
     def assess(self, text: bytes) -> tuple[float, int, str | None]:
         """The score of a text, how many of its clauses score a half or more, and the first of the worst."""
@@ -70,8 +73,12 @@ class ToxicityModel:
                     yield clause.strip(), math.exp(-cost)
 
     def _can_match(self, tokens: list[str]) -> bool:
-        suspects = compress(tokens, map(self._attack_openings.__contains__, map(_opening, tokens)))
-        return any(self._readings(token)[-1][0] in _ATTACKING for token in suspects)
+        for token in filterfalse(self._harmless.__contains__, tokens):
+            if _opening(token) in self._attack_openings and self._readings(token)[-1][0] in _ATTACKING:
+                return True
+            if len(token) <= _REMEMBERED_LENGTH and len(self._harmless) < _REMEMBERED_WORDS:
+                self._harmless.add(token)
+        return False
 
     def _readings(self, token: str) -> tuple[tuple[Word, float], ...]:
         if token in self._seeds:
