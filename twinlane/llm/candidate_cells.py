@@ -1,68 +1,97 @@
-"""The work on one cell of near-duplicate candidates: two blocks of documents, each of bounded size.
+"""The work on cells of near-duplicate candidates: two blocks of documents, each of bounded size.
 
 A cell's rows are documents with the ``label`` of the component they are known to be in. Its pairs exist only
-inside the task, and what leaves the task is at most one row per document.
+inside the task, and what leaves the task is at most one row per document. Most cells hold two or three documents,
+so all cells of an Arrow batch are worked on together.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from twinlane.llm.minhash import MinHash
+from twinlane.llm.shingle_sets import ShingleSets
 
 CELL = ["bucket", "band", "low", "high"]
 
+# A task prunes about this many pairs at once, which takes a few MB.
+_PAIRS_PER_STEP = 30_000
+
+
+def map_cells(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str) -> DataFrame:
+    """Apply ``work`` to batches of whole cells, each with its lower block first.
+
+    The order is total, so a task that runs again after its executor was lost picks the same links as before.
+    """
+    ordered = rows.repartition(*CELL).sortWithinPartitions(*CELL, "block", "doc_id")
+    return ordered.mapInArrow(lambda batches: map(work, _whole_cells(batches)), schema)
+
 
-def with_survivors(minhash: MinHash, cell: pa.Table) -> pa.Table:
+def with_survivors(minhash: MinHash, cells: pa.RecordBatch) -> pa.RecordBatch:
     """The rows that belong to a pair which the signatures cannot rule out."""
-    return cell.take(np.unique(_surviving_pairs(minhash, cell)))
+    survives = np.zeros(len(cells), bool)
+    for pairs in _surviving_pairs(minhash, cells):
+        survives.put(pairs, True)
+    return cells.filter(survives)
 
 
-def confirmed_links(minhash: MinHash, cell: pa.Table) -> pa.Table:
+def confirmed_links(minhash: MinHash, cells: pa.RecordBatch) -> pa.RecordBatch:
     """Compare surviving pairs on their full sets, unless they are connected by then. Returns pairs of labels."""
-    labels = cell["label"].to_numpy().copy()
-    sets = _NumberedSets(minhash, cell)
-    pairs, links = _surviving_pairs(minhash, cell), []
-    for own_pairs in np.split(pairs, np.flatnonzero(np.diff(pairs[:, 0])) + 1):
-        for left, right in own_pairs[labels[own_pairs[:, 0]] != labels[own_pairs[:, 1]]].tolist():
-            if labels[left] != labels[right] and sets.are_similar(left, right):
-                links.append((labels[left], labels[right]))
-                labels[labels == labels[right]] = labels[left]
+    labels = cells["label"].to_numpy().copy()
+    sets, links = ShingleSets(cells["text"], minhash.shingle_words), []
+    for pairs in _surviving_pairs(minhash, cells):
+        for own_pairs in np.split(pairs, np.flatnonzero(np.diff(pairs[:, 0])) + 1):
+            for left, right in own_pairs[labels[own_pairs[:, 0]] != labels[own_pairs[:, 1]]].tolist():
+                if labels[left] != labels[right] and minhash.reaches_threshold(*sets.overlap(left, right)):
+                    links.append((labels[left], labels[right]))
+                    labels[labels == labels[right]] = labels[left]
     nodes, roots = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"node": nodes, "root": roots})
-
-
-def _surviving_pairs(minhash: MinHash, cell: pa.Table) -> np.ndarray:
-    band, low, high = (cell[name][0].as_py() for name in ("band", "low", "high"))
-    blocks, labels, sizes = (cell[name].to_numpy() for name in ("block", "label", "n_shingles"))
-    signatures = np.frombuffer(b"".join(cell["signature"].to_pylist()), np.uint8).reshape(len(cell), -1)
-
-    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    unconnected = (np.less if low == high else np.not_equal).outer(labels[left], labels[right])
-    smaller, larger = np.minimum.outer(sizes[left], sizes[right]), np.maximum.outer(sizes[left], sizes[right])
-    in_left, in_right = np.nonzero(unconnected & minhash.reaches_threshold(smaller, larger))
-    pairs = np.column_stack([left[in_left], right[in_right]])
-    return minhash.first_met_in(band, signatures, minhash.prune(signatures, pairs))
-
-
-class _NumberedSets:
-    """The shingle sets of a cell, built on demand, with each distinct shingle replaced by a number of its own."""
-
-    def __init__(self, minhash: MinHash, cell: pa.Table):
-        self._minhash, self._texts = minhash, cell["text"]
-        self._numbers: dict[bytes, int] = {}
-        self._sets: dict[int, np.ndarray] = {}
-        self._marked_row, self._marks = None, None
-
-    def are_similar(self, left: int, right: int) -> bool:
-        own, other = self._set(left), self._set(right)
-        if self._marked_row != left:
-            self._marked_row, self._marks = left, np.zeros(len(self._numbers) + 1, bool)
-            self._marks[own] = True
-        shared = int(np.count_nonzero(self._marks.take(other, mode="clip")))
-        return self._minhash.reaches_threshold(shared, len(own) + len(other) - shared)
-
-    def _set(self, row: int) -> np.ndarray:
-        if row not in self._sets:
-            numbers, shingles = self._numbers, self._minhash.shingles(self._texts[row].as_py())
-            self._sets[row] = np.array([numbers.setdefault(shingle, len(numbers)) for shingle in shingles])
-        return self._sets[row]
+    return pa.record_batch({"node": nodes, "root": roots})
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last cell of a batch may go on in the next one, and is held back for it."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        last_start = int(_run_bounds(rows, CELL)[-2])
+        if last_start:
+            yield rows[:last_start]
+        held = [rows[last_start:]]
+    yield from filter(len, held)
+
+
+def _run_bounds(rows: pa.RecordBatch, names: list[str]) -> np.ndarray:
+    """Where each run of rows that agree in ``names`` starts, and where the last one ends."""
+    keys = np.array([rows[name].to_numpy() for name in names])
+    return np.r_[0, np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, len(rows)]
+
+
+def _pairs_within(cells: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """Each row of a lower block with the later rows of its cell's higher block, which may be the same, in steps."""
+    blocks, lows, highs = (cells[name].to_numpy() for name in ("block", "low", "high"))
+    runs = _run_bounds(cells, CELL), _run_bounds(cells, [*CELL, "block"])
+    cell_ends, block_ends = (bounds[1:].repeat(np.diff(bounds)) for bounds in runs)
+    first_partners = np.where(lows == highs, np.arange(len(cells)) + 1, block_ends)
+    partners = np.where(blocks == lows, cell_ends - first_partners, 0)
+
+    paired = np.flatnonzero(partners)
+    steps = np.cumsum(partners[paired]) // _PAIRS_PER_STEP
+    for rows in filter(len, np.split(paired, np.flatnonzero(np.diff(steps)) + 1)):
+        counts = partners[rows]
+        shifts = first_partners[rows] - (np.cumsum(counts) - counts)
+        yield np.column_stack([rows.repeat(counts), shifts.repeat(counts) + np.arange(counts.sum())])
+
+
+def _surviving_pairs(minhash: MinHash, cells: pa.RecordBatch) -> Iterator[np.ndarray]:
+    bands, labels, sizes = (cells[name].to_numpy() for name in ("band", "label", "n_shingles"))
+    signatures = np.frombuffer(b"".join(cells["signature"].to_pylist()), np.uint8).reshape(len(cells), -1)
+    for pairs in _pairs_within(cells):
+        span, both_sizes = slice(pairs.min(), pairs.max() + 1), sizes.take(pairs.T)
+        close_in_size = minhash.reaches_threshold(np.minimum(*both_sizes), np.maximum(*both_sizes))
+        open_pairs = pairs.compress(close_in_size & np.not_equal(*labels.take(pairs.T)), axis=0) - span.start
+        survivors = minhash.prune(signatures[span], open_pairs)
+        yield minhash.first_met_in(bands[span], signatures[span], survivors) + span.start

@@ -9,6 +9,7 @@ from fractions import Fraction
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 BATCH_HASHES = 32
@@ -75,36 +76,40 @@ class MinHash:
             np.minimum(minima, permuted.min(axis=0), out=minima)
         return len(distinct), (minima * _MIX >> 56).astype(np.uint8).tobytes()
 
-    def shingles(self, text: bytes) -> set[bytes]:
-        """The full set, for the exact comparison of a text that has words."""
-        words = words_of(text)
-        return set(map(b" ".join, zip(*(words[offset:] for offset in range(min(self.shingle_words, len(words)))))))
-
     def reaches_threshold(self, shared, union):
         """Whether ``shared / union`` is at least the threshold, for whole numbers or arrays of them."""
         return shared * self.threshold.denominator >= union * self.threshold.numerator
 
     def prune(self, signatures: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         """The ``pairs`` of rows of ``signatures`` that may still reach the threshold after every batch of hashes."""
-        matches = np.zeros(len(pairs), np.int64)
+        matches = np.zeros(len(pairs), np.uint64)
         for done, least in enumerate(self.least_matches):
             if not len(pairs):
                 break
             batch = signatures[:, done * BATCH_HASHES : (done + 1) * BATCH_HASHES]
-            matches += (batch[pairs[:, 0]] == batch[pairs[:, 1]]).sum(axis=1)
-            pairs, matches = pairs[matches >= least], matches[matches >= least]
+            matches += _true_per_row(np.equal(*batch.take(pairs.T, axis=0)))
+            alive = matches >= least
+            if not alive.all():
+                pairs, matches = pairs.compress(alive, axis=0), matches.compress(alive)
         return pairs
 
-    def first_met_in(self, band: int, signatures: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """The ``pairs`` that agree in no band before ``band``."""
-        for first in range(0, band * self.rows, self.rows):
-            if not len(pairs):
-                break
-            earlier = signatures[:, first : first + self.rows]
-            pairs = pairs[(earlier[pairs[:, 0]] != earlier[pairs[:, 1]]).any(axis=1)]
+    def first_met_in(self, bands: np.ndarray, signatures: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """The ``pairs`` that agree in no band before the one that ``bands`` gives for their rows."""
+        last = int(bands.max())
+        if not last or not len(pairs):
+            return pairs
+        earlier = pa.py_buffer(signatures[:, : last * self.rows].tobytes())
+        values = pa.Array.from_buffers(pa.binary(self.rows), len(signatures) * last, [None, earlier])
+        for band, buckets in enumerate(values.dictionary_encode().indices.to_numpy().reshape(-1, last).T):
+            pairs = pairs.compress(np.not_equal(*buckets.take(pairs).T) | (bands.take(pairs[:, 0]) <= band), axis=0)
         return pairs
 
 
+def _true_per_row(flags: np.ndarray) -> np.ndarray:
+    """Count ``BATCH_HASHES`` flags a row, eight at a time. The product sums the bytes of a word in its top byte."""
+    return sum(flags.view(np.uint64).T) * np.uint64(0x0101010101010101) >> 56
+
+
 def _least_matches(compared: int, agreement: float, doubt: float) -> int:
     """The fewest matches that leave a posterior of ``doubt`` or more for a true rate of at least ``agreement``.
 

@@ -12,10 +12,12 @@ for the documents that survive the pruning. Buckets and copies are counted by pa
 back to their members have both sides shuffled, so that adaptive execution splits the hot ones.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinlane.llm.candidate_cells import CELL, confirmed_links, with_survivors
+from twinlane.llm.candidate_cells import confirmed_links, map_cells, with_survivors
 from twinlane.llm.components import lowest_reachable
 from twinlane.llm.minhash import MinHash
 from twinlane.llm.tasks import map_values, utf8
@@ -90,9 +92,9 @@ def _groups(docs: DataFrame, sketches: DataFrame, minhash: MinHash, block_bytes:
 
     def links_in(cells: DataFrame) -> DataFrame:
         signed = cells.join(signatures, "doc_id")
-        survivors = signed.groupBy(*CELL).applyInArrow(lambda cell: with_survivors(minhash, cell), signed.schema)
-        with_texts = survivors.join(texts, ["doc_id", "digest"]).groupBy(*CELL)
-        return with_texts.applyInArrow(lambda cell: confirmed_links(minhash, cell), "node bigint, root bigint")
+        survivors = map_cells(signed, partial(with_survivors, minhash), signed.schema)
+        with_texts = survivors.join(texts, ["doc_id", "digest"])
+        return map_cells(with_texts, partial(confirmed_links, minhash), "node bigint, root bigint")
 
     known = lowest_reachable(links_in(_pivot_cells(members)))
     further = links_in(_remaining_cells(members, known, block_bytes))
