@@ -4,6 +4,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tests.samples import at, frame, message, payload, write_table
@@ -11,6 +12,7 @@ from twinlane.jobs.batch import run_daily_batch
 from twinlane.jobs.compaction import compact_lake
 from twinlane.jobs.landing import Landing
 from twinlane.operators import inference
+from twinlane.operators.parsing import with_members
 from twinlane.sources import lake as lakes
 from twinlane.sources.datasets import table_path
 from twinlane.sources.folder_table import FolderTable
@@ -67,6 +69,52 @@ def test_every_record_comes_back_under_the_schema_of_all(spark, tmp_path, monkey
     assert (None, None, True, None, ([7], " a "), None, [1.0, 2.5], None) in rows
 
 
+def objects_of(spark, texts):
+    return with_members(frame(spark, zip(texts), "content string"), F.col("content"))
+
+
+def test_inference_reads_each_record_once_even_if_some_are_nested(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        reads.add(1)
+        return text
+
+    texts = [*map(json.dumps, RECORDS), None, "", "{}", "[1]", '{"cut": [']
+    content = F.udf(counted).asNondeterministic()("content").alias("content")
+    objects = with_members(frame(spark, zip(texts), "content string").select(content), F.col("content"))
+    schema = inference.infer_schema(objects)
+    assert len(schema) == 8 and schema["sizes"].dataType.simpleString() == "array<double>"
+    assert reads.value == len(texts)
+
+
+def test_nested_types_follow_from_every_value_however_odd(spark):
+    cases = [
+        ("array<bigint>", '[""]', "[7]", "[null]", "[]", "null"),
+        ("array<string>", '[" "]', "[7]"),
+        ("array<bigint>", "[9223372036854775807, -9223372036854775808, 8999999999999999999, -0]"),
+        ("array<decimal(19,0)>", "[9223372036854775808]"),
+        ("array<decimal(22,0)>", "[1]", "[-1234567890123456789012]"),
+        ("array<double>", "[1]", "[-2e-30]", "[0.0012345678901234567]"),
+        ("array<array<boolean>>", "[[true], []]"),
+        ("struct<12:bigint,a,3]:double>", '{"12": 3, "": "4"}', '{"a,3]": 0.5}'),
+        ('struct<a:string,b":bigint,c:string>', r'{"a": "\": 1, \"", "b\"": 2, "c": "\\"}'),
+        ("string", "[1]", '{"a": 1}'),
+        ("double", "1", "9223372036854775808"),
+    ]
+    texts = [f'{{"{n:02d}": {value}}}' for n, (_, *values) in enumerate(cases) for value in values]
+    schema = inference.infer_schema(objects_of(spark, texts * 2))
+    assert [field.dataType.simpleString() for field in schema] == [case[0] for case in cases]
+
+
+def test_what_inference_keeps_does_not_grow_with_the_records(spark):
+    records = [
+        {"n": n, "title": f"post {n}", "owner": {"id": 10**18 + n, "name": f"user {n}", "at": [n - 9.5, 1e-9 * n]}}
+        for n in range(50)
+    ]
+    assert inference._type_examples(objects_of(spark, map(json.dumps, records))).count() == 3
+
+
 def test_a_declared_schema_is_used_and_unreadable_files_keep_their_row(spark, tmp_path):
     files = {"0.json": '{"n": 1, "x": 2}', "1.json": '{"n": "x"}', "2.json": '{\n"n": 3', "3.json": ""}
     table = read_json_lake(spark, write_files(tmp_path, files), "n int").select("n", f"{ORIGIN}.unreadable")

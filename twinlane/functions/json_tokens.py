lake_round_trip_job: infer a lake's schema in one pass

Symptom: A lake that holds any array or object was read and parsed three times to become a table.
Evidence: On 171,933 messages the job read 855,361 rows in 28.7 CPU s. One stage parsed all 169,773 lake records again only to type the nested values.
Fix: One pass reduces the records to an example of each name and value shape. Top-level and nested types are both inferred from those few rows.
Effect: at 1 GB of input CPU 546 -> 499 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.44 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 1744 -> 1403 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 21.24 -> 14.61 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 380 -> 368 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.44 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -30,6 +30,14 @@ STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 # The parser refuses names of over 50,000 UTF-16 units, and no option lifts that.
 _LONG_NAME = 25_000
 
+# Values inside an array or object, and a stand-in to which Spark gives the same type. Empty strings, which Spark
+# types like null, and integers that may not fit 64 bits, whose type depends on their digits, have none.
+_STAND_INS = {
+    rf'(?!"{_MARK}")"{STRING_BODY}"': f'"{_MARK}x"',
+    r"-?[1-8]?[0-9]{1,18}": "1",
+    r"-?[0-9]++[.eE][0-9eE+-]++": "1.5",
+}
+
 
 def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
@@ -161,6 +169,22 @@ def json_text(token: Column) -> Column:
     return F.regexp_replace(token, rf'"{_MARK}?({STRING_BODY}")', '"$1')
 
 
+def type_example(token: Column) -> Column:
+    """A token with the same type at every depth but stand-ins for the values, so that like tokens become equal."""
+    nested = token
+    for pattern, stand_in in _STAND_INS.items():
+        # Each match starts where the last one ended and passes over whole strings and numbers. A name is no value.
+        value = rf"{pattern}(?=\s*+[,\]}}])"
+        up_to_value = rf'\G(?<kept>(?:(?!{value})(?:"{STRING_BODY}"|[\w.+-]++|[^"]))*+){value}'
+        nested = F.regexp_replace(nested, up_to_value, "${kept}" + stand_in)
+    return (
+        F.when(is_string(token), _MARK)
+        .when(integer_value(token, "bigint").isNotNull(), "1")
+        .when(is_number(token), "1.5")
+        .otherwise(nested)
+    )
+
+
 def text_value(token: Column, name: Column, text: Column) -> Column:
     """A string's characters, or any other value spelt as in the object ``text``, apart from spacing.
 

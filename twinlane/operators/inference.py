@@ -18,6 +18,7 @@ from pyspark.sql.types import (
 
 from twinlane.functions import json_tokens as tokens
 from twinlane.operators.parsing import MEMBERS, scalar_value, with_column_once
+from twinlane.sources.scratch import cached
 
 MAX_COLUMNS = 10_000
 
@@ -60,12 +61,13 @@ def field_types(objects: DataFrame) -> DataFrame:
 def infer_schema(objects: DataFrame) -> StructType:
     """The ``field_types`` of all rows as a schema, sorted by name. Names that differ only in case stay apart.
 
-    Raises ValueError for more than ``MAX_COLUMNS`` names, which no longer make a table.
+    The rows are read once. Raises ValueError for more than ``MAX_COLUMNS`` names, which no longer make a table.
     """
-    fields = sorted(field_types(objects).select("field_name", "inferred_type").take(MAX_COLUMNS + 1))
-    if len(fields) > MAX_COLUMNS:
-        raise ValueError(f"the objects have more than {MAX_COLUMNS} different names; declare a schema")
-    nested = _nested_types(objects, [name for name, kind in fields if kind in ("array", "struct")])
+    with cached(_type_examples(objects)) as examples:
+        fields = sorted(field_types(examples).select("field_name", "inferred_type").take(MAX_COLUMNS + 1))
+        if len(fields) > MAX_COLUMNS:
+            raise ValueError(f"the objects have more than {MAX_COLUMNS} different names; declare a schema")
+        nested = _nested_types(examples, [name for name, kind in fields if kind in ("array", "struct")])
     return StructType([StructField(name, nested.get(name, _TYPES[kind])) for name, kind in fields])
 
 
@@ -95,6 +97,15 @@ def _typed(value: Column, field: StructField) -> Column:
     return scalar_value(value, field)
 
 
+def _type_examples(objects: DataFrame) -> DataFrame:
+    """Objects that have the same schema as ``objects``: one for each name and each shape that its values take."""
+    # Nulls are grouped as text, since a null key makes every task allocate a second hash map.
+    null = F.lit("null")
+    example = F.coalesce(tokens.type_example(F.col("token")), null)
+    examples = objects.select(F.inline(MEMBERS)).select("name", example.alias("token")).distinct()
+    return examples.select(F.array(F.struct("name", F.nullif("token", null).alias("token"))).alias(MEMBERS))
+
+
 def _nested_types(objects: DataFrame, names: Sequence[str]) -> dict[str, DataType]:
     """What Spark's own inference finds inside all values of ``names``. They stay in the JVM as a dataset of text."""
     if not names:
