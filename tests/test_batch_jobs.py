@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows
 from tests.samples import at, frame, message, payload, post, write_table
+from twinlane.jobs import archive
 from twinlane.jobs.archive import ArchiveByDay, VersionedPosts, append_by_week, weekly_posts
 from twinlane.jobs.batch import preview, run_batch_lane, run_daily_batch
 from twinlane.jobs.compaction import compact_lake
@@ -253,6 +254,50 @@ def test_a_backfill_leaves_the_files_of_other_days_alone(spark, tmp_path):
     assert files() == after
 
 
+def test_the_archive_holds_each_record_once_and_unchanged(spark, odd_dir, tmp_path):
+    records, table = load(spark, odd_dir, "raw_posts"), ArchiveByDay(spark, f"{tmp_path}/records")
+    for part in ("record_id < 50", "record_id BETWEEN 50 AND 150", "record_id > 100"):
+        table.add(records.where(part))
+    assert_rows(spark.read.parquet(table.path).drop("sent_day"), records.distinct())
+
+
+def sent_on(spark, pairs):
+    rows = [dict(post(title=None), record_id=n, sent_at=day and at(f"2024-01-0{day}")) for n, day in pairs]
+    return frame(spark, rows, "raw_posts")
+
+
+@pytest.mark.parametrize(
+    "first, second, ids",
+    [
+        pytest.param([], [(1, 1), (1, 1)], [1], id="empty first load"),
+        pytest.param([(1, 1)], [], [1], id="empty second load"),
+        pytest.param([(1, 1), (1, 2)], [(2, 1), (2, None)], [1, 2], id="one id on two days"),
+        pytest.param([(1, 1)], [(1, 2), (2, 1)], [1, 2], id="id stored under another day of the load"),
+        pytest.param([(None, 1), (None, 1)], [(None, 1), (None, 2)], [None, None], id="one null id for each load"),
+        pytest.param([(1, None), (1, None)], [(2, 1)], [1, 2], id="no time of sending"),
+    ],
+)
+def test_a_load_stores_an_id_once_however_odd_its_rows(spark, tmp_path, first, second, ids):
+    table = ArchiveByDay(spark, f"{tmp_path}/records")
+    for pairs in (first, second):
+        table.add(sent_on(spark, pairs))
+    assert_rows(table.read().select("record_id", "title"), [(n, None) for n in ids])
+
+
+def test_a_load_spreads_a_large_day_and_still_writes_few_files(spark, tmp_path, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    tasks, days = int(spark.conf.get("spark.sql.shuffle.partitions")), 9
+    ArchiveByDay(spark, str(tmp_path)).add(sent_on(spark, [(n, 1 if n % 2 else 1 + n % days) for n in range(900)]))
+    assert len(list(tmp_path.glob("sent_day=2024-01-01/*.parquet"))) >= tasks // 2
+    assert len(list(tmp_path.glob("sent_day=*/*.parquet"))) < tasks + days
+
+
+def test_a_flood_of_copies_is_merged_by_id_ahead_of_the_shuffle(spark):
+    nothing_stored = frame(spark, [], "record_id bigint")
+    assert not archive._must_match_by_id(sent_on(spark, [(1, 1)] * 3), nothing_stored)
+    assert archive._must_match_by_id(sent_on(spark, [(1, 1)] * 3000), nothing_stored)
+
+
 @pytest.mark.parametrize("records_per_file, n_files", [(1000, 1), (4, 3)])
 def test_compaction_writes_few_files_per_day_and_can_be_repeated(spark, tmp_path, records_per_file, n_files):
     uploads = frame(spark, [(f"{n}.json", at("2024-01-22", hours=n), " \n" * n) for n in range(10)], "lake_files")

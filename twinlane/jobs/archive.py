late_day_backfill: shuffle a load's records once

Symptom: Loading the archive by day shuffled five times the bytes of its input.
Evidence: On 437,525 records (47 MB) it wrote and read 234 MB of shuffle. Whole rows moved once by id to drop copies (90 MB in the first load) and again by day to be written (85 MB).
Fix: One shuffle into ranges of day and id does both, and still spreads a large day over tasks. A pass over ids and times keeps the two steps for loads whose ids are already stored, lack a single sent_at or have over 1,000 copies.
Effect: at 1 GB of input CPU 335 -> 306 s, shuffle 2.34 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 1.27 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 218 -> 143 MB; at 6 GB of input CPU 929 -> 901 s, shuffle 14.09 -> 7.31 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 7.65 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 369 -> 201 MB; with hot keys, at 1 GB of input CPU 344 -> 306 s, shuffle 2.21 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.19 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 218 -> 143 MB.

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from twinlane.functions.times import instant, utc_day, week_start
 from twinlane.operators.cleaning import cast_columns, clean
 from twinlane.operators.posts import keyed_posts, keyless_records, newest_posts
+from twinlane.operators.ranking import top_per_group
 from twinlane.record import SERVING_COLUMNS, SERVING_KEY, SERVING_SCHEMA
 from twinlane.sources import storage
 from twinlane.sources.datasets import SCHEMAS
@@ -16,6 +17,9 @@ from twinlane.sources.folder_table import FolderTable
 from twinlane.sources.keyed_table import KeyedTable, Upsertable
 from twinlane.sources.scratch import materialize
 
+# The copies of a record meet in one task. If there are more than this, they are merged ahead of the shuffle.
+_MAX_SHUFFLED_COPIES = 1_000
+
 
 def load_newest(records: DataFrame, table: Upsertable, rejects: FolderTable, label: str = "") -> None:
     """Write the newest record of every post over whatever the table holds; set aside those without a key."""
@@ -86,15 +90,18 @@ class ArchiveByDay:
         """Append the records not yet stored to their days, however late they are.
 
         Stored files are never rewritten, and only the ids of the days concerned are read. Repeating a load adds
-        whatever a failed attempt left out and nothing else.
+        whatever a failed attempt left out and nothing else. Whole records are shuffled once, unless their ids
+        show that they must be matched by id before they are placed by day.
         """
         dated = records.withColumn("sent_day", utc_day("sent_at"))
-        new = dated.dropDuplicates(["record_id"])
-        if storage.exists(self.spark, self.path):
-            days = dated.agg(F.collect_set("sent_day")).first()[0]
-            stored = self.read().where(F.col("sent_day").isin(days))
-            new = new.join(stored.select("record_id"), "record_id", "anti")
-        new.hint("rebalance", "sent_day").write.mode("append").partitionBy("sent_day").parquet(self.path)
+        stored = self._stored_ids(dated)
+        if _must_match_by_id(records, stored):
+            new = dated.dropDuplicates(["record_id"]).join(stored, "record_id", "anti").hint("rebalance", "sent_day")
+        else:
+            # Ranges bring copies together and keep a day in few files, yet spread a large day over many tasks.
+            key = ["sent_day", "record_id"]
+            new = top_per_group(dated.repartitionByRange(*key), key, ["record_id"], 1).drop("place")
+        new.write.mode("append").partitionBy("sent_day").parquet(self.path)
 
     def backfill(self, records: DataFrame) -> DataFrame:
         """``add`` the records and report, from the stored table, what that did to each day."""
@@ -109,3 +116,25 @@ class ArchiveByDay:
             .select("sent_day", rows_before.alias("rows_before"), "rows_after", "posts_after")
             .withColumn("outcome", outcome.otherwise("backfilled"))
         )
+
+    def _stored_ids(self, dated: DataFrame) -> DataFrame:
+        if not storage.exists(self.spark, self.path):
+            return dated.select("record_id").limit(0)
+        days = dated.agg(F.collect_set("sent_day")).first()[0]
+        return self.read().where(F.col("sent_day").isin(days)).select("record_id")
+
+
+def _must_match_by_id(records: DataFrame, stored: DataFrame) -> bool:
+    """Whether an id of ``records`` is among the ``stored`` ones, has no single ``sent_at`` or has very many copies."""
+    loaded = records.select("record_id", "sent_at", F.lit(True).alias("in_load"))
+    per_id = (
+        loaded.unionByName(stored, allowMissingColumns=True)
+        .groupBy("record_id")
+        .agg(
+            F.count("in_load").alias("copies"),
+            F.bool_or(F.isnull("sent_at")).alias("stored_or_undated"),
+            (F.min("sent_at") != F.max("sent_at")).alias("times_differ"),
+        )
+    )
+    is_irregular = F.col("stored_or_undated") | F.col("times_differ") | (F.col("copies") > _MAX_SHUFFLED_COPIES)
+    return per_id.where((F.col("copies") > 0) & is_irregular).count() > 0
