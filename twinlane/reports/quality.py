@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinlane.operators.ranking import top_per_group
 from twinlane.record import PLACEHOLDERS, POST_FIELDS, RECORD_ORDER, TEXT_FIELDS
+from twinlane.sources.scratch import materialize
+
+# How many of a column's commonest values are counted again without repeats. It affects only the cost.
+_LEADERS = 16
 
 
 def placeholder_profile(
@@ -45,28 +49,87 @@ def _column_names(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def column_profile(records: DataFrame, columns: Sequence[str] = POST_FIELDS) -> DataFrame:
-    """Nulls, empty values, exact distinct counts, lengths and the commonest value of each column, as text."""
-    counts = (
-        records.select("record_id", *columns)
-        .distinct()
-        .select(*[F.col(name).cast("string") for name in columns])
-        .unpivot([], list(columns), "column_name", "value")
-        .groupBy("column_name", "value")
-        .count()
-    )
-    value, n = F.col("value"), F.col("count")
-    commonest = F.min(F.when(value.isNotNull(), F.struct((-n).alias("minus_count"), value)))
-    profiles = counts.groupBy("column_name").agg(
-        F.sum(F.when(value.isNull(), n)).alias("n_null"),
-        F.sum(F.when(value == "", n)).alias("n_empty"),
-        F.count(value).alias("n_distinct"),
+    """Nulls, empty values, exact distinct counts, lengths and the commonest value of each column, as text.
+
+    Repeated rows change neither the distinct values nor their lengths, so the texts are counted with repeats, in one
+    shuffle. Nulls, empty values and each column's leading values are then counted without repeats, which moves no
+    text. Only a column in which another value could still be the commonest has all its values counted again.
+    """
+    # Rows with one id should be copies. The checksum keeps apart any that are not.
+    checksum = F.xxhash64(*columns, *map(F.isnull, columns)).alias("_checksum")
+    texts = records.select(F.col("record_id").alias("_id"), checksum, *[F.col(name).cast("string") for name in columns])
+    summary = materialize(_value_summary(texts, columns), "values")
+    profiles = materialize(_count_without_repeats(texts, columns, summary), "profiles")
+
+    # Dropping repeats only lowers counts, so no value outside the leaders can rank ahead of best_other.
+    in_doubt = profiles.where(F.col("top") > F.col("best_other"))
+    if doubtful := [name for (name,) in in_doubt.select("column_name").collect()]:
+        counts = _value_counts(texts.select("_id", "_checksum", *doubtful).distinct(), doubtful)
+        tops = counts.groupBy("column_name").agg(_commonest(F.col("value")).alias("top_of_all"))
+        profiles = profiles.join(tops, "column_name", "left").withColumn("top", F.coalesce("top_of_all", "top"))
+
+    totals = ["n_null", "n_empty", "n_distinct"]
+    top = [F.col("top.value").alias("top_value"), (-F.col("top.minus_count")).alias("top_count")]
+    listed = _column_names(records, columns).join(profiles, "column_name", "left")
+    return listed.select("column_name", *totals, "min_length", "max_length", *top).fillna(0, totals)
+
+
+def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column_name, value, count)``. A column goes through the shuffle as its number, which is shorter."""
+    counts = rows.select(F.posexplode(F.array(*columns)).alias("number", "value")).groupBy("number", "value").count()
+    return counts.select(F.get(F.lit(list(columns)), "number").alias("column_name"), "value", "count")
+
+
+def _commonest(value: Column) -> Column:
+    """``(minus_count, value)`` of the non-null value with the greatest ``count``. Ties go to the smallest."""
+    return F.min(F.when(value.isNotNull(), F.struct((-F.col("count")).alias("minus_count"), value.alias("value"))))
+
+
+def _value_summary(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column with values: their number and lengths, its ``leaders`` and the ``best_other`` that any other reaches.
+
+    The leaders are the empty text and, for each of the greatest counts, the smallest value that has it. They are sorted.
+    """
+    value = F.col("value")
+    counts = _value_counts(texts, columns).where(value.isNotNull())
+    # A column has far fewer different counts than values, so these rows can be ranked in one task.
+    by_count = counts.groupBy("column_name", "count").agg(
+        F.count("*").alias("n_values"),
+        F.min(value).alias("value"),
         F.min(F.length(value)).alias("min_length"),
         F.max(F.length(value)).alias("max_length"),
-        commonest["value"].alias("top_value"),
-        (-commonest["minus_count"]).alias("top_count"),
     )
-    listed = _column_names(records, columns).join(profiles, "column_name", "left")
-    return listed.fillna(0, ["n_null", "n_empty", "n_distinct"])
+    place = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("count")))
+    leads = F.col("place") <= _LEADERS
+    return (
+        by_count.withColumn("place", place)
+        .groupBy("column_name")
+        .agg(
+            F.sum("n_values").alias("n_distinct"),
+            F.min("min_length").alias("min_length"),
+            F.max("max_length").alias("max_length"),
+            F.sort_array(F.array_append(F.collect_list(F.when(leads, value)), "")).alias("leaders"),
+            _commonest(F.when(~leads | (F.col("n_values") > 1), value)).alias("best_other"),
+        )
+    )
+
+
+def _count_without_repeats(texts: DataFrame, columns: Sequence[str], summary: DataFrame) -> DataFrame:
+    """The ``summary`` with each column's ``n_null``, ``n_empty`` and the ``top`` one of its leaders."""
+    lists = [F.max(F.when(F.col("column_name") == name, F.col("leaders"))).alias(name) for name in columns]
+    leaders = F.broadcast(summary.agg(F.struct(*lists).alias("_leaders")))
+    # A value is shuffled as its place among the leaders: 1 if it is empty, and 0 if it is not among them.
+    places = [F.array_position(F.col("_leaders")[name], F.col(name)).alias(name) for name in columns]
+    counts = _value_counts(texts.crossJoin(leaders).select("_id", "_checksum", *places).distinct(), columns)
+
+    place, n = F.col("value"), F.col("count")
+    totals = counts.groupBy("column_name").agg(
+        F.sum(F.when(place.isNull(), n)).alias("n_null"),
+        F.sum(F.when(place == 1, n)).alias("n_empty"),
+        _commonest(F.when(place > 0, place)).alias("top"),
+    )
+    top = F.col("top").withField("value", F.get("leaders", F.col("top.value") - 1))
+    return totals.join(summary, "column_name", "left").withColumn("top", top).drop("leaders")
 
 
 def unique_id_conflicts(records: DataFrame) -> DataFrame:
