@@ -31,6 +31,8 @@ def assert_profile(spark, rows):
         pytest.param([(1, "b"), (1, "b"), (2, "a")], id="tie once copies are gone"),
         pytest.param([(1, "a"), (1, "a"), (2, "b"), (3, "b")], id="tie only by copies"),
         pytest.param([(1, "🌿"), (2, "～")], id="tie without copies"),
+        pytest.param([(1, "b"), (2, "c")] * 2 + [(3, "a"), (4, "d"), (5, None)], id="unique but for copies"),
+        pytest.param([(1, "b"), (1, "b"), (2, "c"), (3, "c"), (4, ""), (5, "d")], id="unique but for one pair"),
         pytest.param([(1, "", None), (1, "", None), (2, "", None), (3, "a", None)], id="empty leader and only nulls"),
         pytest.param([(None, "a"), (None, "a"), (None, "b"), (1, "b")], id="null ids"),
         pytest.param([(1, "b", "x", None), (1, "b", None, "x")] + [(2, "a", None, None)] * 3, id="one id for two rows"),
@@ -40,9 +42,15 @@ def test_odd_rows(spark, rows):
     assert_profile(spark, rows)
 
 
+def test_close_races_among_common_and_among_rare_values_in_one_table(spark):
+    assert_profile(spark, [(n, f"u{n % 24}", f"u{n // 2}", f"u{n}") for n in [1, 24, *range(1, 24 * 1001)]])
+
+
+@pytest.mark.parametrize("max_rare_count", [0, 1000])
 @pytest.mark.parametrize("leaders", [1, 16])
-def test_random_columns_with_close_and_clear_leads(spark, monkeypatch, leaders):
+def test_random_columns_with_close_and_clear_leads(spark, monkeypatch, leaders, max_rare_count):
     monkeypatch.setattr(quality, "_LEADERS", leaders)
+    monkeypatch.setattr(quality, "_MAX_RARE_COUNT", max_rare_count)
     draw = random.Random(0)
     values = [None, "", "a", "B", "é", "long " * 9]
     weights = [[draw.random() ** 3 for _ in values] for _ in range(20)]

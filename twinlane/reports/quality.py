@@ -9,8 +9,11 @@ from twinlane.operators.ranking import top_per_group
 from twinlane.record import PLACEHOLDERS, POST_FIELDS, RECORD_ORDER, TEXT_FIELDS
 from twinlane.sources.scratch import materialize
 
-# How many of a column's commonest values are counted again without repeats. It affects only the cost.
-_LEADERS = 16
+# How many common values of a column are counted again without repeats. It affects only the cost: while there are
+# fewer than 128 over all columns, Spark by default finds them without sorting the values.
+_LEADERS = 8
+# A value with more rows than this is merged ahead of any shuffle, so that it cannot crowd one task.
+_MAX_RARE_COUNT = 1_000
 
 
 def placeholder_profile(
@@ -61,12 +64,11 @@ def column_profile(records: DataFrame, columns: Sequence[str] = POST_FIELDS) ->
     summary = materialize(_value_summary(texts, columns), "values")
     profiles = materialize(_count_without_repeats(texts, columns, summary), "profiles")
 
-    # Dropping repeats only lowers counts, so no value outside the leaders can rank ahead of best_other.
-    in_doubt = profiles.where(F.col("top") > F.col("best_other"))
-    if doubtful := [name for (name,) in in_doubt.select("column_name").collect()]:
-        counts = _value_counts(texts.select("_id", "_checksum", *doubtful).distinct(), doubtful)
-        tops = counts.groupBy("column_name").agg(_commonest(F.col("value")).alias("top_of_all"))
-        profiles = profiles.join(tops, "column_name", "left").withColumn("top", F.coalesce("top_of_all", "top"))
+    doubtful = profiles.where(_top_is_in_doubt()).select("column_name", "max_count").collect()
+    if rare := [name for name, max_count in doubtful if max_count <= _MAX_RARE_COUNT]:
+        profiles = _with_top_of(_running_counts(texts, rare), profiles)
+    if common := [name for name, max_count in doubtful if max_count > _MAX_RARE_COUNT]:
+        profiles = _with_top_of(_value_counts(texts.select("_id", "_checksum", *common).distinct(), common), profiles)
 
     totals = ["n_null", "n_empty", "n_distinct"]
     top = [F.col("top.value").alias("top_value"), (-F.col("top.minus_count")).alias("top_count")]
@@ -80,42 +82,57 @@ def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.select(F.get(F.lit(list(columns)), "number").alias("column_name"), "value", "count")
 
 
+def _running_counts(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each occurrence of a value with its ``count`` so far. A repeated row ties with its first, so it adds nothing."""
+    values = texts.unpivot(["_id", "_checksum"], list(columns), "column_name", "value").where(F.isnotnull("value"))
+    same_value = Window.partitionBy("column_name", "value").orderBy("_id", "_checksum")
+    return values.withColumn("count", F.dense_rank().over(same_value))
+
+
+def _ranked(count: Column, value: Column) -> Column:
+    """``(minus_count, value)``, which puts the greatest count first and of equal counts the smallest value."""
+    return F.struct((-count).alias("minus_count"), value.alias("value"))
+
+
 def _commonest(value: Column) -> Column:
-    """``(minus_count, value)`` of the non-null value with the greatest ``count``. Ties go to the smallest."""
-    return F.min(F.when(value.isNotNull(), F.struct((-F.col("count")).alias("minus_count"), value.alias("value"))))
+    """The non-null value that is ``_ranked`` first by its ``count``."""
+    return F.min(F.when(value.isNotNull(), _ranked(F.col("count"), value)))
 
 
 def _value_summary(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column with values: their number and lengths, its ``leaders`` and the ``best_other`` that any other reaches.
+    """Per column with values: their number and lengths, its ``leaders`` and a ``best_other`` that no other passes.
 
-    The leaders are the empty text and, for each of the greatest counts, the smallest value that has it. They are sorted.
+    The leaders, sorted, are the empty text, the smallest value, and the commonest in each of a few groups of values.
     """
     value = F.col("value")
     counts = _value_counts(texts, columns).where(value.isNotNull())
-    # A column has far fewer different counts than values, so these rows can be ranked in one task.
-    by_count = counts.groupBy("column_name", "count").agg(
+    groups = counts.groupBy("column_name", F.pmod(F.xxhash64(value), F.lit(_LEADERS))).agg(
         F.count("*").alias("n_values"),
-        F.min(value).alias("value"),
         F.min(F.length(value)).alias("min_length"),
         F.max(F.length(value)).alias("max_length"),
+        F.min(value).alias("min_value"),
+        F.max("count").alias("max_count"),
+        _commonest(value).alias("leader"),
+        F.max(F.struct("count", value))["value"].alias("last_tied"),
+        # n rows give at most sqrt(2n) different counts.
+        F.get(F.sort_array(F.collect_set("count"), asc=False), 1).alias("second_count"),
     )
-    place = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("count")))
-    leads = F.col("place") <= _LEADERS
-    return (
-        by_count.withColumn("place", place)
-        .groupBy("column_name")
-        .agg(
-            F.sum("n_values").alias("n_distinct"),
-            F.min("min_length").alias("min_length"),
-            F.max("max_length").alias("max_length"),
-            F.sort_array(F.array_append(F.collect_list(F.when(leads, value)), "")).alias("leaders"),
-            _commonest(F.when(~leads | (F.col("n_values") > 1), value)).alias("best_other"),
-        )
+    behind_leader = _ranked(F.zeroifnull("second_count"), F.col("min_value"))
+    runner_up = F.when(F.col("last_tied") != F.col("leader.value"), F.col("leader")).otherwise(behind_leader)
+    leaders = F.array_union(F.array(F.lit(""), F.min("min_value")), F.collect_list("leader.value"))
+    return groups.groupBy("column_name").agg(
+        F.sum("n_values").alias("n_distinct"),
+        F.min("min_length").alias("min_length"),
+        F.max("max_length").alias("max_length"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_count").alias("max_count"),
+        F.sort_array(leaders).alias("leaders"),
+        F.min(runner_up).alias("best_other"),
     )
 
 
 def _count_without_repeats(texts: DataFrame, columns: Sequence[str], summary: DataFrame) -> DataFrame:
-    """The ``summary`` with each column's ``n_null``, ``n_empty`` and the ``top`` one of its leaders."""
+    """The ``summary`` with each column's ``top`` leader and its counts of null, empty and non-leading rows."""
     lists = [F.max(F.when(F.col("column_name") == name, F.col("leaders"))).alias(name) for name in columns]
     leaders = F.broadcast(summary.agg(F.struct(*lists).alias("_leaders")))
     # A value is shuffled as its place among the leaders: 1 if it is empty, and 0 if it is not among them.
@@ -126,12 +143,30 @@ def _count_without_repeats(texts: DataFrame, columns: Sequence[str], summary: Da
     totals = counts.groupBy("column_name").agg(
         F.sum(F.when(place.isNull(), n)).alias("n_null"),
         F.sum(F.when(place == 1, n)).alias("n_empty"),
+        F.sum(F.when(place == 0, n)).alias("n_other_rows"),
+        F.count_if(place > 0).alias("n_leaders"),
         _commonest(F.when(place > 0, place)).alias("top"),
     )
     top = F.col("top").withField("value", F.get("leaders", F.col("top.value") - 1))
     return totals.join(summary, "column_name", "left").withColumn("top", top).drop("leaders")
 
 
+def _top_is_in_doubt() -> Column:
+    """Whether a value outside the leaders could rank ahead of ``top``, by both of two bounds on its count.
+
+    Dropping repeats only lowers counts, so it cannot pass ``best_other``. It must also leave a row for each of the
+    other values outside the leaders, which settles a column of unique values.
+    """
+    most_rows = F.col("n_other_rows") - (F.col("n_distinct") - F.col("n_leaders") - 1)
+    return (F.col("top") > F.col("best_other")) & (F.col("top") > _ranked(most_rows, F.col("min_value")))
+
+
+def _with_top_of(counts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The ``profiles``, with ``top`` taken from ``counts`` for the columns that it covers."""
+    tops = counts.groupBy("column_name").agg(_commonest(F.col("value")).alias("new_top"))
+    return profiles.join(tops, "column_name", "left").withColumn("top", F.coalesce("new_top", "top")).drop("new_top")
+
+
 def unique_id_conflicts(records: DataFrame) -> DataFrame:
     """The ``unique_id`` values sent under more than one key, with the key that had each first."""
     per_key = (
